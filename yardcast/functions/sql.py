@@ -12,8 +12,8 @@ def double(value: float) -> Sql:
 
 
 def quoted(value: str) -> Sql:
-    """A string literal, safe for regular expressions."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """A string literal, safe from escapes and from the parser's ``${...}`` substitution."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"
 
 

@@ -38,8 +38,9 @@ class Patches:
     def forward(self, x: np.ndarray, weights: Weights) -> np.ndarray:
         return x.take(self.windows, axis=0).reshape(len(self.windows), -1)
 
-    def shares(self, x: np.ndarray, out: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        return slope.reshape(*self.windows.shape, -1)
+    def backward(self, x: np.ndarray, out: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        by_place = slope.reshape(*self.windows.shape, -1).swapaxes(0, 1)
+        return _add_to_pixels(by_place, self.windows, x)
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,11 @@ class MaxPool:
     windows: np.ndarray
 
     def forward(self, x: np.ndarray, weights: Weights) -> np.ndarray:
-        return reduce(np.maximum, (x.take(rows, axis=0) for rows in self.windows.T))
+        return x.take(self.windows.T, axis=0).max(axis=0)
 
-    def shares(self, x: np.ndarray, out: np.ndarray, slope: np.ndarray) -> np.ndarray:
-        winners = x.take(self.windows, axis=0) == out[:, None]
-        return winners * (slope / winners.sum(axis=1, dtype=slope.dtype))[:, None]
+    def backward(self, x: np.ndarray, out: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        winners = (x.take(self.windows.T, axis=0) == out).astype(slope.dtype)
+        return _add_to_pixels(winners * (slope / winners.sum(axis=0)), self.windows, x)
 
 
 Step = Dense | Patches | MaxPool
@@ -79,33 +80,40 @@ def slide(sites: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, np.nda
     return windows, result
 
 
-def forward(steps: Sequence[Step], x: np.ndarray, weights: Weights) -> list[np.ndarray]:
-    """The input, followed by the output of every step."""
-    values = [x]
-    for step in steps:
-        values.append(step.forward(values[-1], weights))
-    return values
-
-
-def backward(
-    steps: Sequence[Step], values: Sequence[np.ndarray], slope: np.ndarray, weights: Weights
-) -> tuple[np.ndarray, Weights]:
-    """From the loss's slope at the output of `forward`: its slope at the input and the weights."""
-    gradients = {}
-    for step, x, out in reversed(list(zip(steps, values, values[1:]))):
-        if isinstance(step, Dense):
-            slope = slope * (out > 0) if step.relu else slope
-            gradients[step.name] = (x.T @ slope, slope.sum(axis=0))
-            slope = slope @ weights[step.name][0].T
-        else:
-            slope = _add_to_pixels(step.shares(x, out, slope), step.windows, x)
-    return slope, gradients
-
-
-def _add_to_pixels(shares: np.ndarray, windows: np.ndarray, x: np.ndarray) -> np.ndarray:
+class Trace:
+    """Runs some steps, the first of them `Dense`, and keeps the values needed to go back."""
+
+    def __init__(self, steps: Sequence[Step], x: np.ndarray, weights: Weights):
+        self._steps, self._weights, self._values = steps, weights, [x]
+        for step in steps:
+            self._values.append(step.forward(self.output, weights))
+
+    @property
+    def output(self) -> np.ndarray:
+        """The result of the last step."""
+        return self._values[-1]
+
+    def backward(self, slope: np.ndarray) -> tuple[Weights, np.ndarray]:
+        """From the loss's slope at the output: its gradients, and its slope at the first sums."""
+        gradients = {}
+        for position, step in reversed(list(enumerate(self._steps))):
+            x, out = self._values[position : position + 2]
+            if isinstance(step, Dense):
+                slope = slope * (out > 0) if step.relu else slope
+                gradients[step.name] = (x.T @ slope, slope.sum(axis=0))
+                if position > 0:
+                    slope = slope @ self._weights[step.name][0].T
+            else:
+                slope = step.backward(x, out, slope)
+        return gradients, slope
+
+
+def _add_to_pixels(by_place: np.ndarray, windows: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Sum the slopes of each place of each window into the rows of ``x`` that they came from."""
+    slope, background = np.zeros_like(x), 0
     # At one place in the window, only the background row occurs more than once.
-    slope = np.zeros_like(x)
-    for place, rows in enumerate(windows.T):
-        slope[rows] += shares[:, place]
-    slope[0] = (windows == 0).ravel().astype(x.dtype) @ shares.reshape(windows.size, -1)
+    for rows, shares in zip(windows.T, by_place):
+        slope[rows] = slope.take(rows, axis=0) + shares
+        background += (rows == 0).astype(x.dtype) @ shares
+    slope[0] = background
     return slope

@@ -2,14 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 from yardcast.functions.distributions import BINS
-from yardcast.models import layers
 from yardcast.models.batches import PlayBatch
-from yardcast.models.layers import Dense, MaxPool, Patches, Step, Weights
+from yardcast.models.layers import Dense, MaxPool, Patches, Step, Trace, Weights, slide
 from yardcast.operators.examples import MODEL_BLOCK
 from yardcast.operators.features import FEATURES
 from yardcast.operators.tiles import CHANNELS, MODEL_GRID
@@ -36,7 +36,7 @@ class Network(ABC):
     shapes: Mapping[str, tuple[int, int]]
     feature_layers: tuple[str, ...]
     mix_layers: tuple[str, ...]
-    # So many plays are forecast at once; their intermediate values fit a processor cache.
+    # So many plays are worked on at once; their intermediate values fit a processor cache.
     chunk_plays: int
 
     def feature_input(self, batch: PlayBatch) -> np.ndarray:
@@ -53,32 +53,29 @@ class Network(ABC):
 
     def forecast(self, encoded: Encoded, weights: Weights) -> np.ndarray:
         """A pmf for each play."""
-        *_, (_, mixed) = self._run(encoded, weights)
-        return _softmax(mixed[-1])
+        *_, mix = self._run(encoded, weights)
+        return _softmax(mix.output)
 
     def gradients(self, batch: PlayBatch, weights: Weights) -> Weights:
         """The gradient of the batch's summed cross-entropy."""
         features, tile, mix = self._run(self.encode(batch), weights)
-        slope = _softmax(mix[1][-1])
+        slope = _softmax(mix.output)
         slope[np.arange(batch.plays), batch.labels] -= 1
-        slope, gradients = layers.backward(*mix, slope, weights)
-        border = self.shapes[self.feature_layers[-1]][1]
-        gradients |= layers.backward(*features, slope[:, :border], weights)[1]
-        gradients |= layers.backward(*tile, slope[:, border:], weights)[1]
+        gradients, slope = mix.backward(slope)
+        slopes = np.hsplit(slope @ weights["mix1"][0].T, [features.output.shape[1]])
+        for branch, branch_slope in zip((features, tile), slopes):
+            gradients |= branch.backward(branch_slope)[0]
         return gradients
 
-    def _run(
-        self, encoded: Encoded, weights: Weights
-    ) -> list[tuple[Sequence[Step], list[np.ndarray]]]:
+    def _run(self, encoded: Encoded, weights: Weights) -> tuple[Trace, Trace, Trace]:
         feature_steps = [Dense(name) for name in self.feature_layers]
         mix_steps = [*map(Dense, self.mix_layers), Dense("head", relu=False)]
         if INPUT_SCALING in weights:
             feature_steps.insert(0, Dense(INPUT_SCALING, relu=False))
             mix_steps.append(Dense(OUTPUT_CURVES, relu=False))
-        features = layers.forward(feature_steps, encoded.features, weights)
-        tile = layers.forward(encoded.tile_steps, encoded.tile, weights)
-        mixed = layers.forward(mix_steps, np.hstack([features[-1], tile[-1]]), weights)
-        return [(feature_steps, features), (encoded.tile_steps, tile), (mix_steps, mixed)]
+        features = Trace(feature_steps, encoded.features, weights)
+        tile = Trace(encoded.tile_steps, encoded.tile, weights)
+        return features, tile, Trace(mix_steps, np.hstack([features.output, tile.output]), weights)
 
 
 class ConvolutionalNetwork(Network):
@@ -99,7 +96,7 @@ class ConvolutionalNetwork(Network):
     }
     feature_layers = ("feat1", "feat2")
     mix_layers = ("mix1", "mix2")
-    chunk_plays = 16
+    chunk_plays = 8
 
     _BLOCKS = (("conv1", "conv2"), ("conv3", "conv4"), ("conv5", "conv6"))
     # Each pool drops an odd last row and column, so cells from here on never reach the output.
@@ -117,22 +114,23 @@ class ConvolutionalNetwork(Network):
         steps: list[Step] = []
         for block in self._BLOCKS:
             for name in block:
-                windows, sites = layers.slide(sites, size=3, stride=1)
+                windows, sites = slide(sites, size=3, stride=1)
                 steps += [Patches(windows), Dense(name)]
-            windows, sites = layers.slide(sites, size=2, stride=2)
+            windows, sites = slide(sites, size=2, stride=2)
             steps.append(MaxPool(windows))
         steps.append(Patches(sites.reshape(batch.plays, -1)))
-        return pixels, steps
+        # The first step needs no weights, so all models can share its result.
+        return steps[0].forward(pixels, {}), steps[1:]
 
 
 class PooledNetwork(Network):
     """Reads the tile in coarse blocks, at a small fraction of the cost of the convolutions."""
 
-    _BLOCKS = tuple(MODEL_GRID.shape.pooled(MODEL_BLOCK))
+    _POOLED = MODEL_GRID.shape.pooled(MODEL_BLOCK)
 
     shapes = {
         "feat1": (len(FEATURES), 32),
-        "tile1": (_BLOCKS[0] * _BLOCKS[1] * CHANNELS, 32),
+        "tile1": (_POOLED.size, 32),
         "mix1": (32 + 32, 32),
         "head": (32, BINS),
     }
@@ -145,12 +143,21 @@ class PooledNetwork(Network):
         return np.arcsinh(batch.features)
 
     def tile_branch(self, batch: PlayBatch) -> tuple[np.ndarray, Sequence[Step]]:
-        ix, iy, channel = np.unravel_index(batch.tile_index, (_LENGTH, _WIDTH, CHANNELS))
-        length, width = self._BLOCKS
-        blocks = np.zeros((batch.plays, length + 1, width + 1, CHANNELS), batch.tile_values.dtype)
-        places = (batch.tile_play, ix // MODEL_BLOCK, iy // MODEL_BLOCK, channel)
-        np.maximum.at(blocks.ravel(), np.ravel_multi_index(places, blocks.shape), batch.tile_values)
-        return blocks[:, :length, :width].reshape(batch.plays, -1), [Dense("tile1")]
+        # One spare place at the end of each row takes the cells of the partial blocks.
+        row = self._POOLED.size + 1
+        blocks = np.zeros(batch.plays * row, batch.tile_values.dtype)
+        places = batch.tile_play * row + self._places[batch.tile_index]
+        np.maximum.at(blocks, places, batch.tile_values)
+        return blocks.reshape(-1, row)[:, :-1], [Dense("tile1")]
+
+    @cached_property
+    def _places(self) -> np.ndarray:
+        """For each position in the tile, its position in the pooled tile."""
+        ix, iy, channel = np.indices((_LENGTH, _WIDTH, CHANNELS)).reshape(3, -1)
+        down, across = ix // MODEL_BLOCK, iy // MODEL_BLOCK
+        length, width = self._POOLED
+        places = (down * width + across) * CHANNELS + channel
+        return np.where((down < length) & (across < width), places, self._POOLED.size)
 
 
 CONVOLUTIONAL = ConvolutionalNetwork()

@@ -92,12 +92,13 @@ class Groups:
         return spread(rows, self.key) if self.small else rows
 
     def attach(self, rows: DataFrame, aggregates: Formulas) -> DataFrame:
-        """Give every row the aggregates of its group.
+        """Give every row the aggregates of its group, in place of any columns of their names.
 
         Small groups take one window, which leaves the rows partitioned by the key for the steps
         that follow. Otherwise the groups are aggregated, and joined back slice by slice.
         """
         if not self.small:
-            return salted_join(rows, summarise(rows, self.key, aggregates), self.key, self.slice_by)
+            totals = summarise(rows, self.key, aggregates)
+            return salted_join(rows.drop(*aggregates), totals, self.key, self.slice_by)
         over = f"OVER (PARTITION BY {', '.join(self.key)})"
         return extend(rows, {name: f"{formula} {over}" for name, formula in aggregates.items()})

@@ -11,6 +11,9 @@ from yardcast.sources.workspace import Workspace
 
 _WIDE_GRID = TileGrid(reach_x=20, reach_y=15, cells_per_yard=1)
 _COMPARED_GRIDS = [TileGrid(cells_per_yard=cells) for cells in (1, 2, 4)]
+# Readers decode thousands of rows at once, up to a whole row group. At 54 kB for each tensor,
+# row groups of the usual size would cost every reading task most of a gigabyte.
+_TENSOR_LAYOUT = {"parquet.block.row.count.limit": 128}
 
 
 def play_tiles(
@@ -37,7 +40,7 @@ def dense_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Export a zero-filled tensor for each play to ``tensors``, and digest what was written."""
     packed = tiles.pack(tiles.draw_cells(read_table(spark, data_dir, "tracking")))
     tensors = spread(packed, PLAY_KEY).selectExpr(*PLAY_KEY, f"{tiles.dense()} AS tile")
-    written = Workspace.open(spark, out_dir).save("tensors", tensors)
+    written = Workspace.open(spark, out_dir).save("tensors", tensors, **_TENSOR_LAYOUT)
     values = written.selectExpr(*PLAY_KEY, "size(tile) AS tile_length", "tile").selectExpr(
         *PLAY_KEY, "tile_length", "posexplode(tile) AS (position, value)"
     )

@@ -60,18 +60,21 @@ class Workspace:
         """Whether a write of the named table ran to its end."""
         return self.exists(f"{name}/_SUCCESS")
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options: str | int
+    ) -> None:
         """Write a table, in place of the one that an earlier run left under the name."""
-        frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(
-            self.path(name), mode="overwrite"
-        )
+        writer = frame.write.option("partitionOverwriteMode", "static").options(**options)
+        writer.partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
         log.info("wrote %s", self.path(name))
 
     def read(self, name: str, schema: Schema) -> DataFrame:
         """Read a table of this workspace."""
         return self.spark.read.schema(ddl(schema)).parquet(self.path(name)).selectExpr(*schema)
 
-    def save(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **options: str | int
+    ) -> DataFrame:
         """Write a table and return what it holds, so later steps start from durable files."""
-        self.write(name, frame, partition_by)
+        self.write(name, frame, partition_by, **options)
         return self.read(name, dict(frame.dtypes))

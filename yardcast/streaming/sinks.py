@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from yardcast.functions.sql import Sql
-from yardcast.operators.frames import extend, shuffle_partitions, small_table
+from yardcast.operators.frames import cached, extend, shuffle_partitions, small_table
 from yardcast.operators.groups import lookup_join
 from yardcast.schema import Schema
 from yardcast.sources.workspace import Workspace
@@ -106,10 +106,8 @@ class KeyedTable:
         rows = extend(rows.selectExpr(*self.schema), {"bucket": bucket})
         if batch_id > 0:
             rows = self._stage(rows, batch_id)
-        writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.out.path(self.name), mode="overwrite"
-        )
+        balanced = rows.hint("rebalance", "bucket")
+        self.out.write(self.name, balanced, ["bucket"], partitionOverwriteMode="dynamic")
 
     def _stage(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write the new contents of the touched partitions beside the table.
