@@ -7,11 +7,8 @@ import pytest
 
 from tests import datasets
 from tests.support import assert_same_rows, database, expected
-from yardcast.operators import examples, sampling
-from yardcast.operators.groups import Groups
+from yardcast.operators import sampling
 from yardcast.plans import sql, training_sets
-from yardcast.sources.tables import read_table
-from yardcast.sources.workspace import Workspace
 
 
 def on_moved_positions(statement: str, round_no: int) -> str:
@@ -134,10 +131,7 @@ def test_training_sets_follow_from_splits_and_moved_positions(spark, request, da
 
 
 def test_only_the_first_training_plays_of_each_split_are_mirrored(spark, awkward_dir):
-    rows = read_table(spark, awkward_dir, "tracking")
-    groups = Groups.of(rows)
-    plays = Workspace.open(spark).save("plays", examples.labelled_features(rows, groups))
-    built = examples.round_examples(rows, plays, groups, mirrored_plays=30).toPandas()
+    built = training_sets.round_training_sets(spark, awkward_dir, mirrored_plays=30).toPandas()
     for _, split in built.sort_values(["game_id", "play_id"]).groupby("round_no"):
         originals = split[(split.side == "train") & ~split.is_mirrored][["game_id", "play_id"]]
         copies = split[split.is_mirrored][["game_id", "play_id"]]
@@ -145,6 +139,22 @@ def test_only_the_first_training_plays_of_each_split_are_mirrored(spark, awkward
         np.testing.assert_array_equal(copies, originals[:30])
 
 
+def test_the_validation_side_can_be_kept_free_of_noise(spark, awkward_dir, tmp_path):
+    training_sets.round_training_sets(spark, awkward_dir, str(tmp_path), jitter_validation=False)
+    plain = spark.createDataFrame(expected("assemble_examples", awkward_dir).drop("side"))
+    changed = spark.read.parquet(f"{tmp_path}/examples").join(plain, plain.columns, "left_anti")
+    assert changed.select("side").distinct().collect() == [("train",)]
+
+
+def test_split_sizes_count_the_usable_plays(spark, awkward_dir):
+    tables = database(awkward_dir)
+    tables.register("splits", training_sets.split_games(spark, awkward_dir).toArrow())
+    wanted = tables.sql(f"""
+        SELECT round_no, splits.side, count(DISTINCT game_id) AS games, count(*) AS plays
+        FROM ({sql.statement("usable_plays")}) JOIN splits USING (game_id) GROUP BY ALL""")
+    assert_same_rows(training_sets.split_sizes(spark, awkward_dir), wanted.to_arrow_table())
+
+
 def test_append_mirrored_stops_at_its_limit(spark, awkward_dir):
     statement = sql.statement("append_mirrored").replace("LIMIT 5000", "LIMIT 30")
     wanted = database(awkward_dir).sql(statement).to_arrow_table()

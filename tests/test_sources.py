@@ -58,9 +58,11 @@ def test_a_headed_export_is_read_by_column_name(spark, tmp_path):
     row = CARRIER | {"game_weather": 'Cold, "brisk"', "temperature": None}
     fields = {"DisplayName": "Pat Example", **{header(name): row[name] for name in sorted(row)}}
     with open(tmp_path / "export.csv", "w", newline="") as file:
-        csv.writer(file).writerows([fields, fields.values(), fields.values()])
-    found = csv_exports.read_headed_csv(spark, str(tmp_path))
-    assert_same_rows(found, tracking_frame(spark, [row, row]))
+        csv.writer(file).writerows([fields, fields.values(), fields.values(), ["cut off"]])
+    out_dir = str(tmp_path / "out")
+    ingestion.import_headed_csv(spark, str(tmp_path), out_dir)
+    assert_same_rows(read_table(spark, out_dir, "tracking"), tracking_frame(spark, [row, row]))
+    assert spark.read.parquet(f"{out_dir}/rows_without_id").count() == 1
 
 
 def test_an_export_without_a_needed_column_is_refused(spark, tmp_path):

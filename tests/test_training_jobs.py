@@ -48,9 +48,12 @@ def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
-def test_a_forecaster_beats_the_histogram(spark, sample_dir, held_out, baseline):
-    result = training.fit_forecaster(spark, sample_dir).toArrow()
-    key = ["game_id", "play_id", "label_bin"]
+@pytest.mark.parametrize("job", [training.fit_forecaster, training.perceptron_forecasts])
+def test_a_forecaster_beats_the_histogram(spark, large_dir, job):
+    held_out = expected("usable_plays", large_dir).filter(pc.field("side") == "valid")
+    baseline = expected("histogram_baseline", large_dir)["valid_crps"][0].as_py()
+    result = job(spark, large_dir).selectExpr("*", "label_bin - 99 AS yards").toArrow()
+    key = ["game_id", "play_id", "yards"]
     assert_same_rows(result.select(key), held_out.select(key))
     plays = result.to_pandas()
     np.testing.assert_allclose(np.stack(plays.pmf).sum(axis=1), 1)
@@ -58,6 +61,11 @@ def test_a_forecaster_beats_the_histogram(spark, sample_dir, held_out, baseline)
     assert plays.score.mean() < 0.98 * baseline
 
 
+def test_a_thousand_plays_are_enough_to_learn_from(spark, sample_dir, baseline):
+    (score,) = training.fit_forecaster(spark, sample_dir).selectExpr("avg(score)").first()
+    assert score < 0.98 * baseline
+
+
 def test_held_out_games_do_not_influence_the_fit(spark, sample_dir, held_out, tmp_path):
     kept, *dropped = held_out["game_id"].unique().to_pylist()
 

@@ -47,6 +47,14 @@ def sum_per_bin(distribution: Sql) -> Sql:
     return array_of(f"sum({distribution}[{position}])" for position in range(BINS))
 
 
+def sum_per_bin_of_few(distribution: Sql) -> Sql:
+    """Aggregate: `sum_per_bin` at half the cost, for groups that are known to be small."""
+    return f"""aggregate(
+        collect_list({distribution}),
+        array_repeat(0D, {BINS}),
+        (totals, entries) -> zip_with(totals, entries, (total, entry) -> total + entry))"""
+
+
 def modal_bin(pmf: Sql) -> Sql:
     """The most likely bin; the first one wins a tie."""
     return f"int(array_position({pmf}, array_max({pmf})) - 1)"
@@ -74,13 +82,15 @@ def crps(pmf: Sql, label: Sql) -> Sql:
 
     The forecast's running sum is capped at 1 and not renormalised. Lower is better.
     """
-    gap = f"least(seen.mass + chance, 1D) - {flag(f'seen.bin >= {label}')}"
-    return f"""aggregate(
-        {pmf},
-        named_struct('bin', 0, 'mass', 0D, 'error', 0D),
-        (seen, chance) -> named_struct(
-            'bin', seen.bin + 1, 'mass', seen.mass + chance, 'error', seen.error + pow({gap}, 2)),
-        seen -> seen.error / {BINS})"""
+
+    def walk(chances: Sql, start: Sql, truth: int) -> Sql:
+        return f"""aggregate({chances}, {start}, (seen, chance) -> named_struct(
+            'mass', seen.mass + chance,
+            'error', seen.error + pow(least(seen.mass + chance, 1D) - {truth}, 2)))"""
+
+    below = walk(f"slice({pmf}, 1, {label})", "named_struct('mass', 0D, 'error', 0D)", truth=0)
+    whole = walk(f"slice({pmf}, {label} + 1, {BINS})", below, truth=1)
+    return f"({whole}.error / {BINS})"
 
 
 def log_loss(pmf: Sql, label: Sql) -> Sql:

@@ -10,7 +10,7 @@ import numpy as np
 from yardcast.functions.distributions import BINS
 from yardcast.models.batches import PlayBatch
 from yardcast.models.layers import Dense, MaxPool, Patches, Step, Trace, Weights, slide
-from yardcast.operators.examples import MODEL_BLOCK
+from yardcast.operators.examples import MODEL_BLOCK, POOLED_SHAPE
 from yardcast.operators.features import FEATURES
 from yardcast.operators.tiles import CHANNELS, MODEL_GRID
 
@@ -126,11 +126,9 @@ class ConvolutionalNetwork(Network):
 class PooledNetwork(Network):
     """Reads the tile in coarse blocks, at a small fraction of the cost of the convolutions."""
 
-    _POOLED = MODEL_GRID.shape.pooled(MODEL_BLOCK)
-
     shapes = {
         "feat1": (len(FEATURES), 32),
-        "tile1": (_POOLED.size, 32),
+        "tile1": (POOLED_SHAPE.size, 32),
         "mix1": (32 + 32, 32),
         "head": (32, BINS),
     }
@@ -144,7 +142,7 @@ class PooledNetwork(Network):
 
     def tile_branch(self, batch: PlayBatch) -> tuple[np.ndarray, Sequence[Step]]:
         # One spare place at the end of each row takes the cells of the partial blocks.
-        row = self._POOLED.size + 1
+        row = POOLED_SHAPE.size + 1
         blocks = np.zeros(batch.plays * row, batch.tile_values.dtype)
         places = batch.tile_play * row + self._places[batch.tile_index]
         np.maximum.at(blocks, places, batch.tile_values)
@@ -155,9 +153,9 @@ class PooledNetwork(Network):
         """For each position in the tile, its position in the pooled tile."""
         ix, iy, channel = np.indices((_LENGTH, _WIDTH, CHANNELS)).reshape(3, -1)
         down, across = ix // MODEL_BLOCK, iy // MODEL_BLOCK
-        length, width = self._POOLED
+        length, width = POOLED_SHAPE
         places = (down * width + across) * CHANNELS + channel
-        return np.where((down < length) & (across < width), places, self._POOLED.size)
+        return np.where((down < length) & (across < width), places, POOLED_SHAPE.size)
 
 
 CONVOLUTIONAL = ConvolutionalNetwork()

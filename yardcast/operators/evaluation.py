@@ -10,7 +10,7 @@ from yardcast.functions import distributions
 from yardcast.functions.distributions import BINS, MAX_GAIN, crps
 from yardcast.functions.draws import poisson_count, uniform
 from yardcast.functions.sql import double, flag
-from yardcast.operators.forecasts import pooled_forecasts, with_cdf
+from yardcast.operators import forecasts
 from yardcast.operators.frames import extend, spread, summarise
 from yardcast.operators.groups import align
 from yardcast.schema import PLAY_KEY
@@ -22,9 +22,9 @@ _BY_GAME = ("forecaster", "game_id")
 _OVER_GAMES = {"games": "count(*)", "plays": "sum(plays)", "crps": "sum(total) / sum(plays)"}
 
 
-def with_scores(forecasts: DataFrame, labels: DataFrame) -> DataFrame:
+def with_scores(pmfs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the forecasts of the labelled plays, and add the labels' columns and the ``score``."""
-    return extend(align(forecasts, labels, PLAY_KEY), {"score": crps("pmf", "label_bin")})
+    return extend(align(pmfs, labels, PLAY_KEY), {"score": crps("pmf", "label_bin")})
 
 
 def mean_crps(scored: DataFrame) -> DataFrame:
@@ -55,23 +55,26 @@ def crps_by_side(scored: DataFrame, game_lists: DataFrame) -> DataFrame:
     return extend(report, {"side_mean_crps": "avg(crps) OVER (PARTITION BY side)"})
 
 
-def averaging_gain(scored: DataFrame) -> DataFrame:
-    """On plays with several forecasts: a forecaster's score, the mean's, and the others' mean's."""
-    pooled = pooled_forecasts(scored).where("members > 1")
-    everyone = "transform(pmf_total, total -> total / members)"
+def averaging_gain(submitted: DataFrame, labels: DataFrame) -> DataFrame:
+    """On plays with several forecasts: each one's score, and the mean's with and without it."""
+    groups = forecasts.submission_groups(submitted)
+    counted = forecasts.counted_forecasts(submitted, groups)
+    pooled = forecasts.pooled_forecasts(counted, groups).where("members > 1")
+    together = with_scores(pooled, labels).withColumnRenamed("score", "ensemble_score").drop("pmf")
     others = "zip_with(pmf_total, pmf, (total, own) -> (total - own) / (members - 1))"
+    compared = extend(align(counted, together, PLAY_KEY), {"others_pmf": others})
     scores = {
         "plays": "count(*)",
-        "own_crps": "avg(score)",
-        "ensemble_crps": f"avg({crps(everyone, 'label_bin')})",
-        "others_crps": f"avg({crps(others, 'label_bin')})",
+        "own_crps": f"avg({crps('pmf', 'label_bin')})",
+        "ensemble_crps": "avg(ensemble_score)",
+        "others_crps": f"avg({crps('others_pmf', 'label_bin')})",
     }
-    return summarise(align(scored, pooled, PLAY_KEY), ["forecaster"], scores)
+    return summarise(compared, ["forecaster"], scores)
 
 
 def calibration(scored: DataFrame) -> DataFrame:
     """At every gain: a forecaster's mean cdf, the observed share, and their mean squared gap."""
-    bins = with_cdf(scored).selectExpr("forecaster", "label_bin", "posexplode(cdf) AS (bin, chance)")
+    bins = forecasts.with_cdf(scored).selectExpr("forecaster", "label_bin", "posexplode(cdf) AS (bin, chance)")
     outcomes = extend(bins, {"gain": f"bin - {MAX_GAIN}", "observed": flag("label_bin <= bin")})
     shares = {
         "plays": "count(*)",

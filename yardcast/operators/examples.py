@@ -6,16 +6,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from yardcast.functions.distributions import label_bin
-from yardcast.operators import cleaning, sampling, tiles
-from yardcast.operators.features import CARRIER_ROWS, FEATURE_VECTOR, LABEL, play_features
+from yardcast.operators import cleaning, pressure, sampling, tiles
+from yardcast.operators.features import (
+    CARRIER_ROWS,
+    FEATURE_VECTOR,
+    FEATURES,
+    LABEL,
+    complete_features,
+    play_features,
+)
 from yardcast.operators.frames import extend, summarise
 from yardcast.operators.groups import Groups, align
+from yardcast.operators.sampling import Augmentation
 from yardcast.schema import PLAY_KEY
 
 INPUT_COLUMNS = ("features", "tile_index", "tile_values")
 
 # Learners without convolutions see the tile in blocks of this many cells each way.
 MODEL_BLOCK = 8
+POOLED_SHAPE = tiles.MODEL_GRID.shape.pooled(MODEL_BLOCK)
+FLAT_INPUT_SIZE = len(FEATURES) + POOLED_SHAPE.size
 
 # Whether a play can serve as a training example and, if not, the first reason why.
 VERDICT = f"""CASE
@@ -33,6 +43,11 @@ def with_label_bin(plays: DataFrame) -> DataFrame:
     return extend(plays, {"label_bin": label_bin("yards")})
 
 
+def labelled(plays: DataFrame) -> DataFrame:
+    """The plays whose ``yards`` are a usable label, with its bin."""
+    return with_label_bin(plays).where("label_bin IS NOT NULL")
+
+
 def play_labels(rows: DataFrame) -> DataFrame:
     """Each play's ``yards``, ``label_bin`` and number of ``carrier_rows``."""
     return with_label_bin(summarise(rows, PLAY_KEY, {**LABEL, **CARRIER_ROWS}))
@@ -40,7 +55,7 @@ def play_labels(rows: DataFrame) -> DataFrame:
 
 def usable_labels(rows: DataFrame) -> DataFrame:
     """The labels that a forecast can be scored against, with or without a carrier."""
-    return play_labels(rows).where("label_bin IS NOT NULL").drop("carrier_rows")
+    return labelled(summarise(rows, PLAY_KEY, LABEL))
 
 
 def unusable_plays(rows: DataFrame) -> DataFrame:
@@ -49,34 +64,40 @@ def unusable_plays(rows: DataFrame) -> DataFrame:
     return judged.where("verdict <> 'ok'")
 
 
-def model_inputs(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
-    """``features`` and the packed tile of every play with exactly one carrier."""
+def model_inputs(rows: DataFrame, groups: Groups | None = None, block: int = 1) -> DataFrame:
+    """``features`` and the packed tile of every play with exactly one carrier, and any ``yards``.
+
+    The tile is pooled if ``block`` is above 1. Pressure is tallied cell by cell while the tile is
+    drawn, so the two share one shuffle of the player rows.
+    """
     groups = groups or Groups.of(rows)
-    packed = tiles.pack(tiles.draw_cells(rows, groups), groups.key)
-    return align(_feature_vectors(rows, groups), packed, groups.key)
+    key, label = groups.key, LABEL if "yards" in rows.columns else {}
+    offsets = extend(tiles.around_carrier(cleaning.standardize(rows), groups), pressure.THREAT)
+    cells = tiles.settle_cells(offsets, key, also=pressure.PRESSURE | label)
+    combined = pressure.COMBINED_PRESSURE | label
+    if block > 1:
+        cells = tiles.pool(cells, block, key, also=combined)
+    packed = tiles.pack(cells, key, tiles.MODEL_GRID.shape.pooled(block), also=combined)
+    return complete_features(packed, rows, key).selectExpr(
+        *key, *label, f"{FEATURE_VECTOR} AS features", "tile_index", "tile_values"
+    )
 
 
-def flat_inputs(rows: DataFrame, groups: Groups | None = None, block: int = MODEL_BLOCK) -> DataFrame:
-    """The features followed by the pooled tile, as one ``model_input`` array for each play."""
-    groups = groups or Groups.of(rows)
-    shape = tiles.MODEL_GRID.shape.pooled(block)
-    blocks = tiles.pool(tiles.draw_cells(rows, groups), block, groups.key)
-    plays = align(_feature_vectors(rows, groups), tiles.pack(blocks, groups.key, shape), groups.key)
-    flat = f"concat(features, {tiles.dense(shape, 'double')}) AS model_input"
-    return plays.selectExpr(*groups.key, flat)
+def flat_inputs(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
+    """The `model_inputs` as one ``model_input`` array: the features, then the pooled tile."""
+    flat = {"model_input": f"concat(features, {tiles.dense(POOLED_SHAPE, 'double')})"}
+    return extend(model_inputs(rows, groups, MODEL_BLOCK), flat).drop(*INPUT_COLUMNS)
 
 
 def labelled_features(rows: DataFrame, groups: Groups) -> DataFrame:
     """``label_bin`` and ``features`` of the plays that can serve as examples."""
-    plays = play_features(rows, groups, also=CARRIER_ROWS).where(IS_EXAMPLE)
-    return with_label_bin(plays).selectExpr(*groups.key, "label_bin", f"{FEATURE_VECTOR} AS features")
+    plays = with_label_bin(play_features(rows, groups, also=CARRIER_ROWS).where(IS_EXAMPLE))
+    return plays.selectExpr(*groups.key, "label_bin", f"{FEATURE_VECTOR} AS features")
 
 
 def training_examples(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
     """Label, features and packed tile of every play with one carrier and a usable label."""
-    groups = groups or Groups.of(rows)
-    packed = tiles.pack(tiles.draw_cells(rows, groups), groups.key)
-    return align(labelled_features(rows, groups), packed, groups.key)
+    return labelled(model_inputs(rows, groups)).selectExpr(*PLAY_KEY, "label_bin", *INPUT_COLUMNS)
 
 
 def listed_examples(
@@ -88,11 +109,18 @@ def listed_examples(
 
 
 def jittered_tiles(
-    rows: DataFrame, groups: Groups, rounds: Sequence[int], cumulative: bool = True
+    rows: DataFrame,
+    groups: Groups,
+    rounds: Sequence[int],
+    augmentation: Augmentation = Augmentation(),
 ) -> DataFrame:
     """Each play's packed tile in each ``round_no``, drawn around the carrier who moved too."""
-    # Rows are shuffled once, and only then copied for every round number.
-    players = sampling.with_jitter(groups.gather(cleaning.standardize(rows)), rounds, cumulative)
+    # Rows are shuffled once, and only then copied for every ``round_no``.
+    gathered = groups.gather(cleaning.standardize(rows))
+    players = sampling.with_jitter(gathered, rounds, augmentation.cumulative)
+    if not augmentation.jitter_validation:
+        still = {f"{axis}_moved": f"if(side = 'train', {axis}_moved, {axis}_std)" for axis in "xy"}
+        players = extend(sampling.with_round_split(players), still)
     by_round = groups.split_by("round_no")
     offsets = tiles.around_carrier(players, by_round, "x_moved", "y_moved")
     return tiles.pack(tiles.settle_cells(offsets, by_round.key), by_round.key)
@@ -103,24 +131,20 @@ def round_examples(
     plays: DataFrame,
     groups: Groups,
     rounds: Sequence[int] = sampling.ROUNDS,
-    mirrored_plays: int = sampling.MIRRORED_PLAYS,
+    augmentation: Augmentation = Augmentation(),
 ) -> DataFrame:
     """The examples of each ``round_no``: jittered, split by game, and with mirrored copies.
 
     ``plays`` are the rows' `labelled_features`. They are read several times, so pass them from a
     written table.
     """
-    tiled = align(plays, jittered_tiles(rows, groups, rounds), PLAY_KEY)
+    tiled = align(plays, jittered_tiles(rows, groups, rounds, augmentation), PLAY_KEY)
 
     def first_training_plays(number: int) -> DataFrame:
         numbered = f"{number} AS round_no"
         sides = sampling.with_round_split(plays.selectExpr(*PLAY_KEY, numbered))
-        first = sampling.first_plays(sides.where("side = 'train'"), mirrored_plays)
+        first = sampling.first_plays(sides.where("side = 'train'"), augmentation.mirrored_plays)
         return first.selectExpr(numbered, "*")
 
     chosen = reduce(DataFrame.union, map(first_training_plays, rounds))
     return sampling.with_mirrored_copies(sampling.with_round_split(tiled).drop("draw"), chosen)
-
-
-def _feature_vectors(rows: DataFrame, groups: Groups) -> DataFrame:
-    return play_features(rows, groups).selectExpr(*groups.key, f"{FEATURE_VECTOR} AS features")

@@ -93,15 +93,22 @@ def play_features(
     """
     groups = groups or Groups.of(rows)
     extras = {**(LABEL if "yards" in rows.columns else {}), **(also or {})}
+    pressure = defender_pressure(rows, groups, extras)
+    return complete_features(pressure, rows, groups.key, convert_degrees)
 
+
+def complete_features(
+    plays: DataFrame, rows: DataFrame, key: tuple[str, ...], convert_degrees: bool = False
+) -> DataFrame:
+    """Give plays whose pressure is measured the rest of their features; other columns stay."""
     aggregates = {name: f"max({finite(f'double({name})')})" for name in SCALES}
     aggregates |= {name: f"max({name})" for name in INDICATORS}
     aggregates |= _carrier_aggregates(convert_degrees)
-    described = summarise(_distinct_descriptions(rows, groups.key), groups.key, aggregates)
+    described = summarise(_distinct_descriptions(rows, key), key, aggregates)
 
-    plays = align(described, defender_pressure(rows, groups, extras), groups.key)
     finished = {name: f"coalesce({_scaled(name)}, 0)" for name in FEATURES}
-    return plays.selectExpr(*groups.key, *named(finished), *extras)
+    others = [name for name in plays.columns if name not in (*key, *FEATURES)]
+    return align(described, plays, key).selectExpr(*key, *named(finished), *others)
 
 
 def at_half_precision(features: DataFrame) -> DataFrame:

@@ -18,24 +18,33 @@ def invalid_forecasts(submitted: DataFrame) -> DataFrame:
     return extend(submitted, {"reason": distributions.pmf_fault("pmf")}).where("reason IS NOT NULL")
 
 
+def submission_groups(submitted: DataFrame) -> Groups:
+    """Measure how many submissions the plays have."""
+    return Groups.of(submitted, slice_by="forecast_id")
+
+
 def counted_forecasts(submitted: DataFrame, groups: Groups | None = None) -> DataFrame:
     """Each forecaster's newest valid forecast of each play. An invalid one displaces nothing."""
-    groups = groups or Groups.of(submitted, slice_by="forecast_id")
+    groups = groups or submission_groups(submitted)
     valid = submitted.where(f"{distributions.pmf_fault('pmf')} IS NULL")
     newest = {"forecast_id": "max(forecast_id)", "pmf": "max_by(pmf, forecast_id)"}
     return summarise(groups.gather(valid), FORECAST_KEY, newest)
 
 
-def pooled_forecasts(counted: DataFrame) -> DataFrame:
-    """For each play, the number of ``members`` and the ``pmf_total`` of their forecasts."""
-    totals = {"members": "int(count(*))", "pmf_total": distributions.sum_per_bin("pmf")}
-    return summarise(counted, PLAY_KEY, totals)
+def pooled_forecasts(counted: DataFrame, groups: Groups) -> DataFrame:
+    """For each play: the number of ``members``, their ``pmf_total`` and their mean ``pmf``.
+
+    Absent forecasters do not count as zeros.
+    """
+    add_up = distributions.sum_per_bin_of_few if groups.small else distributions.sum_per_bin
+    totals = summarise(counted, PLAY_KEY, {"members": "int(count(*))", "pmf_total": add_up("pmf")})
+    return extend(totals, {"pmf": "transform(pmf_total, total -> total / members)"})
 
 
-def ensemble_mean(counted: DataFrame) -> DataFrame:
-    """Each play's unweighted mean ``pmf``; absent forecasters do not count as zeros."""
-    mean = "transform(pmf_total, total -> total / members) AS pmf"
-    return pooled_forecasts(counted).selectExpr(*PLAY_KEY, "members", mean)
+def ensemble_mean(submitted: DataFrame) -> DataFrame:
+    """The number of ``members`` and the unweighted mean ``pmf`` of each play's counted forecasts."""
+    groups = submission_groups(submitted)
+    return pooled_forecasts(counted_forecasts(submitted, groups), groups).drop("pmf_total")
 
 
 def with_cdf(forecasts: DataFrame) -> DataFrame:

@@ -32,12 +32,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Hash the rows over all shuffle partitions.
+    """Deal rows that are small but costly to process over all shuffle partitions.
 
-    Adaptive execution sizes tasks by bytes, and so packs rows that are small but costly to
-    process into too few of them. It leaves an explicit number of partitions alone.
+    Adaptive execution sizes tasks by bytes, and would pack such rows into too few. Partitioning
+    by a hash of the key, not the key, keeps this shuffle from being dropped as redundant.
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(*key))
 
 
 def small_table(

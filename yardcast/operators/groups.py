@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yardcast.functions.sql import Formulas, Sql
-from yardcast.operators.frames import extend, spread, summarise
+from yardcast.operators.frames import extend, shuffle_partitions, summarise
 from yardcast.schema import PLAY_KEY
 
 # The largest group that one task is given whole; it fits the window operator's memory buffer.
@@ -89,7 +89,9 @@ class Groups:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle small groups together once, so that later steps on them need no shuffle."""
-        return spread(rows, self.key) if self.small else rows
+        if not self.small:
+            return rows
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *self.key)
 
     def attach(self, rows: DataFrame, aggregates: Formulas) -> DataFrame:
         """Give every row the aggregates of its group, in place of any columns of their names.

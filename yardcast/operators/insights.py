@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from yardcast.functions.numeric import finite
 from yardcast.functions.sql import only_if
 from yardcast.operators import cleaning, tiles
-from yardcast.operators.examples import IS_EXAMPLE, with_label_bin
+from yardcast.operators.examples import IS_EXAMPLE, labelled
 from yardcast.operators.features import CARRIER_ROWS, LABEL
 from yardcast.operators.frames import extend, summarise
 from yardcast.operators.groups import Groups, align, lookup_join
@@ -14,7 +14,7 @@ from yardcast.operators.pressure import defender_pressure
 
 def gains_by_pressure(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
     """The gains of labelled plays, by the number of defenders within two yards of the carrier."""
-    plays = with_label_bin(defender_pressure(rows, groups, LABEL)).where("label_bin IS NOT NULL")
+    plays = labelled(defender_pressure(rows, groups, LABEL))
     gains = {
         "plays": "count(*)",
         "total_yards": "sum(yards)",

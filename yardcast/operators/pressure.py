@@ -15,11 +15,21 @@ LANE_HALF_WIDTH = 2
 # Defenders are counted within these distances of the carrier.
 RADII = (1, 2)
 
+# What a row's offset to the carrier means for the run. The lane is defined by whom it excludes,
+# so a defender with an unknown lateral position stays in it.
+THREAT = {
+    "carrier_dist": f"if(on_offense, {FAR}, {field.length('dx', 'dy')})",
+    "lane_gap": f"if(on_offense OR dx < 0 OR abs(dy) > {LANE_HALF_WIDTH}, {FAR}, dx)",
+    "in_front": flag(f"lane_gap > 0 AND lane_gap < {FAR}"),
+}
+
+# Aggregates of those columns, and how the results for parts of a play combine.
 LANE_PRESSURE = {"in_lane": "count_if(in_front = 1)", "nearest_gap": "min(lane_gap)"}
 PRESSURE = {
     **{f"within_{radius}": f"count_if(carrier_dist <= {radius})" for radius in RADII},
     **LANE_PRESSURE,
 }
+COMBINED_PRESSURE = {name: f"sum({name})" for name in PRESSURE} | {"nearest_gap": "min(nearest_gap)"}
 
 
 def with_carrier_offsets(
@@ -28,8 +38,7 @@ def with_carrier_offsets(
     """Add each standardized row's offset and distance to the carrier, and its gap in the lane.
 
     Where a play has several carrier rows, each of them is measured against itself and all other
-    rows against their greatest coordinates. The lane is defined by whom it excludes, so a defender
-    with an unknown lateral position stays in it.
+    rows against their greatest coordinates.
     """
     own_x, own_y = only_if("is_carrier", x), only_if("is_carrier", y)
     anchored = groups.attach(players, {"anchor_x": f"max({own_x})", "anchor_y": f"max({own_y})"})
@@ -40,9 +49,7 @@ def with_carrier_offsets(
             "carrier_y": f"coalesce({own_y}, anchor_y)",
             "dx": f"{x} - carrier_x",
             "dy": f"{y} - carrier_y",
-            "carrier_dist": f"if(on_offense, {FAR}, {field.length('dx', 'dy')})",
-            "lane_gap": f"if(on_offense OR dx < 0 OR abs(dy) > {LANE_HALF_WIDTH}, {FAR}, dx)",
-            "in_front": flag(f"lane_gap > 0 AND lane_gap < {FAR}"),
+            **THREAT,
         },
     ).drop("anchor_x", "anchor_y")
 

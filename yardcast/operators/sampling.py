@@ -4,6 +4,7 @@ An ensemble is trained in several rounds, numbered from 0. Each has a seed of it
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,17 @@ MIRRORED_PLAYS = 5000
 HOLDOUT_LIST = "holdout"
 
 
+@dataclass(frozen=True)
+class Augmentation:
+    """How the examples of an ensemble's members are varied."""
+
+    # Whether each member's noise comes on top of that of the members before it.
+    cumulative: bool = True
+    # Whether the validation side's tiles get noise as well.
+    jitter_validation: bool = True
+    mirrored_plays: int = MIRRORED_PLAYS
+
+
 def for_each_round(frame: DataFrame, rounds: Sequence[int] = ROUNDS) -> DataFrame:
     """One copy of every row for each ``round_no``."""
     return frame.selectExpr(f"explode({array_of(map(str, rounds))}) AS round_no", "*")
@@ -87,7 +99,9 @@ def with_jitter(
 
 def first_plays(plays: DataFrame, count: int = MIRRORED_PLAYS) -> DataFrame:
     """The keys of the first plays by game and play id; a top-k, not a sort of the table."""
-    return plays.select(*PLAY_KEY).orderBy(*PLAY_KEY).limit(count)
+    # Every partition sends its own first plays to one task, so there are no more than cores.
+    cores = plays.sparkSession.sparkContext.defaultParallelism
+    return plays.select(*PLAY_KEY).coalesce(cores).orderBy(*PLAY_KEY).limit(count)
 
 
 def with_mirrored_copies(examples: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from yardcast.functions.numeric import finite, half_precision, two_decimals
-from yardcast.functions.sql import Formulas, Sql, array_of, double, holds, only_if
+from yardcast.functions.sql import Formulas, Sql, array_of, double, holds, named, only_if
 from yardcast.operators import cleaning
 from yardcast.operators.frames import extend, summarise
 from yardcast.operators.groups import Groups
@@ -30,7 +31,7 @@ CHANNELS = 2 * SIDE_CHANNELS
 
 ENTRY = {"ix": "int", "iy": "int", "channel": "int", "cell_value": "double"}
 
-_CELL_VALUES = array_of(("1D", *READING_DIVISORS))
+_CELL_VALUES = ("1D", *READING_DIVISORS)
 _FIRST_CHANNEL = f"if(on_offense, 0, {SIDE_CHANNELS})"
 
 
@@ -128,12 +129,15 @@ def settle_cells(
     present. ``half`` rounds readings and results to 16-bit floats. ``also`` names further
     aggregates of a cell's rows.
     """
-    winners = {
-        name: _cell_value(f"max_by({name}, row_order)", divisor, half)
+    winners = {name: f"max_by({name}, row_order)" for name in READING_DIVISORS}
+    scaled = {
+        name: f"coalesce({two_decimals(f'{finite(name)} / {double(divisor)}')}, 0D)"
         for name, divisor in READING_DIVISORS.items()
     }
+    halved = {name: half_precision(name) for name in READING_DIVISORS}
     placed = extend(offsets, grid.cell())
-    return summarise(placed, [*key, "on_offense", "ix", "iy"], {**winners, **(also or {})})
+    cells = summarise(placed, [*key, "on_offense", "ix", "iy"], {**winners, **(also or {})})
+    return reduce(extend, (halved, scaled, halved) if half else (scaled,), cells)
 
 
 def draw_cells(
@@ -162,11 +166,16 @@ def mirror(cells: DataFrame, shape: Shape = MODEL_GRID.shape) -> DataFrame:
 
 
 def pool(
-    cells: DataFrame, block: int, key: Sequence[str] = PLAY_KEY, shape: Shape = MODEL_GRID.shape
+    cells: DataFrame,
+    block: int,
+    key: Sequence[str] = PLAY_KEY,
+    shape: Shape = MODEL_GRID.shape,
+    also: Formulas | None = None,
 ) -> DataFrame:
     """Coarsen cells to square blocks by the maximum of each channel; empty cells count as 0.
 
-    Partial blocks at the edges are off the coarser tile.
+    Partial blocks at the edges are off the coarser tile. ``also`` names further aggregates of a
+    block's cells.
     """
     length, width = shape.pooled(block)
     whole = f"ix < {length * block} AND iy < {width * block}"
@@ -175,13 +184,13 @@ def pool(
         name: f"if(count(*) = {block * block}, max({name}), greatest(max({name}), 0D))"
         for name in READING_DIVISORS
     }
-    return summarise(blocks, [*key, "on_offense", "ix", "iy"], maxima)
+    return summarise(blocks, [*key, "on_offense", "ix", "iy"], {**maxima, **(also or {})})
 
 
 def entries(cells: DataFrame, key: Sequence[str] = PLAY_KEY) -> DataFrame:
     """One row for each cell and channel with a value."""
     values = cells.where("ix IS NOT NULL").selectExpr(
-        "*", f"posexplode({_CELL_VALUES}) AS (reading, cell_value)"
+        "*", f"posexplode({array_of(_CELL_VALUES)}) AS (reading, cell_value)"
     )
     return values.where("cell_value <> 0").selectExpr(
         *key, "ix", "iy", f"{_FIRST_CHANNEL} + reading AS channel", "cell_value"
@@ -189,19 +198,31 @@ def entries(cells: DataFrame, key: Sequence[str] = PLAY_KEY) -> DataFrame:
 
 
 def pack(
-    cells: DataFrame, key: Sequence[str] = PLAY_KEY, shape: Shape = MODEL_GRID.shape
+    cells: DataFrame,
+    key: Sequence[str] = PLAY_KEY,
+    shape: Shape = MODEL_GRID.shape,
+    also: Formulas | None = None,
 ) -> DataFrame:
     """One row for each play, with the ascending flat positions of its values, and the values.
 
-    The lists are bounded by the size of the grid, however many rows a play has.
+    The lists are bounded by the size of the grid, however many rows a play has. ``also`` names
+    further aggregates of a play's cells.
     """
-    start = f"(ix * {shape.width} + iy) * {CHANNELS} + {_FIRST_CHANNEL}"
-    cell = only_if("ix IS NOT NULL", f"struct({start} AS start, {_CELL_VALUES} AS readings)")
-    unrolled = f"""flatten(transform(
-        sort_array(collect_list({cell})),
-        cell -> transform(cell.readings, (value, n) -> struct(cell.start + n AS position, value))))"""
-    packed = summarise(cells, key, {"tile": f"filter({unrolled}, entry -> entry.value <> 0)"})
-    return packed.selectExpr(*key, "tile.position AS tile_index", "tile.value AS tile_values")
+    positions = array_of(
+        f"if({value} = 0, -1, start + {channel})" for channel, value in enumerate(_CELL_VALUES)
+    )
+    listed = extend(
+        cells,
+        {
+            "start": f"(ix * {shape.width} + iy) * {CHANNELS} + {_FIRST_CHANNEL}",
+            "positions": f"array_remove({positions}, -1)",
+            "readings": f"array_remove({array_of(_CELL_VALUES)}, 0D)",
+        },
+    )
+    cell = only_if("start IS NOT NULL", "struct(start, positions, readings)")
+    plays = summarise(listed, key, {**(also or {}), "cells": f"sort_array(collect_list({cell}))"})
+    tile = {"tile_index": "flatten(cells.positions)", "tile_values": "flatten(cells.readings)"}
+    return plays.selectExpr("* EXCEPT (cells)", *named(tile))
 
 
 def mirror_packed(plays: DataFrame, condition: Sql, shape: Shape = MODEL_GRID.shape) -> DataFrame:
@@ -228,7 +249,7 @@ def dense(shape: Shape = MODEL_GRID.shape, element: str = "float") -> Sql:
     zeros = "position - coalesce(get(tile_index, n - 1), -1) - 1"
     run = f"array_append(array_repeat({element}(0), {zeros}), {element}(tile_values[n]))"
     tail = f"array_repeat({element}(0), {shape.size - 1} - coalesce(array_max(tile_index), -1))"
-    return f"concat(flatten(transform(tile_index, (position, n) -> {run})), {tail})"
+    return f"flatten(array_append(transform(tile_index, (position, n) -> {run}), {tail}))"
 
 
 def projected_entries(
@@ -278,9 +299,3 @@ def coverage(rows: DataFrame, grids: Sequence[TileGrid], groups: Groups | None =
             "drawn": "count(ix)",
         },
     )
-
-
-def _cell_value(reading: Sql, divisor: float, half: bool) -> Sql:
-    stored = half_precision if half else str
-    scaled = two_decimals(f"{finite(stored(reading))} / {double(divisor)}")
-    return f"coalesce({stored(scaled)}, 0D)"

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from yardcast.plans import (
+    ablations,
     cleaning,
     ensembles,
     evaluation,
@@ -31,6 +32,7 @@ _MODULES = (
     tiles,
     training_sets,
     training,
+    ablations,
     ensembles,
     scoring,
     streams,

@@ -14,14 +14,14 @@ def ensemble_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Writes the submissions that cannot be used, with the reason, to ``invalid_forecasts``.
     """
-    invalid = forecasts.invalid_forecasts(read_table(spark, data_dir, "stored_forecasts"))
+    invalid = forecasts.invalid_forecasts(_submitted(spark, data_dir))
     Workspace.open(spark, out_dir).write("invalid_forecasts", invalid)
-    return forecasts.with_cdf(forecasts.ensemble_mean(_counted(spark, data_dir)))
+    return forecasts.with_cdf(forecasts.ensemble_mean(_submitted(spark, data_dir)))
 
 
 def forecast_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each play's mean forecast: likeliest gain, expected gain, median, 80% interval."""
-    return forecasts.summaries(forecasts.ensemble_mean(_counted(spark, data_dir)))
+    return forecasts.summaries(forecasts.ensemble_mean(_submitted(spark, data_dir)))
 
 
 def forecaster_crps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what averaging gains over each forecaster, and what it would lose without that one."""
-    return evaluation.averaging_gain(_scored(spark, data_dir))
+    return evaluation.averaging_gain(_submitted(spark, data_dir), _labels(spark, data_dir))
 
 
 def histogram_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +61,14 @@ def crps_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the mean forecast's CRPS and bias down by season, down and defensive pressure."""
     situation = {"season": "max(season)", "down": "max(down)", **LABEL}
     plays = defender_pressure(read_table(spark, data_dir, "tracking"), also=situation)
-    labelled = examples.with_label_bin(plays).where("label_bin IS NOT NULL")
-    means = forecasts.ensemble_mean(_counted(spark, data_dir))
-    return evaluation.crps_by_factor(evaluation.with_scores(means, labelled))
+    means = forecasts.ensemble_mean(_submitted(spark, data_dir))
+    return evaluation.crps_by_factor(evaluation.with_scores(means, examples.labelled(plays)))
 
 
 def worst_forecasts(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """List the plays on which the mean forecast scored worst, for review."""
-    labels = examples.usable_labels(read_table(spark, data_dir, "tracking"))
-    means = forecasts.ensemble_mean(_counted(spark, data_dir))
-    return evaluation.worst_plays(evaluation.with_scores(means, labels), count)
+    means = forecasts.ensemble_mean(_submitted(spark, data_dir))
+    return evaluation.worst_plays(evaluation.with_scores(means, _labels(spark, data_dir)), count)
 
 
 def fit_ensemble_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +81,14 @@ def bootstrap_crps(spark: SparkSession, data_dir: str, resamples: int = 1000) ->
     return evaluation.bootstrap_intervals(_scored(spark, data_dir), resamples)
 
 
-def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.counted_forecasts(read_table(spark, data_dir, "stored_forecasts"))
+def _submitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_forecasts")
+
+
+def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return examples.usable_labels(read_table(spark, data_dir, "tracking"))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = examples.usable_labels(read_table(spark, data_dir, "tracking"))
-    return evaluation.with_scores(_counted(spark, data_dir), labels)
+    counted = forecasts.counted_forecasts(_submitted(spark, data_dir))
+    return evaluation.with_scores(counted, _labels(spark, data_dir))

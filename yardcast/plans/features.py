@@ -45,4 +45,4 @@ def label_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each play's features and pooled tile into 244 numbers, as MLlib learners take them."""
-    return examples.flat_inputs(read_table(spark, data_dir, "tracking"))
+    return examples.flat_inputs(read_table(spark, data_dir, "tracking")).drop("yards")

@@ -20,7 +20,10 @@ from yardcast.streaming.sinks import catch_up
 
 
 def stream_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Compute the model features of each unlabelled play as it arrives.
 
@@ -33,7 +36,10 @@ def stream_features(
 
 
 def stream_tiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Draw the tile of each unlabelled play as it arrives.
 
@@ -46,7 +52,10 @@ def stream_tiles(
 
 
 def stream_upsert_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep one feature row for each play while corrections arrive, possibly out of order.
 
@@ -59,7 +68,10 @@ def stream_upsert_features(
 
 
 def stream_split_plays(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Reassemble plays whose players arrive one by one, and compute their features.
 
@@ -72,7 +84,10 @@ def stream_split_plays(
 
 
 def stream_csv_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load CSV exports as they land, and account for every file's lines.
 
@@ -85,15 +100,18 @@ def stream_csv_load(
 
 
 def stream_running_crps(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each forecaster's CRPS per game up to date as forecasts and revisions arrive.
 
     Merges into ``game_scores``. The labels are taken from the tracking table once, at the start.
     """
     out = Workspace.open(spark, out_dir)
-    labels = out.save("labels", usable_labels(read_table(spark, data_dir, "tracking")))
-    scoreboard = Scoreboard(out, labels)
+    labels = usable_labels(read_table(spark, data_dir, "tracking")).sortWithinPartitions("game_id")
+    scoreboard = Scoreboard(out, out.save("labels", labels))
     catch_up(stream_table(spark, data_dir, "stored_forecasts", files_per_batch), scoreboard, out)
     return scoreboard.games.read()
 

@@ -24,7 +24,14 @@ def assemble_examples(spark: SparkSession, data_dir: str, out_dir: str | None =
     return out.save("examples", examples.listed_examples(rows, lists), partition_by=["side"])
 
 
-def round_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def round_training_sets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cumulative: bool = True,
+    jitter_validation: bool = True,
+    mirrored_plays: int = sampling.MIRRORED_PLAYS,
+) -> DataFrame:
     """Build the examples of all five ensemble members: jittered, split by game and mirrored.
 
     Writes ``examples`` by ``round_no`` and side, and their numbers to ``side_sizes``. The result
@@ -32,7 +39,12 @@ def round_training_sets(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = Workspace.open(spark, out_dir)
     sides = ["round_no", "side"]
-    written = save_round_examples(read_table(spark, data_dir, "tracking"), out, partition_by=sides)
+    written = save_round_examples(
+        read_table(spark, data_dir, "tracking"),
+        out,
+        augmentation=sampling.Augmentation(cumulative, jitter_validation, mirrored_plays),
+        partition_by=sides,
+    )
     sizes = {"examples": "count(*)", "mirrored": "count_if(is_mirrored)"}
     out.write("side_sizes", summarise(written, sides, sizes))
     occupied = f"filter(tile_index, position -> position % {tiles.SIDE_CHANNELS} = 0) AS occupied"
@@ -45,6 +57,14 @@ def split_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.with_round_split(sampling.for_each_round(games)).drop("row_count")
 
 
+def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the games and usable plays on each side of each split, before any tile is drawn."""
+    plays = examples.play_labels(read_table(spark, data_dir, "tracking")).where(examples.IS_EXAMPLE)
+    games = sampling.for_each_round(summarise(plays, GAME_KEY, {"plays": "count(*)"}))
+    sizes = {"games": "count(*)", "plays": "sum(plays)"}
+    return summarise(sampling.with_round_split(games), ["round_no", "side"], sizes)
+
+
 def outer_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside about a tenth of the games, for a test that early stopping never sees either."""
     games = summarise(read_table(spark, data_dir, "tracking"), GAME_KEY, _GAME_SIZE)

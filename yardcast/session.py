@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles longer methods; beyond this size Spark splits its generated code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -7,7 +7,7 @@ from yardcast.operators.forecasts import FORECAST_KEY, counted_forecasts
 from yardcast.operators.frames import summarise
 from yardcast.schema import PLAY_KEY, key_schema
 from yardcast.sources.workspace import Workspace
-from yardcast.streaming.sinks import BatchLog, KeyedTable
+from yardcast.streaming.sinks import BatchLog, KeyedTable, within_range
 
 _BY_GAME = ("forecaster", "game_id")
 _FORECAST_SCORE = {**key_schema(("forecast_id", *PLAY_KEY)), "forecaster": "string", "score": "double"}
@@ -26,7 +26,8 @@ class Scoreboard:
         self._labels = labels
 
     def __call__(self, submitted: DataFrame, batch_id: int) -> None:
-        scored = with_scores(counted_forecasts(submitted), self._labels)
+        labels = self._labels.where(within_range(submitted, "game_id"))
+        scored = with_scores(counted_forecasts(submitted), labels)
         versions = self._scores.append_and_recall(scored, batch_id, _BY_GAME, "forecast_id")
         newest = summarise(versions, FORECAST_KEY, {"score": "max_by(score, forecast_id)"})
         self.games.merge(summarise(newest, _BY_GAME, MEAN_SCORE), batch_id)

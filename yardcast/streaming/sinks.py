@@ -67,7 +67,7 @@ class BatchLog:
         added = self.append(rows, batch_id)
         if batch_id == 0:
             return added
-        earlier = self.read(f"batch_id < {batch_id} AND {_within_range(added, 'game_id')}")
+        earlier = self.read(f"batch_id < {batch_id} AND {within_range(added, 'game_id')}")
         touched = added.select(*key).distinct()
         return added.unionByName(lookup_join(earlier, touched, key, slice_by, "left_semi"))
 
@@ -76,7 +76,7 @@ def unseen(rows: DataFrame, id_column: str, batch_id: int, *logs: BatchLog) -> D
     """Of rows with distinct ids, those that no earlier micro-batch wrote to one of the logs."""
     if batch_id == 0:
         return rows
-    condition = f"batch_id < {batch_id} AND {_within_range(rows, id_column)}"
+    condition = f"batch_id < {batch_id} AND {within_range(rows, id_column)}"
     seen = reduce(DataFrame.union, (log.read(condition).select(id_column) for log in logs))
     return rows.join(seen, id_column, "left_anti")
 
@@ -136,7 +136,7 @@ class KeyedTable:
         return buckets
 
 
-def _within_range(rows: DataFrame, column: str) -> Sql:
+def within_range(rows: DataFrame, column: str) -> Sql:
     """A filter by which Parquet statistics skip the old files that cannot hold the rows' ids."""
     low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
     return "false" if low is None else f"{column} >= {low} AND {column} <= {high}"
