@@ -39,9 +39,9 @@ def network_pmf(model: dict[str, Any], features: np.ndarray, tile: np.ndarray) -
     return odds / odds.sum()
 
 
-def stored_models(path: str | Path) -> list[dict[str, Any]]:
-    """The rows of a models table."""
-    return pq.read_table(path).to_pandas().to_dict("records")
+def stored_models(path: str | Path) -> dict[str, dict[str, Any]]:
+    """The rows of a models table, by name."""
+    return pq.read_table(path).to_pandas().set_index("model_name").to_dict("index")
 
 
 def example_pmf(model: dict[str, Any], example: dict[str, Any]) -> np.ndarray:
@@ -59,13 +59,14 @@ def feed_pmfs(data_dir: str) -> dict[int, dict[str, np.ndarray]]:
         if sum(player["player_id"] == player["rusher_id"] for player in players) == 1:
             tiles[delivery["delivery_id"]] = np.zeros((41, 41, 8))
     for entry in expected("stream_tiles", data_dir).to_pylist():
-        tiles[entry["delivery_id"]][entry["ix"], entry["iy"], entry["channel"]] = entry["cell_value"]
+        tile = tiles[entry["delivery_id"]]
+        tile[entry["ix"], entry["iy"], entry["channel"]] = entry["cell_value"]
     features = {
         row["delivery_id"]: np.array([row[name] for name in FEATURES], float)
         for row in expected("stream_features", data_dir).to_pylist()
     }
-    models = stored_models(Path(data_dir, "saved_models.parquet"))
+    models = stored_models(Path(data_dir, "saved_models.parquet")).items()
     return {
-        delivery: {model["model_name"]: network_pmf(model, features[delivery], tile) for model in models}
+        delivery: {name: network_pmf(model, features[delivery], tile) for name, model in models}
         for delivery, tile in tiles.items()
     }

@@ -16,10 +16,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
-        # Many short jobs share their generated code, and gain nothing from the optimising compiler.
+        # Many short jobs compile the same generated code; these two settings let them share it.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

@@ -12,12 +12,10 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import CARRIER, numbered, play_rows
+from tests.support import CARRIER, Rows, numbered, play_rows
 from yardcast.operators.groups import MAX_GROUP_ROWS
 from yardcast.schema import PLAYER, TABLES
 
-Rows = list[dict[str, Any]]
-
 _FIRST_FREE_ID = 10**12
 _NOON = datetime(2020, 1, 1, 12, tzinfo=timezone.utc)
 _BAD_NUMBERS = [None, nan, inf, -inf]
@@ -70,7 +68,8 @@ def write_variant(
     target.mkdir(parents=True, exist_ok=True)
     for name in (*TABLES, "saved_models"):
         table = pq.read_table(Path(source_dir, f"{name}.parquet"))
-        pq.write_table(changes[name](table) if name in changes else table, target / f"{name}.parquet")
+        changed = changes[name](table) if name in changes else table
+        pq.write_table(changed, target / f"{name}.parquet")
     return str(target)
 
 
@@ -173,9 +172,11 @@ def _block_of_negative_speeds() -> Rows:
 def _odd_lines(rows: Rows) -> Rows:
     good = csv_line(CARRIER)
     lines = [csv_line(row, [csv.QUOTE_MINIMAL, csv.QUOTE_ALL][n % 2]) for n, row in enumerate(rows)]
-    lines += [None, "", " ", "game_id", '"game_id",play_id', "#1,2", good + ",", good[:40], good, good]
+    lines += [None, "", " ", "game_id", '"game_id",play_id', "#1,2"]
+    lines += [good, good, good + ",", good[:40]]
     lines += ["," * 30000, csv_line(CARRIER | {"game_weather": "wet, " * 30000})]
-    numbers = ["+7", " 7 ", "\t7", "7.0", "7e1", "4.1f", "0x1F", "1e999", "2147483648", "9" * 20, "NA"]
+    numbers = ["+7", " 7 ", "\t7", "7.0", "7e1", "4.1f", "0x1F", "NA"]
+    numbers += ["1e999", "2147483648", "9" * 20]
     for name in ("play_id", "season", "speed", "turf"):
         lines += [csv_line(CARRIER | {name: text}) for text in numbers]
     files = ({"file_name": f"odd {n % 3}.csv", "raw_line": line} for n, line in enumerate(lines))
@@ -196,7 +197,9 @@ def _odd_deliveries(chance: random.Random, plays: list[Rows]) -> Rows:
 def _odd_messages(chance: random.Random, rows: Rows) -> Rows:
     limit = timedelta(minutes=10)
     delays = [timedelta(0), -limit, limit, limit, limit + timedelta(microseconds=1), 500 * limit]
-    messages = [{**row, "sent_at": _NOON, "arrived_at": _NOON + chance.choice(delays)} for row in rows]
+    messages = [
+        {**row, "sent_at": _NOON, "arrived_at": _NOON + chance.choice(delays)} for row in rows
+    ]
     return messages + chance.choices(messages, k=100)
 
 

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
@@ -8,12 +9,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from yardcast.operators.frames import small_table
 from yardcast.plans import sql
 from yardcast.schema import TABLES, TRACKING
 
+Rows = list[dict[str, Any]]
+
 # An ordinary ball carrier, made up for the tests. Other rows are described by how they differ.
 CARRIER = {
     "game_id": 1,
@@ -57,14 +61,12 @@ CARRIER = {
 }
 
 
-def play_rows(players: Iterable[Mapping[str, Any]], **shared: Any) -> list[dict[str, Any]]:
+def play_rows(players: Iterable[Mapping[str, Any]], **shared: Any) -> Rows:
     """The rows of one play. Unless a row says otherwise, the first player carries the ball."""
-    return [
-        {**CARRIER, "player_id": number, **shared, **player} for number, player in enumerate(players)
-    ]
+    return [CARRIER | {"player_id": n, **shared, **player} for n, player in enumerate(players)]
 
 
-def numbered(rows: Iterable[Mapping[str, Any]], column: str, start: int = 0) -> list[dict[str, Any]]:
+def numbered(rows: Iterable[Mapping[str, Any]], column: str, start: int = 0) -> Rows:
     """The rows with consecutive ids."""
     return [{**row, column: number} for number, row in enumerate(rows, start)]
 
@@ -118,6 +120,20 @@ def assert_same_rows(
             np.testing.assert_array_equal(left, right, err_msg=name)
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[Callable]:
+    """The body of a fixture that runs the cases of its parametrized tests a few at a time.
+
+    Small Spark jobs spend most of their time planning on one core. ``run`` takes a case's
+    parameters; so does the fixture's value, which returns that case's result or raises its error.
+    """
+    tests = [item for item in request.session.items if item.path == request.path]
+    cases = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+    yield lambda **case: started.pop(frozenset(case.items())).result()
+    pool.shutdown(cancel_futures=True)
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark starts out with, as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, database, expected
 from yardcast.operators.blending import least_on_simplex
 from yardcast.operators.evaluation import bootstrap_intervals
 from yardcast.operators.features import FEATURES
+from yardcast.operators.profiling import season_counts
 from yardcast.plans import evaluation, insights
 
 
@@ -47,13 +48,28 @@ def test_season_counts(spark, request, data):
             count(DISTINCT player_id), count(DISTINCT rusher_id)
         FROM tracking GROUP BY ALL""")
     wanted = {season: counts for season, *counts in exact.fetchall()}
-    found = {season: counts for season, *counts in insights.approx_season_counts(spark, data_dir).collect()}
+    estimated = insights.approx_season_counts(spark, data_dir).collect()
+    found = {season: counts for season, *counts in estimated}
     assert found.keys() == wanted.keys()
     for season, (rows, *estimates) in found.items():
         assert rows == wanted[season][0]
         assert estimates == pytest.approx(wanted[season][1:], rel=0.03)
 
 
+def test_estimates_of_many_ids_ignore_repeats_and_partitioning(spark):
+    rows = spark.range(100_000, numPartitions=1).selectExpr(
+        "2018 AS season",
+        "id div 4 AS game_id",
+        "id % 4 AS play_id",
+        "id div 3 AS player_id",
+        "bigint(NULL) AS rusher_id",
+    )
+    once, twice = season_counts(rows), season_counts(rows.union(rows).repartition(5))
+    estimates = once.drop("season", "row_count").first()
+    assert estimates == twice.drop("season", "row_count").first()
+    assert tuple(estimates) == pytest.approx((25_000, 100_000, 33_334, 0), rel=0.03)
+
+
 def test_bootstrap_reports_the_plain_scores_and_repeats(spark, awkward_dir):
     result = evaluation.bootstrap_crps(spark, awkward_dir).toArrow()
     assert_same_rows(evaluation.bootstrap_crps(spark, awkward_dir), result, tolerance=1e-15)

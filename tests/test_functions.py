@@ -96,7 +96,8 @@ def test_half_precision_matches_numpy_on_ties_and_extremes(spark):
     halves = np.arange(0x7C00, dtype=np.uint16).view(np.float16).astype(float)
     ties = ((halves[:-1] + halves[1:]) / 2)[::7]
     powers = 2.0 ** np.arange(-30, 18)
-    values = np.concatenate([ties, -np.nextafter(ties, 0), powers, np.nextafter(powers, 0), [65520]])
+    borders = np.concatenate([ties, powers, [65520]])
+    values = np.concatenate([borders, np.nextafter(borders, 0), -np.nextafter(borders, 0)])
     with np.errstate(over="ignore"):
         wanted = values.astype(np.float16)
     rounded = evaluate(spark, numeric.half_precision("value"), values, "double")

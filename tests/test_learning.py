@@ -1,15 +1,19 @@
 """The parts of the trainer: gradients, folded layers, shards and sums."""
 
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import expected
 from yardcast.models import learner, shards
 from yardcast.models.batches import PlayBatch
 from yardcast.models.networks import CONVOLUTIONAL, POOLED
-from yardcast.models.training import train_models
+from yardcast.models.training import SIDES, train_models
+from yardcast.operators.frames import summarise
 from yardcast.sources.workspace import Workspace
 
 NETWORKS = pytest.mark.parametrize("network", [POOLED, CONVOLUTIONAL], ids=["pooled", "full"])
@@ -53,7 +57,7 @@ def test_gradients_match_finite_differences(network, batch):
     random = np.random.default_rng(6)
     for name, layer in weights.items():
         nudge = [random.normal(0, 1e-8, part.shape) for part in layer]
-        ahead, behind = ([part + sign * step for part, step in zip(layer, nudge)] for sign in (1, -1))
+        ahead, behind = list(map(np.add, layer, nudge)), list(map(np.subtract, layer, nudge))
         predicted = sum((slope * step).sum() for slope, step in zip(gradients[name], nudge))
         measured = (loss(name, ahead) - loss(name, behind)) / 2
         assert predicted == pytest.approx(measured, rel=1e-4, abs=0), name
@@ -78,6 +82,14 @@ def test_the_pooled_network_sees_the_exported_vectors(sample_dir, example_table,
     np.testing.assert_array_equal(np.hstack([batch.features, pooled]), np.stack(wanted))
 
 
+@NETWORKS
+def test_task_code_runs_where_the_package_is_not_installed(network, batch):
+    copy = learner.LocalCopy(learner.Recipe(network), *model_in_training(network, batch))
+    task = cloudpickle.dumps(lambda: copy.learn(batch, epoch=0))
+    worker = "import pickle, sys; sys.modules['yardcast'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", worker], input=task, check=True, timeout=120)
+
+
 def test_shards_stay_bounded_as_the_data_grows():
     assert shards.shard_count(10, min_shard_rows=1000, cores=8) == 1
     assert shards.shard_count(100_000, min_shard_rows=1000, cores=8) == 8
@@ -88,17 +100,15 @@ def test_shards_stay_bounded_as_the_data_grows():
 def test_every_example_is_visited_once(examples, monkeypatch, fan_in):
     monkeypatch.setattr(shards, "BLOCK_ROWS", 50)
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 200)
-    wanted = {
-        (row.model_no, row.side): [row["count(1)"], row["sum(label_bin)"]]
-        for row in examples.groupBy("model_no", "side").agg({"*": "count", "label_bin": "sum"}).collect()
-    }
+    sums = summarise(examples, ["model_no", "side"], {"n": "count(*)", "bins": "sum(label_bin)"})
+    wanted = {(row.model_no, row.side): [row.n, row.bins] for row in sums.collect()}
 
     def visit(blocks):
         for model_no, side, batch in blocks:
             assert batch.plays < 100
-            yield model_no, side, [batch.plays, batch.labels.sum()]
+            yield shards.Term(model_no, side, np.array([batch.plays, batch.labels.sum()]))
 
-    sizes = {key: rows for key, (rows, _) in wanted.items()}
+    sizes = {number: {side: wanted[number, side][0] for side in SIDES} for number in (0, 1)}
     blocks, tasks = shards.pack_blocks(examples, sizes, min_shard_rows=100)
     assert tasks > 4
     totals = shards.sum_over_blocks(blocks, tasks, visit, fan_in)

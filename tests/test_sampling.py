@@ -13,7 +13,8 @@ from yardcast.plans import sql, training_sets
 
 def on_moved_positions(statement: str, round_no: int) -> str:
     """A statement with one set of jittered positions in place of the standard frame."""
-    moved = f"SELECT row_order, x_moved AS x_std, y_moved AS y_std FROM moved WHERE round_no = {round_no}"
+    positions = "row_order, x_moved AS x_std, y_moved AS y_std"
+    moved = f"SELECT {positions} FROM moved WHERE round_no = {round_no}"
     return statement.replace(sql.statement("standardize_tracking"), moved)
 
 
@@ -24,7 +25,8 @@ def test_splits_are_uniform_and_independent(spark):
     assert ((rounds.draw < 0.8) == (rounds.side == "train")).all()
     assert ((outer.draw >= 0.9) == (outer.side == "test")).all()
 
-    draws = rounds.pivot(index="game_id", columns="round_no", values="draw").assign(outer=outer.draw)
+    draws = rounds.pivot(index="game_id", columns="round_no", values="draw")
+    draws["outer"] = outer.draw
     margin = 1 / np.sqrt(len(draws))
     for column in draws:
         assert np.abs(np.sort(draws[column]) - np.linspace(0, 1, len(draws))).max() < 2 * margin
@@ -95,8 +97,9 @@ def test_training_sets_follow_from_splits_and_moved_positions(spark, request, da
     tables.register("moved", training_sets.jitter_positions(spark, data_dir).toArrow())
     tables.register("splits", training_sets.split_games(spark, data_dir).toArrow())
     tables.register("plain", expected("assemble_examples", data_dir))
+    tiles = sql.statement("play_tiles")
     entries = " UNION ALL ".join(
-        f"SELECT {number} AS round_no, * FROM ({on_moved_positions(sql.statement('play_tiles'), number)})"
+        f"SELECT {number} AS round_no, * FROM ({on_moved_positions(tiles, number)})"
         for number in sampling.ROUNDS
     )
     tables.execute(f"""

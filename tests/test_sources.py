@@ -32,7 +32,8 @@ def test_each_line_has_its_outcome(spark):
         "": "skipped",
         None: "skipped",
     }
-    lines = small_table(spark, numbered(({"raw_line": line} for line in cases), "line_id"), TABLES["tracking_csv"])
+    rows = numbered(({"raw_line": line} for line in cases), "line_id")
+    lines = small_table(spark, rows, TABLES["tracking_csv"])
     parsed = csv_exports.parse_lines(lines).orderBy("line_id")
     assert [row.outcome for row in parsed.collect()] == list(cases.values())
     assert csv_exports.accepted_rows(parsed).first().asDict() == {"row_order": 0, **CARRIER}
@@ -43,7 +44,8 @@ def test_a_second_load_leaves_the_same_tables(spark, awkward_dir, tmp_path):
     ingestion.ingest_tracking_csv(spark, awkward_dir, str(tmp_path))
     again = ingestion.ingest_tracking_csv(spark, awkward_dir, str(tmp_path))
     assert_same_rows(again, expected("ingest_tracking_csv", awkward_dir))
-    rejected = f"SELECT line_id, raw_line FROM ({sql.statement('csv_fields')}) WHERE outcome = 'rejected'"
+    lines = sql.statement("csv_fields")
+    rejected = f"SELECT line_id, raw_line FROM ({lines}) WHERE outcome = 'rejected'"
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/quarantine").select("line_id", "raw_line"),
         database(awkward_dir).sql(rejected).to_arrow_table(),
@@ -63,6 +65,8 @@ def test_a_headed_export_is_read_by_column_name(spark, tmp_path):
     ingestion.import_headed_csv(spark, str(tmp_path), out_dir)
     assert_same_rows(read_table(spark, out_dir, "tracking"), tracking_frame(spark, [row, row]))
     assert spark.read.parquet(f"{out_dir}/rows_without_id").count() == 1
+    with pytest.raises(FileExistsError):
+        ingestion.import_headed_csv(spark, str(tmp_path), out_dir)
 
 
 def test_an_export_without_a_needed_column_is_refused(spark, tmp_path):

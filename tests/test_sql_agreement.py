@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, expected, side_by_side
 from yardcast.plans import sql
 from yardcast.plans.catalog import all_jobs
 
@@ -10,8 +10,18 @@ JOBS = all_jobs()
 STATED = [name for name in JOBS if name in sql.names()]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "skewed_dir"])
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir, skewed_dir):
+    folders = {"ordinary": sample_dir, "awkward": awkward_dir, "skewed": skewed_dir}
+
+    def run(name, data):
+        return JOBS[name](spark, folders[data]).toArrow(), expected(name, folders[data])
+
+    yield from side_by_side(request, run)
+
+
+@pytest.mark.parametrize("data", ["ordinary", "awkward", "skewed"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_agrees_with_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(JOBS[name](spark, data_dir), expected(name, data_dir))
+def test_job_agrees_with_its_sql(results, name, data):
+    found, wanted = results(name=name, data=data)
+    assert_same_rows(found, wanted)

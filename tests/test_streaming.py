@@ -1,6 +1,7 @@
 """Streams give one result, whatever the order of arrival, the batch borders and the stops."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, database, expected
+from tests.support import assert_same_rows, database, expected, side_by_side
 from yardcast.operators.frames import small_table
 from yardcast.plans import sql, streams
 from yardcast.sources.tables import stream_table
@@ -26,6 +27,28 @@ FEEDS = {
     "stream_running_crps": "stored_forecasts",
 }
 
+UNUSABLE_DELIVERIES = """
+    SELECT DISTINCT delivery_id,
+        if(list_count(players) > 0, 'not_one_carrier', 'no_players') AS reason
+    FROM play_feed
+    WHERE len([1 FOR p IN players IF p.player_id = p.rusher_id]) IS DISTINCT FROM 1"""
+LATE_ROWS = """
+    SELECT DISTINCT row_order FROM player_feed
+    WHERE epoch_us(arrived_at) - epoch_us(sent_at) > 600 * 1000000"""
+REJECTED_LINES = f"SELECT line_id FROM ({sql.statement('csv_fields')}) WHERE outcome = 'rejected'"
+
+# What the jobs write beside their results.
+SIDE_TABLES = {
+    "stream_features": {"set_aside": f"{UNUSABLE_DELIVERIES} AND reason = 'no_players'"},
+    "stream_tiles": {"set_aside": UNUSABLE_DELIVERIES},
+    "forecast_feed": {"set_aside": UNUSABLE_DELIVERIES},
+    "stream_split_plays": {"late_rows": LATE_ROWS},
+    "stream_csv_load": {
+        "tracking": sql.statement("ingest_tracking_csv"),
+        "quarantine": REJECTED_LINES,
+    },
+}
+
 
 class Landing:
     """An input folder in which one table arrives shuffled, in three files."""
@@ -44,77 +67,63 @@ class Landing:
             pq.write_table(self._pending.pop(), self._table / f"part-{len(self._pending)}.parquet")
 
 
-@pytest.mark.parametrize("name", FEEDS)
-def test_a_stream_that_dies_before_its_commit_loses_and_doubles_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, name
-):
-    job = getattr(streams, name)
-    landing, out_dir = Landing(awkward_dir, FEEDS[name], tmp_path / "in"), str(tmp_path / "out")
-    start = sinks.start
-
-    def start_failing(stream, handle, out):
-        def handle_then_fail(batch, batch_id):
-            handle(batch, batch_id)
-            if batch_id == 1:
-                raise InterruptedError("made-up failure")
-
-        return start(stream, handle_then_fail, out)
-
-    landing.land(2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
-        patch.setattr(sinks, "start", start_failing)
-        job(spark, landing.data_dir, out_dir, files_per_batch=1)
-    job(spark, landing.data_dir, out_dir, files_per_batch=1)
-    landing.land(1)
-    result = job(spark, landing.data_dir, out_dir, files_per_batch=1)
-
-    wanted = expected(name, awkward_dir) if name in sql.names() else job(spark, awkward_dir)
-    assert_same_rows(result, wanted)
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("streams")
 
+    def run(name):
+        landing, out = Landing(awkward_dir, FEEDS[name], root / name / "in"), root / name / "out"
+        job = partial(getattr(streams, name), spark, landing.data_dir, str(out), files_per_batch=1)
+        landing.land(2)
+        job()
+        # This is what a job leaves that dies after writing its second batch, before committing it.
+        for mark in ("1", ".1.crc"):
+            (out / "checkpoint" / "commits" / mark).unlink()
+        landing.land(1)
+        return job(), lambda table: spark.read.parquet(str(out / table)).drop("batch_id")
 
-@pytest.mark.parametrize("name", FEEDS)
-def test_a_stream_without_files_gives_no_rows(spark, tiny_dir, tmp_path, name):
-    landing = Landing(tiny_dir, FEEDS[name], tmp_path / "in")
-    assert getattr(streams, name)(spark, landing.data_dir).isEmpty()
+    yield from side_by_side(request, run)
 
 
-def run_in_batches(spark, name, source_dir, tmp_path):
-    landing = Landing(source_dir, FEEDS[name], tmp_path / "in")
-    landing.land(3)
-    getattr(streams, name)(spark, landing.data_dir, str(tmp_path / "out"), files_per_batch=1)
-    return lambda table: spark.read.parquet(str(tmp_path / "out" / table)).drop("batch_id")
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_restarted_stream_loses_and_doubles_nothing(spark, awkward_dir, interrupted_runs, name):
+    result, written = interrupted_runs(name=name)
+    if name in sql.names():
+        assert_same_rows(result, expected(name, awkward_dir))
+    else:
+        assert_same_rows(result, getattr(streams, name)(spark, awkward_dir))
+    for table, statement in SIDE_TABLES.get(name, {}).items():
+        wanted = database(awkward_dir).sql(statement).to_arrow_table()
+        assert len(wanted) > 0
+        assert_same_rows(written(table).select(wanted.column_names), wanted)
 
 
-def test_unusable_deliveries_are_set_aside_once(spark, awkward_dir, tmp_path):
-    written = run_in_batches(spark, "stream_tiles", awkward_dir, tmp_path)
-    wanted = database(awkward_dir).sql("""
-        SELECT DISTINCT delivery_id,
-            if(list_count(players) > 0, 'not_one_carrier', 'no_players') AS reason
-        FROM play_feed
-        WHERE len([1 FOR p IN players IF p.player_id = p.rusher_id]) IS DISTINCT FROM 1""")
-    assert_same_rows(written("set_aside").select("delivery_id", "reason"), wanted.to_arrow_table())
+def test_a_failing_batch_fails_the_job_and_is_tried_again(spark, tiny_dir):
+    feed, out, seen = stream_table(spark, tiny_dir, "play_feed"), Workspace.open(spark), []
 
+    def fail_once(batch, batch_id):
+        seen.append(batch_id)
+        if len(seen) == 1:
+            raise InterruptedError("made-up failure")
 
-def test_late_rows_are_set_aside_once(spark, awkward_dir, tmp_path):
-    written = run_in_batches(spark, "stream_split_plays", awkward_dir, tmp_path)
-    wanted = database(awkward_dir).sql(
-        "SELECT DISTINCT row_order FROM player_feed WHERE epoch_us(arrived_at) - epoch_us(sent_at) > 6e8"
-    )
-    assert_same_rows(written("late_rows").select("row_order"), wanted.to_arrow_table())
+    with pytest.raises(StreamingQueryException, match="made-up"):
+        sinks.catch_up(feed, fail_once, out)
+    sinks.catch_up(feed, fail_once, out)
+    assert seen == [0, 0]
 
 
-def test_the_loaded_table_equals_the_batch_load(spark, awkward_dir, tmp_path):
-    written = run_in_batches(spark, "stream_csv_load", awkward_dir, tmp_path)
-    assert_same_rows(written("tracking"), expected("ingest_tracking_csv", awkward_dir))
-    rejected = sum(expected("stream_csv_load", awkward_dir)["rejected"].to_pylist())
-    assert written("quarantine").count() == rejected
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_stream_without_files_gives_no_rows(spark, tiny_dir, tmp_path, name):
+    landing = Landing(tiny_dir, FEEDS[name], tmp_path / "in")
+    assert getattr(streams, name)(spark, landing.data_dir).isEmpty()
 
 
 def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     landing, out = Landing(awkward_dir, "play_feed", tmp_path / "in"), Workspace.open(spark)
     consumer = TileConsumer(out)
     landing.land(1)
-    query = sinks.start(stream_table(spark, landing.data_dir, "play_feed"), consumer, out, "1 second")
+    feed = stream_table(spark, landing.data_dir, "play_feed")
+    query = sinks.start(feed, consumer, out, interval="1 second")
     try:
         query.processAllAvailable()
         landing.land(2)
@@ -124,36 +133,47 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     assert_same_rows(consumer.table.read(), expected("stream_tiles", awkward_dir))
 
 
-class TestKeyedTable:
-    SCHEMA = {"game_id": "bigint", "version": "int"}
-
-    @pytest.fixture
-    def table(self, spark, tmp_path):
-        table = sinks.KeyedTable(Workspace.open(spark, tmp_path), "games", self.SCHEMA, ("game_id",))
-        table.merge(self.rows(spark, range(40), version=0), batch_id=0)
-        return table
-
-    def rows(self, spark, games, version):
-        return small_table(spark, ({"game_id": game, "version": version} for game in games), self.SCHEMA)
-
-    def test_a_merge_rewrites_only_the_partition_that_it_touches(self, spark, table, tmp_path):
-        before = set((tmp_path / "games").rglob("*.parquet"))
-        table.merge(self.rows(spark, [7], version=1), batch_id=1)
-        changed = before ^ set((tmp_path / "games").rglob("*.parquet"))
-        assert len({path.parent for path in changed}) == 1 < len({path.parent for path in before})
-        assert sorted(table.read().collect()) == [(game, int(game == 7)) for game in range(40)]
-
-    def test_a_replay_restores_a_partition_lost_while_it_was_replaced(self, spark, table, tmp_path):
-        before = set((tmp_path / "games").rglob("*.parquet"))
-        table.merge(self.rows(spark, [7], version=1), batch_id=1)
-        for path in set((tmp_path / "games").rglob("*.parquet")) - before:
-            path.unlink()
-        table.merge(self.rows(spark, [7], version=1), batch_id=1)
-        assert sorted(table.read().collect()) == [(game, int(game == 7)) for game in range(40)]
-
-    def test_the_layout_outlasts_a_resized_cluster(self, spark, table):
-        resized = spark.newSession()
-        resized.conf.set("spark.sql.shuffle.partitions", "7")
-        reopened = sinks.KeyedTable(Workspace(resized, table.out.root), "games", self.SCHEMA, table.key)
-        reopened.merge(self.rows(resized, range(3), version=1), batch_id=1)
-        assert sorted(reopened.read().collect()) == [(game, int(game < 3)) for game in range(40)]
+GAME_VERSIONS = {"game_id": "bigint", "version": "int"}
+
+
+def merge_games(spark, folder, games, batch_id):
+    """Merge the games into a table, with the batch id as their version, and return its rows."""
+    table = sinks.KeyedTable(Workspace.open(spark, folder), "games", GAME_VERSIONS, ("game_id",))
+    rows = ({"game_id": game, "version": batch_id} for game in games)
+    table.merge(small_table(spark, rows, GAME_VERSIONS), batch_id)
+    return sorted(table.read().collect())
+
+
+def table_files(folder):
+    return set((folder / "games").rglob("*.parquet"))
+
+
+def test_a_merge_rewrites_only_the_partition_that_it_touches(spark, tmp_path):
+    merge_games(spark, tmp_path, range(40), batch_id=0)
+    before = table_files(tmp_path)
+    assert merge_games(spark, tmp_path, [7], batch_id=1) == [(n, int(n == 7)) for n in range(40)]
+    changed = before ^ table_files(tmp_path)
+    assert len({path.parent for path in changed}) == 1 < len({path.parent for path in before})
+
+
+def test_a_replay_restores_a_partition_lost_while_it_was_replaced(spark, tmp_path):
+    merge_games(spark, tmp_path, range(40), batch_id=0)
+    before = table_files(tmp_path)
+    merged = merge_games(spark, tmp_path, [7], batch_id=1)
+    for path in table_files(tmp_path) - before:
+        path.unlink()
+    assert merge_games(spark, tmp_path, [7], batch_id=1) == merged
+
+
+def test_empty_batches_leave_a_keyed_table_as_it_is(spark, tmp_path):
+    assert merge_games(spark, tmp_path, [], batch_id=0) == []
+    assert merge_games(spark, tmp_path, [7], batch_id=1) == [(7, 1)]
+    assert merge_games(spark, tmp_path, [], batch_id=2) == [(7, 1)]
+
+
+def test_the_layout_outlasts_a_resized_cluster(spark, tmp_path):
+    merge_games(spark, tmp_path, range(40), batch_id=0)
+    resized = spark.newSession()
+    resized.conf.set("spark.sql.shuffle.partitions", "7")
+    merged = merge_games(resized, tmp_path, range(9), batch_id=1)
+    assert merged == [(n, int(n < 9)) for n in range(40)]

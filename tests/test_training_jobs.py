@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, expected
 from yardcast.models import repeated_holdout
 from yardcast.models.scoring import Ensemble
 from yardcast.models.store import load_models
-from yardcast.plans import ensembles, scoring, training, training_sets
+from yardcast.plans import ablations, ensembles, scoring, training, training_sets
 from yardcast.schema import DELIVERY_KEY
 from yardcast.sources.submission import read_submission, spread_cdf
 from yardcast.sources.workspace import Workspace
@@ -71,7 +71,8 @@ def test_held_out_games_do_not_influence_the_fit(spark, sample_dir, held_out, tm
 
     def spoil(rows):
         rows = rows.filter(~pc.field("game_id").isin(dropped))
-        labels = pc.if_else(pc.equal(rows["game_id"], kept), pc.negate(rows["yards"]), rows["yards"])
+        yards = rows["yards"]
+        labels = pc.if_else(pc.equal(rows["game_id"], kept), pc.negate(yards), yards)
         return rows.drop("yards").append_column("yards", labels)
 
     spoilt_dir = datasets.write_variant(sample_dir, tmp_path, {"tracking": spoil})
@@ -109,7 +110,7 @@ def test_a_trained_full_network_serves_as_a_saved_model(spark, sample_dir, held_
     path = str(tmp_path / "forecaster")
     given = spark.read.parquet(f"{sample_dir}/saved_models.parquet")
     assert spark.read.parquet(path).dtypes == given.dtypes
-    (model,) = brute_force.stored_models(path)
+    (model,) = brute_force.stored_models(path).values()
     plays = held_out.to_pylist()
     scores = [brute_force.crps(brute_force.example_pmf(model, p), p["label_bin"]) for p in plays]
     assert np.mean(scores) == pytest.approx(best.valid_crps, rel=1e-5)
@@ -118,7 +119,7 @@ def test_a_trained_full_network_serves_as_a_saved_model(spark, sample_dir, held_
 
 
 def test_input_ablation(spark, sample_dir, examples, held_out, baseline):
-    report = training.input_ablation(spark, sample_dir).toPandas().set_index("inputs")
+    report = ablations.input_ablation(spark, sample_dir).toPandas().set_index("inputs")
     assert list(report.index) == ["none", "features", "tile", "both"]
     assert set(report.valid_rows) == {len(held_out)}
     assert set(report.train_rows) == {len(examples) - len(held_out)}
@@ -128,7 +129,7 @@ def test_input_ablation(spark, sample_dir, examples, held_out, baseline):
 
 
 def test_augmentation_ablation(spark, sample_dir, examples, held_out, baseline):
-    report = training.augmentation_ablation(spark, sample_dir).toPandas()
+    report = ablations.augmentation_ablation(spark, sample_dir).toPandas()
     assert len(set(zip(report.jittered, report.mirrored))) == len(report) == 4
     assert (report.train_rows == (len(examples) - len(held_out)) * (1 + report.mirrored)).all()
     assert set(report.valid_rows) == {len(held_out)}
@@ -136,7 +137,7 @@ def test_augmentation_ablation(spark, sample_dir, examples, held_out, baseline):
 
 
 def test_an_ensemble_report_describes_the_saved_members(spark, sample_dir, tmp_path):
-    report = ensembles.train_ensemble(spark, sample_dir, str(tmp_path)).orderBy("round_no").collect()
+    report = sorted(ensembles.train_ensemble(spark, sample_dir, str(tmp_path)).collect())
     assert [line.round_no for line in report] == [0, 1, 2, 3, 4]
     training_sets.round_training_sets(spark, sample_dir, str(tmp_path / "sets"))
     sets = spark.read.parquet(f"{tmp_path}/sets/examples")
@@ -170,14 +171,15 @@ def test_a_stopped_ensemble_trains_only_the_rest(spark, awkward_dir, tmp_path, m
     finished = file_times(tmp_path / "models")
     assert len(finished) == 2
 
-    assert_same_rows(ensembles.train_ensemble(spark, awkward_dir, str(tmp_path)), whole, tolerance=0)
+    resumed = ensembles.train_ensemble(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(resumed, whole, tolerance=0)
     assert finished.items() < file_times(tmp_path / "models").items()
 
 
 def test_test_games_stay_out_of_training(spark, sample_dir, examples, tmp_path):
     result = ensembles.outer_test_forecasts(spark, sample_dir, str(tmp_path)).toArrow()
-    games = training_sets.outer_holdout(spark, sample_dir).where("side = 'test'").toArrow()["game_id"]
-    is_test = pc.field("game_id").isin(games)
+    games = training_sets.outer_holdout(spark, sample_dir).where("side = 'test'").toArrow()
+    is_test = pc.field("game_id").isin(games["game_id"])
     key = ["game_id", "play_id"]
     assert_same_rows(result.select(key), examples.filter(is_test).select(key))
     assert not spark.read.parquet(f"{tmp_path}/examples").toArrow().filter(is_test)
@@ -205,7 +207,7 @@ def test_csv_lines_become_a_submission_and_a_rerun_keeps_its_work(spark, sample_
     assert first["members"].unique() == pa.array([len(file_times(model_dir))], pa.int32())
 
     def finished_work():
-        return [file_times(path) for path in (model_dir, out_dir / "tracking", out_dir / "forecasts")]
+        return list(map(file_times, (model_dir, out_dir / "tracking", out_dir / "forecasts")))
 
     before = finished_work()
     second = ensembles.train_and_forecast(spark, sample_dir, str(out_dir), str(model_dir))

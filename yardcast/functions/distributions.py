@@ -4,7 +4,7 @@ A distribution is an array with one entry for each gain from -99 to 99 yards. A
 chance of each gain, and a *cdf* the chance of gaining at most that much.
 """
 
-from yardcast.functions.sql import Sql, array_of, double, flag, only_if
+from yardcast.functions.sql import Sql, array_of, double, only_if
 
 MAX_GAIN = 99
 BINS = 2 * MAX_GAIN + 1

@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -123,6 +122,15 @@ class ConvolutionalNetwork(Network):
         return steps[0].forward(pixels, {}), steps[1:]
 
 
+def _pooled_places() -> np.ndarray:
+    """For each position in the tile, its position in the pooled tile, or one past the end."""
+    ix, iy, channel = np.indices((_LENGTH, _WIDTH, CHANNELS), np.int16).reshape(3, -1)
+    down, across = ix // MODEL_BLOCK, iy // MODEL_BLOCK
+    length, width = POOLED_SHAPE
+    places = (down * width + across) * CHANNELS + channel
+    return np.where((down < length) & (across < width), places, POOLED_SHAPE.size)
+
+
 class PooledNetwork(Network):
     """Reads the tile in coarse blocks, at a small fraction of the cost of the convolutions."""
 
@@ -136,6 +144,8 @@ class PooledNetwork(Network):
     mix_layers = ("mix1",)
     chunk_plays = 256
 
+    _PLACES = _pooled_places()
+
     def feature_input(self, batch: PlayBatch) -> np.ndarray:
         # Some features use 200 or -200 for "none", which on a linear scale drowns the real values.
         return np.arcsinh(batch.features)
@@ -144,19 +154,10 @@ class PooledNetwork(Network):
         # One spare place at the end of each row takes the cells of the partial blocks.
         row = POOLED_SHAPE.size + 1
         blocks = np.zeros(batch.plays * row, batch.tile_values.dtype)
-        places = batch.tile_play * row + self._places[batch.tile_index]
+        places = batch.tile_play * row + self._PLACES[batch.tile_index]
         np.maximum.at(blocks, places, batch.tile_values)
         return blocks.reshape(-1, row)[:, :-1], [Dense("tile1")]
 
-    @cached_property
-    def _places(self) -> np.ndarray:
-        """For each position in the tile, its position in the pooled tile."""
-        ix, iy, channel = np.indices((_LENGTH, _WIDTH, CHANNELS)).reshape(3, -1)
-        down, across = ix // MODEL_BLOCK, iy // MODEL_BLOCK
-        length, width = POOLED_SHAPE
-        places = (down * width + across) * CHANNELS + channel
-        return np.where((down < length) & (across < width), places, POOLED_SHAPE.size)
-
 
 CONVOLUTIONAL = ConvolutionalNetwork()
 POOLED = PooledNetwork()

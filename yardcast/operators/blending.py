@@ -95,8 +95,8 @@ def _error_products(forecasts: DataFrame, names: Sequence[str]) -> tuple[np.ndar
 
     # A play has at most one forecast of each forecaster, and their number has been checked.
     in_name_order = {"pmfs": "sort_array(collect_list(struct(forecaster, pmf))).pmf"}
-    lined_up = summarise(forecasts, [*PLAY_KEY, "label_bin"], in_name_order | {"members": "count(*)"})
-    complete = lined_up.where(f"members = {count}").select("label_bin", "pmfs")
+    lined_up = summarise(forecasts, [*PLAY_KEY, "label_bin"], in_name_order)
+    complete = lined_up.where(f"size(pmfs) = {count}").select("label_bin", "pmfs")
     partial = complete.mapInArrow(multiply, "entry bigint, total double, plays bigint")
     sums = summarise(partial, ["entry"], {"total": "sum(total)", "plays": "sum(plays)"}).collect()
 

@@ -1,4 +1,4 @@
-"""Judging forecasts against the yards really gained.
+"""Scoring forecasts against the yards really gained.
 
 Most functions take *scored* forecasts, the result of `with_scores`.
 """
@@ -74,7 +74,7 @@ def averaging_gain(submitted: DataFrame, labels: DataFrame) -> DataFrame:
 
 def calibration(scored: DataFrame) -> DataFrame:
     """At every gain: a forecaster's mean cdf, the observed share, and their mean squared gap."""
-    bins = forecasts.with_cdf(scored).selectExpr("forecaster", "label_bin", "posexplode(cdf) AS (bin, chance)")
+    bins = forecasts.with_cdf(scored).selectExpr("*", "posexplode(cdf) AS (bin, chance)")
     outcomes = extend(bins, {"gain": f"bin - {MAX_GAIN}", "observed": flag("label_bin <= bin")})
     shares = {
         "plays": "count(*)",
@@ -120,8 +120,8 @@ def histogram_forecast(plays: DataFrame) -> DataFrame:
         summarise(labels, ["label_bin"], counts),
         {"cdf": share_up_to("train_plays"), "observed": share_up_to("valid_plays")},
     )
-    errors = extend(shares, {"bin_error": "observed * pow(1 - cdf, 2) + (1 - observed) * cdf * cdf"})
-    return errors.selectExpr(
+    mean_error = "observed * pow(1 - cdf, 2) + (1 - observed) * pow(cdf, 2)"
+    return extend(shares, {"bin_error": mean_error}).selectExpr(
         f"label_bin - {MAX_GAIN} AS gain",
         *counts,
         "cdf",

@@ -60,8 +60,8 @@ def usable_labels(rows: DataFrame) -> DataFrame:
 
 def unusable_plays(rows: DataFrame) -> DataFrame:
     """The plays that give no training example, with their ``verdict``."""
-    judged = extend(play_labels(rows).drop("label_bin"), {"verdict": VERDICT})
-    return judged.where("verdict <> 'ok'")
+    checked = extend(play_labels(rows).drop("label_bin"), {"verdict": VERDICT})
+    return checked.where("verdict <> 'ok'")
 
 
 def model_inputs(rows: DataFrame, groups: Groups | None = None, block: int = 1) -> DataFrame:

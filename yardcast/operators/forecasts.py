@@ -42,7 +42,7 @@ def pooled_forecasts(counted: DataFrame, groups: Groups) -> DataFrame:
 
 
 def ensemble_mean(submitted: DataFrame) -> DataFrame:
-    """The number of ``members`` and the unweighted mean ``pmf`` of each play's counted forecasts."""
+    """For each play, how many ``members`` count and their unweighted mean ``pmf``."""
     groups = submission_groups(submitted)
     return pooled_forecasts(counted_forecasts(submitted, groups), groups).drop("pmf_total")
 

@@ -29,7 +29,9 @@ PRESSURE = {
     **{f"within_{radius}": f"count_if(carrier_dist <= {radius})" for radius in RADII},
     **LANE_PRESSURE,
 }
-COMBINED_PRESSURE = {name: f"sum({name})" for name in PRESSURE} | {"nearest_gap": "min(nearest_gap)"}
+COMBINED_PRESSURE = {
+    name: f"min({name})" if name == "nearest_gap" else f"sum({name})" for name in PRESSURE
+}
 
 
 def with_carrier_offsets(
@@ -86,4 +88,4 @@ def projected_pressure(
     ahead = players.selectExpr("*", f"inline({moments})")
     by_horizon = groups.split_by("horizon")
     offsets = with_carrier_offsets(ahead, by_horizon, "x_ahead", "y_ahead")
-    return summarise(offsets, by_horizon.key, {"nearest_dist": "min(carrier_dist)", **LANE_PRESSURE})
+    return summarise(offsets, by_horizon.key, {"nearest_dist": "min(carrier_dist)"} | LANE_PRESSURE)

@@ -15,7 +15,8 @@ from yardcast.operators.tiles import READING_DIVISORS
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 5000
-# Distinct counts use 2 ** 14 registers, for a standard error of 0.8%.
+# A distinct count keeps the 2 ** 14 least hashes, for a standard error of 0.8%. Unlike that of
+# ``hll_sketch_agg``, such an estimate does not depend on the order or partitioning of the rows.
 SKETCH_BITS = 14
 
 _TRAIN_PROFILE = {
@@ -61,7 +62,7 @@ def season_counts(rows: DataFrame) -> DataFrame:
         "rushers": "rusher_id",
     }
     estimates = {
-        name: f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))"
+        name: f"theta_sketch_estimate(theta_sketch_agg({value}, {SKETCH_BITS}))"
         for name, value in counted.items()
     }
     return summarise(rows, ["season"], {"row_count": "count(*)", **estimates})
@@ -69,13 +70,13 @@ def season_counts(rows: DataFrame) -> DataFrame:
 
 def orientation_gaps(rows: DataFrame) -> DataFrame:
     """For each season, how far players face from their heading, before and after correction."""
-    angles = cleaning.with_standard_frame(rows)
+    angles = cleaning.with_standard_frame(rows).dropna(subset=["orientation_std", "dir_std"])
     gaps = {
         "row_count": "count(*)",
         "raw_gap": f"avg({angle_gap('orientation', 'dir')})",
         "corrected_gap": f"avg({angle_gap('orientation_std', 'dir_std')})",
     }
-    return summarise(angles.where("orientation_std IS NOT NULL AND dir_std IS NOT NULL"), ["season"], gaps)
+    return summarise(angles, ["season"], gaps)
 
 
 def drift(training: DataFrame, feed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from yardcast.functions import text
-from yardcast.functions.sql import named, only_if
+from yardcast.functions.sql import only_if
 from yardcast.operators import cleaning
 from yardcast.operators.examples import VERDICT
 from yardcast.operators.features import CARRIER_ROWS, LABEL
@@ -62,7 +62,7 @@ def unreadable_texts(rows: DataFrame) -> DataFrame:
         return {name: only_if(f"{result} IS NULL", name) for name, result in results.items()}
 
     # With readable personal texts blanked, a play's rows merge, and the rest is parsed once.
-    blanked = rows.selectExpr(*PLAY_KEY, "row_order", *named(unless_read(player_texts)), *play_texts)
+    blanked = extend(rows, unless_read(player_texts))
     merged = summarise(
         blanked, [*PLAY_KEY, *columns], {"row_count": "count(*)", "first_row": "min(row_order)"}
     )

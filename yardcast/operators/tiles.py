@@ -179,7 +179,8 @@ def pool(
     """
     length, width = shape.pooled(block)
     whole = f"ix < {length * block} AND iy < {width * block}"
-    blocks = extend(cells, {axis: only_if(whole, f"int({axis} div {block})") for axis in ("ix", "iy")})
+    coarse = {axis: only_if(whole, f"int({axis} div {block})") for axis in ("ix", "iy")}
+    blocks = extend(cells, coarse)
     maxima = {
         name: f"if(count(*) = {block * block}, max({name}), greatest(max({name}), 0D))"
         for name in READING_DIVISORS

@@ -1,4 +1,4 @@
-"""Jobs that combine and judge the forecasts that outside models handed in."""
+"""Jobs that combine and score the forecasts that outside models handed in."""
 
 from pyspark.sql import DataFrame, SparkSession
 

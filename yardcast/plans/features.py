@@ -11,7 +11,7 @@ from yardcast.sources.workspace import Workspace
 
 
 def play_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collapse player rows into each play's 44 model features and its label. Writes ``features``."""
+    """Collapse player rows into each play's 44 features and its label. Writes ``features``."""
     plays = features.play_features(read_table(spark, data_dir, "tracking"))
     return Workspace.open(spark, out_dir).save("features", plays)
 

@@ -1,8 +1,10 @@
 WITH anchored AS (
     SELECT
         *,
-        coalesce(if(is_carrier, x_std, NULL), max(x_std) FILTER (is_carrier) OVER play) AS carrier_x,
-        coalesce(if(is_carrier, y_std, NULL), max(y_std) FILTER (is_carrier) OVER play) AS carrier_y
+        coalesce(if(is_carrier, x_std, NULL), max(x_std) FILTER (is_carrier) OVER play)
+            AS carrier_x,
+        coalesce(if(is_carrier, y_std, NULL), max(y_std) FILTER (is_carrier) OVER play)
+            AS carrier_y
     FROM {{standard_rows}}
     WINDOW play AS (PARTITION BY game_id, play_id)
 )

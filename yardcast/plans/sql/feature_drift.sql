@@ -2,7 +2,9 @@ WITH training AS (
     UNPIVOT (SELECT COLUMNS(* EXCLUDE (game_id, play_id, yards))::DOUBLE FROM {{play_features}})
     ON COLUMNS(*) INTO NAME feature VALUE value
 ), feed AS (
-    UNPIVOT (SELECT COLUMNS(* EXCLUDE (delivery_id, game_id, play_id))::DOUBLE FROM {{stream_features}})
+    UNPIVOT (
+        SELECT COLUMNS(* EXCLUDE (delivery_id, game_id, play_id))::DOUBLE FROM {{stream_features}}
+    )
     ON COLUMNS(*) INTO NAME feature VALUE value
 ), profile AS (
     SELECT feature, min(value) AS train_min, max(value) AS train_max,

@@ -3,7 +3,9 @@ WITH carries AS (
     FROM {{usable_plays}}
     JOIN {{defender_pressure}} USING (game_id, play_id)
     JOIN (
-        SELECT game_id, play_id, rusher_id, speed FROM {{finite_readings}} WHERE player_id = rusher_id
+        SELECT game_id, play_id, rusher_id, speed
+        FROM {{finite_readings}}
+        WHERE player_id = rusher_id
     ) USING (game_id, play_id)
 )
 SELECT

@@ -10,7 +10,12 @@ from yardcast.sources.workspace import Workspace
 from yardcast.streaming.sinks import BatchLog, KeyedTable, within_range
 
 _BY_GAME = ("forecaster", "game_id")
-_FORECAST_SCORE = {**key_schema(("forecast_id", *PLAY_KEY)), "forecaster": "string", "score": "double"}
+_FORECAST_SCORE = {
+    "forecast_id": "bigint",
+    **key_schema(PLAY_KEY),
+    "forecaster": "string",
+    "score": "double",
+}
 _GAME_SCORE = {"forecaster": "string", "game_id": "bigint", "plays": "bigint", "crps": "double"}
 
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yardcast.functions.sql import Sql
@@ -116,13 +117,13 @@ class KeyedTable:
         this copy complete and publishes it again, instead of merging into a damaged table.
         """
         staging, stored = f"{self.name}_staging", {**self.schema, "bucket": "int"}
-        if not (self.out.is_complete(staging) and self.out.exists(f"{staging}/batch_id={batch_id}")):
+        staged = self.out.is_complete(staging) and self.out.exists(f"{staging}/batch_id={batch_id}")
+        if not staged:
             with cached(rows):
-                touched = [row.bucket for row in rows.select("bucket").distinct().collect()]
-                table = self.out.read(self.name, stored)
-                kept = table.where(table.bucket.isin(touched)).join(rows, list(self.key), "left_anti")
-                merged = extend(rows.unionByName(kept), {"batch_id": str(batch_id)})
-                self.out.write(staging, merged, ["batch_id"])
+                buckets = [row.bucket for row in rows.select("bucket").distinct().collect()]
+                touched = self.out.read(self.name, stored).where(F.col("bucket").isin(buckets))
+                merged = rows.unionByName(touched.join(rows, list(self.key), "left_anti"))
+                self.out.write(staging, extend(merged, {"batch_id": str(batch_id)}), ["batch_id"])
         return self.out.read(staging, stored)
 
     @cached_property
