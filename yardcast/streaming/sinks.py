@@ -14,6 +14,9 @@ from yardcast.operators.groups import lookup_join
 from yardcast.schema import Schema
 from yardcast.sources.workspace import Workspace
 
+# A split of compressed input becomes about this many partitions' worth of rows.
+_PARTITIONS_PER_SPLIT = 8
+
 
 def start(
     stream: DataFrame,
@@ -26,8 +29,17 @@ def start(
     The query stops when it has caught up, unless an ``interval`` such as ``"5 seconds"`` tells it
     to keep looking for new files.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # A session that is sized for the whole history would cut a small batch into thousands of
+        # tiny tasks and files. The batch has a session of its own, which is sized to fit.
+        splits = batch.rdd.getNumPartitions()
+        partitions = min(shuffle_partitions(out.spark), _PARTITIONS_PER_SPLIT * max(splits, 1))
+        batch.sparkSession.conf.set("spark.sql.shuffle.partitions", partitions)
+        handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
     return writer.option("checkpointLocation", out.path("checkpoint")).start()
 
 
