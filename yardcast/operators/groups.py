@@ -28,6 +28,16 @@ MAX_BROADCAST_ROWS = 500_000
 ROW_RUN = "row_order div 256"
 
 
+def align(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data, on a key that spreads them evenly.
+
+    Neither is ever broadcast. Left alone, Spark goes by the size of the compressed files, and can
+    take millions of player rows for a small table. A side that is already partitioned by the key
+    is not shuffled again.
+    """
+    return left.join(right.hint("merge"), list(key), how)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], slice_by: Sql, how: str = "inner"
 ) -> DataFrame:
@@ -37,8 +47,8 @@ def salted_join(
     its key really has, so small groups cost no copies.
     """
     salted = extend(rows, {"_salt": f"pmod(xxhash64({slice_by}), {SALTS})"})
-    copies = salted.select(*key, "_salt").distinct().join(table, list(key))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    copies = align(salted.select(*key, "_salt").distinct(), table, key)
+    return align(salted, copies, [*key, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -55,14 +65,6 @@ def lookup_join(
     return salted_join(rows, table, key, slice_by, how)
 
 
-def align(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two tables that have few rows for each key and both grow with the data.
-
-    Neither is broadcast, and sides that were aggregated by the key need no further shuffle.
-    """
-    return left.join(right.hint("merge"), list(key), how)
-
-
 @dataclass(frozen=True)
 class Groups:
     """How rows form groups, and whether each group is known to be small.

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yardcast.functions.sql import Sql
 from yardcast.operators.frames import cached, extend, shuffle_partitions, small_table
-from yardcast.operators.groups import lookup_join
+from yardcast.operators.groups import align, lookup_join
 from yardcast.schema import Schema
 from yardcast.sources.workspace import Workspace
 
@@ -91,7 +91,7 @@ def unseen(rows: DataFrame, id_column: str, batch_id: int, *logs: BatchLog) -> D
         return rows
     condition = f"batch_id < {batch_id} AND {within_range(rows, id_column)}"
     seen = reduce(DataFrame.union, (log.read(condition).select(id_column) for log in logs))
-    return rows.join(seen, id_column, "left_anti")
+    return align(rows, seen.distinct(), [id_column], "left_anti")
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,7 @@ class KeyedTable:
             with cached(rows):
                 buckets = [row.bucket for row in rows.select("bucket").distinct().collect()]
                 touched = self.out.read(self.name, stored).where(F.col("bucket").isin(buckets))
-                merged = rows.unionByName(touched.join(rows, list(self.key), "left_anti"))
+                merged = rows.unionByName(align(touched, rows, self.key, "left_anti"))
                 self.out.write(staging, extend(merged, {"batch_id": str(batch_id)}), ["batch_id"])
         return self.out.read(staging, stored)
 
