@@ -13,7 +13,7 @@ from yardcast.models import learner, shards
 from yardcast.models.batches import PlayBatch
 from yardcast.models.networks import CONVOLUTIONAL, POOLED
 from yardcast.models.training import SIDES, train_models
-from yardcast.operators.frames import summarise
+from yardcast.operators.frames import extend, summarise
 from yardcast.sources.workspace import Workspace
 
 NETWORKS = pytest.mark.parametrize("network", [POOLED, CONVOLUTIONAL], ids=["pooled", "full"])
@@ -84,7 +84,8 @@ def test_the_pooled_network_sees_the_exported_vectors(sample_dir, example_table,
 
 @NETWORKS
 def test_task_code_runs_where_the_package_is_not_installed(network, batch):
-    copy = learner.LocalCopy(learner.Recipe(network), *model_in_training(network, batch))
+    parameters, fixed = model_in_training(network, batch)
+    copy = learner.LocalCopy(learner.Recipe(network), parameters, fixed, batch.plays)
     task = cloudpickle.dumps(lambda: copy.learn(batch, epoch=0))
     worker = "import pickle, sys; sys.modules['yardcast'] = None; pickle.load(sys.stdin.buffer)()"
     subprocess.run([sys.executable, "-c", worker], input=task, check=True, timeout=120)
@@ -121,3 +122,22 @@ def test_a_fit_depends_on_neither_partitioning_nor_the_models_beside_it(examples
     other, together = train_models(examples, [0, 1], recipe)
     assert alone.history == together.history != other.history
     np.testing.assert_equal(alone.weights, together.weights)
+
+
+def test_losing_the_cached_blocks_changes_no_result(spark, examples, monkeypatch):
+    recipe = replace(learner.FIXED_EPOCHS, max_epochs=2, min_shard_rows=300)
+    (undisturbed,) = train_models(examples, [0], recipe)
+
+    def sum_after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return shards.sum_over_blocks(*arguments)
+
+    monkeypatch.setattr("yardcast.models.training.sum_over_blocks", sum_after_a_loss)
+    (disturbed,) = train_models(examples, [0], recipe)
+    np.testing.assert_equal(disturbed.weights, undisturbed.weights)
+
+
+def test_inputs_that_say_nothing_about_the_gain_do_little_harm(examples):
+    unrelated = extend(examples, {"label_bin": "97 + int(pmod(hash(model_no, play_id), 12))"})
+    for fit in train_models(unrelated, [0, 1], learner.FIXED_EPOCHS):
+        assert fit.kept.valid_crps < 1.05 * fit.baseline_crps

@@ -1,6 +1,8 @@
 """Streams give one result, whatever the order of arrival, the batch borders and the stops."""
 
+import os
 import shutil
+import time
 from functools import partial
 from pathlib import Path
 
@@ -58,13 +60,19 @@ class Landing:
         order = np.random.default_rng(3).permutation(len(rows))
         self._pending = [rows.take(part) for part in np.array_split(order, 3)]
         self._table = folder / f"{name}.parquet"
-        shutil.copytree(source_dir, folder, ignore=shutil.ignore_patterns(self._table.name))
-        self._table.mkdir()
+        self._table.mkdir(parents=True)
+        for fixed in ("tracking.parquet", "saved_models.parquet"):
+            shutil.copyfile(Path(source_dir, fixed), folder / fixed)
         self.data_dir = str(folder)
 
-    def land(self, files: int) -> None:
+    def land(self, files: int, age_days: int = 0) -> None:
+        """Let the next files appear, each in one piece."""
         for _ in range(files):
-            pq.write_table(self._pending.pop(), self._table / f"part-{len(self._pending)}.parquet")
+            hidden = self._table.with_name("in-transit")
+            pq.write_table(self._pending.pop(), hidden)
+            written_at = time.time() - age_days * 24 * 3600
+            os.utime(hidden, (written_at, written_at))
+            hidden.rename(self._table / f"part-{len(self._pending)}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -77,9 +85,10 @@ def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
         landing.land(2)
         job()
         # This is what a job leaves that dies after writing its second batch, before committing it.
+        (commits,) = out.glob("checkpoint/*/commits")
         for mark in ("1", ".1.crc"):
-            (out / "checkpoint" / "commits" / mark).unlink()
-        landing.land(1)
+            (commits / mark).unlink()
+        landing.land(1, age_days=30)
         return job(), lambda table: spark.read.parquet(str(out / table)).drop("batch_id")
 
     yield from side_by_side(request, run)
@@ -98,18 +107,21 @@ def test_a_restarted_stream_loses_and_doubles_nothing(spark, awkward_dir, interr
         assert_same_rows(written(table).select(wanted.column_names), wanted)
 
 
-def test_a_failing_batch_fails_the_job_and_is_tried_again(spark, tiny_dir):
-    feed, out, seen = stream_table(spark, tiny_dir, "play_feed"), Workspace.open(spark), []
-
-    def fail_once(batch, batch_id):
-        seen.append(batch_id)
-        if len(seen) == 1:
+def test_a_batch_that_fails_halfway_is_completed_by_the_next_run(spark, awkward_dir, tmp_path):
+    class FailingConsumer(TileConsumer):
+        def store(self, derived, batch_id):
             raise InterruptedError("made-up failure")
 
+    feed, out = stream_table(spark, awkward_dir, "play_feed"), Workspace.open(spark, tmp_path)
     with pytest.raises(StreamingQueryException, match="made-up"):
-        sinks.catch_up(feed, fail_once, out)
-    sinks.catch_up(feed, fail_once, out)
-    assert seen == [0, 0]
+        FailingConsumer(out).run(feed)
+    assert_same_rows(TileConsumer(out).run(feed), expected("stream_tiles", awkward_dir))
+
+
+def test_two_stream_jobs_cannot_share_a_folder(spark, tiny_dir, tmp_path):
+    streams.stream_tiles(spark, tiny_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="another stream job"):
+        streams.stream_features(spark, tiny_dir, str(tmp_path))
 
 
 @pytest.mark.parametrize("name", FEEDS)
@@ -123,7 +135,7 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     consumer = TileConsumer(out)
     landing.land(1)
     feed = stream_table(spark, landing.data_dir, "play_feed")
-    query = sinks.start(feed, consumer, out, interval="1 second")
+    query = consumer.start(feed, interval="1 second")
     try:
         query.processAllAvailable()
         landing.land(2)

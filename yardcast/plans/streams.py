@@ -1,22 +1,26 @@
 """Jobs that read a table as a stream.
 
-Each works off the files that have landed, then returns its result. Started again with the same
-``out_dir``, it goes on where it stopped, with no row lost or doubled. ``files_per_batch`` limits
-the size of a micro-batch and never changes the result.
+Each works off the files that have landed and returns its result or, given an ``interval`` such as
+``"5 seconds"``, keeps running until it is stopped. Started again with the same ``out_dir``, it goes
+on with no row lost or doubled. ``files_per_batch`` limits the size of a micro-batch and never
+changes the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardcast.models.scoring import Ensemble
-from yardcast.models.store import load_models
+from yardcast.models.store import load_ensemble
 from yardcast.operators.examples import usable_labels
 from yardcast.sources.tables import read_table, stream_table, table_path
 from yardcast.sources.workspace import Workspace
-from yardcast.streaming import play_feed
 from yardcast.streaming.csv_feed import CsvLoader
+from yardcast.streaming.play_feed import (
+    CurrentFeatureConsumer,
+    FeatureConsumer,
+    ForecastConsumer,
+    TileConsumer,
+)
 from yardcast.streaming.player_feed import PlayAssembler
 from yardcast.streaming.scoreboard import Scoreboard
-from yardcast.streaming.sinks import catch_up
 
 
 def stream_features(
@@ -24,15 +28,14 @@ def stream_features(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Compute the model features of each unlabelled play as it arrives.
 
     Writes ``features``, and deliveries without players to ``set_aside``.
     """
-    out = Workspace.open(spark, out_dir)
-    consumer = play_feed.FeatureConsumer(out)
-    catch_up(stream_table(spark, data_dir, "play_feed", files_per_batch), consumer, out)
-    return consumer.table.read()
+    feed = stream_table(spark, data_dir, "play_feed", files_per_batch)
+    return FeatureConsumer(Workspace.open(spark, out_dir)).run(feed, interval)
 
 
 def stream_tiles(
@@ -40,15 +43,14 @@ def stream_tiles(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Draw the tile of each unlabelled play as it arrives.
 
     Writes ``tiles``, and deliveries without exactly one carrier to ``set_aside``.
     """
-    out = Workspace.open(spark, out_dir)
-    consumer = play_feed.TileConsumer(out)
-    catch_up(stream_table(spark, data_dir, "play_feed", files_per_batch), consumer, out)
-    return consumer.table.read()
+    feed = stream_table(spark, data_dir, "play_feed", files_per_batch)
+    return TileConsumer(Workspace.open(spark, out_dir)).run(feed, interval)
 
 
 def stream_upsert_features(
@@ -56,15 +58,14 @@ def stream_upsert_features(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep one feature row for each play while corrections arrive, possibly out of order.
 
-    Merges into ``current_features``; ``features`` keeps every version.
+    Merges into ``current_features``; ``feature_versions`` keeps the row of every delivery.
     """
-    out = Workspace.open(spark, out_dir)
-    consumer = play_feed.CurrentFeatureConsumer(out)
-    catch_up(stream_table(spark, data_dir, "play_feed", files_per_batch), consumer, out)
-    return consumer.current.read()
+    feed = stream_table(spark, data_dir, "play_feed", files_per_batch)
+    return CurrentFeatureConsumer(Workspace.open(spark, out_dir)).run(feed, interval)
 
 
 def stream_split_plays(
@@ -72,15 +73,14 @@ def stream_split_plays(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Reassemble plays whose players arrive one by one, and compute their features.
 
     Merges into ``features``. Rows that took over ten minutes go to ``late_rows`` instead.
     """
-    out = Workspace.open(spark, out_dir)
-    assembler = PlayAssembler(out)
-    catch_up(stream_table(spark, data_dir, "player_feed", files_per_batch), assembler, out)
-    return assembler.features.read()
+    feed = stream_table(spark, data_dir, "player_feed", files_per_batch)
+    return PlayAssembler(Workspace.open(spark, out_dir)).run(feed, interval)
 
 
 def stream_csv_load(
@@ -88,15 +88,14 @@ def stream_csv_load(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Load CSV exports as they land, and account for every file's lines.
 
     Appends to ``tracking`` and ``quarantine``.
     """
-    out = Workspace.open(spark, out_dir)
-    loader = CsvLoader(out)
-    catch_up(stream_table(spark, data_dir, "tracking_csv", files_per_batch), loader, out)
-    return loader.accounts()
+    feed = stream_table(spark, data_dir, "tracking_csv", files_per_batch)
+    return CsvLoader(Workspace.open(spark, out_dir)).run(feed, interval)
 
 
 def stream_running_crps(
@@ -104,6 +103,7 @@ def stream_running_crps(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each forecaster's CRPS per game up to date as forecasts and revisions arrive.
 
@@ -111,9 +111,8 @@ def stream_running_crps(
     """
     out = Workspace.open(spark, out_dir)
     labels = usable_labels(read_table(spark, data_dir, "tracking")).sortWithinPartitions("game_id")
-    scoreboard = Scoreboard(out, out.save("labels", labels))
-    catch_up(stream_table(spark, data_dir, "stored_forecasts", files_per_batch), scoreboard, out)
-    return scoreboard.games.read()
+    feed = stream_table(spark, data_dir, "stored_forecasts", files_per_batch)
+    return Scoreboard(out, out.save("labels", labels)).run(feed, interval)
 
 
 def forecast_feed(
@@ -121,13 +120,14 @@ def forecast_feed(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     models: str | None = None,
 ) -> DataFrame:
     """Forecast each arriving play with a saved ensemble, by default the table ``saved_models``.
 
     Writes ``forecasts`` and ``set_aside`` as plays arrive, and the CSV ``submission`` at the end.
     """
-    ensemble = Ensemble(spark, load_models(spark, models or table_path(data_dir, "saved_models")))
+    ensemble = load_ensemble(spark, models or table_path(data_dir, "saved_models"))
     feed = stream_table(spark, data_dir, "play_feed", files_per_batch)
-    out = Workspace.open(spark, out_dir)
-    return play_feed.publish_forecasts(feed, ensemble, out).drop("members")
+    consumer = ForecastConsumer(Workspace.open(spark, out_dir), ensemble)
+    return consumer.run(feed, interval).drop("members")

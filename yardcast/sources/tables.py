@@ -24,7 +24,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
+    # By default, a file whose time stamp is a week behind the newest would be passed over.
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

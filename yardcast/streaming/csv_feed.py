@@ -6,25 +6,29 @@ from yardcast.operators.frames import cached, summarise
 from yardcast.schema import TRACKING
 from yardcast.sources import csv_exports
 from yardcast.sources.workspace import Workspace
+from yardcast.streaming.consumer import Consumer
 from yardcast.streaming.sinks import BatchLog
 
 
-class CsvLoader:
+class CsvLoader(Consumer):
     """Appends good lines to a typed table and broken ones to a quarantine, and counts both."""
 
+    name = "csv_lines"
+
     def __init__(self, out: Workspace):
+        super().__init__(out)
         counts = {"file_name": "string", **dict.fromkeys(csv_exports.ACCOUNT_COUNTS, "bigint")}
         self.tracking = BatchLog(out, "tracking", TRACKING)
         self.quarantine = BatchLog(out, "quarantine", csv_exports.REJECTED)
         self._counts = BatchLog(out, "line_counts", counts)
 
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        with cached(csv_exports.parse_lines(lines)) as parsed:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(csv_exports.parse_lines(batch)) as parsed:
             self.tracking.append(csv_exports.accepted_rows(parsed), batch_id)
             self.quarantine.append(csv_exports.rejected_lines(parsed), batch_id)
             self._counts.append(csv_exports.file_accounts(parsed), batch_id)
 
-    def accounts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """What became of each file's lines, over all micro-batches so far."""
         totals = {name: f"sum({name})" for name in csv_exports.ACCOUNT_COUNTS}
         return summarise(self._counts.read(), ["file_name"], totals)

@@ -1,6 +1,6 @@
 """Consumers of the play feed, whose messages each deliver one whole play."""
 
-from collections.abc import Callable
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame
 
@@ -20,91 +20,105 @@ from yardcast.operators.frames import cached, extend, spread, summarise
 from yardcast.schema import DELIVERY_KEY, PLAY_KEY, TABLES, Schema, key_schema
 from yardcast.sources.submission import write_submission
 from yardcast.sources.workspace import Workspace
-from yardcast.streaming.sinks import BatchLog, KeyedTable, catch_up, unseen
+from yardcast.streaming.consumer import Consumer
+from yardcast.streaming.sinks import BatchLog, KeyedTable, unseen
 
-FORECAST = {"members": "int", "cdf": "array<double>"}
 
-
-class DeliveryConsumer:
+class DeliveryConsumer(Consumer):
     """Derives rows from each delivery once, however often and however late it is repeated.
 
     Deliveries that are not ``usable`` go to the table ``set_aside``, whole and with the reason.
     """
 
-    def __init__(
-        self,
-        out: Workspace,
-        name: str,
-        columns: Schema,
-        usable: Sql,
-        derive: Callable[[DataFrame], DataFrame],
-    ):
-        self.table = BatchLog(out, name, {**key_schema(DELIVERY_KEY), **columns})
+    usable: Sql
+    # The columns of the derived rows, after the delivery's key.
+    columns: Schema
+
+    def __init__(self, out: Workspace):
+        super().__init__(out)
+        self.table = BatchLog(out, self.name, {**key_schema(DELIVERY_KEY), **self.columns})
         self.set_aside = BatchLog(out, "set_aside", {**TABLES["play_feed"], "reason": "string"})
-        self._usable, self._derive = usable, derive
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    @abstractmethod
+    def derive(self, rows: DataFrame) -> DataFrame:
+        """The rows to store for the player rows of some deliveries."""
+
+    def store(self, derived: DataFrame, batch_id: int) -> None:
+        """Keep one micro-batch's derived rows."""
+        self.table.append(derived, batch_id)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         logs = (self.table, self.set_aside)
         with cached(unseen(distinct_deliveries(batch), "delivery_id", batch_id, *logs)) as fresh:
             reason = f"if({HAS_PLAYERS}, 'not_one_carrier', 'no_players')"
-            unusable = extend(fresh.where(f"NOT {self._usable}"), {"reason": reason})
+            unusable = extend(fresh.where(f"NOT {self.usable}"), {"reason": reason})
             self.set_aside.append(unusable, batch_id)
-            self._store(self._derive(player_rows(fresh.where(self._usable))), batch_id)
+            self.store(self.derive(player_rows(fresh.where(self.usable))), batch_id)
 
-    def _store(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows, batch_id)
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class FeatureConsumer(DeliveryConsumer):
     """Writes the features of every delivery that has players."""
 
-    def __init__(self, out: Workspace):
-        def features(rows: DataFrame) -> DataFrame:
-            return play_features(rows, DELIVERIES)
+    name = "features"
+    usable = HAS_PLAYERS
+    columns = FEATURES
 
-        super().__init__(out, "features", FEATURES, HAS_PLAYERS, features)
+    def derive(self, rows: DataFrame) -> DataFrame:
+        return play_features(rows, DELIVERIES)
 
 
 class CurrentFeatureConsumer(FeatureConsumer):
     """Also keeps one ``current`` row for each play: that of its greatest delivery id."""
 
+    name = "feature_versions"
+
     def __init__(self, out: Workspace):
         super().__init__(out)
         schema = {**key_schema((*PLAY_KEY, "delivery_id")), "versions": "bigint", **FEATURES}
         self.current = KeyedTable(out, "current_features", schema, PLAY_KEY)
 
-    def _store(self, rows: DataFrame, batch_id: int) -> None:
-        versions = self.table.append_and_recall(rows, batch_id, PLAY_KEY, "delivery_id")
+    def store(self, derived: DataFrame, batch_id: int) -> None:
+        versions = self.table.append_and_recall(derived, batch_id, PLAY_KEY, "delivery_id")
         newest = f"max_by(struct(delivery_id, {', '.join(FEATURES)}), delivery_id)"
         plays = summarise(versions, PLAY_KEY, {"versions": "count(*)", "newest": newest})
         self.current.merge(plays.selectExpr(*PLAY_KEY, "versions", "newest.*"), batch_id)
 
+    def result(self) -> DataFrame:
+        return self.current.read()
+
 
 class TileConsumer(DeliveryConsumer):
     """Writes the tile of every delivery that has exactly one carrier."""
 
-    def __init__(self, out: Workspace):
-        def entries(rows: DataFrame) -> DataFrame:
-            return tiles.entries(tiles.draw_cells(rows, DELIVERIES), DELIVERY_KEY)
+    name = "tiles"
+    usable = HAS_ONE_CARRIER
+    columns = tiles.ENTRY
 
-        super().__init__(out, "tiles", tiles.ENTRY, HAS_ONE_CARRIER, entries)
+    def derive(self, rows: DataFrame) -> DataFrame:
+        return tiles.entries(tiles.draw_cells(rows, DELIVERIES), DELIVERY_KEY)
 
 
 class ForecastConsumer(DeliveryConsumer):
     """Writes the ensemble's cdf for every delivery that has exactly one carrier."""
 
-    def __init__(self, out: Workspace, ensemble: Ensemble):
-        def forecasts(rows: DataFrame) -> DataFrame:
-            inputs = spread(model_inputs(rows, DELIVERIES), DELIVERY_KEY)
-            return extend(ensemble.forecast(inputs, "cdf"), {"members": str(len(ensemble.names))})
-
-        super().__init__(out, "forecasts", FORECAST, HAS_ONE_CARRIER, forecasts)
+    name = "forecasts"
+    usable = HAS_ONE_CARRIER
+    columns = {"members": "int", "cdf": "array<double>"}
 
-
-def publish_forecasts(feed: DataFrame, ensemble: Ensemble, out: Workspace) -> DataFrame:
-    """Forecast the deliveries not forecast yet, write the submission, and return all forecasts."""
-    consumer = ForecastConsumer(out, ensemble)
-    catch_up(feed, consumer, out)
-    forecasts = consumer.table.read()
-    write_submission(forecasts, out, DELIVERY_KEY)
-    return forecasts
+    def __init__(self, out: Workspace, ensemble: Ensemble):
+        super().__init__(out)
+        self._ensemble = ensemble
+
+    def derive(self, rows: DataFrame) -> DataFrame:
+        inputs = spread(model_inputs(rows, DELIVERIES), DELIVERY_KEY)
+        members = len(self._ensemble.names)
+        return extend(self._ensemble.forecast(inputs, "cdf"), {"members": str(members)})
+
+    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+        """Forecast the stream, and finish with a submission of all forecasts so far."""
+        forecasts = super().run(stream, interval)
+        write_submission(forecasts, self.out, DELIVERY_KEY)
+        return forecasts

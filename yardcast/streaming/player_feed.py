@@ -7,19 +7,23 @@ from yardcast.operators.frames import cached
 from yardcast.operators.groups import ROW_RUN
 from yardcast.schema import PLAY_KEY, TABLES, key_schema
 from yardcast.sources.workspace import Workspace
+from yardcast.streaming.consumer import Consumer
 from yardcast.streaming.sinks import BatchLog, KeyedTable, unseen
 
 MAX_DELAY_MINUTES = 10
 
 
-class PlayAssembler:
+class PlayAssembler(Consumer):
     """Keeps each play's features up to date with the player rows received so far.
 
     A row is late if its own way from the source took too long. Unlike a watermark, that does not
     depend on which other rows came before it.
     """
 
+    name = "plays"
+
     def __init__(self, out: Workspace, max_delay_minutes: int = MAX_DELAY_MINUTES):
+        super().__init__(out)
         schema = {**key_schema(PLAY_KEY), "row_count": "bigint", **FEATURES}
         self.features = KeyedTable(out, "features", schema, PLAY_KEY)
         self.received = BatchLog(out, "received_rows", TABLES["player_feed"])
@@ -27,7 +31,7 @@ class PlayAssembler:
         delay = "unix_micros(arrived_at) - unix_micros(sent_at)"
         self._is_late = f"({delay} > {max_delay_minutes * 60 * 10**6})"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         # Rows with one id are exact copies, so `distinct` merges them before the shuffle.
         messages = unseen(batch.distinct(), "row_order", batch_id, self.received, self.late)
         with cached(messages):
@@ -35,3 +39,6 @@ class PlayAssembler:
             on_time = messages.where(f"NOT {self._is_late}")
             rows = self.received.append_and_recall(on_time, batch_id, PLAY_KEY, ROW_RUN)
         self.features.merge(play_features(rows, also={"row_count": "count(*)"}), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.features.read()

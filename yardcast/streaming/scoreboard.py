@@ -7,6 +7,7 @@ from yardcast.operators.forecasts import FORECAST_KEY, counted_forecasts
 from yardcast.operators.frames import summarise
 from yardcast.schema import PLAY_KEY, key_schema
 from yardcast.sources.workspace import Workspace
+from yardcast.streaming.consumer import Consumer
 from yardcast.streaming.sinks import BatchLog, KeyedTable, within_range
 
 _BY_GAME = ("forecaster", "game_id")
@@ -19,20 +20,26 @@ _FORECAST_SCORE = {
 _GAME_SCORE = {"forecaster": "string", "game_id": "bigint", "plays": "bigint", "crps": "double"}
 
 
-class Scoreboard:
+class Scoreboard(Consumer):
     """Keeps each forecaster's mean score in each game, counting a play's newest valid forecast.
 
     A forecast is scored once, on arrival, and only that number is remembered.
     """
 
+    name = "scores"
+
     def __init__(self, out: Workspace, labels: DataFrame):
+        super().__init__(out)
         self.games = KeyedTable(out, "game_scores", _GAME_SCORE, _BY_GAME)
         self._scores = BatchLog(out, "forecast_scores", _FORECAST_SCORE)
         self._labels = labels
 
-    def __call__(self, submitted: DataFrame, batch_id: int) -> None:
-        labels = self._labels.where(within_range(submitted, "game_id"))
-        scored = with_scores(counted_forecasts(submitted), labels)
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        labels = self._labels.where(within_range(batch, "game_id"))
+        scored = with_scores(counted_forecasts(batch), labels)
         versions = self._scores.append_and_recall(scored, batch_id, _BY_GAME, "forecast_id")
         newest = summarise(versions, FORECAST_KEY, {"score": "max_by(score, forecast_id)"})
         self.games.merge(summarise(newest, _BY_GAME, MEAN_SCORE), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.games.read()
