@@ -14,6 +14,15 @@ from yardcast.operators.features import FEATURES
 _INPUT_LIMIT = 1e9
 
 
+def retain_freed_memory() -> None:
+    """Make a task reuse the memory of its temporary arrays, which halves the time of a convolution.
+
+    The GNU C library hands freed memory back to the system as soon as it exceeds twice the largest
+    block freed so far, and then has to fault it in again. Freeing one large block raises that bar.
+    """
+    np.empty(30 * 2**20, dtype=np.uint8)
+
+
 class PlayBatch(NamedTuple):
     """The feature matrix and the packed tiles of some plays, with labels if they have any."""
 

@@ -95,7 +95,7 @@ class ConvolutionalNetwork(Network):
     }
     feature_layers = ("feat1", "feat2")
     mix_layers = ("mix1", "mix2")
-    chunk_plays = 8
+    chunk_plays = 16
 
     _BLOCKS = (("conv1", "conv2"), ("conv3", "conv4"), ("conv5", "conv6"))
     # Each pool drops an odd last row and column, so cells from here on never reach the output.
