@@ -117,13 +117,18 @@ def test_every_example_is_visited_once(examples, monkeypatch, fan_in):
 
 
 def test_a_fit_depends_on_neither_partitioning_nor_the_models_beside_it(examples):
-    recipe = replace(learner.FIXED_EPOCHS, max_epochs=2, min_shard_rows=300)
+    recipe = replace(learner.FIXED_EPOCHS, max_epochs=2, min_shard_rows=300, shared_start=False)
     (alone,) = train_models(examples.repartition(7), [1], recipe)
     other, together = train_models(examples, [0, 1], recipe)
     assert alone.history == together.history != other.history
     np.testing.assert_equal(alone.weights, together.weights)
 
 
+def test_variants_with_the_same_examples_get_the_same_weights(examples):
+    first, second = train_models(examples, [0, 1], replace(learner.FIXED_EPOCHS, max_epochs=1))
+    np.testing.assert_equal(first.weights, second.weights)
+
+
 def test_losing_the_cached_blocks_changes_no_result(spark, examples, monkeypatch):
     recipe = replace(learner.FIXED_EPOCHS, max_epochs=2, min_shard_rows=300)
     (undisturbed,) = train_models(examples, [0], recipe)

@@ -174,6 +174,8 @@ def test_a_stopped_ensemble_trains_only_the_rest(spark, awkward_dir, tmp_path, m
     resumed = ensembles.train_ensemble(spark, awkward_dir, str(tmp_path))
     assert_same_rows(resumed, whole, tolerance=0)
     assert finished.items() < file_times(tmp_path / "models").items()
+    with pytest.raises(ValueError, match="another architecture"):
+        ensembles.train_ensemble(spark, awkward_dir, str(tmp_path), convolutional=True)
 
 
 def test_test_games_stay_out_of_training(spark, sample_dir, examples, tmp_path):

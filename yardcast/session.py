@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles longer methods; beyond this size Spark splits its generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Each task buffers a whole Arrow batch several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
