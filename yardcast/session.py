@@ -1,6 +1,7 @@
 """A Spark session for running the jobs from the command line or in tests."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +11,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles longer methods; beyond this size Spark splits its generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Each task buffers a whole Arrow batch several times over, outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -21,3 +20,19 @@ def build_session(
     """Start or fetch a session. Without ``master``, the one from ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("yardcast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -5,16 +5,20 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from yardcast.schema import Schema, ddl
+from yardcast.session import overriding
 
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,6 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path lies on, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder of named Parquet tables.
@@ -46,15 +56,25 @@ class Workspace:
             folder = f"{shared_folder(spark).rstrip('/')}/yardcast-{uuid.uuid4().hex}"
         return cls(spark, str(folder).rstrip("/"))
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[Workspace]:
+        """A new folder for tables that nothing reads after the block, which then removes it."""
+        workspace = cls.open(spark)
+        try:
+            yield workspace
+        finally:
+            files, folder = locate(spark, workspace.root)
+            files.delete(folder, True)
+
     def path(self, name: str) -> str:
         """Where the named table lies."""
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
         """Whether anything lies under the name, on whichever file system the folder is."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return path.getFileSystem(settings).exists(path)
+        files, path = locate(self.spark, self.path(name))
+        return files.exists(path)
 
     def is_complete(self, name: str) -> bool:
         """Whether a write of the named table ran to its end."""
@@ -78,3 +98,8 @@ class Workspace:
         """Write a table and return what it holds, so later steps start from durable files."""
         self.write(name, frame, partition_by, **options)
         return self.read(name, dict(frame.dtypes))
+
+    def settle(self, name: str, frame: DataFrame) -> DataFrame:
+        """Save one step of a long job compactly, and free the disk that its shuffles took."""
+        with overriding(self.spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+            return self.save(name, frame, compression="zstd", **{"parquet.block.size": 2**24})
