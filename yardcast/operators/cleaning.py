@@ -6,6 +6,8 @@ from yardcast.functions import field, text
 from yardcast.functions.numeric import finite, to_int
 from yardcast.functions.sql import flag, holds, one_of
 from yardcast.operators.frames import extend
+from yardcast.operators.groups import lookup_join
+from yardcast.sources.workspace import Workspace
 
 # In this season the sensors reported orientations turned by a quarter circle.
 ROTATED_SEASON = 2017
@@ -38,6 +40,9 @@ POSITION_GROUPS = {
 DISPLACEMENT_HORIZONS = (1, 2, 3)
 POSITION_HORIZONS = (1, 2)
 
+# Free text that is typed once for a game, and repeated on each of its rows.
+CONDITION_TEXTS = ("turf", "game_weather", "stadium_type", "wind_speed")
+
 
 def with_roles(rows: DataFrame) -> DataFrame:
     """Reconcile team codes, and mark the offense and the ball carrier.
@@ -140,6 +145,19 @@ def with_conditions(rows: DataFrame) -> DataFrame:
     return with_wind(with_venue(with_surface_and_weather(rows))).drop("venue_text")
 
 
+def look_up_conditions(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """The columns of `with_conditions`, with each wording in ``source`` parsed only once.
+
+    A wording may be thousands of characters long, so it is looked up by 128 bits of hash.
+    """
+    texts = ", ".join(f"{name} IS NULL, {name}" for name in CONDITION_TEXTS)
+    key = {f"_wording_{seed}": f"xxhash64({seed}, {texts})" for seed in (1, 2)}
+    wordings = with_conditions(extend(source.groupBy(*CONDITION_TEXTS).count(), key))
+    parsed = Workspace.open(rows.sparkSession).save("wordings", wordings.drop(*CONDITION_TEXTS))
+    keyed = extend(rows.drop(*parsed.drop("count").columns), key)
+    return lookup_join(keyed, parsed.drop("count"), list(key), "row_order", sizes=parsed).drop(*key)
+
+
 def with_projections(rows: DataFrame, convert_degrees: bool = False, prefix: str = "") -> DataFrame:
     """How far each player runs in the next seconds, and where to. Needs the standard frame.
 

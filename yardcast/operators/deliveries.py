@@ -7,7 +7,7 @@ from yardcast.operators.groups import Groups
 from yardcast.schema import DELIVERY_KEY, PLAY
 
 # A delivery's players come from a single row, so there is no need to count them.
-DELIVERIES = Groups(DELIVERY_KEY, small=True)
+DELIVERIES = Groups(DELIVERY_KEY)
 
 HAS_PLAYERS = holds("exists(players, player -> player IS NOT NULL)")
 HAS_ONE_CARRIER = holds("size(filter(players, player -> player.player_id = player.rusher_id)) = 1")

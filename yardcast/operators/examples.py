@@ -6,17 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from yardcast.functions.distributions import label_bin
+from yardcast.functions.numeric import finite
 from yardcast.operators import cleaning, pressure, sampling, tiles
 from yardcast.operators.features import (
     CARRIER_ROWS,
     FEATURE_VECTOR,
     FEATURES,
     LABEL,
+    at_half_precision,
     complete_features,
     play_features,
 )
 from yardcast.operators.frames import extend, summarise
-from yardcast.operators.groups import Groups, align
+from yardcast.operators.groups import Groups, align, per_play
 from yardcast.operators.sampling import Augmentation
 from yardcast.schema import PLAY_KEY
 
@@ -36,6 +38,8 @@ VERDICT = f"""CASE
     ELSE 'ok'
 END"""
 IS_EXAMPLE = f"carrier_rows = 1 AND {label_bin('yards')} IS NOT NULL"
+# Whether a feature is too large for the precision that it was rounded to.
+OVERFLOWS = f"exists(features, value -> {finite('value')} IS NULL)"
 
 
 def with_label_bin(plays: DataFrame) -> DataFrame:
@@ -64,22 +68,19 @@ def unusable_plays(rows: DataFrame) -> DataFrame:
     return checked.where("verdict <> 'ok'")
 
 
-def model_inputs(rows: DataFrame, groups: Groups | None = None, block: int = 1) -> DataFrame:
+def model_inputs(
+    rows: DataFrame, groups: Groups | None = None, block: int = 1, half: bool = False
+) -> DataFrame:
     """``features`` and the packed tile of every play with exactly one carrier, and any ``yards``.
 
-    The tile is pooled if ``block`` is above 1. Pressure is tallied cell by cell while the tile is
-    drawn, so the two share one shuffle of the player rows.
+    The tile is pooled if ``block`` is above 1. ``half`` rounds the measured features and the
+    tile's values to 16-bit floats; see `OVERFLOWS`.
     """
     groups = groups or Groups.of(rows)
-    key, label = groups.key, LABEL if "yards" in rows.columns else {}
-    offsets = extend(tiles.around_carrier(cleaning.standardize(rows), groups), pressure.THREAT)
-    cells = tiles.settle_cells(offsets, key, also=pressure.PRESSURE | label)
-    combined = pressure.COMBINED_PRESSURE | label
-    if block > 1:
-        cells = tiles.pool(cells, block, key, also=combined)
-    packed = tiles.pack(cells, key, tiles.MODEL_GRID.shape.pooled(block), also=combined)
-    return complete_features(packed, rows, key).selectExpr(
-        *key, *label, f"{FEATURE_VECTOR} AS features", "tile_index", "tile_values"
+    label = LABEL if "yards" in rows.columns else {}
+    plays = complete_features(_tiles_and_pressure(rows, groups, block, half), rows, groups.key)
+    return (at_half_precision(plays) if half else plays).selectExpr(
+        *groups.key, *label, f"{FEATURE_VECTOR} AS features", "tile_index", "tile_values"
     )
 
 
@@ -89,10 +90,16 @@ def flat_inputs(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
     return extend(model_inputs(rows, groups, MODEL_BLOCK), flat).drop(*INPUT_COLUMNS)
 
 
-def labelled_features(rows: DataFrame, groups: Groups) -> DataFrame:
-    """``label_bin`` and ``features`` of the plays that can serve as examples."""
+def labelled_features(rows: DataFrame, groups: Groups, half: bool = False) -> DataFrame:
+    """``label_bin`` and ``features`` of the plays that can serve as examples.
+
+    ``half`` rounds the measured features to 16-bit floats, and leaves out plays that overflow.
+    """
     plays = with_label_bin(play_features(rows, groups, also=CARRIER_ROWS).where(IS_EXAMPLE))
-    return plays.selectExpr(*groups.key, "label_bin", f"{FEATURE_VECTOR} AS features")
+    columns = (*groups.key, "label_bin", f"{FEATURE_VECTOR} AS features")
+    if half:
+        return at_half_precision(plays).selectExpr(*columns).where(f"NOT {OVERFLOWS}")
+    return plays.selectExpr(*columns)
 
 
 def training_examples(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
@@ -104,15 +111,17 @@ def listed_examples(
     rows: DataFrame, game_lists: DataFrame, groups: Groups | None = None
 ) -> DataFrame:
     """The `training_examples` with their ``side``, which the holdout list decides."""
-    sides = sampling.with_listed_split(training_examples(rows, groups), game_lists)
+    sides = sampling.with_listed_split(training_examples(rows, groups), game_lists, rows=rows)
     return sides.selectExpr(*PLAY_KEY, "side", "label_bin", *INPUT_COLUMNS)
 
 
+@per_play
 def jittered_tiles(
     rows: DataFrame,
     groups: Groups,
     rounds: Sequence[int],
     augmentation: Augmentation = Augmentation(),
+    half: bool = False,
 ) -> DataFrame:
     """Each play's packed tile in each ``round_no``, drawn around the carrier who moved too."""
     # Rows are shuffled once, and only then copied for every ``round_no``.
@@ -123,7 +132,7 @@ def jittered_tiles(
         players = extend(sampling.with_round_split(players), still)
     by_round = groups.split_by("round_no")
     offsets = tiles.around_carrier(players, by_round, "x_moved", "y_moved")
-    return tiles.pack(tiles.settle_cells(offsets, by_round.key), by_round.key)
+    return tiles.pack(tiles.settle_cells(offsets, by_round.key, half=half), by_round.key)
 
 
 def round_examples(
@@ -132,13 +141,14 @@ def round_examples(
     groups: Groups,
     rounds: Sequence[int] = sampling.ROUNDS,
     augmentation: Augmentation = Augmentation(),
+    half: bool = False,
 ) -> DataFrame:
     """The examples of each ``round_no``: jittered, split by game, and with mirrored copies.
 
     ``plays`` are the rows' `labelled_features`. They are read several times, so pass them from a
     written table.
     """
-    tiled = align(plays, jittered_tiles(rows, groups, rounds, augmentation), PLAY_KEY)
+    tiled = align(plays, jittered_tiles(rows, groups, rounds, augmentation, half), PLAY_KEY)
 
     def first_training_plays(number: int) -> DataFrame:
         numbered = f"{number} AS round_no"
@@ -148,3 +158,15 @@ def round_examples(
 
     chosen = reduce(DataFrame.union, map(first_training_plays, rounds))
     return sampling.with_mirrored_copies(sampling.with_round_split(tiled).drop("draw"), chosen)
+
+
+@per_play
+def _tiles_and_pressure(rows: DataFrame, groups: Groups, block: int, half: bool) -> DataFrame:
+    """Pressure is tallied cell by cell while the tile is drawn, so the two share one shuffle."""
+    key, label = groups.key, LABEL if "yards" in rows.columns else {}
+    offsets = extend(tiles.around_carrier(cleaning.standardize(rows), groups), pressure.THREAT)
+    cells = tiles.settle_cells(offsets, key, half=half, also=pressure.PRESSURE | label)
+    combined = pressure.COMBINED_PRESSURE | label
+    if block > 1:
+        cells = tiles.pool(cells, block, key, also=combined)
+    return tiles.pack(cells, key, tiles.MODEL_GRID.shape.pooled(block), also=combined)

@@ -20,7 +20,7 @@ def invalid_forecasts(submitted: DataFrame) -> DataFrame:
 
 def submission_groups(submitted: DataFrame) -> Groups:
     """Measure how many submissions the plays have."""
-    return Groups.of(submitted, slice_by="forecast_id")
+    return Groups.of(submitted)
 
 
 def counted_forecasts(submitted: DataFrame, groups: Groups | None = None) -> DataFrame:

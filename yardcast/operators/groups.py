@@ -7,7 +7,8 @@ every step that brings a group's result back to its rows goes through this modul
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,13 @@ from yardcast.schema import PLAY_KEY
 
 # The largest group that one task is given whole; it fits the window operator's memory buffer.
 MAX_GROUP_ROWS = 4096
-# The most slices that a larger group is cut into.
-SALTS = 4096
+# The most keys that are singled out as hot. Any other key holds under 1/100,000 of the rows.
+MAX_HOT_KEYS = 100_000
+# A hot key is cut into slices of about so many rows.
+SLICE_ROWS = 256
 # The most rows of a narrow lookup table that are broadcast.
 MAX_BROADCAST_ROWS = 500_000
 
-# Neighbouring rows share a slice, so an ordinary play usually stays in one piece.
-ROW_RUN = "row_order div 256"
-
 
 def align(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join two tables that both grow with the data, on a key that spreads them evenly.
@@ -38,57 +38,108 @@ def align(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inn
     return left.join(right.hint("merge"), list(key), how)
 
 
+def hot_keys(sizes: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The largest of the keys whose ``count`` is too much for one task; None if there are none.
+
+    The result is a local table of at most `MAX_HOT_KEYS` rows, marked for broadcast.
+    """
+    large = sizes.select(*key, "count").where(f"count > {MAX_GROUP_ROWS}")
+    largest = large.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).toArrow()
+    if not largest.num_rows:
+        return None
+    return F.broadcast(sizes.sparkSession.createDataFrame(largest))
+
+
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], slice_by: Sql, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    slice_by: Sql,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table with one row for each key, cutting each key's rows into slices.
+    """Join rows to a table by shuffle, cutting only the rows of hot keys into slices.
 
-    ``slice_by`` has to vary within a large group. A table row is copied only to the slices that
-    its key really has, so small groups cost no copies.
+    ``slice_by`` has to vary within a large group. ``sizes`` holds the keys with their ``count`` of
+    rows, or a number above it. Pass it where that is cheaper than computing ``rows`` once more.
     """
-    salted = extend(rows, {"_salt": f"pmod(xxhash64({slice_by}), {SALTS})"})
-    copies = align(salted.select(*key, "_salt").distinct(), table, key)
-    return align(salted, copies, [*key, "_salt"], how).drop("_salt")
+    hot = hot_keys(rows.groupBy(*key).count() if sizes is None else sizes, key)
+    if hot is None:
+        return align(rows, table, key, how)
+    most = 16 * shuffle_partitions(rows.sparkSession)
+    slices = hot.selectExpr(*key, f"least(count div {SLICE_ROWS}, {most}) AS _slices")
+
+    def salted(side: DataFrame, salt: Sql) -> DataFrame:
+        marked = side.join(slices, list(key), "left")
+        return marked.selectExpr("* EXCEPT (_slices)", f"{salt} AS _salt")
+
+    sliced = salted(rows, f"pmod(xxhash64({slice_by}), coalesce(_slices, 1))")
+    copies = salted(table, "explode(sequence(0L, coalesce(_slices, 1) - 1))")
+    return align(sliced, copies, [*key, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
     key: Sequence[str],
-    slice_by: Sql,
+    slice_by: Sql | None = None,
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a narrow table of unique keys: broadcast if it counts few rows, else salted."""
-    if table.count() <= max_broadcast_rows:
+    """Join rows to a narrow table of unique keys: broadcast if it counts few rows, else shuffled.
+
+    With ``slice_by`` the shuffle is a `salted_join`. Leave it out only if no key can be hot.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(key), how)
-    return salted_join(rows, table, key, slice_by, how)
+    if slice_by is None:
+        return align(rows, table, key, how)
+    return salted_join(rows, table, key, slice_by, how, sizes)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Groups:
-    """How rows form groups, and whether each group is known to be small.
+    """How rows form groups, and which groups are too large for one task.
 
     Measure a table once with `Groups.of`, and hand the result to all operators that read it. Key
     columns must not be null.
     """
 
     key: tuple[str, ...] = PLAY_KEY
-    small: bool = False
-    slice_by: Sql = ROW_RUN
+    # The keys of the large groups, if there are any.
+    hot: DataFrame | None = None
+    # Whether the rows at hand all belong to those groups.
+    only_hot: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: tuple[str, ...] = PLAY_KEY, slice_by: Sql = ROW_RUN
-    ) -> Groups:
+    def of(cls, rows: DataFrame, key: tuple[str, ...] = PLAY_KEY) -> Groups:
         """Count the rows of every group. This runs a job that reads only the key columns."""
-        (largest,) = rows.groupBy(*key).count().selectExpr("coalesce(max(count), 0)").first()
-        return cls(key, largest <= MAX_GROUP_ROWS, slice_by)
+        hot = hot_keys(rows.groupBy(*key).count(), key)
+        return cls(key, None if hot is None else hot.drop("count"))
+
+    @property
+    def small(self) -> bool:
+        """Whether every group fits into one task."""
+        return self.hot is None
 
     def split_by(self, *columns: str) -> Groups:
-        """The same groups, divided further."""
+        """The same groups, divided further by columns that have few values."""
         return replace(self, key=(*self.key, *columns))
 
+    def apply(self, rows: DataFrame, work: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
+        """Do per-group work on the small groups and the hot ones apart, and unite the results.
+
+        That way a hot group does not change the plan of the others.
+        """
+        if self.small or self.only_hot:
+            return work(rows, self)
+
+        def part(how: str) -> DataFrame:
+            return rows.join(self.hot, self.hot.columns, how).selectExpr(*rows.columns)
+
+        ordinary = work(part("left_anti"), replace(self, hot=None))
+        return ordinary.unionByName(work(part("left_semi"), replace(self, only_hot=True)))
+
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle small groups together once, so that later steps on them need no shuffle."""
         if not self.small:
@@ -99,10 +150,30 @@ class Groups:
         """Give every row the aggregates of its group, in place of any columns of their names.
 
         Small groups take one window, which leaves the rows partitioned by the key for the steps
-        that follow. Otherwise the groups are aggregated, and joined back slice by slice.
+        that follow. The rows of hot groups stay where they are, and their totals come to them.
         """
-        if not self.small:
-            totals = summarise(rows, self.key, aggregates)
-            return salted_join(rows.drop(*aggregates), totals, self.key, self.slice_by)
-        over = f"OVER (PARTITION BY {', '.join(self.key)})"
-        return extend(rows, {name: f"{formula} {over}" for name, formula in aggregates.items()})
+
+        def attach_to(part: DataFrame, groups: Groups) -> DataFrame:
+            if groups.small:
+                over = f"OVER (PARTITION BY {', '.join(self.key)})"
+                return extend(part, {name: f"{sql} {over}" for name, sql in aggregates.items()})
+            bare, totals = part.drop(*aggregates), summarise(part, self.key, aggregates)
+            joined = lookup_join(bare, totals, self.key, ", ".join(bare.columns))
+            return joined.selectExpr(*bare.columns, *aggregates)
+
+        return self.apply(rows, attach_to)
+
+
+def per_play(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run an operator of ``(rows, groups, ...)`` through `Groups.apply`.
+
+    The plays are measured first if the caller passes no ``groups``.
+    """
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, groups: Groups | None = None, *arguments, **options) -> DataFrame:
+        return (groups or Groups.of(rows)).apply(
+            rows, lambda part, plays: operator(part, plays, *arguments, **options)
+        )
+
+    return run

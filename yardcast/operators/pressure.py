@@ -6,7 +6,7 @@ from yardcast.functions import field
 from yardcast.functions.sql import Formulas, array_of, flag, only_if
 from yardcast.operators import cleaning
 from yardcast.operators.frames import extend, summarise
-from yardcast.operators.groups import Groups
+from yardcast.operators.groups import Groups, per_play
 
 # The distance, longer than any field, that is given to players who are no threat.
 FAR = 200
@@ -60,26 +60,24 @@ def clean_rows(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
     """Raw player rows, labelled or not, with every cleaned column beside the input ones."""
     groups = groups or Groups.of(rows)
     # Only what the carrier's position needs is computed before the shuffle.
-    return cleaning.describe(with_carrier_offsets(cleaning.standardize(rows), groups))
+    offsets = with_carrier_offsets(cleaning.standardize(rows), groups)
+    described = cleaning.with_profile(cleaning.with_situation(offsets))
+    return cleaning.with_projections(cleaning.look_up_conditions(described, rows))
 
 
-def defender_pressure(
-    rows: DataFrame, groups: Groups | None = None, also: Formulas | None = None
-) -> DataFrame:
+@per_play
+def defender_pressure(rows: DataFrame, groups: Groups, also: Formulas | None = None) -> DataFrame:
     """For each play: defenders near the carrier, defenders in the lane, and the nearest of those.
 
     ``also`` names further aggregates of the play's rows to take in the same pass.
     """
-    groups = groups or Groups.of(rows)
     offsets = with_carrier_offsets(cleaning.standardize(rows), groups)
     return summarise(offsets, groups.key, {**PRESSURE, **(also or {})})
 
 
-def projected_pressure(
-    rows: DataFrame, groups: Groups | None = None, convert_degrees: bool = False
-) -> DataFrame:
+@per_play
+def projected_pressure(rows: DataFrame, groups: Groups, convert_degrees: bool = False) -> DataFrame:
     """Pressure for each play and horizon, with everyone moved on along their heading."""
-    groups = groups or Groups.of(rows)
     players = cleaning.with_projections(groups.gather(cleaning.standardize(rows)), convert_degrees)
     moments = array_of(
         f"struct({seconds} AS horizon, x_{seconds} AS x_ahead, y_{seconds} AS y_ahead)"

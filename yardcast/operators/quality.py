@@ -10,7 +10,7 @@ from yardcast.operators import cleaning
 from yardcast.operators.examples import VERDICT
 from yardcast.operators.features import CARRIER_ROWS, LABEL
 from yardcast.operators.frames import extend, summarise
-from yardcast.operators.groups import ROW_RUN, Groups, lookup_join
+from yardcast.operators.groups import Groups, lookup_join
 from yardcast.schema import PLAY_KEY
 
 
@@ -33,7 +33,7 @@ def play_counts(rows: DataFrame) -> DataFrame:
 
 def with_shared_ids(plays: DataFrame) -> DataFrame:
     """Add whether a play's id also occurs in another game. One id may occur in all of them."""
-    same_id = Groups.of(plays, ("play_id",), slice_by="game_id")
+    same_id = Groups.of(plays, ("play_id",))
     counted = same_id.attach(plays, {"games_with_id": "count(*)"})
     return extend(counted, {"shared_play_id": "games_with_id > 1"}).drop("games_with_id")
 
@@ -41,7 +41,7 @@ def with_shared_ids(plays: DataFrame) -> DataFrame:
 def failed_rows(rows: DataFrame, plays: DataFrame) -> DataFrame:
     """The player rows of the plays whose verdict is not ``ok``, with that verdict."""
     failed = plays.where("verdict <> 'ok'").select(*PLAY_KEY, "verdict")
-    return lookup_join(rows, failed, PLAY_KEY, ROW_RUN).selectExpr(*rows.columns, "verdict")
+    return lookup_join(rows, failed, PLAY_KEY, "row_order").selectExpr(*rows.columns, "verdict")
 
 
 def unreadable_texts(rows: DataFrame) -> DataFrame:

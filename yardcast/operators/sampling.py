@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from yardcast.functions.draws import uniform
 from yardcast.functions.sql import Sql, array_of, double, quoted
 from yardcast.operators import tiles
-from yardcast.operators.frames import extend
-from yardcast.operators.groups import ROW_RUN, lookup_join
+from yardcast.operators.frames import extend, summarise
+from yardcast.operators.groups import lookup_join
 from yardcast.schema import GAME_KEY, PLAY_KEY
+from yardcast.sources.workspace import Workspace
 
 ROUNDS = (0, 1, 2, 3, 4)
 FIRST_ROUND_SEED = 2021
@@ -26,6 +26,9 @@ OUTER_TRAIN_SHARE = 0.9
 MIRRORED_PLAYS = 5000
 HOLDOUT_LIST = "holdout"
 
+# In a top-k, every core sends this many keys at most to a single task.
+MAX_TOP_PLAYS = 10_000
+
 
 @dataclass(frozen=True)
 class Augmentation:
@@ -64,15 +67,23 @@ def listed_games(game_lists: DataFrame, list_name: str) -> DataFrame:
 
 def rows_of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
     """The player rows of the given distinct games."""
-    return lookup_join(rows, games, GAME_KEY, ROW_RUN, "left_semi").selectExpr(*rows.columns)
+    return lookup_join(rows, games, GAME_KEY, "row_order", "left_semi").selectExpr(*rows.columns)
 
 
 def with_listed_split(
-    plays: DataFrame, game_lists: DataFrame, list_name: str = HOLDOUT_LIST
+    plays: DataFrame,
+    game_lists: DataFrame,
+    list_name: str = HOLDOUT_LIST,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each play's ``side``: ``valid`` if its game is on the list, else ``train``."""
+    """Add each play's ``side``: ``valid`` if its game is on the list, else ``train``.
+
+    If the list is too long to broadcast, the games are measured first. Pass the player ``rows``
+    behind the plays for that, and the plays are computed only once.
+    """
     held_out = listed_games(game_lists, list_name).selectExpr("game_id", "'valid' AS side")
-    marked = lookup_join(plays, held_out, GAME_KEY, "play_id", "left")
+    sizes = (plays if rows is None else rows).groupBy(*GAME_KEY).count()
+    marked = lookup_join(plays, held_out, GAME_KEY, "play_id", "left", sizes)
     return extend(marked, {"side": "coalesce(side, 'train')"})
 
 
@@ -98,21 +109,29 @@ def with_jitter(
 
 
 def first_plays(plays: DataFrame, count: int = MIRRORED_PLAYS) -> DataFrame:
-    """The keys of the first plays by game and play id; a top-k, not a sort of the table."""
-    # Every partition sends its own first plays to one task, so there are no more than cores.
-    cores = plays.sparkSession.sparkContext.defaultParallelism
-    return plays.select(*PLAY_KEY).coalesce(cores).orderBy(*PLAY_KEY).limit(count)
+    """The keys of the first plays by game and play id: a top-k for few, else a parallel sort."""
+    spark, keys = plays.sparkSession, plays.select(*PLAY_KEY)
+    if count <= MAX_TOP_PLAYS:
+        return keys.coalesce(spark.sparkContext.defaultParallelism).orderBy(*PLAY_KEY).limit(count)
+
+    places = {"part": "spark_partition_id()", "place": "monotonically_increasing_id()"}
+    ordered = Workspace.open(spark).save("ordered_plays", extend(keys.orderBy(*PLAY_KEY), places))
+    parts = summarise(ordered, ["part"], {"first": "min(place)", "plays": "count(*)"})
+    for part in sorted(parts.collect()):
+        if count <= part.plays:
+            return ordered.where(f"place < {part.first + count}").select(*PLAY_KEY)
+        count -= part.plays
+    return keys
 
 
 def with_mirrored_copies(examples: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Add ``is_mirrored``, and a copy with a flipped tile of each chosen example.
+    """Add ``is_mirrored``, and a copy with a flipped tile of each example whose key is chosen.
 
-    ``chosen`` holds keys that come from `first_plays`, which bounds the size of its broadcast.
     A copy keeps its label and all its features, angles too.
     """
-    marks = F.broadcast(chosen.selectExpr("*", "true AS is_chosen"))
+    marks = chosen.selectExpr("*", "true AS is_chosen")
     versions = "explode(if(is_chosen, array(false, true), array(false))) AS is_mirrored"
-    doubled = examples.join(marks, chosen.columns, "left").selectExpr("*", versions)
+    doubled = lookup_join(examples, marks, chosen.columns, how="left").selectExpr("*", versions)
     return tiles.mirror_packed(doubled.drop("is_chosen"), "is_mirrored")
 
 

@@ -10,18 +10,22 @@ A tile passes through up to four forms:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from yardcast.functions.arrays import to_matrix
 from yardcast.functions.numeric import finite, half_precision, two_decimals
 from yardcast.functions.sql import Formulas, Sql, array_of, double, holds, named, only_if
 from yardcast.operators import cleaning
 from yardcast.operators.frames import extend, summarise
-from yardcast.operators.groups import Groups
+from yardcast.operators.groups import Groups, per_play
+from yardcast.operators.tasks import map_batches
 from yardcast.schema import PLAY_KEY
 
 # The readings that follow the presence flag in each side's channels, with their divisors.
@@ -30,6 +34,7 @@ SIDE_CHANNELS = 1 + len(READING_DIVISORS)
 CHANNELS = 2 * SIDE_CHANNELS
 
 ENTRY = {"ix": "int", "iy": "int", "channel": "int", "cell_value": "double"}
+DIGEST = {"tile_length": "int", "nonzero": "int", "value_sum": "double", "weighted_sum": "double"}
 
 _CELL_VALUES = ("1D", *READING_DIVISORS)
 _FIRST_CHANNEL = f"if(on_offense, 0, {SIDE_CHANNELS})"
@@ -140,14 +145,26 @@ def settle_cells(
     return reduce(extend, (halved, scaled, halved) if half else (scaled,), cells)
 
 
+@per_play
 def draw_cells(
-    rows: DataFrame, groups: Groups | None = None, grid: TileGrid = MODEL_GRID, half: bool = False
+    rows: DataFrame, groups: Groups, grid: TileGrid = MODEL_GRID, half: bool = False
 ) -> DataFrame:
     """The cells of every play that has exactly one carrier, from raw player rows."""
-    groups = groups or Groups.of(rows)
     return settle_cells(around_carrier(cleaning.standardize(rows), groups), groups.key, grid, half)
 
 
+@per_play
+def draw_blocks(rows: DataFrame, groups: Groups, block: int) -> DataFrame:
+    """The cells of the model's grid, coarsened by `pool`, from raw player rows."""
+    return pool(draw_cells(rows, groups), block, groups.key)
+
+
+@per_play
+def draw_packed(rows: DataFrame, groups: Groups) -> DataFrame:
+    """The packed tile of every play that has exactly one carrier, from raw player rows."""
+    return pack(draw_cells(rows, groups), groups.key)
+
+
 def with_placement(offsets: DataFrame, groups: Groups, grid: TileGrid = MODEL_GRID) -> DataFrame:
     """Add each row's ``ix`` and ``iy``, and whether it is the one that is ``drawn`` there."""
     cell_no = f"coalesce(ix * {grid.shape.width} + iy, -1)"
@@ -253,17 +270,34 @@ def dense(shape: Shape = MODEL_GRID.shape, element: str = "float") -> Sql:
     return f"flatten(array_append(transform(tile_index, (position, n) -> {run}), {tail}))"
 
 
+def tensor_digests(tensors: DataFrame, shape: Shape = MODEL_GRID.shape) -> DataFrame:
+    """Replace each dense ``tile`` by its length, its count of values and two sums of them."""
+    kept = {name: kind for name, kind in tensors.dtypes if name != "tile"}
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = to_matrix(batch["tile"], shape.size)
+            play, position = np.divmod(np.flatnonzero(matrix != 0), shape.size)
+            values, plays = matrix[play, position], batch.num_rows
+            columns = {
+                "tile_length": batch["tile"].value_lengths(),
+                "nonzero": np.bincount(play, minlength=plays).astype(np.int32),
+                "value_sum": np.bincount(play, values, plays).astype(float),
+                "weighted_sum": np.bincount(play, position * values, plays).astype(float),
+            }
+            yield pa.record_batch({name: batch[name] for name in kept} | columns)
+
+    return map_batches(tensors, digest, kept | DIGEST)
+
+
+@per_play
 def projected_entries(
-    rows: DataFrame,
-    groups: Groups | None = None,
-    grid: TileGrid = MODEL_GRID,
-    convert_degrees: bool = False,
+    rows: DataFrame, groups: Groups, grid: TileGrid = MODEL_GRID, convert_degrees: bool = False
 ) -> DataFrame:
     """Further channels that mark where blockers and defenders will stand at each horizon.
 
     Offsets are taken from where the carrier stands now.
     """
-    groups = groups or Groups.of(rows)
     others = around_carrier(cleaning.standardize(rows), groups).where("NOT is_carrier")
     moments = array_of(
         f"struct({CHANNELS + 2 * step} + if(on_offense, 0, 1) AS channel,"

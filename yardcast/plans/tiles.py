@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from yardcast.operators import examples, tiles
-from yardcast.operators.frames import spread, summarise
+from yardcast.operators.frames import spread
 from yardcast.operators.tiles import TileGrid
 from yardcast.schema import PLAY_KEY
 from yardcast.sources.tables import read_table
@@ -38,19 +38,10 @@ def play_tiles(
 
 def dense_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export a zero-filled tensor for each play to ``tensors``, and digest what was written."""
-    packed = tiles.pack(tiles.draw_cells(read_table(spark, data_dir, "tracking")))
+    packed = tiles.draw_packed(read_table(spark, data_dir, "tracking"))
     tensors = spread(packed, PLAY_KEY).selectExpr(*PLAY_KEY, f"{tiles.dense()} AS tile")
     written = Workspace.open(spark, out_dir).save("tensors", tensors, **_TENSOR_LAYOUT)
-    values = written.selectExpr(*PLAY_KEY, "size(tile) AS tile_length", "tile").selectExpr(
-        *PLAY_KEY, "tile_length", "posexplode(tile) AS (position, value)"
-    )
-    digest = {
-        "nonzero": "int(count_if(value <> 0))",
-        "value_sum": "sum(value)",
-        "weighted_sum": "sum(position * double(value))",
-    }
-    # Position 0 stands in for the zeros, so that an empty tile has a row too.
-    return summarise(values.where("value <> 0 OR position = 0"), [*PLAY_KEY, "tile_length"], digest)
+    return tiles.tensor_digests(written)
 
 
 def wide_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +56,7 @@ def mirrored_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_tiles(spark: SparkSession, data_dir: str, block: int = 2) -> DataFrame:
     """Coarsen every tile to square blocks, by default of one yard, by each channel's maximum."""
-    blocks = tiles.pool(tiles.draw_cells(read_table(spark, data_dir, "tracking")), block)
+    blocks = tiles.draw_blocks(read_table(spark, data_dir, "tracking"), block=block)
     names = {"ix": "block_x", "iy": "block_y", "cell_value": "block_value"}
     return tiles.entries(blocks).withColumnsRenamed(names)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from yardcast.operators.features import FEATURES, play_features
 from yardcast.operators.frames import cached
-from yardcast.operators.groups import ROW_RUN
 from yardcast.schema import PLAY_KEY, TABLES, key_schema
 from yardcast.sources.workspace import Workspace
 from yardcast.streaming.consumer import Consumer
@@ -37,7 +36,7 @@ class PlayAssembler(Consumer):
         with cached(messages):
             self.late.append(messages.where(self._is_late), batch_id)
             on_time = messages.where(f"NOT {self._is_late}")
-            rows = self.received.append_and_recall(on_time, batch_id, PLAY_KEY, ROW_RUN)
+            rows = self.received.append_and_recall(on_time, batch_id, PLAY_KEY, "row_order")
         self.features.merge(play_features(rows, also={"row_count": "count(*)"}), batch_id)
 
     def result(self) -> DataFrame:
