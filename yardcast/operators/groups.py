@@ -22,8 +22,8 @@ from yardcast.schema import PLAY_KEY
 MAX_GROUP_ROWS = 4096
 # The most keys that are singled out as hot. Any other key holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
-# A hot key is cut into slices of about so many rows.
-SLICE_ROWS = 256
+# A join cuts a hot key into slices of at least so many rows.
+SLICE_ROWS = 64
 # The most rows of a narrow lookup table that are broadcast.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -38,12 +38,12 @@ def align(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inn
     return left.join(right.hint("merge"), list(key), how)
 
 
-def hot_keys(sizes: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The largest of the keys whose ``count`` is too much for one task; None if there are none.
+def largest_keys(sizes: DataFrame, key: Sequence[str], above: int) -> DataFrame | None:
+    """The largest of the keys whose ``count`` is above a number; None if there are none.
 
     The result is a local table of at most `MAX_HOT_KEYS` rows, marked for broadcast.
     """
-    large = sizes.select(*key, "count").where(f"count > {MAX_GROUP_ROWS}")
+    large = sizes.select(*key, "count").where(f"count > {above}")
     largest = large.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).toArrow()
     if not largest.num_rows:
         return None
@@ -63,11 +63,14 @@ def salted_join(
     ``slice_by`` has to vary within a large group. ``sizes`` holds the keys with their ``count`` of
     rows, or a number above it. Pass it where that is cheaper than computing ``rows`` once more.
     """
-    hot = hot_keys(rows.groupBy(*key).count() if sizes is None else sizes, key)
-    if hot is None:
+    sizes = rows.groupBy(*key).count() if sizes is None else sizes
+    largest = largest_keys(sizes, key, 4 * SLICE_ROWS)
+    if largest is None:
         return align(rows, table, key, how)
-    most = 16 * shuffle_partitions(rows.sparkSession)
-    slices = hot.selectExpr(*key, f"least(count div {SLICE_ROWS}, {most}) AS _slices")
+    # A key is hot if it alone makes up half of a task's share.
+    (total,), tasks = sizes.selectExpr("sum(count)").first(), shuffle_partitions(rows.sparkSession)
+    hot = largest.where(f"count > {total // (2 * tasks)}")
+    slices = hot.selectExpr(*key, f"least(count div {SLICE_ROWS}, {16 * tasks}) AS _slices")
 
     def salted(side: DataFrame, salt: Sql) -> DataFrame:
         marked = side.join(slices, list(key), "left")
@@ -114,7 +117,7 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, key: tuple[str, ...] = PLAY_KEY) -> Groups:
         """Count the rows of every group. This runs a job that reads only the key columns."""
-        hot = hot_keys(rows.groupBy(*key).count(), key)
+        hot = largest_keys(rows.groupBy(*key).count(), key, MAX_GROUP_ROWS)
         return cls(key, None if hot is None else hot.drop("count"))
 
     @property
