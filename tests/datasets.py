@@ -136,6 +136,22 @@ def csv_line(row: Mapping[str, Any], quoting: int = csv.QUOTE_MINIMAL) -> str:
     return line.getvalue().replace("\n", " ")
 
 
+def write_template(folder: Path) -> tuple[str, list[str]]:
+    """A template of a submission, and the names that it gives to the gains."""
+    names = [f"Yards{gain}" for gain in range(-99, 100)]
+    (folder / "template.txt").write_text(",".join(["PlayId", *names]))
+    return str(folder / "template.txt"), names
+
+
+def write_league_files(source_dir: str, target: Path) -> str:
+    """The lines of ``league_csv`` as the files that they came from."""
+    target.mkdir()
+    lines = pq.read_table(Path(source_dir, "league_csv.parquet")).sort_by("line_id").to_pandas()
+    for name, own in lines.fillna("").groupby("file_name"):
+        (target / name).write_text("\n".join(own.raw_line) + "\n", encoding="utf-8")
+    return str(target)
+
+
 def _bystander(chance: random.Random) -> dict[str, Any]:
     """A player on a quarter-yard grid, so often on the border of a cell, a radius or the lane."""
     reach = chance.choice([10, 66])

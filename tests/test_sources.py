@@ -1,18 +1,20 @@
 """CSV exports, output folders and the command line."""
 
 import csv
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tests import datasets
-from tests.support import CARRIER, assert_same_rows, database, expected, numbered, tracking_frame
+from tests.support import CARRIER, assert_same_rows, database, expected, numbered
 from yardcast import cli
 from yardcast.operators.frames import small_table
 from yardcast.plans import cleaning, evaluation, ingestion, quality, sql, tiles, training_sets
 from yardcast.plans.catalog import all_jobs
 from yardcast.schema import TABLES, TRACKING
-from yardcast.sources import csv_exports
+from yardcast.session import overriding
+from yardcast.sources import csv_exports, headed_csv
 from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace, shared_folder
 
@@ -54,25 +56,54 @@ def test_a_second_load_leaves_the_same_tables(spark, awkward_dir, tmp_path):
 
 
 def test_a_headed_export_is_read_by_column_name(spark, tmp_path):
-    def header(name):
-        return csv_exports.LEAGUE_HEADERS.get(name, name.title().replace("_", ""))
-
+    header = headed_csv.LEAGUE_HEADERS.get
     row = CARRIER | {"game_weather": 'Cold, "brisk"', "temperature": None}
     fields = {"DisplayName": "Pat Example", **{header(name): row[name] for name in sorted(row)}}
     with open(tmp_path / "export.csv", "w", newline="") as file:
         csv.writer(file).writerows([fields, fields.values(), fields.values(), ["cut off"]])
     out_dir = str(tmp_path / "out")
     ingestion.import_headed_csv(spark, str(tmp_path), out_dir)
-    assert_same_rows(read_table(spark, out_dir, "tracking"), tracking_frame(spark, [row, row]))
-    assert spark.read.parquet(f"{out_dir}/rows_without_id").count() == 1
+    after_the_header = small_table(spark, numbered([row, row], "row_order", 1), TRACKING)
+    assert_same_rows(read_table(spark, out_dir, "tracking"), after_the_header)
+    assert spark.read.parquet(f"{out_dir}/quarantine").count() == 1
     with pytest.raises(FileExistsError):
         ingestion.import_headed_csv(spark, str(tmp_path), out_dir)
 
 
-def test_an_export_without_a_needed_column_is_refused(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("GameId,PlayId\n1,2\n")
-    with pytest.raises(ValueError, match="player_id"):
-        csv_exports.read_headed_csv(spark, str(tmp_path))
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up files, with lines that are deliberately broken.
+    own_header = "game_id,play_id,player_id,x"
+    files = {
+        "b (new).csv": ["", '\ufeffx,"X",NflId,PlayId,GameId,X', "7,.5,3,2,1,8", "0,7,5.,3,2,1,8"],
+        "a.csv": [own_header, "4,5,6,5.", "4,5,6", own_header],
+        "c.csv": ["GameId,PlayId", "1,2"],
+        "d.csv": [],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+    rows = ingestion.import_headed_csv(spark, str(tmp_path), str(tmp_path / "out"))
+    found = rows.select("row_order", "game_id", "play_id", "player_id", "x", "yards").collect()
+    assert sorted(found) == [(1, 4, 5, 6, 5.0, None), (6, 1, 2, 3, 0.5, None)]
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").orderBy("line_id").collect()
+    assert [(Path(row.file_name).name, row.reason, row.raw_line) for row in rejected] == [
+        ("a.csv", "wrong_field_count", "4,5,6"),
+        ("b (new).csv", "wrong_field_count", "0,7,5.,3,2,1,8"),
+        ("c.csv", "missing_id", "1,2"),
+    ]
+
+
+def test_row_order_follows_file_and_line_at_any_split_size(spark, tiny_dir, tmp_path):
+    folder = datasets.write_league_files(tiny_dir, tmp_path / "league")
+    wanted = expected("read_tracking_csv", tiny_dir)
+    for split_bytes in ("5k", "128m"):
+        with overriding(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert_same_rows(ingestion.import_headed_csv(spark, folder), wanted)
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('GameId,PlayId,NflId,Turf\n1,2,3,"wet\n""grass"""\n')
+    rows = ingestion.import_headed_csv(spark, str(tmp_path), multiline=True)
+    assert [row.turf for row in rows.collect()] == ['wet\n"grass"']
 
 
 SIDE_TABLES = {
@@ -119,6 +150,12 @@ def test_default_folders_are_new_and_in_shared_storage(spark):
     assert first.root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_folder_is_removed_after_its_block(spark):
+    with Workspace.scratch(spark) as work:
+        assert work.settle("numbers", spark.range(3)).count() == 3
+    assert Path(work.root).parent.exists() and not Path(work.root).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from yardcast.functions.draws import uniform
 from yardcast.functions.sql import Sql, array_of, double, quoted
 from yardcast.operators import tiles
-from yardcast.operators.frames import extend, summarise
+from yardcast.operators.frames import extend
 from yardcast.operators.groups import lookup_join
+from yardcast.operators.numbering import number_sorted
 from yardcast.schema import GAME_KEY, PLAY_KEY
-from yardcast.sources.workspace import Workspace
 
 ROUNDS = (0, 1, 2, 3, 4)
 FIRST_ROUND_SEED = 2021
@@ -113,15 +113,7 @@ def first_plays(plays: DataFrame, count: int = MIRRORED_PLAYS) -> DataFrame:
     spark, keys = plays.sparkSession, plays.select(*PLAY_KEY)
     if count <= MAX_TOP_PLAYS:
         return keys.coalesce(spark.sparkContext.defaultParallelism).orderBy(*PLAY_KEY).limit(count)
-
-    places = {"part": "spark_partition_id()", "place": "monotonically_increasing_id()"}
-    ordered = Workspace.open(spark).save("ordered_plays", extend(keys.orderBy(*PLAY_KEY), places))
-    parts = summarise(ordered, ["part"], {"first": "min(place)", "plays": "count(*)"})
-    for part in sorted(parts.collect()):
-        if count <= part.plays:
-            return ordered.where(f"place < {part.first + count}").select(*PLAY_KEY)
-        count -= part.plays
-    return keys
+    return number_sorted(keys, PLAY_KEY, "place").where(f"place < {count}").drop("place")
 
 
 def with_mirrored_copies(examples: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ WITH split AS (
         ] AS longs,
         [
             if(
-                regexp_full_match(field, ' *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *')
+                regexp_full_match(field, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                     AND isfinite(try_cast(field AS DOUBLE)),
                 try_cast(field AS DOUBLE),
                 NULL

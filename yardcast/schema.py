@@ -87,10 +87,12 @@ PLAYER = {name: SNAPSHOT[name] for name in PLAYER_COLUMNS}
 PLAY = {name: sql_type for name, sql_type in SNAPSHOT.items() if name not in PLAYER}
 
 TRACKING = {"row_order": "bigint", **SNAPSHOT, "yards": "int"}
+CSV_LINES = {"line_id": "bigint", "file_name": "string", "raw_line": "string"}
 
 TABLES: Mapping[str, Schema] = {
     "tracking": TRACKING,
-    "tracking_csv": {"line_id": "bigint", "file_name": "string", "raw_line": "string"},
+    "tracking_csv": CSV_LINES,
+    "league_csv": CSV_LINES,
     "play_feed": {
         "delivery_id": "bigint",
         "arrived_at": "timestamp",
