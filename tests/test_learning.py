@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 
 from tests.support import expected
 from yardcast.models import learner, shards
@@ -41,7 +41,8 @@ def model_in_training(network, batch):
     parameters += random.normal(0, 0.05, parameters.shape)
     features = network.feature_input(batch)
     histogram = np.bincount(batch.labels, minlength=199)
-    return parameters, learner.fixed_layers(histogram, features.mean(0), (features**2).mean(0))
+    moments = features.mean(0), (features**2).mean(0)
+    return parameters, learner.fixed_layers(network, histogram, *moments)
 
 
 @NETWORKS
@@ -85,22 +86,29 @@ def test_the_pooled_network_sees_the_exported_vectors(sample_dir, example_table,
 @NETWORKS
 def test_task_code_runs_where_the_package_is_not_installed(network, batch):
     parameters, fixed = model_in_training(network, batch)
-    copy = learner.LocalCopy(learner.Recipe(network), parameters, fixed, batch.plays)
+    copy = learner.LocalCopy(learner.Recipe(network), learner.initial_state(parameters), fixed)
     task = cloudpickle.dumps(lambda: copy.learn(batch, epoch=0))
     worker = "import pickle, sys; sys.modules['yardcast'] = None; pickle.load(sys.stdin.buffer)()"
     subprocess.run([sys.executable, "-c", worker], input=task, check=True, timeout=120)
 
 
-def test_shards_stay_bounded_as_the_data_grows():
-    assert shards.shard_count(10, min_shard_rows=1000, cores=8) == 1
-    assert shards.shard_count(100_000, min_shard_rows=1000, cores=8) == 8
-    assert shards.shard_count(10**9, min_shard_rows=1000, cores=8) * shards.MAX_SHARD_ROWS >= 10**9
+def test_the_number_of_cores_does_not_change_the_weights(examples, monkeypatch):
+    fits = []
+    for cores in (1, 500):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits += train_models(examples, [0], replace(learner.FIXED_EPOCHS, max_epochs=2))
+    np.testing.assert_equal(fits[0].weights, fits[1].weights)
+
+
+def test_inputs_that_overflow_are_reported(examples):
+    absurd = extend(examples, {"features": "array_repeat(1e300, size(features))"})
+    with pytest.raises(OverflowError, match="too large"), np.errstate(invalid="ignore"):
+        list(train_models(absurd, [0], learner.FIXED_EPOCHS))
 
 
 @pytest.mark.parametrize("fan_in", [2, shards.FAN_IN])
 def test_every_example_is_visited_once(examples, monkeypatch, fan_in):
     monkeypatch.setattr(shards, "BLOCK_ROWS", 50)
-    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 200)
     sums = summarise(examples, ["model_no", "side"], {"n": "count(*)", "bins": "sum(label_bin)"})
     wanted = {(row.model_no, row.side): [row.n, row.bins] for row in sums.collect()}
 
@@ -110,14 +118,15 @@ def test_every_example_is_visited_once(examples, monkeypatch, fan_in):
             yield shards.Term(model_no, side, np.array([batch.plays, batch.labels.sum()]))
 
     sizes = {number: {side: wanted[number, side][0] for side in SIDES} for number in (0, 1)}
-    blocks, tasks = shards.pack_blocks(examples, sizes, min_shard_rows=100)
-    assert tasks > 4
+    tasks = learner.Recipe.shards
+    blocks = shards.pack_blocks(examples, sizes, tasks)
+    assert blocks.selectExpr("spark_partition_id()").distinct().count() == tasks > 4
     totals = shards.sum_over_blocks(blocks, tasks, visit, fan_in)
     assert {key: list(total) for key, total in totals.items()} == wanted
 
 
 def test_a_fit_depends_on_neither_partitioning_nor_the_models_beside_it(examples):
-    recipe = replace(learner.FIXED_EPOCHS, max_epochs=2, min_shard_rows=300, shared_start=False)
+    recipe = replace(learner.FIXED_EPOCHS, max_epochs=2, shards=5, shared_start=False)
     (alone,) = train_models(examples.repartition(7), [1], recipe)
     other, together = train_models(examples, [0, 1], recipe)
     assert alone.history == together.history != other.history
@@ -130,7 +139,7 @@ def test_variants_with_the_same_examples_get_the_same_weights(examples):
 
 
 def test_losing_the_cached_blocks_changes_no_result(spark, examples, monkeypatch):
-    recipe = replace(learner.FIXED_EPOCHS, max_epochs=2, min_shard_rows=300)
+    recipe = replace(learner.FIXED_EPOCHS, max_epochs=2, shards=5)
     (undisturbed,) = train_models(examples, [0], recipe)
 
     def sum_after_a_loss(*arguments):

@@ -10,18 +10,6 @@ import pyarrow as pa
 from yardcast.functions.arrays import to_matrix
 from yardcast.operators.features import FEATURES
 
-# Only a broken sensor gives inputs beyond this; limiting them keeps every forecast finite.
-_INPUT_LIMIT = 1e9
-
-
-def retain_freed_memory() -> None:
-    """Make a task reuse the memory of its temporary arrays, which halves the time of a convolution.
-
-    The GNU C library hands freed memory back to the system as soon as it exceeds twice the largest
-    block freed so far, and then has to fault it in again. Freeing one large block raises that bar.
-    """
-    np.empty(30 * 2**20, dtype=np.uint8)
-
 
 class PlayBatch(NamedTuple):
     """The feature matrix and the packed tiles of some plays, with labels if they have any."""
@@ -39,10 +27,10 @@ class PlayBatch(NamedTuple):
         values = batch["tile_values"].flatten().to_numpy()
         starts = batch["tile_index"].offsets.to_numpy()
         return cls(
-            features.clip(-_INPUT_LIMIT, _INPUT_LIMIT).astype(dtype),
+            features.astype(dtype),
             starts - starts[0],
             batch["tile_index"].flatten().to_numpy(),
-            values.clip(-_INPUT_LIMIT, _INPUT_LIMIT).astype(dtype),
+            values.astype(dtype),
             batch["label_bin"].to_numpy() if "label_bin" in batch.schema.names else None,
         )
 

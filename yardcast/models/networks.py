@@ -35,6 +35,8 @@ class Network(ABC):
     shapes: Mapping[str, tuple[int, int]]
     feature_layers: tuple[str, ...]
     mix_layers: tuple[str, ...]
+    # The outputs that the head has in training: one for each bin, or for each of a few curves.
+    head_outputs: int
     # So many plays are worked on at once; their intermediate values fit a processor cache.
     chunk_plays: int
 
@@ -95,6 +97,7 @@ class ConvolutionalNetwork(Network):
     }
     feature_layers = ("feat1", "feat2")
     mix_layers = ("mix1", "mix2")
+    head_outputs = BINS
     chunk_plays = 16
 
     _BLOCKS = (("conv1", "conv2"), ("conv3", "conv4"), ("conv5", "conv6"))
@@ -142,6 +145,7 @@ class PooledNetwork(Network):
     }
     feature_layers = ("feat1",)
     mix_layers = ("mix1",)
+    head_outputs = 3
     chunk_plays = 256
 
     _PLACES = _pooled_places()
@@ -164,11 +168,12 @@ POOLED = PooledNetwork()
 
 
 class Model(NamedTuple):
-    """A forecaster that is ready to use."""
+    """A forecaster that is ready to use. With ``half`` it takes inputs as 16-bit floats."""
 
     name: str
     network: Network
     weights: Weights
+    half: bool = False
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -1,13 +1,14 @@
 """Jobs that train variants of one model side by side, to show what each ingredient adds."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yardcast.functions.sql import array_of, named
-from yardcast.models.learner import FIXED_EPOCHS
+from yardcast.models.learner import FIXED_EPOCHS, Recipe
 from yardcast.models.training import train_models
 from yardcast.operators import sampling
 from yardcast.operators.examples import jittered_tiles, listed_examples
@@ -40,7 +41,12 @@ _AUGMENTATION_REPORT = {
 }
 
 
-def input_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = FIXED_EPOCHS.max_epochs,
+    shards: int = Recipe.shards,
+) -> DataFrame:
     """Measure what the features and the tile each add, by blanking the other input.
 
     ``skill`` is the share by which a model's CRPS lies below that of the no-skill histogram.
@@ -56,7 +62,7 @@ def input_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
             "tile_values": "if(sees_tile, tile_values, array())",
         },
     )
-    results = _compare(blanked, variants)
+    results = _compare(blanked, variants, epochs, shards)
     baseline = results[0].get("baseline_crps")
     lines = [{**results[0], "inputs": "none", "valid_crps": baseline}]
     lines += [{**result, "inputs": inputs} for inputs, result in zip(_INPUTS, results)]
@@ -65,7 +71,12 @@ def input_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, lines, _INPUT_REPORT)
 
 
-def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def augmentation_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = FIXED_EPOCHS.max_epochs,
+    shards: int = Recipe.shards,
+) -> DataFrame:
     """Measure whether position noise and mirrored copies help on the unchanged held-out games."""
     rows, lists = read_table(spark, data_dir, "tracking"), read_table(spark, data_dir, "game_lists")
     groups = Groups.of(rows)
@@ -85,7 +96,8 @@ def augmentation_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     first = sampling.first_plays(examples.where("side = 'train'"))
     chosen = _for_each_variant(first, _AUGMENTATIONS).where("mirrored")
     enlarged = sampling.with_mirrored_copies(drawn, chosen.select("model_no", *PLAY_KEY))
-    return small_table(spark, _compare(enlarged, _AUGMENTATIONS), _AUGMENTATION_REPORT)
+    results = _compare(enlarged, _AUGMENTATIONS, epochs, shards)
+    return small_table(spark, results, _AUGMENTATION_REPORT)
 
 
 def _for_each_variant(frame: DataFrame, variants: Sequence[Switches]) -> DataFrame:
@@ -97,9 +109,12 @@ def _for_each_variant(frame: DataFrame, variants: Sequence[Switches]) -> DataFra
     return frame.selectExpr(f"inline({settings})", "*")
 
 
-def _compare(examples: DataFrame, variants: Sequence[Switches]) -> list[dict[str, Any]]:
+def _compare(
+    examples: DataFrame, variants: Sequence[Switches], epochs: int, shards: int
+) -> list[dict[str, Any]]:
     """Each variant's switches, sizes and scores. Without a validation side there are no scores."""
-    fits = train_models(examples, range(len(variants)), FIXED_EPOCHS)
+    recipe = replace(FIXED_EPOCHS, max_epochs=epochs, shards=shards)
+    fits = train_models(examples, range(len(variants)), recipe)
     return [
         variants[fit.model_no] | (fit.summary() if fit.rows("valid") else fit.sizes())
         for fit in sorted(fits, key=lambda fit: fit.model_no)
