@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, database, expected
-from yardcast.operators.blending import least_on_simplex
+from yardcast.operators.blending import best_blend, least_on_simplex
 from yardcast.operators.evaluation import bootstrap_intervals
 from yardcast.operators.features import FEATURES
 from yardcast.operators.profiling import season_counts
@@ -108,6 +108,23 @@ def test_no_blend_beats_the_fitted_one(spark, sample_dir):
     assert (errors.mul(blended, axis=0).mean() >= np.mean(blended**2) * (1 - 1e-8)).all()
 
 
+@pytest.mark.parametrize("common_plays", [0, 1])
+def test_a_blend_takes_hundreds_of_forecasters(spark, common_plays):
+    # Each forecaster is sure of one gain, and only the first of the right one.
+    scored = spark.range(300).selectExpr(
+        "1L AS game_id",
+        f"if({common_plays} = 1, 0, id) AS play_id",
+        "format_string('model %03d', id) AS forecaster",
+        "0 AS label_bin",
+        "transform(sequence(0, 198), bin -> float(bin = least(id, 198))) AS pmf",
+    )
+    blend = best_blend(scored).orderBy("forecaster").collect()
+    assert len(blend) == 300 * common_plays
+    for row in blend:
+        assert row.weight == pytest.approx(float(row.forecaster == "model 000"), abs=1e-6)
+        assert row.plays == 1 and row.blend_crps < 1e-12 < row.equal_crps
+
+
 @pytest.mark.parametrize(
     "errors, weights",
     [

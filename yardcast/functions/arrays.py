@@ -14,11 +14,14 @@ def to_matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:
-    """A NumPy array as a column of lists, nested once for each axis after the first."""
-    column = pa.array(matrix.ravel())
+    """A NumPy array as a column of lists, nested once for each axis after the first.
+
+    An innermost list that holds a NaN is null.
+    """
+    column, missing = pa.array(matrix.ravel()), pa.array(np.isnan(matrix).any(axis=-1).ravel())
     for width in reversed(matrix.shape[1:]):
         offsets = np.arange(0, len(column) + 1, width, dtype=np.int32)
-        column = pa.ListArray.from_arrays(offsets, column)
+        column, missing = pa.ListArray.from_arrays(offsets, column, mask=missing), None
     return column
 
 

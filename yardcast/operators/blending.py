@@ -11,14 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from yardcast.functions.arrays import cdf_errors, to_matrix
+from yardcast.functions.arrays import cdf_errors, from_matrix, to_matrix
 from yardcast.functions.distributions import BINS
 from yardcast.operators.frames import cached, small_table, summarise
+from yardcast.operators.groups import salted_join
+from yardcast.operators.tasks import map_batches
 from yardcast.schema import PLAY_KEY
 
-# The matrix has an entry for every two forecasters, and is solved in one place.
-MAX_FORECASTERS = 256
-
 BLEND = {
     "forecaster": "string",
     "weight": "double",
@@ -34,10 +33,15 @@ _MAX_STEPS = 200_000
 def best_blend(scored: DataFrame) -> DataFrame:
     """Each forecaster's weight, fitted on the plays that all of them forecast."""
     with cached(scored.select(*PLAY_KEY, "forecaster", "label_bin", "pmf")) as forecasts:
-        names = _forecasters(forecasts)
-        products, plays = _error_products(forecasts, names)
-    if not plays:
-        return small_table(scored.sparkSession, [], BLEND)
+        count = forecasts.select("forecaster").distinct().count()
+        sizes = forecasts.groupBy(*PLAY_KEY).count()
+        complete = sizes.where(f"count = {count}")
+        if not (plays := complete.count()):
+            return small_table(scored.sparkSession, [], BLEND)
+        common = salted_join(forecasts, complete, PLAY_KEY, "forecaster", "left_semi", sizes)
+        in_order = forecasts.select("forecaster").distinct().orderBy("forecaster")
+        names = [row.forecaster for row in in_order.collect()]
+        products = _error_products(common, count) / (BINS * plays)
 
     weights = least_on_simplex(products)
     equal_crps = float(products.mean())
@@ -70,36 +74,21 @@ def least_on_simplex(products: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _forecasters(forecasts: DataFrame) -> list[str]:
-    names = forecasts.select("forecaster").distinct().orderBy("forecaster")
-    found = [row.forecaster for row in names.take(MAX_FORECASTERS + 1)]
-    if len(found) > MAX_FORECASTERS:
-        raise ValueError(f"more than {MAX_FORECASTERS} forecasters are too many for one blend")
-    return found
-
-
-def _error_products(forecasts: DataFrame, names: Sequence[str]) -> tuple[np.ndarray, int]:
-    count = len(names)
+def _error_products(forecasts: DataFrame, count: int) -> np.ndarray:
+    """The summed products of the errors of every two forecasters, who each forecast every play."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, plays = np.zeros((count, count)), 0
+        totals = np.zeros((count, count))
         for batch in batches:
             pmfs = to_matrix(batch["pmfs"].flatten(), BINS).reshape(batch.num_rows, count, BINS)
             errors = cdf_errors(pmfs, batch["label_bin"].to_numpy()[:, None])
             totals += np.tensordot(errors, errors, axes=([0, 2], [0, 2]))
-            plays += batch.num_rows
-        entries = np.arange(totals.size)
-        yield pa.record_batch(
-            {"entry": entries, "total": totals.ravel(), "plays": np.full_like(entries, plays)}
-        )
+        yield pa.record_batch({"totals": from_matrix(totals.reshape(1, -1))})
 
-    # A play has at most one forecast of each forecaster, and their number has been checked.
+    # A play's list is as long as one side of the matrix.
     in_name_order = {"pmfs": "sort_array(collect_list(struct(forecaster, pmf))).pmf"}
-    lined_up = summarise(forecasts, [*PLAY_KEY, "label_bin"], in_name_order)
-    complete = lined_up.where(f"size(pmfs) = {count}").select("label_bin", "pmfs")
-    partial = complete.mapInArrow(multiply, "entry bigint, total double, plays bigint")
-    sums = summarise(partial, ["entry"], {"total": "sum(total)", "plays": "sum(plays)"}).collect()
-
-    plays = sums[0].plays if sums else 0
-    totals = np.array([row.total for row in sorted(sums)])
-    return (totals / (BINS * plays)).reshape(count, count) if plays else totals, plays
+    lined_up = summarise(forecasts, [*PLAY_KEY, "label_bin"], in_name_order).drop(*PLAY_KEY)
+    partial = map_batches(lined_up, multiply, {"totals": "array<double>"})
+    entries = partial.selectExpr("posexplode(totals) AS (entry, total)")
+    sums = summarise(entries, ["entry"], {"total": "sum(total)"}).toArrow()
+    return sums.sort_by("entry")["total"].to_numpy().reshape(count, count)

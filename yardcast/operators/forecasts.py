@@ -7,6 +7,7 @@ from yardcast.functions.arrays import pmf_to_cdf
 from yardcast.functions.sql import named
 from yardcast.operators.frames import extend, summarise
 from yardcast.operators.groups import Groups
+from yardcast.operators.tasks import bound_arrow_batches
 from yardcast.schema import PLAY_KEY
 
 FORECAST_KEY = (*PLAY_KEY, "forecaster")
@@ -49,6 +50,7 @@ def ensemble_mean(submitted: DataFrame) -> DataFrame:
 
 def with_cdf(forecasts: DataFrame) -> DataFrame:
     """Add the ``cdf`` of each ``pmf``."""
+    bound_arrow_batches(forecasts.sparkSession)
     return forecasts.withColumn("cdf", pmf_to_cdf("pmf"))
 
 
