@@ -61,6 +61,12 @@ def test_a_forecaster_beats_the_histogram(spark, large_dir, job):
     assert plays.score.mean() < 0.98 * baseline
 
 
+def test_many_shards_still_beat_the_histogram(spark, large_dir):
+    baseline = expected("histogram_baseline", large_dir)["valid_crps"][0].as_py()
+    (score,) = training.fit_forecaster(spark, large_dir, shards=64).selectExpr("avg(score)").first()
+    assert score < 0.98 * baseline
+
+
 def test_a_thousand_plays_are_enough_to_learn_from(spark, sample_dir, baseline):
     (score,) = training.fit_forecaster(spark, sample_dir).selectExpr("avg(score)").first()
     assert score < 0.98 * baseline
@@ -103,14 +109,16 @@ def test_early_stopping_saves_the_best_epoch(spark, sample_dir, held_out, tmp_pa
 
 
 def test_a_trained_full_network_serves_as_a_saved_model(spark, sample_dir, held_out, tmp_path):
-    history = training.train_two_branch_network(spark, sample_dir, str(tmp_path), max_epochs=6)
+    history = training.train_two_branch_network(spark, sample_dir, str(tmp_path))
     best = history.where("is_best").first()
     assert best.valid_crps < 0.98 * best.baseline_crps
+    assert history.count() == min(best.epoch_no + 5, 50)
 
     path = str(tmp_path / "forecaster")
     given = spark.read.parquet(f"{sample_dir}/saved_models.parquet")
     assert spark.read.parquet(path).dtypes == given.dtypes
     (model,) = brute_force.stored_models(path).values()
+    assert np.linalg.matrix_rank(model["head"]["kernel"].reshape(64, 199)) > 3
     plays = held_out.to_pylist()
     scores = [brute_force.crps(brute_force.example_pmf(model, p), p["label_bin"]) for p in plays]
     assert np.mean(scores) == pytest.approx(best.valid_crps, rel=1e-5)
@@ -155,7 +163,9 @@ def test_an_ensemble_report_describes_the_saved_members(spark, sample_dir, tmp_p
         assert line.mean_valid_crps == pytest.approx(np.mean([row.valid_crps for row in report]))
 
 
-def test_a_stopped_ensemble_trains_only_the_rest(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_ensemble_trains_only_the_rest(
+    spark, awkward_dir, tiny_dir, tmp_path, monkeypatch
+):
     whole = ensembles.train_ensemble(spark, awkward_dir)
     train_models = repeated_holdout.train_models
 
@@ -176,6 +186,10 @@ def test_a_stopped_ensemble_trains_only_the_rest(spark, awkward_dir, tmp_path, m
     assert finished.items() < file_times(tmp_path / "models").items()
     with pytest.raises(ValueError, match="another architecture"):
         ensembles.train_ensemble(spark, awkward_dir, str(tmp_path), convolutional=True)
+    with pytest.raises(ValueError, match="another recipe"):
+        ensembles.train_ensemble(spark, awkward_dir, str(tmp_path), shards=3)
+    with pytest.raises(ValueError, match="another input"):
+        ensembles.train_ensemble(spark, tiny_dir, str(tmp_path))
 
 
 def test_test_games_stay_out_of_training(spark, sample_dir, examples, tmp_path):
@@ -197,7 +211,9 @@ def test_test_games_stay_out_of_training(spark, sample_dir, examples, tmp_path):
     assert no_skill > report.ensemble_crps == pytest.approx(plays.ensemble_score.mean())
 
 
-def test_csv_lines_become_a_submission_and_a_rerun_keeps_its_work(spark, sample_dir, tmp_path):
+def test_csv_lines_become_a_submission_and_a_rerun_keeps_its_work(
+    spark, sample_dir, tiny_dir, tmp_path
+):
     out_dir, model_dir = tmp_path / "out", tmp_path / "members"
     first = ensembles.train_and_forecast(spark, sample_dir, str(out_dir), str(model_dir))
     submitted = read_submission(Workspace.open(spark, out_dir), DELIVERY_KEY)
@@ -215,3 +231,25 @@ def test_csv_lines_become_a_submission_and_a_rerun_keeps_its_work(spark, sample_
     second = ensembles.train_and_forecast(spark, sample_dir, str(out_dir), str(model_dir))
     assert_same_rows(second, first, tolerance=0)
     assert finished_work() == before
+    with pytest.raises(ValueError, match="another input"):
+        ensembles.train_and_forecast(spark, tiny_dir, str(out_dir), str(model_dir))
+
+
+def test_csv_files_become_a_submission_of_convolutional_networks(spark, sample_dir, tmp_path):
+    folder = datasets.write_league_files(sample_dir, tmp_path / "league")
+    (template, names), out_dir = datasets.write_template(tmp_path), tmp_path / "out"
+    result = ensembles.submit_from_csv(spark, folder, str(out_dir), template=template).toPandas()
+
+    rows = expected("read_tracking_csv", sample_dir).to_pandas()
+    rows["own"] = rows.player_id == rows.rusher_id
+    plays = rows.groupby(["game_id", "play_id"]).agg({"own": "sum", "yards": "count"})
+    cdfs = result.pivot(index=["game_id", "play_id"], columns="column_name", values="chance")[names]
+    assert list(cdfs.index) == list(plays.query("own == 1 and yards == 0").index)
+    assert_proper_cdfs(cdfs.to_numpy())
+    assert (result.column_name == "Yards" + result.gain.astype(str)).all()
+
+    report = spark.read.parquet(f"{out_dir}/training_report").toPandas()
+    assert set(result.members) == {report.best_epoch.between(1, 50).sum()}
+    np.testing.assert_allclose(result.valid_crps, report.valid_crps.mean())
+    for model in load_models(spark, f"{out_dir}/models/member_*"):
+        assert model.half and "conv6" in model.weights

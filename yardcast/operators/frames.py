@@ -26,6 +26,13 @@ def summarise(frame: DataFrame, key: Sequence[str], aggregates: Formulas) -> Dat
     return frame.groupBy(*key).agg(*map(F.expr, named(aggregates)))
 
 
+def checksum(frame: DataFrame) -> str:
+    """A short text that changes with any row of a table, but not with their order."""
+    content = ", ".join(f"{name} IS NULL, {name}" for name in frame.columns)
+    total = f"sum(CAST(xxhash64({content}) AS decimal(38)))"
+    return "{} rows that hash to {}".format(*frame.selectExpr("count(*)", total).first())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is sized for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

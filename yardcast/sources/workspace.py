@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -76,6 +77,26 @@ class Workspace:
         files, path = locate(self.spark, self.path(name))
         return files.exists(path)
 
+    def list(self, name: str) -> Sequence[str]:
+        """The names of what lies directly under the name."""
+        files, path = locate(self.spark, self.path(name))
+        entries = files.listStatus(path) if files.exists(path) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def claim(self, name: str, origin: Mapping[str, str]) -> None:
+        """Note what the named work comes from, or refuse to go on with work of another origin."""
+        files, path = locate(self.spark, self.path(f"_{name}_origin.json"))
+        if not files.exists(path) or not files.getFileStatus(path).getLen():
+            with closing(files.create(path)) as stream:
+                stream.write(json.dumps(origin).encode())
+            return
+        with closing(files.open(path)) as stream:
+            noted = json.loads(stream.readAllBytes())
+        if changed := [aspect for aspect in origin if noted.get(aspect) != origin[aspect]]:
+            raise ValueError(
+                f"{self.root} holds {name} from another {' and '.join(changed)}; use a new folder"
+            )
+
     def is_complete(self, name: str) -> bool:
         """Whether a write of the named table ran to its end."""
         return self.exists(f"{name}/_SUCCESS")
