@@ -10,14 +10,19 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import assert_same_rows, database, expected, side_by_side
+from yardcast.models.scoring import Ensemble
+from yardcast.models.store import load_models
 from yardcast.operators.frames import small_table
 from yardcast.plans import sql, streams
-from yardcast.sources.tables import stream_table
+from yardcast.schema import DELIVERY_KEY
+from yardcast.sources.submission import read_submission
+from yardcast.sources.tables import stream_table, table_path
 from yardcast.sources.workspace import Workspace
 from yardcast.streaming import sinks
-from yardcast.streaming.play_feed import TileConsumer
+from yardcast.streaming.play_feed import ForecastConsumer, TileConsumer
 
 FEEDS = {
     "stream_features": "play_feed",
@@ -145,6 +150,23 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path):
     assert_same_rows(consumer.table.read(), expected("stream_tiles", awkward_dir))
 
 
+def test_a_stopped_forecast_stream_leaves_a_submission(spark, tiny_dir, tmp_path, monkeypatch):
+    def interrupt(query):
+        query.processAllAvailable()
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupt)
+    with pytest.raises(KeyboardInterrupt):
+        streams.forecast_feed(spark, tiny_dir, str(tmp_path), interval="1 second")
+    out = Workspace.open(spark, tmp_path)
+    submitted = read_submission(out, DELIVERY_KEY).count()
+    assert submitted == spark.read.parquet(out.path("forecasts")).count() > 0
+
+    fewer = load_models(spark, table_path(tiny_dir, "saved_models"))[1:]
+    with pytest.raises(ValueError, match="another ensemble"):
+        ForecastConsumer(out, Ensemble(spark, fewer))
+
+
 GAME_VERSIONS = {"game_id": "bigint", "version": "int"}
 
 
@@ -160,23 +182,49 @@ def table_files(folder):
     return set((folder / "games").rglob("*.parquet"))
 
 
-def test_a_merge_rewrites_only_the_partition_that_it_touches(spark, tmp_path):
+def test_a_merge_rewrites_no_stored_row(spark, tmp_path):
     merge_games(spark, tmp_path, range(40), batch_id=0)
     before = table_files(tmp_path)
     assert merge_games(spark, tmp_path, [7], batch_id=1) == [(n, int(n == 7)) for n in range(40)]
-    changed = before ^ table_files(tmp_path)
-    assert len({path.parent for path in changed}) == 1 < len({path.parent for path in before})
+    assert before < table_files(tmp_path)
+    assert sum(len(pq.read_table(path)) for path in table_files(tmp_path) - before) == 1
 
 
-def test_a_replay_restores_a_partition_lost_while_it_was_replaced(spark, tmp_path):
-    merge_games(spark, tmp_path, range(40), batch_id=0)
-    before = table_files(tmp_path)
+def test_a_merge_that_was_cut_short_is_invisible_until_its_replay(spark, tmp_path):
+    first = merge_games(spark, tmp_path, range(40), batch_id=0)
     merged = merge_games(spark, tmp_path, [7], batch_id=1)
-    for path in table_files(tmp_path) - before:
-        path.unlink()
+    (tmp_path / "games/batches=1-1/_SUCCESS").unlink()
+    table = sinks.KeyedTable(Workspace.open(spark, tmp_path), "games", GAME_VERSIONS, ("game_id",))
+    assert sorted(table.read().collect()) == first
     assert merge_games(spark, tmp_path, [7], batch_id=1) == merged
 
 
+def test_the_cost_of_a_batch_does_not_grow_with_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FAN_IN", 4)
+    out, rows_written = Workspace.open(spark, tmp_path), []
+    seen = sinks.SeenIds(out, "game_id")
+    table = sinks.KeyedTable(out, "games", GAME_VERSIONS, ("game_id",))
+    for batch_id in range(30):
+        # Ten new games, and the very first one again.
+        games = spark.range(10 * batch_id, 10 * batch_id + 11, numPartitions=1)
+        batch = games.selectExpr(f"if(id = {10 * batch_id}, 0, id) game_id", f"{batch_id} version")
+        before = table_files(tmp_path)
+        table.merge(batch, batch_id)
+        rows_written.append(sum(len(pq.read_table(p)) for p in table_files(tmp_path) - before))
+        assert seen.append(seen.unseen(batch, batch_id), batch_id).count() == 10 + (batch_id == 0)
+        assert len(seen.segments(batch_id)) <= 6 and len(out.list("games")) <= 12
+
+    assert {rows for n, rows in enumerate(rows_written, 1) if n % 4} == {11}
+    assert sum(rows_written) < 3 * 30 * 11
+    wanted = [(0, 29), *((game, (game - 1) // 10) for game in range(1, 301))]
+    assert sorted(table.read().collect()) == wanted
+
+
+def test_one_old_id_does_not_open_up_all_history(spark):
+    batch = spark.range(10**6, 10**6 + 500).union(spark.range(17, 18))
+    assert spark.range(2 * 10**6).where(sinks.near_ids(batch, "id")).count() == 501
+
+
 def test_empty_batches_leave_a_keyed_table_as_it_is(spark, tmp_path):
     assert merge_games(spark, tmp_path, [], batch_id=0) == []
     assert merge_games(spark, tmp_path, [7], batch_id=1) == [(7, 1)]

@@ -3,13 +3,15 @@
 Each works off the files that have landed and returns its result or, given an ``interval`` such as
 ``"5 seconds"``, keeps running until it is stopped. Started again with the same ``out_dir``, it goes
 on with no row lost or doubled. ``files_per_batch`` limits the size of a micro-batch and never
-changes the result.
+changes the result. Tables that a job merges into consist of deltas; read them through the job's
+result or `sinks.KeyedTable`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yardcast.models.store import load_ensemble
 from yardcast.operators.examples import usable_labels
+from yardcast.sources.submission import template_columns
 from yardcast.sources.tables import read_table, stream_table, table_path
 from yardcast.sources.workspace import Workspace
 from yardcast.streaming.csv_feed import CsvLoader
@@ -122,12 +124,15 @@ def forecast_feed(
     files_per_batch: int | None = None,
     interval: str | None = None,
     models: str | None = None,
+    template: str | None = None,
 ) -> DataFrame:
     """Forecast each arriving play with a saved ensemble, by default the table ``saved_models``.
 
-    Writes ``forecasts`` and ``set_aside`` as plays arrive, and the CSV ``submission`` at the end.
+    Writes ``forecasts`` and ``set_aside`` as plays arrive, and the CSV ``submission`` when it
+    ends or is stopped. A ``template`` names the submission's columns.
     """
     ensemble = load_ensemble(spark, models or table_path(data_dir, "saved_models"))
     feed = stream_table(spark, data_dir, "play_feed", files_per_batch)
-    consumer = ForecastConsumer(Workspace.open(spark, out_dir), ensemble)
+    header = template_columns(spark, template)
+    consumer = ForecastConsumer(Workspace.open(spark, out_dir), ensemble, header)
     return consumer.run(feed, interval).drop("members")

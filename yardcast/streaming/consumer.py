@@ -29,6 +29,9 @@ class Consumer(ABC):
     def result(self) -> DataFrame:
         """What the micro-batches so far have led to."""
 
+    def finish(self) -> None:
+        """Write what is due when a run ends, whether it caught up, was stopped or failed."""
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or go on from where the last run in this folder stopped.
 
@@ -43,12 +46,13 @@ class Consumer(ABC):
         return writer.option("checkpointLocation", self.out.path(checkpoint)).start()
 
     def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
-        """`start`, wait until the query ends, and return the `result`."""
+        """`start`, wait until the query ends, `finish`, and return the `result`."""
         query = self.start(stream, interval)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+            self.finish()
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """Consumers of the play feed, whose messages each deliver one whole play."""
 
 from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,14 +15,13 @@ from yardcast.operators.deliveries import (
     distinct_deliveries,
     player_rows,
 )
-from yardcast.operators.examples import model_inputs
 from yardcast.operators.features import FEATURES, play_features
-from yardcast.operators.frames import cached, extend, spread, summarise
+from yardcast.operators.frames import cached, extend, summarise
 from yardcast.schema import DELIVERY_KEY, PLAY_KEY, TABLES, Schema, key_schema
-from yardcast.sources.submission import write_submission
+from yardcast.sources.submission import CDF_COLUMNS, write_submission
 from yardcast.sources.workspace import Workspace
 from yardcast.streaming.consumer import Consumer
-from yardcast.streaming.sinks import BatchLog, KeyedTable, unseen
+from yardcast.streaming.sinks import BatchLog, History, KeyedTable, SeenIds
 
 
 class DeliveryConsumer(Consumer):
@@ -38,6 +38,7 @@ class DeliveryConsumer(Consumer):
         super().__init__(out)
         self.table = BatchLog(out, self.name, {**key_schema(DELIVERY_KEY), **self.columns})
         self.set_aside = BatchLog(out, "set_aside", {**TABLES["play_feed"], "reason": "string"})
+        self.seen = SeenIds(out, "delivery_id")
 
     @abstractmethod
     def derive(self, rows: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ class DeliveryConsumer(Consumer):
         self.table.append(derived, batch_id)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        logs = (self.table, self.set_aside)
-        with cached(unseen(distinct_deliveries(batch), "delivery_id", batch_id, *logs)) as fresh:
+        with cached(self.seen.unseen(distinct_deliveries(batch), batch_id)) as fresh:
+            self.seen.append(fresh, batch_id)
             reason = f"if({HAS_PLAYERS}, 'not_one_carrier', 'no_players')"
             unusable = extend(fresh.where(f"NOT {self.usable}"), {"reason": reason})
             self.set_aside.append(unusable, batch_id)
@@ -78,10 +79,11 @@ class CurrentFeatureConsumer(FeatureConsumer):
     def __init__(self, out: Workspace):
         super().__init__(out)
         schema = {**key_schema((*PLAY_KEY, "delivery_id")), "versions": "bigint", **FEATURES}
+        self.versions = History(out, self.name, self.table.schema)
         self.current = KeyedTable(out, "current_features", schema, PLAY_KEY)
 
     def store(self, derived: DataFrame, batch_id: int) -> None:
-        versions = self.table.append_and_recall(derived, batch_id, PLAY_KEY, "delivery_id")
+        versions = self.versions.append_and_recall(derived, batch_id, PLAY_KEY, "delivery_id")
         newest = f"max_by(struct(delivery_id, {', '.join(FEATURES)}), delivery_id)"
         plays = summarise(versions, PLAY_KEY, {"versions": "count(*)", "newest": newest})
         self.current.merge(plays.selectExpr(*PLAY_KEY, "versions", "newest.*"), batch_id)
@@ -108,17 +110,16 @@ class ForecastConsumer(DeliveryConsumer):
     usable = HAS_ONE_CARRIER
     columns = {"members": "int", "cdf": "array<double>"}
 
-    def __init__(self, out: Workspace, ensemble: Ensemble):
+    def __init__(self, out: Workspace, ensemble: Ensemble, header: Sequence[str] = CDF_COLUMNS):
         super().__init__(out)
-        self._ensemble = ensemble
+        out.claim(self.name, {"ensemble": ensemble.digest})
+        self._ensemble, self._header = ensemble, header
 
     def derive(self, rows: DataFrame) -> DataFrame:
-        inputs = spread(model_inputs(rows, DELIVERIES), DELIVERY_KEY)
+        inputs = self._ensemble.inputs(rows, DELIVERIES)
         members = len(self._ensemble.names)
         return extend(self._ensemble.forecast(inputs, "cdf"), {"members": str(members)})
 
-    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
-        """Forecast the stream, and finish with a submission of all forecasts so far."""
-        forecasts = super().run(stream, interval)
-        write_submission(forecasts, self.out, DELIVERY_KEY)
-        return forecasts
+    def finish(self) -> None:
+        """Write a submission of all forecasts so far."""
+        write_submission(self.result(), self.out, DELIVERY_KEY, self._header)

@@ -7,7 +7,7 @@ from yardcast.operators.frames import cached
 from yardcast.schema import PLAY_KEY, TABLES, key_schema
 from yardcast.sources.workspace import Workspace
 from yardcast.streaming.consumer import Consumer
-from yardcast.streaming.sinks import BatchLog, KeyedTable, unseen
+from yardcast.streaming.sinks import BatchLog, History, KeyedTable, SeenIds
 
 MAX_DELAY_MINUTES = 10
 
@@ -25,15 +25,16 @@ class PlayAssembler(Consumer):
         super().__init__(out)
         schema = {**key_schema(PLAY_KEY), "row_count": "bigint", **FEATURES}
         self.features = KeyedTable(out, "features", schema, PLAY_KEY)
-        self.received = BatchLog(out, "received_rows", TABLES["player_feed"])
+        self.received = History(out, "received_rows", TABLES["player_feed"])
         self.late = BatchLog(out, "late_rows", TABLES["player_feed"])
+        self.seen = SeenIds(out, "row_order")
         delay = "unix_micros(arrived_at) - unix_micros(sent_at)"
         self._is_late = f"({delay} > {max_delay_minutes * 60 * 10**6})"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # Rows with one id are exact copies, so `distinct` merges them before the shuffle.
-        messages = unseen(batch.distinct(), "row_order", batch_id, self.received, self.late)
-        with cached(messages):
+        with cached(self.seen.unseen(batch.distinct(), batch_id)) as messages:
+            self.seen.append(messages, batch_id)
             self.late.append(messages.where(self._is_late), batch_id)
             on_time = messages.where(f"NOT {self._is_late}")
             rows = self.received.append_and_recall(on_time, batch_id, PLAY_KEY, "row_order")

@@ -8,7 +8,7 @@ from yardcast.operators.frames import summarise
 from yardcast.schema import PLAY_KEY, key_schema
 from yardcast.sources.workspace import Workspace
 from yardcast.streaming.consumer import Consumer
-from yardcast.streaming.sinks import BatchLog, KeyedTable, within_range
+from yardcast.streaming.sinks import History, KeyedTable, near_ids
 
 _BY_GAME = ("forecaster", "game_id")
 _FORECAST_SCORE = {
@@ -31,11 +31,11 @@ class Scoreboard(Consumer):
     def __init__(self, out: Workspace, labels: DataFrame):
         super().__init__(out)
         self.games = KeyedTable(out, "game_scores", _GAME_SCORE, _BY_GAME)
-        self._scores = BatchLog(out, "forecast_scores", _FORECAST_SCORE)
+        self._scores = History(out, "forecast_scores", _FORECAST_SCORE)
         self._labels = labels
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        labels = self._labels.where(within_range(batch, "game_id"))
+        labels = self._labels.where(near_ids(batch, "game_id"))
         scored = with_scores(counted_forecasts(batch), labels)
         versions = self._scores.append_and_recall(scored, batch_id, _BY_GAME, "forecast_id")
         newest = summarise(versions, FORECAST_KEY, {"score": "max_by(score, forecast_id)"})

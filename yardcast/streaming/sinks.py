@@ -2,116 +2,176 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from yardcast.functions.sql import Sql
-from yardcast.operators.frames import cached, extend, shuffle_partitions, small_table
+from yardcast.operators.frames import small_table, summarise
 from yardcast.operators.groups import align, lookup_join
-from yardcast.schema import Schema
-from yardcast.sources.workspace import Workspace
+from yardcast.schema import Schema, ddl
+from yardcast.sources.workspace import Workspace, locate
+
+# So many segments of one size are compacted into one.
+FAN_IN = 8
+
+# A lookup measures the ids of a batch in this many cells, and filters on this many ranges at most.
+_CELLS, _RANGES = 1024, 16
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**24}
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that only grows. Each micro-batch has a folder, which a replay writes anew."""
+    """An output that only grows. Each micro-batch has a folder, and none reads another's."""
 
     out: Workspace
     name: str
     schema: Schema
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write one micro-batch's rows, and return them as stored."""
-        folder = f"{self.name}/batch_id={batch_id}"
-        self.out.write(folder, rows.selectExpr(*self.schema))
-        return self.out.read(folder, self.schema)
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's rows."""
+        self.out.write(f"{self.name}/batch_id={batch_id}", rows.selectExpr(*self.schema))
 
-    def read(self, condition: Sql = "true") -> DataFrame:
-        """The stored rows that meet a condition, which may use ``batch_id``."""
+    def read(self) -> DataFrame:
+        """All stored rows."""
         if not self.out.exists(self.name):
             return small_table(self.out.spark, [], self.schema)
-        stored = self.out.read(self.name, {**self.schema, "batch_id": "bigint"})
-        return stored.where(condition).drop("batch_id")
+        return self.out.read(self.name, self.schema)
+
+
+class History:
+    """What a stream has to remember, kept so that a batch's cost does not grow with it.
+
+    Each micro-batch adds a *segment*, which is never changed. Whenever `FAN_IN` segments of one
+    size are complete, they are compacted into one, sorted by the lookup column. So the number of
+    live segments, and of times that a row is rewritten, is logarithmic in the number of batches,
+    and Parquet statistics let a lookup skip nearly all of a large segment.
+    """
+
+    def __init__(self, out: Workspace, name: str, schema: Schema, lookup_by: str = "game_id"):
+        self.out, self.name, self.schema, self._lookup_by = out, name, schema, lookup_by
+        self._written: set[str] = set()
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write one micro-batch's rows, and return them as stored."""
+        segment = self._segment(batch_id, 1)
+        self._write(segment, rows.selectExpr(*self.schema))
+        if (batch_id + 1) % FAN_IN == 0:
+            self._compact(batch_id)
+        return self._read([segment])
 
     def append_and_recall(
         self, rows: DataFrame, batch_id: int, key: Sequence[str], slice_by: Sql
     ) -> DataFrame:
         """Append the rows, and return them with all earlier rows that share a key with them."""
         added = self.append(rows, batch_id)
-        if batch_id == 0:
-            return added
-        earlier = self.read(f"batch_id < {batch_id} AND {within_range(added, 'game_id')}")
-        touched = added.select(*key).distinct()
-        return added.unionByName(lookup_join(earlier, touched, key, slice_by, "left_semi"))
+        return added.unionByName(self.recall(added, batch_id, key, slice_by))
 
+    def recall(
+        self, rows: DataFrame, batch_id: int, key: Sequence[str], slice_by: Sql | None = None
+    ) -> DataFrame:
+        """What earlier batches stored under the rows' keys, which include the lookup column."""
+        earlier = self._read(self.segments(batch_id))
+        if batch_id == 0:
+            return earlier
+        nearby = earlier.where(near_ids(rows, self._lookup_by))
+        return lookup_join(nearby, rows.select(*key).distinct(), key, slice_by, "left_semi")
 
-def unseen(rows: DataFrame, id_column: str, batch_id: int, *logs: BatchLog) -> DataFrame:
-    """Of rows with distinct ids, those that no earlier micro-batch wrote to one of the logs."""
-    if batch_id == 0:
+    def read(self) -> DataFrame:
+        """The rows of all batches that are completely written."""
+        ends = {int(folder.rpartition("-")[2]) + 1 for folder in self.out.list(self.name)}
+        for batches in sorted(ends, reverse=True):
+            if all(map(self.out.is_complete, self.segments(batches))):
+                return self._read(self.segments(batches))
+        return self._read([])
+
+    def segments(self, batches: int) -> list[str]:
+        """The folders that hold the first so many batches. They follow from the count's digits."""
+        folders, span = [], 1
+        while batches:
+            if batches % (span * FAN_IN):
+                batches -= span
+                folders.append(self._segment(batches, span))
+            else:
+                span *= FAN_IN
+        return folders
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        """The rows that a compaction has to keep."""
         return rows
-    condition = f"batch_id < {batch_id} AND {within_range(rows, id_column)}"
-    seen = reduce(DataFrame.union, (log.read(condition).select(id_column) for log in logs))
-    return align(rows, seen.distinct(), [id_column], "left_anti")
+
+    def _compact(self, batch_id: int) -> None:
+        merged, *untouched = self.segments(batch_id + 1)
+        live = [self._segment(batch_id, 1), *self.segments(batch_id)]
+        parts = [segment for segment in live if segment not in untouched]
+        self._write(merged, self._reduce(self._read(parts)).orderBy(self._lookup_by))
+        # The parts stay until the next compaction, for a replay and for readers that are under way.
+        # Only segments that this run wrote are ever removed.
+        for segment in self._written - {merged, *live}:
+            files, folder = locate(self.out.spark, self.out.path(segment))
+            files.delete(folder, True)
+            self._written.remove(segment)
+
+    def _segment(self, first: int, span: int) -> str:
+        return f"{self.name}/batches={first}-{first + span - 1}"
+
+    def _write(self, segment: str, rows: DataFrame) -> None:
+        if not self.out.is_complete(segment):
+            self.out.write(segment, rows, **_SMALL_ROW_GROUPS)
+            self._written.add(segment)
+
+    def _read(self, segments: Sequence[str]) -> DataFrame:
+        if not segments:
+            return small_table(self.out.spark, [], self.schema)
+        return self.out.spark.read.schema(ddl(self.schema)).parquet(*map(self.out.path, segments))
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row for each key, into which micro-batches merge theirs.
+class SeenIds(History):
+    """The ids that a stream has handled."""
 
-    It is partitioned by a hash of the game, and a merge rewrites only the partitions that it
-    touches: few, when a live feed reports on few games at a time.
-    """
+    def __init__(self, out: Workspace, id_column: str):
+        super().__init__(out, "seen_ids", {id_column: "bigint"}, id_column)
 
-    out: Workspace
-    name: str
-    schema: Schema
-    key: tuple[str, ...]
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Of rows with distinct ids, those that no earlier micro-batch appended."""
+        key = list(self.schema)
+        return align(rows, self.recall(rows, batch_id, key), key, "left_anti")
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        if not self.out.exists(self.name):
-            return small_table(self.out.spark, [], self.schema)
-        return self.out.read(self.name, self.schema)
+
+class KeyedTable(History):
+    """A table with one row for each key. A merge adds a delta, and the newest row of a key wins."""
+
+    def __init__(self, out: Workspace, name: str, schema: Schema, key: Sequence[str]):
+        super().__init__(out, name, {**schema, "batch_id": "bigint"})
+        self._key = key
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert the rows, in place of any stored rows with the same keys."""
-        bucket = f"int(pmod(xxhash64(game_id), {self._buckets}))"
-        rows = extend(rows.selectExpr(*self.schema), {"bucket": bucket})
-        if batch_id > 0:
-            rows = self._stage(rows, batch_id)
-        balanced = rows.hint("rebalance", "bucket")
-        self.out.write(self.name, balanced, ["bucket"], partitionOverwriteMode="dynamic")
-
-    def _stage(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the new contents of the touched partitions beside the table.
-
-        Replacing partitions is not atomic. If the job stops halfway through, the replay finds
-        this copy complete and publishes it again, instead of merging into a damaged table.
-        """
-        staging, stored = f"{self.name}_staging", {**self.schema, "bucket": "int"}
-        staged = self.out.is_complete(staging) and self.out.exists(f"{staging}/batch_id={batch_id}")
-        if not staged:
-            with cached(rows):
-                buckets = [row.bucket for row in rows.select("bucket").distinct().collect()]
-                touched = self.out.read(self.name, stored).where(F.col("bucket").isin(buckets))
-                merged = rows.unionByName(align(touched, rows, self.key, "left_anti"))
-                self.out.write(staging, extend(merged, {"batch_id": str(batch_id)}), ["batch_id"])
-        return self.out.read(staging, stored)
-
-    @cached_property
-    def _buckets(self) -> int:
-        """The number of partitions: what the session was sized for when the table was created."""
-        layout, schema = f"{self.name}_layout", {"buckets": "int"}
-        if self.out.is_complete(layout):
-            return self.out.read(layout, schema).first().buckets
-        buckets = shuffle_partitions(self.out.spark)
-        self.out.write(layout, small_table(self.out.spark, [{"buckets": buckets}], schema))
-        return buckets
-
-
-def within_range(rows: DataFrame, column: str) -> Sql:
-    """A filter by which Parquet statistics skip the old files that cannot hold the rows' ids."""
-    low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
-    return "false" if low is None else f"{column} >= {low} AND {column} <= {high}"
+        """Insert rows with distinct keys, in place of any stored rows with the same keys."""
+        self.append(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self._reduce(super().read()).drop("batch_id")
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        newest = {"newest": f"max_by(struct({', '.join(self.schema)}), batch_id)"}
+        return summarise(rows, self._key, newest).select("newest.*")
+
+
+def near_ids(rows: DataFrame, column: str) -> Sql:
+    """A filter by which Parquet statistics skip the files that cannot hold the rows' ids.
+
+    It leaves out the widest gaps between the ids, so one old id does not open up all since.
+    """
+    ends = {"low": f"min({column})", "high": f"max({column})"}
+    low, high = summarise(rows, [], ends).first()
+    if low is None:
+        return "false"
+    cells = rows.selectExpr(column, f"{column} div {(high - low) // _CELLS + 1}L AS cell")
+    spans = sorted(summarise(cells.dropna(), ["cell"], ends).collect())
+    gaps = sorted(range(1, len(spans)), key=lambda n: spans[n - 1].high - spans[n].low)
+    starts = [0, *sorted(gaps[: _RANGES - 1])]
+    ranges = zip(starts, [*starts[1:], len(spans)])
+    return " OR ".join(
+        f"({column} >= {spans[first].low}L AND {column} <= {spans[stop - 1].high}L)"
+        for first, stop in ranges
+    )
