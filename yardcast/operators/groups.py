@@ -11,6 +11,7 @@ import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,16 +39,10 @@ def align(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inn
     return left.join(right.hint("merge"), list(key), how)
 
 
-def largest_keys(sizes: DataFrame, key: Sequence[str], above: int) -> DataFrame | None:
-    """The largest of the keys whose ``count`` is above a number; None if there are none.
-
-    The result is a local table of at most `MAX_HOT_KEYS` rows, marked for broadcast.
-    """
+def largest_keys(sizes: DataFrame, key: Sequence[str], above: int) -> pa.Table:
+    """The keys whose ``count`` is above a number, or the `MAX_HOT_KEYS` largest of them."""
     large = sizes.select(*key, "count").where(f"count > {above}")
-    largest = large.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).toArrow()
-    if not largest.num_rows:
-        return None
-    return F.broadcast(sizes.sparkSession.createDataFrame(largest))
+    return large.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).toArrow()
 
 
 def salted_join(
@@ -65,11 +60,12 @@ def salted_join(
     """
     sizes = rows.groupBy(*key).count() if sizes is None else sizes
     largest = largest_keys(sizes, key, 4 * SLICE_ROWS)
-    if largest is None:
+    if not largest.num_rows:
         return align(rows, table, key, how)
-    # A key is hot if it alone makes up half of a task's share.
-    (total,), tasks = sizes.selectExpr("sum(count)").first(), shuffle_partitions(rows.sparkSession)
-    hot = largest.where(f"count > {total // (2 * tasks)}")
+    # A key is hot if it alone makes up half of what one task gets of these.
+    tasks = shuffle_partitions(rows.sparkSession)
+    threshold = largest["count"].to_numpy().sum() // (2 * tasks)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(largest).where(f"count > {threshold}"))
     slices = hot.selectExpr(*key, f"least(count div {SLICE_ROWS}, {16 * tasks}) AS _slices")
 
     def salted(side: DataFrame, salt: Sql) -> DataFrame:
@@ -118,7 +114,9 @@ class Groups:
     def of(cls, rows: DataFrame, key: tuple[str, ...] = PLAY_KEY) -> Groups:
         """Count the rows of every group. This runs a job that reads only the key columns."""
         hot = largest_keys(rows.groupBy(*key).count(), key, MAX_GROUP_ROWS)
-        return cls(key, None if hot is None else hot.drop("count"))
+        if not hot.num_rows:
+            return cls(key)
+        return cls(key, F.broadcast(rows.sparkSession.createDataFrame(hot.select(key))))
 
     @property
     def small(self) -> bool:
