@@ -9,14 +9,13 @@ from yardcast.operators.groups import lookup_join
 from yardcast.sources.workspace import Workspace
 
 
-def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
+def number_runs(rows: DataFrame, run: Sequence[str], name: str, work: Workspace) -> DataFrame:
     """Number rows by their ``run``, and within it in the order in which its task reads them.
 
-    A run is a stretch of one partition, such as a split of a file. The rows are written once, which
-    fixes their places; only one row for each run is then sorted.
+    A run is a stretch of one partition, such as a split of a file. The rows are written once to
+    ``work``, which fixes their places; only one row for each run is then sorted.
     """
     placed = extend(rows, {"_place": "monotonically_increasing_id()"})
-    work = Workspace.open(rows.sparkSession)
     written = work.save("placed", placed)
     runs = summarise(written, run, {"_first": "min(_place)", "count": "count(*)"})
     shift = f"sum(count) OVER (ORDER BY {', '.join(run)}) - count - _first"
@@ -25,7 +24,7 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     return joined.selectExpr(f"_place + _shift AS {name}", *rows.columns)
 
 
-def number_sorted(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def number_sorted(rows: DataFrame, order: Sequence[str], name: str, work: Workspace) -> DataFrame:
     """Number rows in the order of some columns."""
     parts = extend(rows.orderBy(*order), {"_part": "spark_partition_id()"})
-    return number_runs(parts, ["_part"], name).drop("_part")
+    return number_runs(parts, ["_part"], name, work).drop("_part")

@@ -15,6 +15,7 @@ from yardcast.operators.frames import extend
 from yardcast.operators.groups import lookup_join
 from yardcast.operators.numbering import number_sorted
 from yardcast.schema import GAME_KEY, PLAY_KEY
+from yardcast.sources.workspace import Workspace
 
 ROUNDS = (0, 1, 2, 3, 4)
 FIRST_ROUND_SEED = 2021
@@ -113,7 +114,8 @@ def first_plays(plays: DataFrame, count: int = MIRRORED_PLAYS) -> DataFrame:
     spark, keys = plays.sparkSession, plays.select(*PLAY_KEY)
     if count <= MAX_TOP_PLAYS:
         return keys.coalesce(spark.sparkContext.defaultParallelism).orderBy(*PLAY_KEY).limit(count)
-    return number_sorted(keys, PLAY_KEY, "place").where(f"place < {count}").drop("place")
+    numbered = number_sorted(keys, PLAY_KEY, "place", Workspace.open(spark))
+    return numbered.where(f"place < {count}").drop("place")
 
 
 def with_mirrored_copies(examples: DataFrame, chosen: DataFrame) -> DataFrame:

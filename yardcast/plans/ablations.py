@@ -52,17 +52,16 @@ def input_ablation(
     ``skill`` is the share by which a model's CRPS lies below that of the no-skill histogram.
     """
     rows, lists = read_table(spark, data_dir, "tracking"), read_table(spark, data_dir, "game_lists")
-    examples = Workspace.open(spark).save("examples", listed_examples(rows, lists))
     variants = list(_INPUTS.values())
-    blanked = extend(
-        _for_each_variant(examples, variants),
-        {
-            "features": "if(sees_features, features, array_repeat(0D, size(features)))",
-            "tile_index": "if(sees_tile, tile_index, array())",
-            "tile_values": "if(sees_tile, tile_values, array())",
-        },
-    )
-    results = _compare(blanked, variants, epochs, shards)
+    blanks = {
+        "features": "if(sees_features, features, array_repeat(0D, size(features)))",
+        "tile_index": "if(sees_tile, tile_index, array())",
+        "tile_values": "if(sees_tile, tile_values, array())",
+    }
+    with Workspace.scratch(spark) as work:
+        examples = work.save("examples", listed_examples(rows, lists))
+        blanked = extend(_for_each_variant(examples, variants), blanks)
+        results = _compare(blanked, variants, epochs, shards)
     baseline = results[0].get("baseline_crps")
     lines = [{**results[0], "inputs": "none", "valid_crps": baseline}]
     lines += [{**result, "inputs": inputs} for inputs, result in zip(_INPUTS, results)]
@@ -84,19 +83,17 @@ def augmentation_ablation(
         *PLAY_KEY, "tile_index AS noisy_index", "tile_values AS noisy_values"
     )
     both_tiles = align(listed_examples(rows, lists, groups), noisy, PLAY_KEY)
-    examples = Workspace.open(spark).save("examples", both_tiles)
-
-    drawn = extend(
-        _for_each_variant(examples, _AUGMENTATIONS),
-        {
-            "tile_index": "if(jittered AND side = 'train', noisy_index, tile_index)",
-            "tile_values": "if(jittered AND side = 'train', noisy_values, tile_values)",
-        },
-    )
-    first = sampling.first_plays(examples.where("side = 'train'"))
-    chosen = _for_each_variant(first, _AUGMENTATIONS).where("mirrored")
-    enlarged = sampling.with_mirrored_copies(drawn, chosen.select("model_no", *PLAY_KEY))
-    results = _compare(enlarged, _AUGMENTATIONS, epochs, shards)
+    choice = {
+        "tile_index": "if(jittered AND side = 'train', noisy_index, tile_index)",
+        "tile_values": "if(jittered AND side = 'train', noisy_values, tile_values)",
+    }
+    with Workspace.scratch(spark) as work:
+        examples = work.save("examples", both_tiles)
+        drawn = extend(_for_each_variant(examples, _AUGMENTATIONS), choice)
+        first = sampling.first_plays(examples.where("side = 'train'"))
+        chosen = _for_each_variant(first, _AUGMENTATIONS).where("mirrored")
+        enlarged = sampling.with_mirrored_copies(drawn, chosen.select("model_no", *PLAY_KEY))
+        results = _compare(enlarged, _AUGMENTATIONS, epochs, shards)
     return small_table(spark, results, _AUGMENTATION_REPORT)
 
 
