@@ -3,13 +3,13 @@
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import sha256
 from tests.llm.samples import ODD_TEXTS, column, documents, prose, stored
+from tests.support import physical_plan
 from yardcast.llm import bpe, jobs
 
 PIECES = [*" \n\t\xa0　'sa1-<|é語😀", "'re", "ll", " the", "<|endoftext|>", "a" * 70, " " * 40]
@@ -21,7 +21,6 @@ tricky_texts = st.lists(st.sampled_from(PIECES), max_size=120).map("".join)
 def test_a_batch_is_encoded_as_its_texts_are_one_by_one(vocabulary, tokenizer, texts):
     encoded = vocabulary.encode(column(texts))
     assert encoded.to_pylist() == [tokenizer.encode(text).ids for text in texts]
-    assert vocabulary.decode(encoded) == texts
 
 
 @settings(deadline=None, database=None)
@@ -33,15 +32,17 @@ def test_parts_that_are_cut_anywhere_join_to_the_whole(vocabulary, tokenizer, un
     assert vocabulary.concatenate(parts).tolist() == tokenizer.encode(text).ids
 
 
-def test_a_million_blanks_in_a_row_are_encoded(vocabulary):
+def test_a_million_blanks_in_a_row_are_encoded(vocabulary, tokenizer):
     text = " " * 1_100_000 + "x"
-    assert vocabulary.decode(vocabulary.encode(column([text]))) == [text]
+    assert tokenizer.decode_batch(vocabulary.encode(column([text])).to_pylist()) == [text]
 
 
-def test_ids_that_split_a_character_decode_to_the_replacement_sign(vocabulary, tokenizer):
+def test_ids_that_split_a_character_decode_to_the_replacement_sign(spark, vocabulary, tokenizer):
     ids = tokenizer.encode("a😀語b").ids
-    broken = [ids[:2], ids[2:], ids[::-1]]
-    assert vocabulary.decode(pa.array([*broken, None])) == [*tokenizer.decode_batch(broken), ""]
+    broken = [ids[:2], ids[2:], ids[::-1], [10**6, *ids]]
+    encoded = spark.createDataFrame(enumerate([*broken, None]), "doc_id int, ids array<int>")
+    decoded = bpe.decode(encoded, vocabulary)
+    assert [row.text for row in sorted(decoded.collect())] == [*tokenizer.decode_batch(broken), ""]
 
 
 @pytest.mark.parametrize("leaf_bytes", [300, bpe.LEAF_BYTES])
@@ -49,7 +50,7 @@ def test_documents_survive_a_round_trip_at_any_leaf_size(spark, vocabulary, toke
     unsplit = prose(1, 9000).replace(" ", "")
     texts = [*ODD_TEXTS, prose(0, 9000), unsplit, "a" * 70_001, "語" * 20_000, ODD_TEXTS[5] * 900]
     encoded = bpe.encode(documents(spark, texts), vocabulary, leaf_bytes=leaf_bytes)
-    rows = sorted(bpe.decode(encoded, vocabulary, keep=["doc_id", "ids"]).collect())
+    rows = sorted(bpe.decode(encoded, vocabulary).collect())
     assert [row.text for row in rows] == [text or "" for text in texts]
     assert [row.ids for row in rows] == [tokenizer.encode(text or "").ids for text in texts]
 
@@ -60,4 +61,7 @@ def test_the_job_digests_ids_and_texts(spark, tiny_dir, tokenizer):
         for doc_id, text in stored(tiny_dir, "text").items()
         for ids in [tokenizer.encode(text).ids]
     ]
-    assert sorted(jobs.token_round_trip(spark, tiny_dir).collect()) == wanted
+    result = jobs.token_round_trip(spark, tiny_dir)
+    # The vocabulary must not appear as a column, or it would be copied into every row.
+    assert "_table" not in physical_plan(result)
+    assert sorted(result.collect()) == wanted

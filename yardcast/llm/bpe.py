@@ -5,15 +5,22 @@ are short. The parts are encoded in parallel all over the cluster, and their ids
 in a binary tree; each join encodes only a window around the cut once more.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from yardcast.llm import ragged
 from yardcast.llm.byte_pairs import BytePairs
-from yardcast.llm.corpus import Columns, arrow_schema, map_texts, one_per_id, use_all_cores
-from yardcast.operators.frames import spread
+from yardcast.llm.corpus import (
+    Columns,
+    arrow_schema,
+    extend_with_table,
+    map_texts,
+    one_per_id,
+    use_all_cores,
+)
+from yardcast.operators.frames import small_table, spread
 from yardcast.operators.tasks import map_batches, ship
 from yardcast.schema import ddl
 
@@ -64,19 +71,16 @@ def encode(
     return short.unionByName(encoded.groupBy("doc_id").applyInArrow(concatenate, ddl(result)))
 
 
-def decode(
-    encoded: DataFrame, vocabulary: BytePairs, keep: Sequence[str] = ("doc_id",)
-) -> DataFrame:
-    """The ``keep`` columns and the ``text`` of each array of ``ids``; a null array gives ''."""
-    shipped = ship(encoded.sparkSession, vocabulary)
+def decode(encoded: DataFrame, vocabulary: BytePairs) -> DataFrame:
+    """Add the ``text`` of each array of ``ids``, in place of any column of that name.
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array(shipped.value.decode(batch["ids"]), pa.string())
-            yield batch.select(list(keep)).append_column("text", texts)
-
-    schema = dict(encoded.select(*keep).dtypes) | {"text": "string"}
-    return map_batches(encoded.select(*dict.fromkeys((*keep, "ids"))), work, schema)
+    Bytes that form no character become U+FFFD, unknown ids are skipped, and a null array gives ''.
+    """
+    tokens = [{"tokens": vocabulary.tokens.to_pylist()}]
+    table = small_table(encoded.sparkSession, tokens, {"tokens": "array<binary>"})
+    spelt = "make_valid_utf8(concat_ws('', transform(ids, id -> get(_table, id))))"
+    strings = table.selectExpr("CAST(tokens AS array<string>)")
+    return extend_with_table(encoded, strings, {"text": spelt})
 
 
 def _leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:

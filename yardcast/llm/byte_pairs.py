@@ -1,4 +1,4 @@
-"""A byte-level BPE vocabulary at work inside a task: encoding, decoding and joining encodings."""
+"""A byte-level BPE vocabulary at work inside a task: encoding texts and joining encodings."""
 
 from __future__ import annotations
 
@@ -94,13 +94,6 @@ class BytePairs:
         by_word = ragged.to_lists(ids, word_starts).take(codes)
         return ragged.to_lists(by_word.flatten(), by_word.offsets.to_numpy()[first_words])
 
-    def decode(self, encoded: pa.Array) -> list[str]:
-        """The text of each list of ids. Bytes that form no character become U+FFFD."""
-        data, token_offsets = ragged.bytes_of(self.tokens.take(encoded.flatten()))
-        counts = encoded.value_lengths().fill_null(0).to_numpy()
-        spans = pairwise(token_offsets[ragged.offsets_of(counts)])
-        return [data[start:end].tobytes().decode(errors="replace") for start, end in spans]
-
     def concatenate(self, parts: Sequence[np.ndarray]) -> np.ndarray:
         """The ids of a text from those of its consecutive parts, joined pairwise in a tree."""
         if len(parts) == 1:

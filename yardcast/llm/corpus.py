@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from yardcast.functions.sql import holds
-from yardcast.operators.frames import summarise
+from yardcast.functions.sql import Formulas, holds
+from yardcast.operators.frames import extend, summarise
 from yardcast.operators.tasks import map_batches
 from yardcast.schema import Schema, ddl
 from yardcast.sources.tables import table_path
@@ -70,6 +70,15 @@ def use_all_cores(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.repartition(cores, key) if size < cores * _BYTES_PER_CORE else rows
 
 
+def extend_with_table(rows: DataFrame, table: DataFrame, formulas: Formulas) -> DataFrame:
+    """Add columns whose formulas name ``_table`` once: the single value of a one-row table.
+
+    A lambda may not hold a subquery, but may name a column that the optimizer replaces by one. The
+    value then reaches each task once, and is never copied into a row.
+    """
+    return extend(rows.withColumn("_table", table.scalar()), formulas).drop("_table")
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:

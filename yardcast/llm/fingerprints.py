@@ -15,10 +15,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from yardcast.functions.sql import Sql, array_of, double, quoted
-from yardcast.llm.corpus import use_all_cores
+from yardcast.llm.corpus import extend_with_table, use_all_cores
 from yardcast.operators.frames import extend, summarise
 from yardcast.operators.groups import MAX_BROADCAST_ROWS, salted_join
 from yardcast.sources.workspace import Workspace
@@ -97,11 +96,9 @@ def _look_up_terms(rows: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:
     blanks = rows.sparkSession.range(slots).selectExpr("int(id) AS slot", "bigint(NULL) AS term")
     entries = lexicon.terms.selectExpr(f"{slot} AS slot", "term").unionByName(blanks)
     chains = summarise(entries, ["slot"], {"terms": "collect_list(term)"})
-    table = chains.selectExpr("sort_array(collect_list(struct(slot, terms))).terms").scalar()
-    # A lambda may not hold a subquery, but may name a column that the optimizer replaces by one.
+    table = chains.selectExpr("sort_array(collect_list(struct(slot, terms))).terms")
     terms = f"filter({_distinct_terms(text)}, term -> array_contains(_table[{slot}], term))"
-    beside = rows.withColumn("_table", table)
-    return extend(beside, {"_terms": f"sort_array({terms})"}).drop("_table")
+    return extend_with_table(rows, table, {"_terms": f"sort_array({terms})"})
 
 
 def _join_terms(rows: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:

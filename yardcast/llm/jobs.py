@@ -21,10 +21,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     digests = {
         "n_tokens": "bigint(size(ids))",
         "ids_sha256": "sha2(array_join(CAST(ids AS array<string>), ','), 256)",
+        "decoded_sha256": "sha2(text, 256)",
     }
-    described = encoded.selectExpr("*", *named(digests))
-    decoded = bpe.decode(described, vocabulary, keep=["doc_id", *digests])
-    return decoded.selectExpr("doc_id", *digests, "sha2(text, 256) AS decoded_sha256")
+    return bpe.decode(encoded, vocabulary).selectExpr("doc_id", *named(digests))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
