@@ -8,7 +8,7 @@ from tests.llm.samples import ODD_TEXTS, column, documents, edited, prose, store
 from yardcast.llm import jobs
 from yardcast.llm.components import connected_components
 from yardcast.llm.minhash import Similarity
-from yardcast.llm.near_duplicates import index_entries, near_duplicate_groups
+from yardcast.llm.near_duplicates import near_duplicate_groups, shared_keys
 from yardcast.sources.workspace import Workspace
 
 
@@ -39,9 +39,8 @@ def test_the_index_finds_every_pair_within_its_radius(spark, chunk_errors):
         signature[places.T.ravel()[: similarity.radius + 1 - doc_id % 2]] = random.integers(1, 256)
         rows.append((doc_id, signature.view("<i8").tolist()))
     signatures = spark.createDataFrame(rows, "doc_id bigint, signature array<bigint>")
-    entries = index_entries(signatures, similarity).toPandas()
-    found = entries[entries.key.isin(entries.key[entries.doc_id == 0])]
-    assert set(found.doc_id) == {0, *range(1, 200, 2)}
+    found = shared_keys(signatures, similarity, Workspace.open(spark)).where("leader = 0")
+    assert {row.doc_id for row in found.collect()} == {0, *range(1, 200, 2)}
 
 
 def test_components_of_a_shuffled_path_and_a_star(spark):

@@ -65,12 +65,11 @@ class Similarity:
         chances = self._errors_at_most(self.chunks * CHUNK_SYMBOLS)
         return max(self.radius, sum(chance < 1 - _DOUBT for chance in chances))
 
-    def index_keys(self, chunk_no: Sql, chunk: Sql) -> Sql:
-        """A key for each choice of symbols in which a chunk may differ, with those blanked."""
+    def blanked(self, chunk: Sql) -> Sql:
+        """A version of a chunk for each choice of symbols that may differ, with those blanked."""
         choices = combinations(range(CHUNK_SYMBOLS), self.chunk_errors)
-        masks = (" | ".join(["0L", *(f"shiftleft(255L, {8 * n})" for n in c)]) for c in choices)
-        keys = (f"xxhash64({chunk_no}, {n}, {chunk} | {mask})" for n, mask in enumerate(masks))
-        return array_of(keys)
+        masks = ([f"shiftleft(255L, {8 * symbol})" for symbol in choice] for choice in choices)
+        return array_of(" | ".join([chunk, *mask]) for mask in masks)
 
     def sketch(self, texts: pa.Array) -> Columns:
         """The `SKETCH` of each text."""

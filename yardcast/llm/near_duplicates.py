@@ -22,13 +22,17 @@ from yardcast.functions.arrays import to_matrix
 from yardcast.llm.components import connected_components
 from yardcast.llm.corpus import map_texts, one_per_id, use_all_cores
 from yardcast.llm.minhash import SKETCH, Similarity
-from yardcast.operators.frames import extend, spread, summarise
+from yardcast.operators.frames import extend, shuffle_partitions, summarise
 from yardcast.operators.groups import align, lookup_join, salted_join
 from yardcast.sources.workspace import Workspace
 
 BLOCK_BYTES = 2**19
 # A document counts as at least this large, which also bounds the number of documents in a block.
 _LEAST_BYTES = 2048
+# Each document holds one of 64 seats in its block, so a number can say who is called to a meeting.
+_SEAT = "shiftleft(1L, pmod(hash(doc_id), 64))"
+_CHUNK = ("chunk", "chunk_no")
+_MEETING = ("block_a", "block_b")
 
 
 def near_duplicate_groups(
@@ -61,11 +65,24 @@ def near_duplicate_groups(
         return Workspace.open(spark).settle("near_duplicates", groups)
 
 
-def index_entries(signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each ``doc_id`` and index ``key`` of its ``signature``."""
+def shared_keys(signatures: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """For each ``doc_id`` with candidates: the ``keys`` of its buckets, and their ``leader``.
+
+    The leader is the least id in any of those buckets. Equal chunks are merged before their errors
+    are enumerated. A key then has one entry for each value of its blanked symbols, and is not hot.
+    """
     chunks = signatures.selectExpr("doc_id", "posexplode(signature) AS (chunk_no, chunk)")
-    keys = similarity.index_keys("chunk_no", "chunk")
-    return chunks.selectExpr(f"explode({keys}) AS key", "doc_id")
+    distinct = summarise(chunks, _CHUNK, {"first": "min(doc_id)", "count": "count(*)"})
+    versions = f"posexplode({similarity.blanked('chunk')}) AS (choice, blanked)"
+    by_key = "OVER (PARTITION BY blanked, chunk_no, choice)"
+    bucket = {"leader": f"min(first) {by_key}", "variants": f"count(*) {by_key}"}
+    entries = extend(distinct.selectExpr("*", versions), bucket)
+    # A chunk without variants has the same company under all its keys, so one of them is enough.
+    shared = entries.where("variants > 1 OR (count > 1 AND choice = 0)")
+    own = {"leader": "min(leader)", "keys": "collect_list(xxhash64(blanked, chunk_no, choice))"}
+    company = work.settle("company", summarise(shared, [*_CHUNK, "count"], own))
+    joined = salted_join(chunks, company, _CHUNK, "doc_id", sizes=company)
+    return summarise(joined, ["doc_id"], {**own, "keys": "flatten(collect_list(keys))"})
 
 
 def _link_originals(
@@ -76,49 +93,38 @@ def _link_originals(
     work: Workspace,
 ) -> DataFrame:
     """The `connected_components` of the confirmed links between different texts."""
-    buckets, farthest = _buckets(originals, similarity, work), similarity.farthest
-    # Documents with the same first leader tend to be each other's candidates, so they sit together.
-    areas = work.settle("areas", summarise(buckets, ["doc_id"], {"area": "min(leader)"}))
-    candidates = align(lookup_join(texts, areas, ["doc_id"]), originals, ["doc_id"])
-    weight = f"least(greatest(n_bytes, {_LEAST_BYTES}), {block_bytes}) AS weight"
-    members = work.settle(
-        "members", candidates.selectExpr("doc_id", "area", weight, "signature", "text")
-    )
+    candidates = work.settle("candidates", shared_keys(originals, similarity, work))
+    wanted = lookup_join(texts, candidates.select("doc_id"), ["doc_id"], how="left_semi")
+    described = align(align(wanted, candidates, ["doc_id"]), originals, ["doc_id"])
+    # Documents with the same leader tend to be each other's candidates, so they sit together.
+    placing = ("leader AS area", f"least(greatest(n_bytes, {_LEAST_BYTES}), {block_bytes}) weight")
+    content = ("doc_id", "signature", "text")
+    members = work.settle("members", described.selectExpr(*content, *placing, "keys"))
+    tasks, farthest = shuffle_partitions(work.spark), similarity.farthest
 
     def links(name: str, known: DataFrame, hosts: Callable[[DataFrame], DataFrame]) -> DataFrame:
         homes = work.settle(f"{name}_homes", _deal_blocks(known, block_bytes))
-        content = {"docs": "collect_list(doc_id)", "low": "min(root)", "high": "max(root)"}
-        shares = summarise(align(buckets, homes, ["doc_id"]), ["key", "block"], content)
-        shares = work.settle(f"{name}_shares", shares)
-        seated = align(_seats(shares, hosts(shares)), align(members, homes, ["doc_id"]), ["doc_id"])
-        meetings = seated.drop("area", "weight").groupBy("block_a", "block_b")
-        return meetings.applyInArrow(
+        shares = work.settle(f"{name}_shares", _shares(homes))
+        calls = work.settle(f"{name}_calls", _calls(shares, hosts(shares)))
+        residents = align(members.select(*content), homes.drop("keys"), ["doc_id"])
+        called = salted_join(calls, residents, ["block"], ", ".join(_MEETING))
+        meetings = called.where(f"(seats & {_SEAT}) <> 0").repartition(tasks, *_MEETING)
+        return meetings.groupBy(*_MEETING).applyInArrow(
             lambda meeting: _confirm(meeting, similarity, farthest), "node bigint, parent bigint"
         )
 
-    alone = members.selectExpr("doc_id", "area", "weight", "doc_id AS root")
-    parents = connected_components(links("leading", alone, _leading_shares), work, "leading")
-    regrouped = work.settle("regrouped", _regroup(alone, parents, block_bytes))
+    placed = members.select("doc_id", "area", "weight", "keys")
+    first = links("leading", extend(placed, {"root": "doc_id"}), _leading_shares)
+    parents = connected_components(first, work, "leading")
+    regrouped = work.settle("regrouped", _regroup(placed, parents, block_bytes))
     rest = links("remaining", regrouped, _dissenting_shares)
     return connected_components(parents.unionByName(rest), work, "remaining")
 
 
-def _buckets(originals: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """The ``key``, ``doc_id`` and least member, or ``leader``, of all buckets with company."""
-    signatures = spread(originals.select("doc_id", "signature"), ["doc_id"])
-    entries = index_entries(signatures, similarity)
-    roll = {"leader": "min(doc_id)", "count": "count(*)", "roll": "bit_xor(xxhash64(doc_id))"}
-    shared = summarise(entries, ["key"], roll).where("count > 1")
-    # Near copies share most of their keys. One key is enough for each set of members.
-    keys = work.settle("keys", summarise(shared, list(roll), {"key": "min(key)"}))
-    leaders = keys.select("key", "leader")
-    return work.settle("buckets", lookup_join(entries, leaders, ["key"], "doc_id", sizes=keys))
-
-
 def _regroup(members: DataFrame, parents: DataFrame, block_bytes: int) -> DataFrame:
     """Note each member's ``root`` so far, and give large components an area to themselves."""
     known = align(members, parents.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    rooted = known.selectExpr("doc_id", "area", "weight", "coalesce(parent, doc_id) AS root")
+    rooted = extend(known, {"root": "coalesce(parent, doc_id)"}).drop("parent")
     sizes = parents.selectExpr("parent AS root").groupBy("root").count()
     large = sizes.where(f"count * {_LEAST_BYTES} >= {block_bytes}")
     marked = salted_join(rooted, large, ["root"], "doc_id", "left", sizes)
@@ -131,7 +137,14 @@ def _deal_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     areas = summarise(members, ["area"], needs)
     block = "xxhash64(area, pmod(xxhash64(doc_id), blocks)) AS block"
     sized = salted_join(members, areas, ["area"], "doc_id", sizes=areas)
-    return sized.selectExpr("doc_id", "root", block)
+    return sized.selectExpr("doc_id", "root", "keys", block)
+
+
+def _shares(homes: DataFrame) -> DataFrame:
+    """What each block has in each bucket: which seats, how many documents, and their roots."""
+    roots = {"low": "min(root)", "high": "max(root)"}
+    held = {"seats": f"bit_or({_SEAT})", "docs": "count(*)", **roots}
+    return summarise(homes.selectExpr("*", "explode(keys) AS key"), ["key", "block"], held)
 
 
 def _leading_shares(shares: DataFrame) -> DataFrame:
@@ -142,22 +155,22 @@ def _leading_shares(shares: DataFrame) -> DataFrame:
 
 def _dissenting_shares(shares: DataFrame) -> DataFrame:
     """The shares with a document outside the component that prevails in their bucket."""
-    votes = summarise(shares, ["key", "low"], {"votes": "sum(size(docs))"})
+    votes = summarise(shares, ["key", "low"], {"votes": "sum(docs)"})
     prevailing = summarise(votes, ["key"], {"prevailing": "max(struct(votes, low)).low"})
     judged = salted_join(shares, prevailing, ["key"], "block")
     return judged.where("low <> prevailing OR high <> prevailing").drop("prevailing")
 
 
-def _seats(shares: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Which documents go to which meeting, when every share visits the hosts of its bucket."""
-    hosting = hosts.selectExpr("key", "struct(block, docs, low, high) AS host")
+def _calls(shares: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Which seats of a block go to a meeting, when every share visits the hosts of its bucket."""
+    hosting = hosts.selectExpr("key", "struct(block, seats, low, high) AS host")
     visits = salted_join(shares, hosting, ["key"], "block")
-    seats = visits.where("least(low, host.low) < greatest(high, host.high)").selectExpr(
+    sides = visits.where("least(low, host.low) < greatest(high, host.high)").selectExpr(
         "least(block, host.block) AS block_a",
         "greatest(block, host.block) AS block_b",
-        "explode(array_union(docs, host.docs)) AS doc_id",
+        "stack(2, block, seats, host.block, host.seats) AS (block, seats)",
     )
-    return seats.distinct()
+    return summarise(sides, [*_MEETING, "block"], {"seats": "bit_or(seats)"})
 
 
 def _confirm(meeting: pa.Table, similarity: Similarity, farthest: int) -> pa.Table:
