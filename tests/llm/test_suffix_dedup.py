@@ -41,10 +41,11 @@ def awkward_corpus():
     texts = [*ODD_TEXTS, base, base, edited(base, 1, 12), base[100:149], base[100:150]]
     # Halves in neighbouring documents, a repeat within one document, and split characters.
     texts += [prose(2, 9)[:30], prose(2, 9)[30:], prose(2, 9), prose(3, 20) * 3]
-    texts += [f"é{'語' * 17}é", f"ĩ{'語' * 17}è", f"😀{base[:60]}😀", f"🙀{base[:60]}😁"]
+    texts += [f"é{'語' * 17}é", f"ĩ{'語' * 17}è"]
+    texts += [f"😀{base[:60]}😀", f"🙀{base[:60]}😁"]
     # Periodic text at several phases, and a line too short to count, which crowds its anchors.
     texts += ["a" * 49, "b" + "a" * 200_000, "a" * 51 + "c" + "a" * 300, "xyz" * 40, "yzx" * 900]
-    texts += [f"{prose(n % 150, 3)} {line} {prose(n, 4)}" for n in range(400)]
+    texts += [f"{prose(n % 150, 3)} {line} {prose(n, 4)}" for n in range(3000)]
     return {7 * number - 20: text for number, text in enumerate(texts)}
 
 

@@ -29,21 +29,21 @@ from yardcast.sources.workspace import Workspace
 WINDOW_BYTES = 50
 # Longer strings can be made to collide under every polynomial hash modulo 2**64.
 MAX_WINDOW_BYTES = 500
-TASK_BYTES = 24 * 2**20
+TASK_BYTES = 2**24
 
 # A pack holds either the fragments for one bucket or, without text, spans that are already lost.
 _PACKS = {"bucket": "int", "numbers": "binary", "text": "binary"}
 _SPANS = dict.fromkeys(Spans._fields, "bigint")
 # A bucket is sorted in so many independent parts, each small enough for the processor's cache.
 _PARTS = 16
-_CELLS_PER_BUCKET = 256
+# Loads are reported in whole steps, and a route is crowded from so many steps on.
+_CROWD_STEPS = 32
 
 
 class _Routing(NamedTuple):
-    """The number of buckets, and the cells of routes that hold too much for one of them."""
+    """The number of buckets, and the routes that hold too much for one of them, in order."""
 
     buckets: int
-    cells: int
     crowded: np.ndarray
 
 
@@ -83,36 +83,39 @@ def mark_repeats(
 
 
 def _plan_routes(texts: DataFrame, window: int, task_bytes: int) -> _Routing:
-    """Count the fragments of all documents in cells, to size the buckets and find the crowds."""
+    """Count the fragments of all documents by route, to size the buckets and find the crowds."""
     (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     windows_per_fragment = (window - ANCHOR_BYTES + 2) / 2
     expected = n_bytes / windows_per_fragment
     volume = n_bytes + expected * (window - 1)
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(volume / task_bytes))
-    cells = buckets * _CELLS_PER_BUCKET
+    # A crowded route holds a quarter of a bucket's share, so there are about four for each at most.
+    step = max(expected / buckets / 4 / _CROWD_STEPS, 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, part in text_slices(batches, task_bytes):
-            if routes := list(fragments.fragment_routes(part, window)):
-                tally = np.unique(np.concatenate(routes) % cells, return_counts=True)
-                yield pa.record_batch(list(tally), ["cell", "load"])
-
-    tallies = map_batches(texts.select("text"), count, {"cell": "bigint", "load": "bigint"})
-    loads = summarise(tallies, ["cell"], {"load": "sum(load)"})
-    # Each holds a quarter of a bucket's share, so they are few in proportion to the buckets.
-    crowded = loads.where(f"load > {double(expected / buckets / 4)}").toArrow()
+            if found := list(fragments.fragment_routes(part, window)):
+                routes, counts = np.unique(np.concatenate(found), return_counts=True)
+                # Rounding at random keeps the sums right on average, and most rare routes at home.
+                draws = np.random.default_rng(routes[:8]).random(len(routes))
+                loads = step * np.floor(counts / step + draws)
+                yield pa.record_batch({"route": routes[loads > 0], "load": loads[loads > 0]})
+
+    tallies = map_batches(texts.select("text"), count, {"route": "bigint", "load": "double"})
+    loads = summarise(tallies, ["route"], {"load": "sum(load)"})
+    crowded = loads.where(f"load >= {double(_CROWD_STEPS * step)}").toArrow()
     split_volume = min(crowded["load"].to_numpy().sum() * windows_per_fragment, n_bytes) * window
     buckets = max(buckets, math.ceil((volume + split_volume) / task_bytes))
-    return _Routing(buckets, cells, np.sort(crowded["cell"].to_numpy()))
+    return _Routing(buckets, np.sort(crowded["route"].to_numpy()))
 
 
 def _packs(texts: DataFrame, routing: _Routing, window: int, task_bytes: int) -> DataFrame:
-    buckets, cells, crowded = routing
+    buckets, crowded = routing
     layout, shipped = arrow_schema(_PACKS), texts.sparkSession.sparkContext.broadcast(crowded)
 
     def routed(strip: Fragments) -> list[Fragments]:
-        cell = strip.route % cells
-        in_crowd = shipped.value.searchsorted(cell) != shipped.value.searchsorted(cell, "right")
+        first, beyond = (shipped.value.searchsorted(strip.route, end) for end in ("left", "right"))
+        in_crowd = first < beyond
         if not in_crowd.any():
             return [strip]
         split = strip.take(np.flatnonzero(in_crowd)).single_windows(window)
