@@ -25,7 +25,8 @@ def model(spark):
     return language.fit_language_model(lesson("aa", 0).union(lesson("bb", 1)).union(unlabelled))
 
 
-def test_forward_backward_agrees_with_all_label_sequences():
+@pytest.mark.parametrize("segment_words", [1, 2, 3, crf.SEGMENT_WORDS])
+def test_forward_backward_agrees_with_all_label_sequences(segment_words):
     random = np.random.default_rng(0)
     scores, transitions, lengths = random.normal(size=(3, 8)), random.normal(size=(3, 3)), [3, 1, 4]
     chances, pair_counts = np.zeros((3, 8)), np.zeros((3, 3))
@@ -35,11 +36,19 @@ def test_forward_backward_agrees_with_all_label_sequences():
         for path, chance in zip(paths, odds / odds.sum()):
             chances[path, words] += chance
             np.add.at(pair_counts, (path[:-1], path[1:]), chance)
-    found = crf.forward_backward(scores, np.array(lengths), transitions)
+    found = crf.forward_backward(scores, np.array(lengths), transitions, segment_words)
     np.testing.assert_allclose(found[0], chances)
     np.testing.assert_allclose(found[1], pair_counts)
 
 
+def test_one_telling_word_reaches_both_ends_of_its_chain_and_no_further():
+    lengths, scores = np.array([0, 2001, 0, 5]), np.zeros((2, 2006))
+    scores[1, 1000] = 50
+    chances, _ = crf.forward_backward(scores, lengths, 8 * np.eye(2))
+    lead = np.tanh(8 / 2) ** np.abs(np.arange(2001) - 1000)
+    np.testing.assert_allclose(chances[1], [*(1 + lead) / 2, *[0.5] * 5])
+
+
 def test_a_switch_is_placed_and_a_shared_word_follows_its_neighbours(model):
     first = " ok ".join(prose(seed, 3, SYLLABLES["aa"]) for seed in (107, 108))
     second = " ok ".join(prose(seed, 9, SYLLABLES["bb"]) for seed in (107, 108))

@@ -6,39 +6,31 @@ import numpy as np
 
 from yardcast.llm import ragged
 
+SEGMENT_WORDS = 256
+# Messages that differ by less than this share are equal but for rounding.
+_ROUNDING = 1e-12
+
 
 def forward_backward(
-    scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
+    scores: np.ndarray,
+    lengths: np.ndarray,
+    transitions: np.ndarray,
+    segment_words: int = SEGMENT_WORDS,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each label at each word, and the expected count of each transition.
 
     ``scores`` has a row for each label and a column for each word. The words form consecutive
     chains of the given lengths. ``transitions[a, b]`` scores label b right after label a.
+    ``segment_words`` divides the work on long chains, and does not change the result.
     """
-    # With the longest chain first, the chains that reach a step are always the leading ones.
-    starts = ragged.offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
-    widths = len(lengths) - np.bincount(lengths).cumsum()[:-1]
-    by_step = starts[ragged.places_of(widths)] + ragged.owners_of(widths)
-    steps = [slice(*ends) for ends in pairwise(ragged.offsets_of(widths).tolist())]
-    links = [(slice(a.start, a.start + b.stop - b.start), b) for a, b in pairwise(steps)]
-
-    evidence = scores.take(by_step, axis=1)
-    evidence = _normalised(np.exp(evidence - evidence.max(axis=0)))
-    passage = np.exp(transitions - transitions.max())
-    forward, backward = evidence.copy(), np.ones_like(evidence)
-    for before, here in links:
-        forward[:, here] = _normalised(passage.T @ forward[:, before] * evidence[:, here])
-    pair_counts = np.zeros_like(passage)
-    for before, here in reversed(links):
-        onward = evidence[:, here] * backward[:, here]
-        reach = passage @ onward
-        total = (forward[:, before] * reach).sum(axis=0)
-        backward[:, before] = reach / total
-        pair_counts += forward[:, before] / total @ onward.T
+    evidence, passage = np.exp(scores - scores.max(axis=0)), np.exp(transitions - transitions.max())
+    forward = evidence * _messages(evidence, lengths, passage.T, segment_words)
+    backward = _messages(evidence[:, ::-1], lengths[::-1], passage, segment_words)[:, ::-1]
 
-    by_word = np.empty_like(by_step)
-    by_word[by_step] = np.arange(len(by_step))
-    return (forward * backward).take(by_word, axis=1), pair_counts * passage
+    left, right = forward[:, :-1], evidence[:, 1:] * backward[:, 1:]
+    in_one_chain = ragged.places_of(lengths)[1:] > 0
+    scale = in_one_chain / (left * (passage @ right)).sum(axis=0)
+    return _normalised(forward * backward), (left * scale) @ right.T * passage
 
 
 def chain_lengths(counts: np.ndarray, longest: int) -> np.ndarray:
@@ -47,5 +39,41 @@ def chain_lengths(counts: np.ndarray, longest: int) -> np.ndarray:
     return np.minimum(np.repeat(counts, chains) - longest * ragged.places_of(chains), longest)
 
 
+def _messages(
+    evidence: np.ndarray, lengths: np.ndarray, passage: np.ndarray, segment_words: int
+) -> np.ndarray:
+    """What all earlier words of its chain say about the label of each word.
+
+    The segments of all chains are swept side by side, each from what its predecessor handed on in
+    the sweep before. Sweep n settles the first n segments of a chain for certain. As a word's
+    influence fades geometrically, the second usually settles all.
+    """
+    segments = chain_lengths(lengths, segment_words)
+    # With the longest segment first, those that reach a step are always the leading ones.
+    starts = ragged.offsets_of(segments)[np.argsort(-segments, kind="stable")]
+    widths = len(segments) - np.bincount(segments).cumsum()[:-1]
+    by_step = starts[ragged.places_of(widths)] + ragged.owners_of(widths)
+    by_word = np.empty_like(by_step)
+    by_word[by_step] = np.arange(len(by_step))
+    steps = [slice(*ends) for ends in pairwise(ragged.offsets_of(widths).tolist())]
+    links = [(slice(a.start, a.start + b.stop - b.start), b) for a, b in pairwise(steps)]
+    cuts = np.setdiff1d(starts, ragged.offsets_of(lengths))
+    tails, heads = by_word[cuts - 1], by_word[cuts]
+
+    stepwise, messages = evidence.take(by_step, axis=1), np.ones(evidence.shape)
+
+    def handed_on(words: slice | np.ndarray) -> np.ndarray:
+        return _normalised(passage @ (messages[:, words] * stepwise[:, words]))
+
+    for _ in range(0, lengths.max(), segment_words):
+        for before, here in links:
+            messages[:, here] = handed_on(before)
+        entering = handed_on(tails)
+        if np.allclose(entering, messages[:, heads], rtol=_ROUNDING, atol=0):
+            break
+        messages[:, heads] = entering
+    return messages.take(by_word, axis=1)
+
+
 def _normalised(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=0)

@@ -43,8 +43,6 @@ _NGRAM_LENGTHS = (1, 2, 3)
 # Affixes of two letters are among the trigrams, which see the borders of a word.
 _AFFIX_LENGTHS = (1, 3, 4)
 _LEXICON_MIN_COUNT = 3
-# Longer texts are labelled as several chains. Every word counts; only that one transition is lost.
-_CHAIN_WORDS = 256
 
 _MEAN_RUN_WORDS = 12
 _TRAINING_CHAIN_WORDS = 32
@@ -102,8 +100,7 @@ class LanguageModel:
             return {name: [value] * len(texts) for name, value in blank.items()}
 
         scores = self.scores(self.features(vocabulary)).take(codes, axis=1)
-        chains = crf.chain_lengths(counts, _CHAIN_WORDS)
-        chances, _ = crf.forward_backward(scores, chains, self.transitions)
+        chances, _ = crf.forward_backward(scores, counts, self.transitions)
         owners = ragged.owners_of(counts)
         totals = np.stack([np.bincount(owners, row, len(counts)) for row in chances])
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
