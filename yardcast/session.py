@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles longer methods; beyond this size Spark splits its generated code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Micro-batches and epochs generate the same code again and again; these two let them share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
