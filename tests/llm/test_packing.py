@@ -1,7 +1,10 @@
 """Every id lands in exactly one piece, and sequences are nearly full."""
 
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -38,6 +41,19 @@ def test_the_relaxation_reaches_a_published_optimum():
     np.testing.assert_allclose(amounts @ patterns, demand)
 
 
+def test_patterns_are_found_in_a_process_that_has_just_forked():
+    script = """
+import subprocess, sys
+import numpy as np
+from yardcast.llm.cutting_stock import choose_patterns
+
+subprocess.run([sys.executable, "-c", ""], preexec_fn=lambda: None)
+choose_patterns(np.arange(1, 257), np.arange(1, 257), 256)
+"""
+    root = Path(__file__).parents[2]
+    subprocess.run([sys.executable, "-c", script], cwd=root, timeout=60, check=True)
+
+
 @pytest.mark.parametrize("most", [2, 50, 10**10])
 def test_rounded_patterns_meet_the_demand_exactly(most):
     lengths = np.arange(5, 129)

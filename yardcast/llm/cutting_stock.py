@@ -50,8 +50,7 @@ def solve_relaxation(
     The revised simplex method keeps one pattern for each length. Its dual values price the pieces,
     and a knapsack finds the patterns that are worth more than the one sequence they cost.
     """
-    patterns, amounts = _starting_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(patterns.T.astype(float))
+    patterns, amounts, inverse = _starting_basis(lengths, demand, capacity)
     prices = inverse.sum(axis=0)
     least, totals = lengths @ demand / capacity, [np.inf] * patience
     for _ in range(_MAX_PRICINGS):
@@ -68,15 +67,22 @@ def solve_relaxation(
             direction = inverse[:, used] @ pattern[used]
             falling = np.flatnonzero(direction > _EPSILON)
             leaving = falling[((amounts[falling] + _EPSILON) / direction[falling]).argmin()]
-            step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-            inverse[moved] -= np.outer(direction[moved], row)
+            step = amounts[leaving] / direction[leaving]
+            _pivot(inverse, direction, leaving)
             amounts = np.maximum(amounts - step * direction, 0)
-            patterns[leaving], amounts[leaving], inverse[leaving] = pattern, step, row
-            prices = prices - gain * row
+            patterns[leaving], amounts[leaving] = pattern, step
+            prices = prices - gain * inverse[leaving]
     return patterns, amounts
 
 
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update the inverse of a basis for a new pattern, which is ``direction`` in the old ones."""
+    row = inverse[leaving] / direction[leaving]
+    moved = np.flatnonzero(np.abs(direction) > _EPSILON**2)
+    inverse[moved] -= np.outer(direction[moved], row)
+    inverse[leaving] = row
+
+
 def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[np.ndarray]:
     """Solve the unbounded knapsack, and give the dearest patterns around several first pieces."""
     worth, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
@@ -98,18 +104,23 @@ def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> It
 
 def _starting_basis(
     lengths: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns, each used until one length runs out, which makes them independent."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy patterns, each used until one length runs out, with their amounts and their inverse.
+
+    The inverse is built by pivots. OpenBLAS's threaded factorisation can deadlock in a process that
+    has forked, as one does that has started Spark.
+    """
     patterns, amounts = np.diag(capacity // lengths), np.zeros(len(lengths))
-    remaining = demand.astype(float)
+    inverse, remaining = np.diag(1 / (capacity // lengths)), demand.astype(float)
     while remaining.any():
         pattern = _longest_first(lengths, np.ceil(remaining).astype(np.int64), capacity)
         used = np.flatnonzero(pattern)
         scarcest = used[(remaining[used] / pattern[used]).argmin()]
         patterns[scarcest], amounts[scarcest] = pattern, remaining[scarcest] / pattern[scarcest]
+        _pivot(inverse, inverse[:, used] @ pattern[used], scarcest)
         remaining -= amounts[scarcest] * pattern
         remaining[scarcest] = remaining[remaining < _EPSILON] = 0
-    return patterns, amounts
+    return patterns, amounts, inverse
 
 
 def _longest_first(lengths: np.ndarray, available: np.ndarray, capacity: int) -> np.ndarray:
