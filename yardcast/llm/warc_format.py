@@ -107,9 +107,15 @@ class ArchiveRange:
         return self._file.read_at(size, offset) if offset < self._file.size() else b""
 
     def _inflate(self, offset: int) -> tuple[bytes, int]:
-        """The content of a gzip member and its end; no content if the member is broken."""
+        """The content of a gzip member and its end; no content if it is broken or no record.
+
+        A payload may itself be a gzip file that inflates to any size. Its first bytes rule it out.
+        """
         inflater, parts = zlib.decompressobj(_GZIP), []
         try:
+            head = inflater.copy().decompress(self._read(offset, _READ_BYTES), len(PLAIN_MAGIC))
+            if not PLAIN_MAGIC.startswith(head):
+                return b"", offset
             while not inflater.eof and (data := self._read(offset, _READ_BYTES)):
                 parts.append(inflater.decompress(data))
                 offset += len(data)
