@@ -2,15 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yardcast.functions.sql import Sql, named, one_of
-from yardcast.llm import bpe, language, packing, pii, quality, toxicity, warc
+from yardcast.functions.sql import Sql, double, named, one_of
+from yardcast.llm import alignment, bpe, language, packing, pii, quality, toxicity, warc
 from yardcast.llm.byte_pairs import BytePairs
+from yardcast.llm.collocations import Mining, mine_collocations
 from yardcast.llm.corpus import HELD_OUT, read_corpus, use_all_cores
+from yardcast.llm.embedding_dedup import Audit, embedding_duplicates
 from yardcast.llm.fingerprints import Lexicon, with_fingerprint
 from yardcast.llm.minhash import Similarity
 from yardcast.llm.near_duplicates import near_duplicate_groups
 from yardcast.llm.suffix_dedup import WINDOW_BYTES, mark_repeats
-from yardcast.operators.groups import salted_join
+from yardcast.llm.tokenizer_pair import TokenizerPair
+from yardcast.llm.vectors import Descent
+from yardcast.operators.groups import align, salted_join
+from yardcast.sources.tables import table_path
 from yardcast.sources.workspace import Workspace
 
 
@@ -129,3 +134,43 @@ def quality_verdicts(
     """Judge every document by plain rules, and by how like the corpus's plain prose it is."""
     docs = read_corpus(spark, data_dir)
     return quality.judge_quality(docs, quality.fit_log_ratios(docs), min_log_ratio)
+
+
+def similar_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = Descent.threshold,
+    min_recall: float = Audit.min_recall,
+) -> DataFrame:
+    """Group the embeddings of each label that point the same way, and keep the first of a group."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    found = embedding_duplicates(embeddings, Descent(threshold), Audit(min_recall=min_recall))
+    return found.groups.selectExpr("*", f"{double(found.recall)} AS audited_recall")
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, min_count: int = Mining.min_count, top: int = Mining.top
+) -> DataFrame:
+    """Rank each language's phrases of two to four words by how firmly their parts hold together."""
+    return mine_collocations(read_corpus(spark, data_dir), Mining(min_count=min_count, top=top))
+
+
+def token_alignments(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tokenizer: str | None = None,
+    pieces: str | None = None,
+) -> DataFrame:
+    """Align two tokenizers on every document, and tell how usual its links are in the corpus.
+
+    Writes both sides' ids to ``tokens``, and the table that translates them to ``link_counts``.
+    """
+    pair, out = TokenizerPair.load(tokenizer, pieces), Workspace.open(spark, out_dir)
+    tokens = out.settle("tokens", alignment.tokenize(read_corpus(spark, data_dir), pair))
+    counts = out.settle("link_counts", alignment.link_counts(tokens, pair))
+    digest = "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    groups = alignment.token_groups(tokens, pair).selectExpr("* EXCEPT (groups)", digest)
+    return align(groups, alignment.link_support(tokens, pair, counts), ["doc_id"]).select(
+        "doc_id", "n_a", "n_b", "n_groups", *alignment.SUPPORT, "groups_sha256", "n_group_links"
+    )
