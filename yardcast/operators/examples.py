@@ -102,16 +102,23 @@ def labelled_features(rows: DataFrame, groups: Groups, half: bool = False) -> Da
     return plays.selectExpr(*columns)
 
 
-def training_examples(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
-    """Label, features and packed tile of every play with one carrier and a usable label."""
-    return labelled(model_inputs(rows, groups)).selectExpr(*PLAY_KEY, "label_bin", *INPUT_COLUMNS)
+def training_examples(
+    rows: DataFrame, groups: Groups | None = None, half: bool = False
+) -> DataFrame:
+    """Label, features and packed tile of every play with one carrier and a usable label.
+
+    ``half`` rounds the inputs to 16-bit floats, and leaves out plays that overflow.
+    """
+    plays = labelled(model_inputs(rows, groups, half=half))
+    fitting = plays.where(f"NOT {OVERFLOWS}") if half else plays
+    return fitting.selectExpr(*PLAY_KEY, "label_bin", *INPUT_COLUMNS)
 
 
 def listed_examples(
-    rows: DataFrame, game_lists: DataFrame, groups: Groups | None = None
+    rows: DataFrame, game_lists: DataFrame, groups: Groups | None = None, half: bool = False
 ) -> DataFrame:
     """The `training_examples` with their ``side``, which the holdout list decides."""
-    sides = sampling.with_listed_split(training_examples(rows, groups), game_lists, rows=rows)
+    sides = sampling.with_listed_split(training_examples(rows, groups, half), game_lists, rows=rows)
     return sides.selectExpr(*PLAY_KEY, "side", "label_bin", *INPUT_COLUMNS)
 
 
@@ -157,7 +164,8 @@ def round_examples(
         return first.selectExpr(numbered, "*")
 
     chosen = reduce(DataFrame.union, map(first_training_plays, rounds))
-    return sampling.with_mirrored_copies(sampling.with_round_split(tiled).drop("draw"), chosen)
+    sides = sampling.with_round_split(tiled).drop("draw")
+    return sampling.with_mirrored_copies(sides, chosen, len(rounds) * augmentation.mirrored_plays)
 
 
 @per_play

@@ -84,12 +84,14 @@ def lookup_join(
     slice_by: Sql | None = None,
     how: str = "inner",
     sizes: DataFrame | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Join rows to a narrow table of unique keys: broadcast if it counts few rows, else shuffled.
 
     With ``slice_by`` the shuffle is a `salted_join`. Leave it out only if no key can be hot.
+    ``most_rows`` is a proven bound on the table, such as a limit, and takes the place of counting.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if (table.count() if most_rows is None else most_rows) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(key), how)
     if slice_by is None:
         return align(rows, table, key, how)
@@ -109,6 +111,8 @@ class Groups:
     hot: DataFrame | None = None
     # Whether the rows at hand all belong to those groups.
     only_hot: bool = False
+    # Whether the rows come partitioned by the key, as those of a bucketed table do.
+    gathered: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: tuple[str, ...] = PLAY_KEY) -> Groups:
@@ -143,7 +147,7 @@ class Groups:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle small groups together once, so that later steps on them need no shuffle."""
-        if not self.small:
+        if self.gathered or not self.small:
             return rows
         return rows.repartition(shuffle_partitions(rows.sparkSession), *self.key)
 

@@ -13,6 +13,7 @@ from yardcast.functions.sql import Sql, array_of, double, quoted
 from yardcast.operators import tiles
 from yardcast.operators.frames import extend
 from yardcast.operators.groups import lookup_join
+from yardcast.operators.membership import semi_join
 from yardcast.operators.numbering import number_sorted
 from yardcast.schema import GAME_KEY, PLAY_KEY
 from yardcast.sources.workspace import Workspace
@@ -68,7 +69,7 @@ def listed_games(game_lists: DataFrame, list_name: str) -> DataFrame:
 
 def rows_of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
     """The player rows of the given distinct games."""
-    return lookup_join(rows, games, GAME_KEY, "row_order", "left_semi").selectExpr(*rows.columns)
+    return semi_join(rows, games.select(*GAME_KEY), "row_order").selectExpr(*rows.columns)
 
 
 def with_listed_split(
@@ -118,14 +119,18 @@ def first_plays(plays: DataFrame, count: int = MIRRORED_PLAYS) -> DataFrame:
     return numbered.where(f"place < {count}").drop("place")
 
 
-def with_mirrored_copies(examples: DataFrame, chosen: DataFrame) -> DataFrame:
+def with_mirrored_copies(
+    examples: DataFrame, chosen: DataFrame, most_chosen: int | None = None
+) -> DataFrame:
     """Add ``is_mirrored``, and a copy with a flipped tile of each example whose key is chosen.
 
-    A copy keeps its label and all its features, angles too.
+    A copy keeps its label and all its features, angles too. ``most_chosen`` is a bound on the
+    chosen keys, which saves computing them once more to count them.
     """
     marks = chosen.selectExpr("*", "true AS is_chosen")
     versions = "explode(if(is_chosen, array(false, true), array(false))) AS is_mirrored"
-    doubled = lookup_join(examples, marks, chosen.columns, how="left").selectExpr("*", versions)
+    marked = lookup_join(examples, marks, chosen.columns, how="left", most_rows=most_chosen)
+    doubled = marked.selectExpr("*", versions)
     return tiles.mirror_packed(doubled.drop("is_chosen"), "is_mirrored")
 
 
