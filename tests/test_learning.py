@@ -9,10 +9,12 @@ import pytest
 from pyspark import SparkContext, cloudpickle
 
 from tests.support import expected
-from yardcast.models import learner, shards
+from yardcast.models import learner, shards, training
 from yardcast.models.batches import PlayBatch
+from yardcast.models.checkpoints import Checkpoints
+from yardcast.models.course import SIDES
 from yardcast.models.networks import CONVOLUTIONAL, POOLED
-from yardcast.models.training import SIDES, train_models
+from yardcast.models.training import train_models
 from yardcast.operators.frames import extend, summarise
 from yardcast.sources.workspace import Workspace
 
@@ -98,14 +100,94 @@ def test_the_number_of_cores_does_not_change_the_weights(examples, monkeypatch):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         fits += train_models(examples, [0], replace(learner.FIXED_EPOCHS, max_epochs=2))
     np.testing.assert_equal(fits[0].weights, fits[1].weights)
+    assert fits[0].history == fits[1].history
 
 
-def test_inputs_that_overflow_are_reported(examples):
-    absurd = extend(examples, {"features": "array_repeat(1e300, size(features))"})
-    with pytest.raises(OverflowError, match="too large"), np.errstate(invalid="ignore"):
+def with_absurd_play(examples, reading):
+    """The examples after one training play got a made-up speed, and the name of that play."""
+    game, play = examples.where("side = 'train'").select("game_id", "play_id").first()
+    chosen = f"game_id = {game} AND play_id = {play}"
+    in_tile = f"(i, x) -> if({chosen} AND i % 8 = 1, {reading}, x)"
+    speeds = {
+        "features": f"transform(features, (x, i) -> if({chosen} AND i = 12, {reading}, x))",
+        "tile_values": f"zip_with(tile_index, tile_values, {in_tile})",
+    }
+    return extend(examples, speeds), f"play {play} of game {game}"
+
+
+@pytest.mark.parametrize("recipe", [learner.FIXED_EPOCHS, learner.FULL_NETWORK])
+def test_a_reading_beyond_single_precision_does_not_stop_learning(examples, recipe):
+    absurd, _ = with_absurd_play(examples, 1e40)
+    (fit,) = train_models(absurd, [0], recipe)
+    assert fit.kept.valid_crps < 0.98 * fit.baseline_crps
+
+
+def test_inputs_that_overflow_are_reported_with_their_play(examples):
+    absurd, name = with_absurd_play(examples, 1e300)
+    with pytest.raises(OverflowError, match=f"too large.* {name} "):
         list(train_models(absurd, [0], learner.FIXED_EPOCHS))
 
 
+def test_five_members_train_in_forty_tasks_and_validate_on_all_cores(spark, examples):
+    five = examples.where("model_no = 0").selectExpr("explode(sequence(0, 4)) AS member", "*")
+    sizes = dict.fromkeys(range(5), {"train": 1400, "valid": 400})
+    blocks = shards.pack_blocks(extend(five, {"model_no": "member"}), sizes, shards=8, legs=2)
+    tasks = blocks.selectExpr("spark_partition_id() AS task", "* EXCEPT (payload)").toPandas()
+    training_tasks = tasks[tasks.side == "train"].groupby("task")
+    assert len(training_tasks) == 40 and set(training_tasks.model_no.nunique()) == {1}
+    assert set(training_tasks.leg.nunique()) == {2}
+    assert tasks[tasks.side == "valid"].task.nunique() == spark.sparkContext.defaultParallelism
+
+
+def test_a_reshuffled_epoch_has_new_batches_and_still_every_example(examples, monkeypatch):
+    deals = []
+
+    def identify(blocks):
+        for model_no, side, _, batch in blocks:
+            for own in batch.split(64):
+                sums = own.features.sum(axis=1)
+                yield shards.Term(model_no, f"{side} {sums.sum()}", sums)
+
+    def watched(*arguments):
+        blocks = shards.pack_blocks(*arguments)
+        batches = shards.sum_over_blocks(blocks, 8, identify).items()
+        deals.append([list(sums) for (_, name), sums in batches if name.startswith("train")])
+        return blocks
+
+    monkeypatch.setattr(training, "pack_blocks", watched)
+    list(train_models(examples, [0], replace(learner.FIXED_EPOCHS, max_epochs=2, reshuffle=True)))
+    first, second, *_ = deals
+    assert sorted(sum(first, [])) == sorted(sum(second, []))
+    assert max(len(set(old) & set(new)) for old in first for new in second) < 16
+
+
+@pytest.mark.parametrize("reshuffle", [False, True])
+def test_a_run_stopped_after_epoch_three_resumes_at_four(spark, examples, monkeypatch, reshuffle):
+    recipe = learner.Recipe(max_epochs=5, shards=2, syncs=2, reshuffle=reshuffle)
+    (whole,) = train_models(examples, [1], recipe)
+
+    class Dying(Checkpoints):
+        def save(self, models):
+            super().save(models)
+            if models[1].epoch_no == 3:
+                raise InterruptedError
+
+    folder, legs, advance = Workspace.open(spark), [], training.Course.advance
+    with pytest.raises(InterruptedError):
+        list(train_models(examples, [1], recipe, Dying(folder, recipe.origin)))
+    assert Checkpoints(folder, replace(recipe, seed=2).origin).load() == {}
+
+    def noting(course, totals):
+        legs.extend([(course.order.epoch_no + 1, course.order.leg)] * course.order.learn)
+        advance(course, totals)
+
+    monkeypatch.setattr(training.Course, "advance", noting)
+    (resumed,) = train_models(examples, [1], recipe, Checkpoints(folder, recipe.origin))
+    assert legs == [(4, 0), (4, 1), (5, 0), (5, 1)]
+    assert (resumed.history, resumed.best_epoch) == (whole.history, whole.best_epoch)
+    np.testing.assert_equal(resumed.weights, whole.weights)
+
+
 @pytest.mark.parametrize("fan_in", [2, shards.FAN_IN])
 def test_every_example_is_visited_once(examples, monkeypatch, fan_in):
     monkeypatch.setattr(shards, "BLOCK_ROWS", 50)
@@ -113,14 +195,15 @@ def test_every_example_is_visited_once(examples, monkeypatch, fan_in):
     wanted = {(row.model_no, row.side): [row.n, row.bins] for row in sums.collect()}
 
     def visit(blocks):
-        for model_no, side, batch in blocks:
+        for model_no, side, _, batch in blocks:
             assert batch.plays < 100
             yield shards.Term(model_no, side, np.array([batch.plays, batch.labels.sum()]))
 
     sizes = {number: {side: wanted[number, side][0] for side in SIDES} for number in (0, 1)}
     tasks = learner.Recipe.shards
     blocks = shards.pack_blocks(examples, sizes, tasks)
-    assert blocks.selectExpr("spark_partition_id()").distinct().count() == tasks > 4
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    assert blocks.selectExpr("spark_partition_id()").distinct().count() == 2 * tasks + cores
     totals = shards.sum_over_blocks(blocks, tasks, visit, fan_in)
     assert {key: list(total) for key, total in totals.items()} == wanted
 

@@ -61,10 +61,13 @@ def test_a_forecaster_beats_the_histogram(spark, large_dir, job):
     assert plays.score.mean() < 0.98 * baseline
 
 
-def test_many_shards_still_beat_the_histogram(spark, large_dir):
+def test_many_shards_cost_no_accuracy(spark, large_dir):
     baseline = expected("histogram_baseline", large_dir)["valid_crps"][0].as_py()
-    (score,) = training.fit_forecaster(spark, large_dir, shards=64).selectExpr("avg(score)").first()
-    assert score < 0.98 * baseline
+    few, many = (
+        training.fit_forecaster(spark, large_dir, shards=shards).selectExpr("avg(score)").first()[0]
+        for shards in (8, 64)
+    )
+    assert many < 1.01 * few and many < 0.98 * baseline
 
 
 def test_a_thousand_plays_are_enough_to_learn_from(spark, sample_dir, baseline):

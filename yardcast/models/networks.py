@@ -34,6 +34,7 @@ class Network(ABC):
     # The inputs and outputs of every saved layer.
     shapes: Mapping[str, tuple[int, int]]
     feature_layers: tuple[str, ...]
+    first_tile_layer: str
     mix_layers: tuple[str, ...]
     # The outputs that the head has in training: one for each bin, or for each of a few curves.
     head_outputs: int
@@ -71,10 +72,11 @@ class Network(ABC):
     def _run(self, encoded: Encoded, weights: Weights) -> tuple[Trace, Trace, Trace]:
         feature_steps = [Dense(name) for name in self.feature_layers]
         mix_steps = [*map(Dense, self.mix_layers), Dense("head", relu=False)]
+        inputs = encoded.features
         if INPUT_SCALING in weights:
-            feature_steps.insert(0, Dense(INPUT_SCALING, relu=False))
+            inputs = Dense(INPUT_SCALING, relu=False).forward(inputs, weights)
             mix_steps.append(Dense(OUTPUT_CURVES, relu=False))
-        features = Trace(feature_steps, encoded.features, weights)
+        features = Trace(feature_steps, inputs.astype(encoded.tile.dtype, copy=False), weights)
         tile = Trace(encoded.tile_steps, encoded.tile, weights)
         return features, tile, Trace(mix_steps, np.hstack([features.output, tile.output]), weights)
 
@@ -96,6 +98,7 @@ class ConvolutionalNetwork(Network):
         "head": (64, BINS),
     }
     feature_layers = ("feat1", "feat2")
+    first_tile_layer = "conv1"
     mix_layers = ("mix1", "mix2")
     head_outputs = BINS
     chunk_plays = 16
@@ -144,6 +147,7 @@ class PooledNetwork(Network):
         "head": (32, BINS),
     }
     feature_layers = ("feat1",)
+    first_tile_layer = "tile1"
     mix_layers = ("mix1",)
     head_outputs = 3
     chunk_plays = 256

@@ -83,6 +83,21 @@ class Workspace:
         entries = files.listStatus(path) if files.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def put(self, name: str, content: bytes) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        files, path = locate(self.spark, self.path(name))
+        draft = path.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
+        with closing(files.create(draft)) as stream:
+            stream.write(content)
+        if not files.rename(draft, path):
+            raise OSError(f"{self.path(name)} could not be written")
+
+    def get(self, name: str) -> bytes:
+        """The content of a small file."""
+        files, path = locate(self.spark, self.path(name))
+        with closing(files.open(path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def claim(self, name: str, origin: Mapping[str, str]) -> None:
         """Note what the named work comes from, or refuse to go on with work of another origin."""
         files, path = locate(self.spark, self.path(f"_{name}_origin.json"))
@@ -90,8 +105,7 @@ class Workspace:
             with closing(files.create(path)) as stream:
                 stream.write(json.dumps(origin).encode())
             return
-        with closing(files.open(path)) as stream:
-            noted = json.loads(stream.readAllBytes())
+        noted = json.loads(self.get(path.getName()))
         if changed := [aspect for aspect in origin if noted.get(aspect) != origin[aspect]]:
             raise ValueError(
                 f"{self.root} holds {name} from another {' and '.join(changed)}; use a new folder"
