@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from yardcast.functions.sql import holds
+from yardcast.functions.sql import Sql, holds
 from yardcast.operators.groups import Groups
 from yardcast.schema import DELIVERY_KEY, PLAY
 
@@ -18,6 +18,12 @@ def distinct_deliveries(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(list(DELIVERY_KEY))
 
 
+def unusable(deliveries: DataFrame, usable: Sql) -> DataFrame:
+    """The deliveries that fail one of the conditions above, whole and with the ``reason``."""
+    reason = f"if({HAS_PLAYERS}, 'not_one_carrier', 'no_players') AS reason"
+    return deliveries.where(f"NOT {usable}").selectExpr("*", reason)
+
+
 def player_rows(deliveries: DataFrame) -> DataFrame:
     """One unlabelled tracking row for each listed player, in the order of the list."""
     listed = deliveries.selectExpr("*", "posexplode(players) AS (row_order, player)")

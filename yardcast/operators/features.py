@@ -56,6 +56,8 @@ INDICATORS = (
     "precipitation",
     "open_air",
 )
+# The features that are a maximum over a play's rows. The other four measure pressure.
+MAXIMA = (*SCALES, *INDICATORS)
 
 # All features in model order, with their types.
 FEATURES = {
@@ -101,14 +103,24 @@ def complete_features(
     plays: DataFrame, rows: DataFrame, key: tuple[str, ...], convert_degrees: bool = False
 ) -> DataFrame:
     """Give plays whose pressure is measured the rest of their features; other columns stay."""
+    return finish_features(align(feature_maxima(rows, key, convert_degrees), plays, key), key)
+
+
+def feature_maxima(
+    rows: DataFrame, key: tuple[str, ...], convert_degrees: bool = False
+) -> DataFrame:
+    """The `MAXIMA` of each play, unscaled. Those of parts of a play combine by their maximum."""
     aggregates = {name: f"max({finite(f'double({name})')})" for name in SCALES}
     aggregates |= {name: f"max({name})" for name in INDICATORS}
     aggregates |= _carrier_aggregates(convert_degrees)
-    described = summarise(_distinct_descriptions(rows, key), key, aggregates)
+    return summarise(_distinct_descriptions(rows, key), key, aggregates)
+
 
+def finish_features(plays: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Scale, round and zero-fill the `MAXIMA` and the pressure of plays; other columns stay."""
     finished = {name: f"coalesce({_scaled(name)}, 0)" for name in FEATURES}
     others = [name for name in plays.columns if name not in (*key, *FEATURES)]
-    return align(described, plays, key).selectExpr(*key, *named(finished), *others)
+    return plays.selectExpr(*key, *named(finished), *others)
 
 
 def at_half_precision(features: DataFrame) -> DataFrame:

@@ -42,8 +42,18 @@ def with_carrier_offsets(
     Where a play has several carrier rows, each of them is measured against itself and all other
     rows against their greatest coordinates.
     """
+    return measure_from_anchor(groups.attach(players, anchor(x, y)), x, y)
+
+
+def anchor(x: str = "x_std", y: str = "y_std") -> Formulas:
+    """Aggregates: the point that a play's rows are measured from."""
+    own_x, own_y = only_if("is_carrier", x), only_if("is_carrier", y)
+    return {"anchor_x": f"max({own_x})", "anchor_y": f"max({own_y})"}
+
+
+def measure_from_anchor(anchored: DataFrame, x: str = "x_std", y: str = "y_std") -> DataFrame:
+    """Replace the `anchor` that each row brings by its offset from there and its `THREAT`."""
     own_x, own_y = only_if("is_carrier", x), only_if("is_carrier", y)
-    anchored = groups.attach(players, {"anchor_x": f"max({own_x})", "anchor_y": f"max({own_y})"})
     return extend(
         anchored,
         {

@@ -14,6 +14,7 @@ from yardcast.operators.deliveries import (
     HAS_PLAYERS,
     distinct_deliveries,
     player_rows,
+    unusable,
 )
 from yardcast.operators.features import FEATURES, play_features
 from yardcast.operators.frames import cached, extend, summarise
@@ -21,7 +22,7 @@ from yardcast.schema import DELIVERY_KEY, PLAY_KEY, TABLES, Schema, key_schema
 from yardcast.sources.submission import CDF_COLUMNS, write_submission
 from yardcast.sources.workspace import Workspace
 from yardcast.streaming.consumer import Consumer
-from yardcast.streaming.sinks import BatchLog, History, KeyedTable, SeenIds
+from yardcast.streaming.sinks import BatchLog, KeyedTable, SeenIds
 
 
 class DeliveryConsumer(Consumer):
@@ -51,9 +52,7 @@ class DeliveryConsumer(Consumer):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.seen.unseen(distinct_deliveries(batch), batch_id)) as fresh:
             self.seen.append(fresh, batch_id)
-            reason = f"if({HAS_PLAYERS}, 'not_one_carrier', 'no_players')"
-            unusable = extend(fresh.where(f"NOT {self.usable}"), {"reason": reason})
-            self.set_aside.append(unusable, batch_id)
+            self.set_aside.append(unusable(fresh, self.usable), batch_id)
             self.store(self.derive(player_rows(fresh.where(self.usable))), batch_id)
 
     def result(self) -> DataFrame:
@@ -72,18 +71,23 @@ class FeatureConsumer(DeliveryConsumer):
 
 
 class CurrentFeatureConsumer(FeatureConsumer):
-    """Also keeps one ``current`` row for each play: that of its greatest delivery id."""
+    """Also keeps one ``current`` row for each play: that of its greatest delivery id.
+
+    A batch only sums up its own deliveries, and reads nothing of a play's past.
+    """
 
     name = "feature_versions"
 
     def __init__(self, out: Workspace):
         super().__init__(out)
         schema = {**key_schema((*PLAY_KEY, "delivery_id")), "versions": "bigint", **FEATURES}
-        self.versions = History(out, self.name, self.table.schema)
-        self.current = KeyedTable(out, "current_features", schema, PLAY_KEY)
+        self.current = KeyedTable(
+            out, "current_features", schema, PLAY_KEY, newest_by="delivery_id", sums=["versions"]
+        )
 
     def store(self, derived: DataFrame, batch_id: int) -> None:
-        versions = self.versions.append_and_recall(derived, batch_id, PLAY_KEY, "delivery_id")
+        super().store(derived, batch_id)
+        versions = self.table.read(batch_id)
         newest = f"max_by(struct(delivery_id, {', '.join(FEATURES)}), delivery_id)"
         plays = summarise(versions, PLAY_KEY, {"versions": "count(*)", "newest": newest})
         self.current.merge(plays.selectExpr(*PLAY_KEY, "versions", "newest.*"), batch_id)

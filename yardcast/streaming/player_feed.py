@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from yardcast.operators.features import FEATURES, play_features
+from yardcast.operators.features import FEATURES
 from yardcast.operators.frames import cached
 from yardcast.schema import PLAY_KEY, TABLES, key_schema
 from yardcast.sources.workspace import Workspace
 from yardcast.streaming.consumer import Consumer
-from yardcast.streaming.sinks import BatchLog, History, KeyedTable, SeenIds
+from yardcast.streaming.play_totals import PlayTotals
+from yardcast.streaming.sinks import BatchLog, KeyedTable, SeenIds
 
 MAX_DELAY_MINUTES = 10
 
@@ -25,7 +26,7 @@ class PlayAssembler(Consumer):
         super().__init__(out)
         schema = {**key_schema(PLAY_KEY), "row_count": "bigint", **FEATURES}
         self.features = KeyedTable(out, "features", schema, PLAY_KEY)
-        self.received = History(out, "received_rows", TABLES["player_feed"])
+        self.plays = PlayTotals(out)
         self.late = BatchLog(out, "late_rows", TABLES["player_feed"])
         self.seen = SeenIds(out, "row_order")
         delay = "unix_micros(arrived_at) - unix_micros(sent_at)"
@@ -37,8 +38,7 @@ class PlayAssembler(Consumer):
             self.seen.append(messages, batch_id)
             self.late.append(messages.where(self._is_late), batch_id)
             on_time = messages.where(f"NOT {self._is_late}")
-            rows = self.received.append_and_recall(on_time, batch_id, PLAY_KEY, "row_order")
-        self.features.merge(play_features(rows, also={"row_count": "count(*)"}), batch_id)
+            self.features.merge(self.plays.add(on_time, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read()

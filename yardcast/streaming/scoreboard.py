@@ -2,44 +2,54 @@
 
 from pyspark.sql import DataFrame
 
-from yardcast.operators.evaluation import MEAN_SCORE, with_scores
-from yardcast.operators.forecasts import FORECAST_KEY, counted_forecasts
-from yardcast.operators.frames import summarise
+from yardcast.operators.evaluation import with_scores
+from yardcast.operators.forecasts import counted_forecasts
+from yardcast.operators.frames import extend, summarise
+from yardcast.operators.groups import align
 from yardcast.schema import PLAY_KEY, key_schema
 from yardcast.sources.workspace import Workspace
 from yardcast.streaming.consumer import Consumer
-from yardcast.streaming.sinks import History, KeyedTable, near_ids
+from yardcast.streaming.sinks import KeyedTable, near_ids
 
-_BY_GAME = ("forecaster", "game_id")
-_FORECAST_SCORE = {
-    "forecast_id": "bigint",
-    **key_schema(PLAY_KEY),
-    "forecaster": "string",
-    "score": "double",
-}
-_GAME_SCORE = {"forecaster": "string", "game_id": "bigint", "plays": "bigint", "crps": "double"}
+# Scores are kept in fixed point, so taking one back out of a total leaves no trace.
+_SCORE, _TOTAL = "decimal(26, 24)", "decimal(38, 24)"
+
+_BY_GAME = {"game_id": "bigint", "forecaster": "string"}
+_BY_PLAY = {**key_schema(PLAY_KEY), "forecaster": "string"}
 
 
 class Scoreboard(Consumer):
     """Keeps each forecaster's mean score in each game, counting a play's newest valid forecast.
 
-    A forecast is scored once, on arrival, and only that number is remembered.
+    A forecast is scored once, on arrival. A batch looks up only the scores that it replaces, and
+    adds the difference to the totals of their games, so it never reads the rest of a game.
     """
 
     name = "scores"
 
     def __init__(self, out: Workspace, labels: DataFrame):
         super().__init__(out)
-        self.games = KeyedTable(out, "game_scores", _GAME_SCORE, _BY_GAME)
-        self._scores = History(out, "forecast_scores", _FORECAST_SCORE)
+        totals = {"plays": "bigint", "total": _TOTAL}
+        scores = {**_BY_PLAY, "forecast_id": "bigint", "score": _SCORE}
+        self._games = KeyedTable(out, "game_scores", _BY_GAME | totals, [*_BY_GAME], sums=[*totals])
+        self._scores = KeyedTable(out, "forecast_scores", scores, [*_BY_PLAY], "forecast_id")
         self._labels = labels
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        labels = self._labels.where(near_ids(batch, "game_id"))
+        labels = self._labels
+        for column in PLAY_KEY:
+            labels = labels.where(near_ids(batch, column))
         scored = with_scores(counted_forecasts(batch), labels)
-        versions = self._scores.append_and_recall(scored, batch_id, _BY_GAME, "forecast_id")
-        newest = summarise(versions, FORECAST_KEY, {"score": "max_by(score, forecast_id)"})
-        self.games.merge(summarise(newest, _BY_GAME, MEAN_SCORE), batch_id)
+        added = self._scores.merge(extend(scored, {"score": f"CAST(score AS {_SCORE})"}), batch_id)
+
+        earlier = self._scores.before(added, batch_id)
+        replaced = earlier.selectExpr(*_BY_PLAY, "struct(forecast_id, score) AS old")
+        both = align(added, replaced, [*_BY_PLAY], "left")
+        newer = both.where("old IS NULL OR forecast_id > old.forecast_id")
+        changes = {"plays": "count_if(old IS NULL)", "total": "sum(score - coalesce(old.score, 0))"}
+        games = summarise(newer, [*_BY_GAME], changes)
+        self._games.merge(extend(games, {"total": f"CAST(total AS {_TOTAL})"}), batch_id)
 
     def result(self) -> DataFrame:
-        return self.games.read()
+        mean = "double(total) / plays AS crps"
+        return self._games.read().selectExpr("forecaster", "game_id", "plays", mean)

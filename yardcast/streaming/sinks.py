@@ -15,7 +15,8 @@ from yardcast.sources.workspace import Workspace, locate
 FAN_IN = 8
 
 # A lookup measures the ids of a batch in this many cells, and filters on this many ranges at most.
-_CELLS, _RANGES = 1024, 16
+_CELLS, _RANGES = 4096, 64
+_NOTHING = "false"
 _SMALL_ROW_GROUPS = {"parquet.block.size": 2**24}
 
 
@@ -31,24 +32,26 @@ class BatchLog:
         """Write one micro-batch's rows."""
         self.out.write(f"{self.name}/batch_id={batch_id}", rows.selectExpr(*self.schema))
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        if not self.out.exists(self.name):
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All stored rows, or those of one micro-batch."""
+        name = self.name if batch_id is None else f"{self.name}/batch_id={batch_id}"
+        if not self.out.exists(name):
             return small_table(self.out.spark, [], self.schema)
-        return self.out.read(self.name, self.schema)
+        return self.out.read(name, self.schema)
 
 
 class History:
     """What a stream has to remember, kept so that a batch's cost does not grow with it.
 
     Each micro-batch adds a *segment*, which is never changed. Whenever `FAN_IN` segments of one
-    size are complete, they are compacted into one, sorted by the lookup column. So the number of
-    live segments, and of times that a row is rewritten, is logarithmic in the number of batches,
-    and Parquet statistics let a lookup skip nearly all of a large segment.
+    size are complete, they are compacted into one. So the number of live segments, and of times
+    that a row is rewritten, is logarithmic in the number of batches. A compaction sorts by
+    ``order``, whose first columns let a lookup skip nearly all of a large segment. The whole of it
+    has to tell rows apart, so that the sort spreads even a hot key over its tasks.
     """
 
-    def __init__(self, out: Workspace, name: str, schema: Schema, lookup_by: str = "game_id"):
-        self.out, self.name, self.schema, self._lookup_by = out, name, schema, lookup_by
+    def __init__(self, out: Workspace, name: str, schema: Schema, order: Sequence[str]):
+        self.out, self.name, self.schema, self._order = out, name, schema, order
         self._written: set[str] = set()
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -59,22 +62,18 @@ class History:
             self._compact(batch_id)
         return self._read([segment])
 
-    def append_and_recall(
-        self, rows: DataFrame, batch_id: int, key: Sequence[str], slice_by: Sql
-    ) -> DataFrame:
-        """Append the rows, and return them with all earlier rows that share a key with them."""
-        added = self.append(rows, batch_id)
-        return added.unionByName(self.recall(added, batch_id, key, slice_by))
-
     def recall(
         self, rows: DataFrame, batch_id: int, key: Sequence[str], slice_by: Sql | None = None
     ) -> DataFrame:
-        """What earlier batches stored under the rows' keys, which include the lookup column."""
+        """What earlier batches stored under the rows' keys."""
         earlier = self._read(self.segments(batch_id))
         if batch_id == 0:
             return earlier
-        nearby = earlier.where(near_ids(rows, self._lookup_by))
-        return lookup_join(nearby, rows.select(*key).distinct(), key, slice_by, "left_semi")
+        for column in (name for name in key if self.schema[name] == "bigint"):
+            if (nearby := near_ids(rows, column)) == _NOTHING:
+                return self._read([])
+            earlier = earlier.where(nearby)
+        return lookup_join(earlier, rows.select(*key).distinct(), key, slice_by, "left_semi")
 
     def read(self) -> DataFrame:
         """The rows of all batches that are completely written."""
@@ -103,7 +102,7 @@ class History:
         merged, *untouched = self.segments(batch_id + 1)
         live = [self._segment(batch_id, 1), *self.segments(batch_id)]
         parts = [segment for segment in live if segment not in untouched]
-        self._write(merged, self._reduce(self._read(parts)).orderBy(self._lookup_by))
+        self._write(merged, self._reduce(self._read(parts)).orderBy(*self._order))
         # The parts stay until the next compaction, for a replay and for readers that are under way.
         # Only segments that this run wrote are ever removed.
         for segment in self._written - {merged, *live}:
@@ -129,7 +128,7 @@ class SeenIds(History):
     """The ids that a stream has handled."""
 
     def __init__(self, out: Workspace, id_column: str):
-        super().__init__(out, "seen_ids", {id_column: "bigint"}, id_column)
+        super().__init__(out, "seen_ids", {id_column: "bigint"}, [id_column])
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Of rows with distinct ids, those that no earlier micro-batch appended."""
@@ -138,23 +137,42 @@ class SeenIds(History):
 
 
 class KeyedTable(History):
-    """A table with one row for each key. A merge adds a delta, and the newest row of a key wins."""
+    """A table with one row for each key, kept as partial aggregates that are merged on reading.
 
-    def __init__(self, out: Workspace, name: str, schema: Schema, key: Sequence[str]):
-        super().__init__(out, name, {**schema, "batch_id": "bigint"})
-        self._key = key
+    The columns in ``sums`` add up. The others come from the row that is greatest in ``newest_by``.
+    A key has at most one row in each segment, however much has arrived for it.
+    """
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert rows with distinct keys, in place of any stored rows with the same keys."""
-        self.append(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
+    def __init__(
+        self,
+        out: Workspace,
+        name: str,
+        schema: Schema,
+        key: Sequence[str],
+        newest_by: str = "batch_id",
+        sums: Sequence[str] = (),
+    ):
+        super().__init__(out, name, {**schema, "batch_id": "bigint"}, key)
+        others = ", ".join(name for name in self.schema if name not in (*key, *sums))
+        self._merged = {"newest": f"max_by(struct({others}), {newest_by})"}
+        self._merged |= {name: f"sum({name})" for name in sums}
+
+    def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, which have distinct keys, and return them as stored."""
+        stamped = rows.selectExpr("*", f"{batch_id}L AS batch_id")
+        return self.append(stamped, batch_id).drop("batch_id")
+
+    def before(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The row that each of the rows' keys had when the batch began, if it had one."""
+        return self._reduce(self.recall(rows, batch_id, self._order)).drop("batch_id")
 
     def read(self) -> DataFrame:
         """The current row of each key."""
         return self._reduce(super().read()).drop("batch_id")
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
-        newest = {"newest": f"max_by(struct({', '.join(self.schema)}), batch_id)"}
-        return summarise(rows, self._key, newest).select("newest.*")
+        merged = summarise(rows, self._order, self._merged)
+        return merged.selectExpr("*", "newest.*").selectExpr(*self.schema)
 
 
 def near_ids(rows: DataFrame, column: str) -> Sql:
@@ -165,7 +183,7 @@ def near_ids(rows: DataFrame, column: str) -> Sql:
     ends = {"low": f"min({column})", "high": f"max({column})"}
     low, high = summarise(rows, [], ends).first()
     if low is None:
-        return "false"
+        return _NOTHING
     cells = rows.selectExpr(column, f"{column} div {(high - low) // _CELLS + 1}L AS cell")
     spans = sorted(summarise(cells.dropna(), ["cell"], ends).collect())
     gaps = sorted(range(1, len(spans)), key=lambda n: spans[n - 1].high - spans[n].low)
