@@ -7,6 +7,7 @@ from yardcast.functions.sql import named
 from yardcast.operators import cleaning, pressure
 from yardcast.operators.groups import Groups
 from yardcast.schema import PLAY_KEY
+from yardcast.sources.play_table import read_plays
 from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace
 
@@ -41,7 +42,7 @@ def clean_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes ``cleaned``, with the input columns beside the new ones. What cannot be derived stays
     null; nothing is filled, scaled or rounded.
     """
-    rows = pressure.clean_rows(read_table(spark, data_dir, "tracking"))
+    rows = read_plays(spark, data_dir).apply(pressure.clean_rows)
     cleaned = Workspace.open(spark, out_dir).save("cleaned", rows)
     derived = _ROLES + _FRAME + _SITUATION + _PROFILE + _CONDITIONS + _DISPLACEMENTS + _POSITIONS
     return cleaned.selectExpr("row_order", *PLAY_KEY, "player_id", *derived, *_OFFSETS)

@@ -6,13 +6,14 @@ from yardcast.functions.distributions import one_hot, step_cdf
 from yardcast.operators import examples, features, pressure
 from yardcast.operators.frames import extend
 from yardcast.schema import PLAY_KEY
+from yardcast.sources.play_table import read_plays
 from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace
 
 
 def play_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse player rows into each play's 44 features and its label. Writes ``features``."""
-    plays = features.play_features(read_table(spark, data_dir, "tracking"))
+    plays = read_plays(spark, data_dir).apply(features.play_features)
     return Workspace.open(spark, out_dir).save("features", plays)
 
 

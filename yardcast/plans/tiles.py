@@ -6,6 +6,7 @@ from yardcast.operators import examples, tiles
 from yardcast.operators.frames import spread
 from yardcast.operators.tiles import TileGrid
 from yardcast.schema import PLAY_KEY
+from yardcast.sources.play_table import read_plays
 from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace
 
@@ -29,9 +30,10 @@ def play_tiles(
     Writes ``tiles``, and the plays without exactly one carrier row to ``plays_without_tile``.
     """
     out = Workspace.open(spark, out_dir)
-    rows = read_table(spark, data_dir, "tracking")
-    cells = tiles.draw_cells(rows, grid=TileGrid(reach_x, reach_y, cells_per_yard))
-    carriers = examples.play_labels(rows).select(*PLAY_KEY, "carrier_rows")
+    plays, grid = read_plays(spark, data_dir), TileGrid(reach_x, reach_y, cells_per_yard)
+    cells = plays.apply(lambda rows, groups: tiles.draw_cells(rows, groups, grid))
+    labels = plays.apply(lambda rows, _: examples.play_labels(rows))
+    carriers = labels.select(*PLAY_KEY, "carrier_rows")
     out.write("plays_without_tile", carriers.where("carrier_rows <> 1"))
     return out.save("tiles", tiles.entries(cells))
 

@@ -6,7 +6,9 @@ from yardcast.models.repeated_holdout import save_round_examples
 from yardcast.operators import cleaning, examples, sampling, tiles
 from yardcast.operators.frames import summarise
 from yardcast.operators.groups import Groups
+from yardcast.plans import ingestion
 from yardcast.schema import GAME_KEY, PLAY_KEY
+from yardcast.sources.play_table import read_plays
 from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace
 
@@ -19,9 +21,22 @@ def assemble_examples(spark: SparkSession, data_dir: str, out_dir: str | None =
     Writes ``examples`` by side, and the other plays with their verdict to ``left_out``.
     """
     out = Workspace.open(spark, out_dir)
-    rows, lists = read_table(spark, data_dir, "tracking"), read_table(spark, data_dir, "game_lists")
-    out.write("left_out", examples.unusable_plays(rows))
-    return out.save("examples", examples.listed_examples(rows, lists), partition_by=["side"])
+    plays, lists = read_plays(spark, data_dir), read_table(spark, data_dir, "game_lists")
+    out.write("left_out", plays.apply(lambda rows, _: examples.unusable_plays(rows)))
+    listed = plays.apply(lambda rows, groups: examples.listed_examples(rows, lists, groups))
+    return out.save("examples", listed, partition_by=["side"])
+
+
+def bucketed_examples(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Store the player rows by play, and assemble the examples from there without a shuffle.
+
+    Writes the tables of ``bucket_tracking`` and of ``assemble_examples`` to one folder.
+    """
+    folder = Workspace.open(spark, out_dir).root
+    ingestion.bucket_tracking(spark, data_dir, folder, buckets)
+    return assemble_examples(spark, folder, folder)
 
 
 def round_training_sets(

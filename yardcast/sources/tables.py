@@ -17,7 +17,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return rows.drop(*(column for column in rows.columns if column not in TABLES[name]))
 
 
 def stream_table(
