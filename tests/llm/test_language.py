@@ -80,3 +80,34 @@ def test_held_out_documents_are_recognised_and_teach_nothing(spark, sample_dir,
     spoilt = extend(read_corpus(spark, sample_dir), {"lang": f"if({HELD_OUT}, 'xx', lang)"})
     spoilt.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(jobs.document_languages(spark, str(tmp_path)).collect()) == rows
+
+
+def test_a_few_words_before_a_long_row_of_numbers_teach_their_language(spark):
+    numbers = " ".join(map(str, range(20_000)))
+    docs = documents(spark, [f"{prose(n, 4)} {numbers}" for n in range(10)], lang="en")
+    rows = language.identify_languages(docs, language.fit_language_model(docs)).collect()
+    assert [row.lang_pred for row in rows] == ["en"] * 10
+
+
+def test_a_prediction_is_the_expected_share_over_all_label_sequences(model):
+    words = ["ok", "lomi", "q", "örы", "ok"]
+    scores = np.hstack([model.scores(model.features(column([word]))) for word in words])
+    paths = np.array(list(product(range(2), repeat=5)))
+    steps = model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    odds = np.exp(scores[paths, range(5)].sum(axis=1) + steps)
+    share = np.average(paths.mean(axis=1), weights=odds)
+    found = model.predict(column(["neighbour", "OK, lomi 7 q-Örы ok"]))
+    assert found["lang_pred"][1] == ("bb" if share > 0.5 else "aa")
+    assert found["score"][1] == pytest.approx(max(share, 1 - share))
+
+
+def test_equal_shares_go_to_the_first_language():
+    blank = language.LanguageModel.untrained(["aa", "bb"], np.zeros(0, np.int64))
+    found = blank.predict(column(["any words"]))
+    assert (found["lang_pred"][0], found["score"][0]) == ("aa", 0.5)
+
+
+def test_labels_that_are_no_languages_are_refused(spark):
+    docs = documents(spark, ["word"] * (language.MAX_LANGUAGES + 1))
+    with pytest.raises(ValueError, match="no language code"):
+        language.fit_language_model(extend(docs, {"lang": "string(doc_id)"}))

@@ -3,12 +3,14 @@
 A word is described by its affixes, its character n-grams and its entry in a learned lexicon.
 Learned transitions say how readily a text switches language, and forward-backward gives every word
 a probability for each language. Documents carry only one label, so the field is trained on
-code-switched text that is spliced together from runs of their words.
+code-switched text that is spliced together from runs of their words. A few tasks each learn from a
+share of the runs, and their weights are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,15 +23,15 @@ from pyspark.sql import functions as F
 from yardcast.functions.draws import uniform
 from yardcast.functions.sql import double
 from yardcast.llm import crf, ragged
-from yardcast.llm.corpus import Columns, map_texts, use_all_cores
-from yardcast.llm.words import PlacedWords, code_points, extend_hashes, letter_words
-from yardcast.operators.frames import extend
-from yardcast.operators.tasks import ship
+from yardcast.llm.corpus import Columns, arrow_schema, map_texts, text_slices, use_all_cores
+from yardcast.llm.words import PlacedWords, Words, code_points, extend_hashes, letter_words
+from yardcast.operators.frames import extend, summarise
+from yardcast.operators.tasks import map_batches, ship
+from yardcast.sources.workspace import Workspace
 
 UNDETERMINED = "und"
-SAMPLE_PASSAGES = 4000
-PASSAGE_CHARS = 400
-# The weights are broadcast, and take about 0.6 MB for each language.
+SAMPLE_DOCUMENTS = 4000
+# The weights are broadcast, and take at most 1 MB for each language.
 MAX_LANGUAGES = 256
 
 PREDICTION = {
@@ -42,13 +44,18 @@ _HASH_BITS = 17
 _NGRAM_LENGTHS = (1, 2, 3)
 # Affixes of two letters are among the trigrams, which see the borders of a word.
 _AFFIX_LENGTHS = (1, 3, 4)
-_LEXICON_MIN_COUNT = 3
+# A word has weights of its own if it is this frequent. The share bounds the size of the lexicon.
+_LEXICON_MIN_COUNT, _LEXICON_MIN_SHARE = 3, 2**-17
 
 _MEAN_RUN_WORDS = 12
 _TRAINING_CHAIN_WORDS = 32
-_BATCH_WORDS = 2048
-_STEPS = 120
+_BATCH_RUNS = 170
 _LEARNING_RATE = 0.15
+_SHARDS = 4
+# A sample of fewer characters is cut up again and again, but not more than so many times.
+_LEAST_TRAINING_CHARS, _MOST_PASSES = 4_000_000, 200
+
+_RUNS = {"turn": "bigint", "label": "bigint", "words": "array<binary>"}
 
 
 class Features(NamedTuple):
@@ -63,10 +70,17 @@ class LanguageModel:
     """A trained field. It knows no language if there was nothing to learn from."""
 
     languages: list[str]
-    lexicon: pa.Array
+    # The hashes of the frequent words, in order.
+    lexicon: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
+    @classmethod
+    def untrained(cls, languages: list[str], lexicon: np.ndarray) -> LanguageModel:
+        """A field that only leans towards staying in one language."""
+        weights = np.zeros((len(languages), 2**_HASH_BITS + len(lexicon) + 1), np.float32)
+        return cls(languages, lexicon, weights, np.eye(len(languages)))
+
     def features(self, vocabulary: pa.Array) -> Features:
         """The hashed n-grams and affixes of each word, and its lexicon entry."""
         points, offsets = code_points(vocabulary)
@@ -83,7 +97,9 @@ class LanguageModel:
             long = np.flatnonzero(sizes >= n)
             pairs.append((long, columns[n + 1][starts[long] - 1]))
             pairs.append((long, columns[n + 1][starts[long] + sizes[long] - n]))
-        entries = pc.index_in(vocabulary, self.lexicon).fill_null(len(self.lexicon)).to_numpy()
+        whole = _word_hashes(vocabulary)
+        place, beyond = (self.lexicon.searchsorted(whole, side) for side in ("left", "right"))
+        entries = np.where(place < beyond, place, len(self.lexicon))
         pairs.append((np.arange(len(sizes)), 2**_HASH_BITS + entries))
         return Features(*map(np.concatenate, zip(*pairs)))
 
@@ -122,21 +138,23 @@ class LanguageModel:
         return ragged.to_lists(spans, ragged.offsets_of(counts))
 
 
-def fit_language_model(docs: DataFrame, sample_passages: int = SAMPLE_PASSAGES) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of documents; those that lack either are passed over.
+def fit_language_model(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
+    """Learn from the documents that have a ``lang``, and a letter in their ``text``.
 
-    The field is fitted on at most ``sample_passages`` passages of `PASSAGE_CHARS` characters, in
-    equal numbers for each language. They are drawn by hash, so a rerun gives the same model.
+    The field is fitted on the whole texts of at most ``sample_documents`` of them, in equal numbers
+    for each language. They are drawn by hash, so a rerun gives the same model, and a repeated row
+    counts once. No text reaches the driver, however long it is.
     """
-    sample = _sample_passages(docs, sample_passages)
-    counts, codes, vocabulary = letter_words(sample["passage"].combine_chunks()).words
-    languages, of_passage = np.unique(sample["lang"].to_numpy()[counts > 0], return_inverse=True)
-    lexicon = vocabulary.filter(np.bincount(codes) >= _LEXICON_MIN_COUNT)
-    weights = np.zeros((len(languages), 2**_HASH_BITS + len(lexicon) + 1), np.float32)
-    model = LanguageModel(list(languages), lexicon, weights, np.eye(len(languages)))
-    if len(codes):
-        _train(model, vocabulary.take(codes), np.repeat(of_passage, counts[counts > 0]))
-    return model
+    with Workspace.scratch(docs.sparkSession) as work:
+        drawn = work.settle("sample", _draw_documents(docs, sample_documents))
+        sizes = drawn.selectExpr("turn", "lang", "length(text) AS chars")
+        chosen = sizes.orderBy("turn").take(sample_documents)
+        if not chosen:
+            return LanguageModel.untrained([], np.zeros(0, np.int64))
+        sample = use_all_cores(drawn.where(f"turn <= {double(chosen[-1].turn)}"), "turn")
+        languages, lexicon = sorted({row.lang for row in chosen}), _lexicon(sample, work)
+        passes = math.ceil(_LEAST_TRAINING_CHARS / sum(row.chars for row in chosen))
+        return _train(_cut_runs(sample, languages, min(passes, _MOST_PASSES)), languages, lexicon)
 
 
 def identify_languages(
@@ -147,7 +165,7 @@ def identify_languages(
     ``lang_pred`` is the language with the greatest expected share of the words, and ``score`` that
     share; a tie goes to the first name. ``spans`` are the runs of words in one language, in code
     points with exclusive ends. A text that is null or has no letter is `UNDETERMINED` with score 0,
-    and so is every text if the model knows no language.
+    and so is every text if the model knows no language. A very long text is one chain in one task.
     """
     shipped = ship(docs.sparkSession, model)
     return map_texts(
@@ -155,41 +173,100 @@ def identify_languages(
     )
 
 
-def _sample_passages(docs: DataFrame, size: int) -> pa.Table:
-    labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
+def _draw_documents(docs: DataFrame, size: int) -> DataFrame:
+    """About so many documents, each with the ``turn`` at which it was drawn."""
+    labelled = docs.where(docs["lang"].isNotNull() & docs["text"].rlike(r"\p{L}"))
     languages = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it is no language code")
-    counted = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(languages)), "lang")
+    sizes = F.broadcast(docs.sparkSession.createDataFrame(languages))
+    counted = labelled.select("doc_id", "text", "lang").join(sizes, "lang")
     # About n documents of each language have a turn below n.
-    drawn = extend(counted, {"turn": f"{uniform('language sample', 0, 'doc_id')} * count"})
-    chosen = drawn.where(f"turn < {double(size / max(len(languages), 1))} AND text IS NOT NULL")
-    start = f"{uniform('passage', 0, 'doc_id')} * greatest(length(text) - {PASSAGE_CHARS}, 0)"
-    passage = f"substring(text, 1 + int({start}), {PASSAGE_CHARS}) AS passage"
-    passages = chosen.selectExpr("turn", "lang", passage)
-    return passages.orderBy(*passages.columns).limit(size).toArrow()
-
-
-def _train(model: LanguageModel, words: pa.Array, labels: np.ndarray) -> None:
-    """Raise the conditional likelihood of freshly spliced chains, by AdaGrad."""
-    random = np.random.default_rng(0)
-    weight_squares, transition_squares = map(np.ones_like, (model.weights, model.transitions))
-    for _ in range(_STEPS):
-        runs = random.geometric(1 / _MEAN_RUN_WORDS, _BATCH_WORDS // _MEAN_RUN_WORDS)
-        spliced = np.repeat(random.integers(len(words), size=len(runs)), runs)
-        spliced = (spliced + ragged.places_of(runs)) % len(words)
-        chains = crf.chain_lengths(np.array([len(spliced)]), _TRAINING_CHAIN_WORDS)
-        features = model.features(words.take(spliced))
-        chances, expected = crf.forward_backward(model.scores(features), chains, model.transitions)
-
-        truth = np.eye(len(model.languages))[:, labels[spliced]]
-        slots, touched = ragged.number_values(features.column)
-        slopes = np.stack([np.bincount(slots, row.take(features.word)) for row in truth - chances])
-        touched = touched.to_numpy()
-        weight_squares[:, touched] += slopes**2
-        model.weights[:, touched] += _LEARNING_RATE * slopes / np.sqrt(weight_squares[:, touched])
-
-        followers = np.flatnonzero(ragged.places_of(chains))
-        slopes = truth[:, followers - 1] @ truth[:, followers].T - expected
-        transition_squares += slopes**2
-        model.transitions += _LEARNING_RATE * slopes / np.sqrt(transition_squares)
+    drawn = extend(counted, {"turn": f"{uniform('language sample', 0, 'doc_id', 'text')} * count"})
+    chosen = drawn.where(f"turn < {double(size / max(len(languages), 1))}")
+    return chosen.select("turn", "lang", "text").distinct()
+
+
+def _word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    each_once = Words(np.array([len(vocabulary)]), np.arange(len(vocabulary)), vocabulary)
+    return each_once.hashes().view(np.int64)
+
+
+def _lexicon(sample: DataFrame, work: Workspace) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches):
+            _, codes, vocabulary = letter_words(texts).words
+            yield pa.record_batch({"word": _word_hashes(vocabulary), "uses": np.bincount(codes)})
+
+    tallies = map_batches(sample.select("text"), count, {"word": "bigint", "uses": "bigint"})
+    words = work.settle("words", summarise(tallies, ["word"], {"uses": "sum(uses)"}))
+    (total,) = words.selectExpr("coalesce(sum(uses), 0)").first()
+    frequent = words.where(f"uses >= {double(max(_LEXICON_MIN_COUNT, _LEXICON_MIN_SHARE * total))}")
+    return np.sort(frequent.toArrow()["word"].to_numpy())
+
+
+def _cut_runs(sample: DataFrame, languages: list[str], passes: int) -> DataFrame:
+    """Cut all of each text into runs of words, in each pass at other places that hashes choose."""
+    layout = arrow_schema(_RUNS)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_slices(batches):
+            counts, codes, vocabulary = letter_words(texts).words
+            owners, places = ragged.owners_of(counts), ragged.places_of(counts).astype(np.uint64)
+            seeds = rows["seed"].to_numpy().view(np.uint64)[owners]
+            draws = (extend_hashes(extend_hashes(seeds, places), seeds) >> 8).astype(np.int64)
+            turns, lots = np.divmod(draws, _MEAN_RUN_WORDS)
+            firsts = np.flatnonzero((lots == 0) | (places == 0))
+            labels = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()[owners[firsts]]
+            words = ragged.to_lists(vocabulary.take(codes), np.append(firsts, len(codes)))
+            yield pa.record_batch([turns[firsts], labels, words], list(_RUNS)).cast(layout)
+
+    copies = sample.selectExpr("*", f"explode(sequence(1, {passes})) AS pass")
+    return map_batches(extend(copies, {"seed": "xxhash64(turn, lang, pass)"}), cut, _RUNS)
+
+
+def _train(runs: DataFrame, languages: list[str], lexicon: np.ndarray) -> LanguageModel:
+    """Let each shard learn from its runs, in the order of their turns, and average the fields."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = LanguageModel.untrained(languages, lexicon)
+        squares = np.ones_like(own.weights), np.ones_like(own.transitions)
+        for batch in batches:
+            for start in range(0, len(batch), _BATCH_RUNS):
+                _step(own, batch.slice(start, _BATCH_RUNS), *squares)
+        rows = np.hstack([own.transitions, own.weights], dtype=np.float32)
+        yield pa.record_batch({"label": range(len(rows)), "row": [row.tobytes() for row in rows]})
+
+    dealt = runs.repartitionById(_SHARDS, F.expr(f"int(pmod(xxhash64(turn), {_SHARDS}))"))
+    schema = {"label": "bigint", "row": "binary"}
+    model = LanguageModel.untrained(languages, lexicon)
+    totals = np.zeros((len(languages), len(languages) + model.weights.shape[1]))
+    for label, row in map_batches(dealt.sortWithinPartitions("turn"), learn, schema).collect():
+        totals[label] += np.frombuffer(row, np.float32)
+    model.transitions[:], model.weights[:] = np.hsplit(totals / _SHARDS, [len(languages)])
+    return model
+
+
+def _step(
+    model: LanguageModel,
+    runs: pa.RecordBatch,
+    weight_squares: np.ndarray,
+    transition_squares: np.ndarray,
+) -> None:
+    """Raise the conditional likelihood of the chains that some runs splice into, by AdaGrad."""
+    labels = runs["label"].to_numpy().repeat(runs["words"].value_lengths())
+    chains = crf.chain_lengths(np.array([len(labels)]), _TRAINING_CHAIN_WORDS)
+    features = model.features(runs["words"].flatten())
+    chances, expected = crf.forward_backward(model.scores(features), chains, model.transitions)
+
+    truth = np.eye(len(model.languages))[:, labels]
+    slots, touched = ragged.number_values(features.column)
+    slopes = np.stack([np.bincount(slots, row.take(features.word)) for row in truth - chances])
+    touched = touched.to_numpy()
+    weight_squares[:, touched] += slopes**2
+    model.weights[:, touched] += _LEARNING_RATE * slopes / np.sqrt(weight_squares[:, touched])
+
+    followers = np.flatnonzero(ragged.places_of(chains))
+    slopes = truth[:, followers - 1] @ truth[:, followers].T - expected
+    transition_squares += slopes**2
+    model.transitions += _LEARNING_RATE * slopes / np.sqrt(transition_squares)
