@@ -3,11 +3,15 @@
 The insults and threats here are made up for the tests.
 """
 
+import math
+from itertools import product
+
 import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, column, documents, prose, stored
-from yardcast.llm import jobs, toxicity
+from yardcast.llm import jobs, toxic_grammar, toxicity
+from yardcast.llm.corpus import HELD_OUT
 from yardcast.llm.transducers import Arc, Transducer
 
 MODEL = toxicity.ToxicityModel()
@@ -41,6 +45,24 @@ def test_a_composition_feeds_one_output_into_the_next():
         ("I will kill the old process.", 0, False),
         ("Smoking can kill you.", 0, False),
         ("You stupid loser, I'll hurt you", 8, True),
+        ("No, you are an idiot.", 2, True),
+        ("I will kill your family.", 4, True),
+        ("I will not hurt your whole family.", 0.08, False),
+        ("I will kill it, you know.", 0, False),
+        ("Like I said you are an idiot and I will kill you.", 6, True),
+        ("Sam said hello and I'll kill you.", 4, True),
+        ("Sam said, I will kill you.", 0.2, False),
+        ("Sam said you are stupid and dumb.", 0.2, False),
+        ("Du bist ein Trottel.", 2, True),
+        ("Du bist kein Trottel.", 0.04, False),
+        ("Ich werde dich töten.", 4, True),
+        ("Ich werde den Prozess töten.", 0, False),
+        ("Je vais te tuer.", 4, True),
+        ("Je ne vais pas te tuer.", 0.08, False),
+        ("Sam a dit que tu es un crétin.", 0.1, False),
+        ("Te voy a matar.", 4, True),
+        ("Mañana te mataré.", 4, True),
+        ("Nunca te mataré.", 0.08, False),
     ],
 )
 def test_a_clause_is_weighed_by_its_context(text, evidence, is_toxic):
@@ -49,6 +71,46 @@ def test_a_clause_is_weighed_by_its_context(text, evidence, is_toxic):
     assert (found["score"][0] >= 0.5) == is_toxic
 
 
+def test_a_clause_weighs_the_sum_of_all_its_paths():
+    random, grammar, matched = np.random.default_rng(0), MODEL.grammar, 0
+
+    def path_weight(path):
+        state, weight = 0, math.prod(own for _, own in path)
+        for symbol, _ in path:
+            if (state, symbol) not in grammar.arcs:
+                return 0
+            _, state, factor = grammar.arcs[state, symbol]
+            weight *= factor
+        return weight * (state in grammar.final)
+
+    for _ in range(300):
+        roles = random.choice([*toxic_grammar.WORD_ROLES, "word", "quote", "pause"], 9).tolist()
+        lattice = [{r: 0.5, "word": 1} if r in toxic_grammar.OFFENDING else {r: 1} for r in roles]
+        weights = {path: path_weight(path) for path in product(*(own.items() for own in lattice))}
+        assert grammar.weigh(lattice) == pytest.approx(sum(weights.values()))
+        for path in filter(weights.get, weights):
+            assert sum(symbol in toxic_grammar.OFFENDING for symbol, _ in path) == 1
+            matched += 1
+    assert matched > 100
+
+
+def test_a_long_unspaced_clause_is_learned_and_one_toxic_label_outweighs_a_clean_one(spark):
+    clause = "你这个" * 20
+    texts = [f"{prose(n, 5)} {clause}" for n in range(15)] * 2 + [prose(n, 60) for n in range(70)]
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id < 15) AS toxic")
+    assert toxicity.fit_toxicity_model(documents(spark, texts), labels).words == {clause: 15 / 17}
+
+
+def test_held_out_labels_teach_nothing(spark, tmp_path):
+    docs = documents(spark, [prose(n, 30) for n in range(150)])
+    marked = docs.selectExpr("* EXCEPT (text)", f"text || if({HELD_OUT}, ' grub', '') AS text")
+    marked.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = docs.selectExpr("doc_id", "1 AS quality", f"int({HELD_OUT}) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert "grub" in toxicity.fit_toxicity_model(marked, labels).words
+    assert {row.score for row in jobs.toxicity_scores(spark, str(tmp_path)).collect()} == {0}
+
+
 def test_clauses_are_found_at_the_end_of_a_long_text_and_nowhere_in_odd_ones(spark):
     long = f"😀 {prose(0, 100_000)}. You idiot! Bye"
     rows = sorted(toxicity.score_toxicity(documents(spark, [*ODD_TEXTS, long]), MODEL).collect())

@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from yardcast.functions.sql import array_of, double, only_if
 from yardcast.llm import ragged
@@ -16,14 +15,11 @@ from yardcast.operators.tasks import map_batches
 from yardcast.sources.workspace import Workspace
 
 STEM_LENGTHS = range(3, 9)
-# The lexicon is part of the model that every task gets, and keeps the most significant terms.
-MAX_TERMS = 5000
 
 # An insult is at least this many times as frequent in toxic text as in clean text,
 _MIN_RATIO = 20
 # by a margin that chance gives to about one term in a million: the log of a likelihood ratio.
 _MIN_SIGNIFICANCE = 12
-_MAX_WORD_LETTERS = 40
 _USES = {"word": "string", "toxic": "bigint", "clean": "bigint"}
 
 
@@ -32,7 +28,8 @@ def learn_insults(
 ) -> tuple[dict[str, float], dict[str, float]]:
     """The words and the stems that mark ``toxic`` texts, each with its smoothed precision.
 
-    A word counts once in a document, so that one text full of it proves nothing.
+    A word counts once in a document, so that one text full of it proves nothing. Every term that
+    passes the tests is kept, whatever its length, so ``labelled`` has to be a bounded sample.
     """
     totals = {"toxic": "sum(toxic)", "clean": "sum(clean)"}
     uses = map_batches(labelled.select("text", "toxic"), _count_uses, _USES)
@@ -43,7 +40,7 @@ def learn_insults(
 
     stems = (only_if(f"length(word) > {n}", f"left(word, {n}) || '*'") for n in STEM_LENGTHS)
     forms = f"explode(array_compact({array_of(['word', *stems])})) AS term"
-    listed = words.where(f"length(word) <= {_MAX_WORD_LETTERS}").selectExpr(forms, *totals)
+    listed = words.selectExpr(forms, *totals)
     share = double(in_toxic / (in_toxic + in_clean))
     tests = {
         "uses": "toxic + clean",
@@ -55,7 +52,7 @@ def learn_insults(
         f"toxic * (1 - {share}) >= {_MIN_RATIO} * clean * {share}"
         f" AND significance >= {_MIN_SIGNIFICANCE}"
     )
-    best = telling.orderBy(F.desc("significance"), "term").select("term", "weight").take(MAX_TERMS)
+    best = sorted(telling.select("term", "weight").collect())
     return (
         {term: weight for term, weight in best if not term.endswith("*")},
         {term[:-1]: weight for term, weight in best if term.endswith("*")},

@@ -9,30 +9,55 @@ from functools import reduce
 
 from yardcast.llm.transducers import Arc, Transducer
 
-# What words are read as.
-WORD, INSULT, VIOLENCE, QUOTE = "word", "insult", "violence", "quote"
+# What words and marks are read as.
+WORD, INSULT, VIOLENCE, QUOTE, PAUSE = "word", "insult", "violence", "quote", "pause"
 INTENSIFIER, INTENT, PERSON, NEGATION, REPORT = "intensifier", "intent", "person", "not", "report"
+# Violence in a form that announces itself, and a pronoun that stands before the verb it suffers.
+VOW, OBJECT = "vow", "object"
+# The speaker, the speaker with an intent, and a word that begins a new statement.
+SELF, PLEDGE, JOINER = "self", "pledge", "joiner"
 # What the transducers make of them.
 ABUSE, THREAT, ATTACK = "abuse", "threat", "attack"
 
-# The built-in words by role. Insults in other languages are learned from labels.
+OFFENDING = (INSULT, VIOLENCE, VOW)
+
+# The built-in words by role, in English, German, French and Spanish. Labels teach more insults.
 WORD_ROLES = {
     INSULT: "idiot idiots moron morons stupid dumb loser losers scum pathetic worthless disgusting "
-    "imbecile cretin jerk bastard bitch asshole",
-    VIOLENCE: "kill murder stab strangle shoot torture lynch hurt",
-    INTENSIFIER: "total complete utter absolute such damn fucking",
-    INTENT: "will i'll we'll gonna going shall should wanna go",
-    PERSON: "you you're yourself u he he's him she she's her they they're them dich toi tú",
+    "imbecile cretin jerk bastard bitch asshole "
+    "idioten dummkopf trottel arschloch abschaum dumm blöd "
+    "idiote imbécile crétin abruti connard salaud ordure stupide "
+    "idiota imbécil estúpido estúpida gilipollas cabrón escoria",
+    VIOLENCE: "kill murder stab strangle shoot torture lynch hurt "
+    "töten umbringen ermorden erschießen erstechen foltern "
+    "tuer assassiner poignarder étrangler torturer "
+    "matar asesinar apuñalar estrangular torturar",
+    VOW: "töte erschieße ersteche tuerai tuerons mataré mataremos",
+    INTENSIFIER: "total complete utter absolute such damn fucking "
+    "totaler verdammter verdammte sale pauvre maldito maldita puto",
+    INTENT: "will gonna going shall should wanna go werde werden sollte vais allons voy vamos",
+    PERSON: "you you're yourself u he he's him she she's her they they're them "
+    "family wife husband kids children mother father son daughter friends "
+    "du familie frau kinder mutter vater "
+    "tu t'es toi famille femme enfants mère père "
+    "tú eres usted familia esposa hijos madre padre",
+    OBJECT: "dich euch ihn te vous os",
     NEGATION: "not no never nobody isn't aren't wasn't weren't don't doesn't won't wouldn't "
-    "nicht kein keine nie pas jamais nunca",
-    REPORT: "said says called wrote claimed shouted quoted sagte nannte dit dijo llamó",
+    "nicht kein keine nie niemals pas jamais aucun nunca jamás nadie",
+    REPORT: "said says called wrote claimed shouted quoted "
+    "sagte sagt gesagt nannte schrieb dit disait écrit traité dijo dice llamó escribió",
+    SELF: "i i'm i've we ich wir je j'ai nous yo nosotros",
+    PLEDGE: "i'll we'll",
+    JOINER: "and but so und aber et mais y pero",
 }
 
 INTENSIFIED, AIMED, THREATENING, NEGATED, REPORTED = 1.5, 2.0, 4.0, 0.02, 0.05
 # How many words further an intent, a person or a negation still bears on an attack.
 REACH = 4
+# How many words may part a threat from its target, as in "hurt your whole family".
+TARGET_GAP = 2
 
-_ALPHABET = (WORD, QUOTE, *WORD_ROLES, ABUSE, THREAT, ATTACK)
+_ALPHABET = (WORD, QUOTE, PAUSE, *WORD_ROLES, ABUSE, THREAT, ATTACK)
 _DONE = ("done", 0)
 
 
@@ -43,7 +68,7 @@ def attack_grammar() -> Transducer:
         Transducer.from_rule(_ALPHABET, 1, _threat),
         Transducer.from_rule(_ALPHABET, ("open", 0), _target, lambda state: state == _DONE),
         Transducer.from_rule(_ALPHABET, 0, _negation),
-        Transducer.from_rule(_ALPHABET, (False, False), _reported_speech),
+        Transducer.from_rule(_ALPHABET, ("own", False), _reported_speech),
     )
     return reduce(Transducer.then, stages)
 
@@ -56,37 +81,54 @@ def _insult(intensified: bool, symbol: str) -> Arc:
 
 def _threat(intent: int, symbol: str) -> Arc | None:
     """Violence threatens only if it is announced, or opens the clause as a command."""
-    if symbol == VIOLENCE:
-        return Arc(THREAT, 0, THREATENING) if intent else None
-    return Arc(symbol, _countdown(intent, symbol, INTENT))
+    if symbol in (VIOLENCE, VOW):
+        return Arc(THREAT, 0, THREATENING) if intent or symbol == VOW else None
+    return Arc(symbol, _countdown(intent, symbol, INTENT, PLEDGE))
 
 
 def _target(state: tuple[str, int], symbol: str) -> Arc | None:
-    """Abuse weighs more after a person is named. A threat counts only if a person follows it."""
+    """Abuse weighs more after a person is named. A threat counts only if it has a target.
+
+    That is a person who follows it, or an object pronoun before it.
+    """
     phase, left = state
-    if symbol in (ABUSE, THREAT) and phase != "open":
+    if phase in ("open", "fronted"):
+        if symbol == ABUSE:
+            return Arc(ATTACK, _DONE, AIMED if left else 1.0)
+        if symbol == THREAT:
+            return Arc(ATTACK, _DONE if phase == "fronted" else ("awaiting", TARGET_GAP))
+        left = _countdown(left, symbol, PERSON, OBJECT)
+        is_fronted = symbol == OBJECT or (phase == "fronted" and 0 < left < REACH)
+        return Arc(symbol, ("fronted" if is_fronted else "open", left))
+    if symbol in (ABUSE, THREAT):
         return None
-    if symbol == ABUSE:
-        return Arc(ATTACK, _DONE, AIMED if left else 1.0)
-    if symbol == THREAT:
-        return Arc(ATTACK, ("awaiting", 1))
-    if phase == "open":
-        return Arc(symbol, (phase, _countdown(left, symbol, PERSON)))
-    if state == _DONE or symbol == PERSON:
+    if state == _DONE or symbol in (PERSON, OBJECT):
         return Arc(symbol, _DONE)
-    return Arc(symbol, (phase, left - 1)) if left else None
+    return Arc(symbol, (phase, left - 1)) if left and symbol not in (PAUSE, JOINER) else None
 
 
 def _negation(negated: int, symbol: str) -> Arc:
+    """A negation ends at a pause, so "No, you ..." denies nothing that follows."""
     weight = NEGATED if negated and symbol == ATTACK else 1.0
-    return Arc(symbol, _countdown(negated, symbol, NEGATION), weight)
+    return Arc(symbol, 0 if symbol == PAUSE else _countdown(negated, symbol, NEGATION), weight)
+
 
+def _reported_speech(state: tuple[str, bool], symbol: str) -> Arc:
+    """Quotations and the words of others weigh little.
 
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
-    reported, quoted = state
-    weight = REPORTED if (reported or quoted) and symbol == ATTACK else 1.0
-    return Arc(symbol, (reported or symbol == REPORT, quoted != (symbol == QUOTE)), weight)
+    What "I said" is still the speaker's own, and so is what follows "and I" in a report.
+    """
+    voice, quoted = state
+    in_report, is_speaker = voice in ("reported", "joined"), symbol in (SELF, PLEDGE)
+    weight = REPORTED if (in_report or quoted) and symbol == ATTACK else 1.0
+    if in_report and not (voice == "joined" and is_speaker):
+        voice = "joined" if symbol == JOINER else "reported"
+    elif symbol == REPORT and voice != "speaker":
+        voice = "reported"
+    else:
+        voice = "speaker" if is_speaker else "own"
+    return Arc(symbol, (voice, quoted != (symbol == QUOTE)), weight)
 
 
-def _countdown(left: int, symbol: str, trigger: str) -> int:
-    return REACH if symbol == trigger else max(left - 1, 0)
+def _countdown(left: int, symbol: str, *triggers: str) -> int:
+    return REACH if symbol in triggers else max(left - 1, 0)

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from yardcast.llm import ragged
 from yardcast.llm.corpus import Columns, map_texts, use_all_cores
 from yardcast.llm.insult_lexicon import learn_insults
-from yardcast.llm.toxic_grammar import INSULT, QUOTE, VIOLENCE, WORD, WORD_ROLES, attack_grammar
+from yardcast.llm.toxic_grammar import (
+    INSULT,
+    OFFENDING,
+    PAUSE,
+    QUOTE,
+    WORD,
+    WORD_ROLES,
+    attack_grammar,
+)
 from yardcast.llm.transducers import Transducer
 from yardcast.llm.words import PlacedWords, letter_words
 from yardcast.operators.frames import summarise
@@ -37,6 +45,7 @@ ASSESSMENT = {
 
 _ROLES = {word: role for role, words in WORD_ROLES.items() for word in words.split()}
 _CLAUSE_ENDS = ".!?;\n。！？"
+_PAUSES = ",:–—，、"
 _QUOTE_MARKS = '"“”„«»'
 # The log-odds are linear in 1, the log of the evidence and the log of the length. By default one
 # aimed insult makes a sentence toxic, and a page needs several.
@@ -76,13 +85,17 @@ class ToxicityModel:
         """The first word, the word after the last and the weight of each clause that matches."""
         readings, of_term = self._readings(placed.words.vocabulary.cast(pa.large_string()))
         of_word, quoted = of_term[placed.words.codes], _are_quoted(placed)
-        offends = np.array([INSULT in reading or VIOLENCE in reading for reading in readings])
+        offends = np.array([not reading.keys().isdisjoint(OFFENDING) for reading in readings])
+        paused = np.zeros(len(placed.starts) + 1, dtype=bool)
+        paused[placed.starts.searchsorted(_positions(placed, _PAUSES))] = True
         # A clause without an offending word has no accepted path, so the grammar skips it.
         first, stop = _clauses_around(placed, np.flatnonzero(offends[of_word]))
-        weights = np.zeros(len(first))
+        weights, paused[first] = np.zeros(len(first)), False
         for number, clause in enumerate(map(slice, first, stop)):
             lattice, inside = [], False
-            for reading, in_quotes in zip(of_word[clause].tolist(), quoted[clause].tolist()):
+            marks = (column[clause].tolist() for column in (of_word, paused, quoted))
+            for reading, after_pause, in_quotes in zip(*marks):
+                lattice += [{PAUSE: 1.0}] * after_pause
                 lattice += [{QUOTE: 1.0}] * (in_quotes != inside) + [readings[reading]]
                 inside = in_quotes
             weights[number] = self.grammar.weigh(lattice)
@@ -101,7 +114,7 @@ class ToxicityModel:
         readings = [{WORD: 1.0}]
         for word, weight in zip(vocabulary.take(special).to_pylist(), insulting[special].tolist()):
             role = _ROLES.get(word)
-            if role in (INSULT, VIOLENCE):
+            if role in OFFENDING:
                 readings.append({WORD: 1.0, role: 1.0})
             else:
                 readings.append({role: 1.0} if role else {WORD: 1.0, INSULT: weight})
@@ -140,7 +153,7 @@ def score_toxicity(
 
     ``clauses`` are the matched ones, in code points with exclusive ends, and ``evidence`` is the
     sum of their weights. ``score`` lies between 0 and 1. It is 0 where nothing matches, as in a
-    null or empty text.
+    null or empty text. A very long text is read whole by one task.
     """
     shipped = ship(docs.sparkSession, model)
     return map_texts(
