@@ -4,6 +4,7 @@ import subprocess
 import sys
 import zlib
 from collections import Counter
+from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +42,34 @@ def test_the_relaxation_reaches_a_published_optimum():
     np.testing.assert_allclose(amounts @ patterns, demand)
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_the_relaxation_equals_the_best_basis_of_all_patterns(seed):
+    random = np.random.default_rng(seed)
+    lengths = np.sort(random.choice(np.arange(5, 21), 3, replace=False))
+    demand = random.integers(10**6, 10**7, 3)
+    every = [pattern for pattern in product(range(5), repeat=3) if 0 < pattern @ lengths <= 24]
+    bases = [basis for basis in np.array([*combinations(every, 3)]) if round(np.linalg.det(basis))]
+    solutions = (np.linalg.solve(basis.T, demand) for basis in bases)
+    optimum = min(amounts.sum() for amounts in solutions if amounts.min() > -1e-6)
+    patterns, amounts = cutting_stock.solve_relaxation(lengths, demand, 24, gap=0)
+    assert amounts.sum() == pytest.approx(optimum, rel=2e-6)
+    np.testing.assert_allclose(amounts @ patterns, demand)
+
+
+def test_a_slow_search_does_not_end_outside_its_gap():
+    # Middling lengths without small ones to fill up with: the greedy start wastes 3%.
+    lengths = np.arange(15, 257)
+    demand = (10**9 * np.exp(-(((lengths - 88) / 30) ** 2))).astype(np.int64) + 1
+    sequences = sum(copies for _, copies in cutting_stock.choose_patterns(lengths, demand, 256))
+    assert sequences <= (1 + cutting_stock.GAP) * (lengths @ demand / 256) + len(lengths)
+
+
+def test_equal_lengths_get_the_same_places_however_they_are_partitioned(spark):
+    lengths = spark.range(300).selectExpr("id AS doc_id", "100 + id % 3 * 150 AS doc_tokens")
+    few, many = (sorted(packing.lay_out(lengths.repartition(n)).collect()) for n in (1, 7))
+    assert few == many
+
+
 def test_patterns_are_found_in_a_process_that_has_just_forked():
     script = """
 import subprocess, sys

@@ -5,13 +5,18 @@ fewest sequences, with one row for each length. Its size is set by the capacity
 never by the corpus.
 """
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 
-# Column generation tails off, so it ends once so many pricings in a row save under one sequence.
-PATIENCE = 25
-_MAX_PRICINGS = 200
+# Column generation goes on until it is provably within this share of the optimum, or a sequence.
+GAP = 0.005
+
+# Inside that gap it still goes on while so many pricings close this share of what is left.
+_POLISH_PRICINGS, _POLISH_SHARE = 50, 0.05
+# Demands are raised by random shares up to this one, so that pivots do not stall or cycle.
+_PERTURBATION = 1e-6
 _COLUMNS_PER_PRICING = 12
 _EPSILON = 1e-7
 
@@ -43,23 +48,27 @@ def choose_patterns(
 
 
 def solve_relaxation(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int, patience: int = PATIENCE
+    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float = GAP
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns and their fractional numbers of copies, by column generation.
 
     The revised simplex method keeps one pattern for each length. Its dual values price the pieces,
-    and a knapsack finds the patterns that are worth more than the one sequence they cost.
+    and a knapsack finds the patterns that are worth more than the one sequence they cost. The same
+    prices bound the optimum from below, and the search never ends further than ``gap`` from that.
     """
-    patterns, amounts, inverse = _starting_basis(lengths, demand, capacity)
-    prices = inverse.sum(axis=0)
-    least, totals = lengths @ demand / capacity, [np.inf] * patience
-    for _ in range(_MAX_PRICINGS):
-        totals.append(amounts.sum())
-        if min(totals[-1] - least, totals[-1 - patience] - totals[-1]) < 1:
+    perturbed = demand * (1 + _PERTURBATION * np.random.default_rng(0).random(len(demand)))
+    patterns, amounts, inverse = _starting_basis(lengths, perturbed, capacity)
+    prices, least = inverse.sum(axis=0), lengths @ perturbed / capacity
+    recent = deque([np.inf], _POLISH_PRICINGS)
+    while (excess := amounts.sum() - least) >= 1:
+        if excess <= gap * least and excess > (1 - _POLISH_SHARE) * recent[0]:
             break
+        recent.append(excess)
         offers = list(_best_patterns(lengths, prices, capacity))
         # Prices scaled so that no pattern is worth more than 1 give a lower bound.
-        least = max(least, prices @ demand / (prices @ offers[0]))
+        least = max(least, prices @ perturbed / (prices @ offers[0]))
+        if prices @ offers[0] - 1 <= _EPSILON:
+            break
         for pattern in offers:
             gain, used = prices @ pattern - 1, np.flatnonzero(pattern)
             if gain <= _EPSILON:
@@ -72,7 +81,7 @@ def solve_relaxation(
             amounts = np.maximum(amounts - step * direction, 0)
             patterns[leaving], amounts[leaving] = pattern, step
             prices = prices - gain * inverse[leaving]
-    return patterns, amounts
+    return patterns, np.maximum(inverse @ demand, 0)
 
 
 def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
@@ -86,12 +95,15 @@ def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
 def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[np.ndarray]:
     """Solve the unbounded knapsack, and give the dearest patterns around several first pieces."""
     worth, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(lengths[0], capacity + 1):
-        fitting = lengths.searchsorted(room, side="right")
-        options = prices[:fitting] + worth[room - lengths[:fitting]]
-        best = options.argmax()
-        if options[best] > 0:
-            worth[room], choice[room] = options[best], best
+    # Most lengths are worth no more than what others already make of their room, and are skipped.
+    while (surplus := (prices - worth[lengths]) / lengths).max() > _EPSILON**2:
+        piece = surplus.argmax()
+        size, price = int(lengths[piece]), prices[piece]
+        while size <= capacity:
+            options = worth[:-size] + price
+            better = options > worth[size:]
+            worth[size:][better], choice[size:][better] = options[better], piece
+            size, price = 2 * size, 2 * price
     totals = prices + worth[capacity - lengths]
     for piece in np.argsort(-totals, kind="stable")[:_COLUMNS_PER_PRICING]:
         pattern, room = np.zeros(len(lengths), np.int64), capacity
