@@ -73,7 +73,10 @@ def packed_pieces(
 def archived_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:
-    """Write all pages to WARC files under ``archives``, and report what reading them back finds."""
+    """Write all pages to WARC files under ``archives``, and report what reading them back finds.
+
+    If an archive is damaged by then, the job fails with its name and the offset.
+    """
     out = Workspace.open(spark, out_dir)
     manifest = warc.write_archives(read_corpus(spark, data_dir, "pages"), out, min_revisit_bytes)
     index = warc.read_archives(manifest).selectExpr(
@@ -83,6 +86,7 @@ def archived_pages(
         "* EXCEPT (headers, payload)",
     )
     records = out.settle("index", index)
+    warc.check_whole(records, manifest)
     payload = ("payload_bytes", "payload_digest")
     responses = records.where("record_type = 'response'")
     revisits = salted_join(

@@ -32,7 +32,7 @@ from yardcast.llm.warc_format import (
 from yardcast.operators.frames import extend, spread, summarise
 from yardcast.operators.groups import align, lookup_join, salted_join
 from yardcast.operators.tasks import map_batches
-from yardcast.sources.workspace import Workspace
+from yardcast.sources.workspace import Workspace, locate, shared_folder
 
 ARCHIVE_BYTES = 2**30
 RANGE_BYTES = 4 * 2**20
@@ -42,6 +42,7 @@ CRAWL_DATE = "1970-01-01T00:00:00Z"
 UNREADABLE = "unreadable"
 
 ARCHIVES = {"path": "string", "size": "bigint"}
+MANIFEST = {**ARCHIVES, "records": "bigint"}
 RECORDS = {
     "path": "string",
     "offset": "bigint",
@@ -52,6 +53,12 @@ RECORDS = {
 }
 
 _CANDIDATES = {"path": "string", "offset": "bigint", "successor": "bigint", "target": "bigint"}
+# The schemes of the file systems that Arrow can open.
+_REACHABLE_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
+
+
+class DamagedArchive(OSError):
+    """An archive does not hold the records that were written to it."""
 
 
 def write_archives(
@@ -67,12 +74,12 @@ def write_archives(
     Of pages with equal ``html`` of at least ``min_revisit_bytes``, the least ``page_id`` becomes a
     response and the others revisit it. Null html is empty, a null URL becomes a URN of the id, and
     rows with a missing or repeated id are settled by `one_per_id`. Only the files in the manifest
-    count: a task that was lost may leave others behind.
+    count: a task that was lost may leave others behind. A very long page is one record.
     """
+    prefix = f"{_folder_for_executors(out.spark, out.path('archives'))}/{uuid.uuid4().hex[:8]}"
     unique = one_per_id(conform(pages, TABLES["pages"]), "page_id")
     payloads = unique.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
-    prefix = out.path(f"archives/{uuid.uuid4().hex[:8]}")
-    layout = arrow_schema(ARCHIVES)
+    layout = arrow_schema(MANIFEST)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
@@ -80,13 +87,13 @@ def write_archives(
         for serial, first in enumerate(records):
             name = f"{task.partitionId():05}-{task.taskAttemptId()}-{serial}"
             path = f"{prefix}-{name}.warc{'.gz' * compress}"
-            size = _fill_archive(path, itertools.chain([first], records), archive_bytes)
-            yield pa.RecordBatch.from_pylist([{"path": path, "size": size}], layout)
+            filled = _fill_archive(path, itertools.chain([first], records), archive_bytes)
+            yield pa.RecordBatch.from_pylist([dict(zip(MANIFEST, (path, *filled)))], layout)
 
     with Workspace.scratch(pages.sparkSession) as work:
         revisits = _revisits(payloads.where(f"length(payload) >= {min_revisit_bytes}"), work)
         marked = lookup_join(use_all_cores(payloads, "page_id"), revisits, ["page_id"], how="left")
-        return out.settle("manifest", map_batches(marked, write, ARCHIVES))
+        return out.settle("manifest", map_batches(marked, write, MANIFEST))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +126,33 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     return map_batches(spread(ranges, ["path", "start"]), read, RECORDS)
 
 
+def check_whole(records: DataFrame, manifest: DataFrame) -> None:
+    """Raise `DamagedArchive` unless the records that were read are all those of the manifest."""
+    broken = f"record_type <=> '{UNREADABLE}'"
+    tally = {"found": f"count_if(NOT {broken})", "offset": f"min(offset) FILTER (WHERE {broken})"}
+    files = align(manifest, summarise(records, ["path"], tally), ["path"], "left")
+    damaged = files.where("offset IS NOT NULL OR NOT found <=> records").orderBy("path").first()
+    if damaged:
+        place = "" if damaged.offset is None else f" is unreadable at offset {damaged.offset} and"
+        count = f"{damaged.found or 0} of its {damaged.records} records"
+        raise DamagedArchive(f"{damaged.path}{place} gave {count}")
+
+
+def _folder_for_executors(spark: SparkSession, folder: str) -> str:
+    """Where Spark takes a folder to be, in a form that every executor can open without Spark."""
+    files, path = locate(spark, folder)
+    if files.getUri().getScheme() == "viewfs":
+        files.mkdirs(path)
+        files, path = locate(spark, files.resolvePath(path).toString())
+    scheme = files.getUri().getScheme()
+    if scheme not in _REACHABLE_SCHEMES:
+        raise ValueError(f"executors cannot write archives to {scheme} folders such as {folder}")
+    if scheme == "file" and not spark.sparkContext._jsc.isLocal():
+        if locate(spark, shared_folder(spark))[0].getUri().getScheme() not in ("file", "viewfs"):
+            raise ValueError(f"{folder} is a local folder, which executors do not share")
+    return files.makeQualified(path).toString()
+
+
 def _revisits(payloads: DataFrame, work: Workspace) -> DataFrame:
     """Each ``page_id`` whose payload an earlier page has, and the page that it ``refers_to``."""
     # SHA-1, which archives state, has known collisions and cannot decide that payloads are equal.
@@ -154,17 +188,17 @@ def _page_record(page: dict[str, Any], crawl_date: str, compress: bool) -> bytes
     return format_record(fields, http.encode() + (b"" if is_revisit else payload), compress)
 
 
-def _fill_archive(path: str, records: Iterator[bytes], limit: int) -> int:
-    """Write records until they run out or the file reaches the limit. Returns its size."""
+def _fill_archive(path: str, records: Iterator[bytes], limit: int) -> tuple[int, int]:
+    """Write records until they run out or the file is full. Returns its size and their number."""
     files, inner = file_system(path)
     files.create_dir(inner.rpartition("/")[0])
-    size = 0
+    size = count = 0
     with files.open_output_stream(inner, compression=None, buffer_size=2**20) as archive:
         for record in records:
-            size += archive.write(record)
+            size, count = size + archive.write(record), count + 1
             if size >= limit:
                 break
-    return size
+    return size, count
 
 
 def _verified_entries(files: DataFrame, range_bytes: int) -> DataFrame:
