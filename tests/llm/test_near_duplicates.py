@@ -66,6 +66,25 @@ def test_groups_that_span_many_blocks_agree_with_brute_force(spark):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
+def test_pages_that_only_share_a_template_are_never_compared(spark):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def alike(self, left, right):
+            comparisons.add(1)
+            return super().alike(left, right)
+
+    def page(template, number, own_words):
+        return " ".join([prose(template, 240), *(f"w{number}x{n}" for n in range(own_words))])
+
+    # The first thousand are too unlike anything. The rest could only be like a shorter page.
+    texts = [page(0, n, 60) for n in range(1000)] + [page(1, n, 35) for n in range(1000, 2000)]
+    texts += [edited(texts[7], 0, 2), page(2, 0, 0), page(2, 5000, 35), page(2, 5001, 59)]
+    rows = near_duplicate_groups(documents(spark, texts), Counting(4)).where("NOT kept").collect()
+    assert {row.doc_id: row.component_id for row in rows} == {2000: 7, 2002: 2001, 2003: 2001}
+    assert 3 <= comparisons.value < 30
+
+
 def test_the_job_agrees_with_brute_force(spark, sample_dir):
     wanted = brute_force.near_duplicate_groups(stored(sample_dir, "text"), 4)
     assert {row[0]: row[1:3] for row in jobs.near_duplicates(spark, sample_dir).collect()} == wanted

@@ -1,6 +1,7 @@
 """Shingle sets, their b-bit MinHash signatures, and the multi-index over those signatures."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, combinations, pairwise
 
@@ -76,17 +77,9 @@ class Similarity:
         random = np.random.RandomState(0)
         factors, shifts = random.randint(0, 2**32, (2, self.chunks * CHUNK_SYMBOLS, 1), np.uint32)
         factors |= 1
-        words = split_words(pc.ascii_lower(texts))
-        hashes = words.hashes()
-        windows = window_hashes(hashes, self.shingle_words)
         minima = np.full((len(texts), len(factors)), 2**32 - 1, np.uint32)
         sizes = []
-        for least, (start, end) in zip(minima, pairwise(ragged.offsets_of(words.counts).tolist())):
-            if end - start < self.shingle_words:
-                shingles = window_hashes(hashes[start:end], end - start)
-            else:
-                shingles = np.sort(windows[start : end - self.shingle_words + 1])
-                shingles = shingles[ragged.run_starts(shingles)]
+        for least, shingles in zip(minima, self.shingle_hashes(texts)):
             sizes.append(len(shingles))
             values = (shingles >> np.uint64(32)).astype(np.uint32)
             for at in range(0, len(values), _SHINGLES_AT_ONCE):
@@ -95,6 +88,22 @@ class Similarity:
                 np.minimum(least, permuted.min(axis=1), out=least)
         return {"n_shingles": sizes, "signature": from_matrix(minima.astype(np.uint8).view("<i8"))}
 
+    def shingle_hashes(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The set of each text, as 64-bit hashes."""
+        words = split_words(pc.ascii_lower(texts))
+        hashes = words.hashes()
+        windows = window_hashes(hashes, self.shingle_words)
+        for start, end in pairwise(ragged.offsets_of(words.counts).tolist()):
+            if end - start < self.shingle_words:
+                yield window_hashes(hashes[start:end], end - start)
+            else:
+                shingles = np.sort(windows[start : end - self.shingle_words + 1])
+                yield shingles[ragged.run_starts(shingles)]
+
+    def room(self, size: Sql, shared: Sql) -> Sql:
+        """The largest set that can be alike with one of which only ``shared`` members recur."""
+        return f"({shared}) * {100 + self.percent} div {self.percent} - {size}"
+
     def shingles(self, text: bytes) -> set[bytes]:
         """The full set of a text in UTF-8."""
         words = text.lower().split()

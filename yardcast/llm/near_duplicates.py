@@ -3,6 +3,11 @@
 Exact copies are set aside first. The other signatures are indexed under the keys of
 `minhash.Similarity`, and documents that share a key form a *bucket* of candidates.
 
+Pages that share a template fill the same buckets without being alike. So each candidate's rarest
+shingles are counted first: those that no other has. They bound its overlap with anyone, and leave
+it *room* for partners only up to some size. Documents and meetings without room are dropped, which
+provably loses no link.
+
 Pairs are never listed, because a bucket may hold a third of the corpus. Documents are dealt into
 *blocks* of bounded size, and two blocks that have a *share* in one bucket meet in a task. It
 confirms their candidates on full shingle sets, and reports only links that connect something new.
@@ -19,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from yardcast.functions.arrays import to_matrix
+from yardcast.llm import ragged
 from yardcast.llm.components import connected_components
-from yardcast.llm.corpus import map_texts, one_per_id, use_all_cores
+from yardcast.llm.corpus import Columns, map_texts, one_per_id, use_all_cores
 from yardcast.llm.minhash import SKETCH, Similarity
 from yardcast.operators.frames import extend, shuffle_partitions, summarise
 from yardcast.operators.groups import align, lookup_join, salted_join
@@ -43,7 +49,7 @@ def near_duplicate_groups(
     The component is named after the least ``doc_id`` that can be reached over confirmed links, and
     that document is the one kept. A text that is null or has no word is linked with nothing. Rows
     with a missing or repeated id are settled by `one_per_id`. ``block_bytes`` sizes the tasks, and
-    does not change the result.
+    does not change the result. A very long text is compared whole, in a block of few others.
     """
     spark = docs.sparkSession
     texts = one_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text"))
@@ -53,7 +59,7 @@ def near_duplicate_groups(
         sketched = map_texts(described, similarity.sketch, SKETCH, ["doc_id", *identity])
         sketches = work.settle("sketches", sketched)
         copies = {"doc_id": "min(doc_id)", "count": "count(*)"}
-        distinct = summarise(sketches.where("n_shingles > 0"), [*identity, "signature"], copies)
+        distinct = summarise(sketches.where("n_shingles > 0"), [*identity, *SKETCH], copies)
         originals = work.settle("originals", distinct)
         parents = _link_originals(originals, texts, similarity, block_bytes, work)
 
@@ -99,7 +105,7 @@ def _link_originals(
     # Documents with the same leader tend to be each other's candidates, so they sit together.
     placing = ("leader AS area", f"least(greatest(n_bytes, {_LEAST_BYTES}), {block_bytes}) weight")
     content = ("doc_id", "signature", "text")
-    members = work.settle("members", described.selectExpr(*content, *placing, "keys"))
+    members = work.settle("members", described.selectExpr(*content, *placing, "keys", "n_shingles"))
     tasks, farthest = shuffle_partitions(work.spark), similarity.farthest
 
     def links(name: str, known: DataFrame, hosts: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -113,7 +119,7 @@ def _link_originals(
             lambda meeting: _confirm(meeting, similarity, farthest), "node bigint, parent bigint"
         )
 
-    placed = members.select("doc_id", "area", "weight", "keys")
+    placed = work.settle("placed", _with_room(members, similarity))
     first = links("leading", extend(placed, {"root": "doc_id"}), _leading_shares)
     parents = connected_components(first, work, "leading")
     regrouped = work.settle("regrouped", _regroup(placed, parents, block_bytes))
@@ -121,6 +127,24 @@ def _link_originals(
     return connected_components(parents.unionByName(rest), work, "remaining")
 
 
+def _with_room(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles to have a partner, with their ``room``."""
+
+    def listed(texts: pa.Array) -> Columns:
+        sets = list(similarity.shingle_hashes(texts))
+        offsets = ragged.offsets_of(list(map(len, sets)))
+        return {"shingles": ragged.to_lists(np.concatenate(sets).view(np.int64), offsets)}
+
+    sets = map_texts(members, listed, {"shingles": "array<bigint>"})
+    uses = sets.selectExpr("doc_id", "explode(shingles) AS shingle")
+    owners = summarise(uses, ["shingle"], {"doc_id": "min(doc_id)", "users": "count(*)"})
+    unshared = summarise(owners.where("users = 1"), ["doc_id"], {"unshared": "count(*)"})
+    counted = align(members.drop("signature", "text"), unshared, ["doc_id"], "left")
+    shared = "n_shingles - coalesce(unshared, 0)"
+    hopeful = counted.where(f"100 * ({shared}) >= {similarity.percent} * n_shingles")
+    return extend(hopeful, {"room": similarity.room("n_shingles", shared)}).drop("unshared")
+
+
 def _regroup(members: DataFrame, parents: DataFrame, block_bytes: int) -> DataFrame:
     """Note each member's ``root`` so far, and give large components an area to themselves."""
     known = align(members, parents.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
@@ -137,13 +161,14 @@ def _deal_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     areas = summarise(members, ["area"], needs)
     block = "xxhash64(area, pmod(xxhash64(doc_id), blocks)) AS block"
     sized = salted_join(members, areas, ["area"], "doc_id", sizes=areas)
-    return sized.selectExpr("doc_id", "root", "keys", block)
+    return sized.selectExpr("doc_id", "root", "keys", "n_shingles", "room", block)
 
 
 def _shares(homes: DataFrame) -> DataFrame:
-    """What each block has in each bucket: which seats, how many documents, and their roots."""
+    """What each block has in each bucket: which seats, how many documents, roots and sizes."""
     roots = {"low": "min(root)", "high": "max(root)"}
-    held = {"seats": f"bit_or({_SEAT})", "docs": "count(*)", **roots}
+    sizes = {"smallest": "min(n_shingles)", "room": "max(room)"}
+    held = {"seats": f"bit_or({_SEAT})", "docs": "count(*)", **roots, **sizes}
     return summarise(homes.selectExpr("*", "explode(keys) AS key"), ["key", "block"], held)
 
 
@@ -154,18 +179,19 @@ def _leading_shares(shares: DataFrame) -> DataFrame:
 
 
 def _dissenting_shares(shares: DataFrame) -> DataFrame:
-    """The shares with a document outside the component that prevails in their bucket."""
-    votes = summarise(shares, ["key", "low"], {"votes": "sum(docs)"})
-    prevailing = summarise(votes, ["key"], {"prevailing": "max(struct(votes, low)).low"})
-    judged = salted_join(shares, prevailing, ["key"], "block")
-    return judged.where("low <> prevailing OR high <> prevailing").drop("prevailing")
+    """The shares that have room, and a document outside the component that leads their bucket."""
+    votes = summarise(shares, ["key", "low"], {"votes": "sum(docs)", "least": "min(smallest)"})
+    bucket = {"prevailing": "max(struct(votes, low)).low", "least": "min(least)"}
+    judged = salted_join(shares, summarise(votes, ["key"], bucket), ["key"], "block")
+    return judged.where("room >= least AND (low <> prevailing OR high <> prevailing)").drop(*bucket)
 
 
 def _calls(shares: DataFrame, hosts: DataFrame) -> DataFrame:
     """Which seats of a block go to a meeting, when every share visits the hosts of its bucket."""
-    hosting = hosts.selectExpr("key", "struct(block, seats, low, high) AS host")
+    hosting = hosts.selectExpr("key", "struct(block, seats, low, high, smallest, room) AS host")
     visits = salted_join(shares, hosting, ["key"], "block")
-    sides = visits.where("least(low, host.low) < greatest(high, host.high)").selectExpr(
+    fitting = visits.where("room >= host.smallest AND host.room >= smallest")
+    sides = fitting.where("least(low, host.low) < greatest(high, host.high)").selectExpr(
         "least(block, host.block) AS block_a",
         "greatest(block, host.block) AS block_b",
         "stack(2, block, seats, host.block, host.seats) AS (block, seats)",
@@ -179,10 +205,12 @@ def _confirm(meeting: pa.Table, similarity: Similarity, farthest: int) -> pa.Tab
     texts, blocks = meeting["text"].cast(pa.large_binary()).to_pylist(), meeting["block"].to_numpy()
     shingles = functools.cache(lambda doc: similarity.shingles(texts[doc]))
     at_home, before = blocks.min() == blocks.max(), meeting["root"].to_numpy()
+    sizes, rooms = meeting["n_shingles"].to_numpy(), meeting["room"].to_numpy()
     roots = before.copy()
     for doc in range(1, len(roots)):
         facing = at_home | (blocks[:doc] != blocks[doc])
-        others = np.flatnonzero(facing & (roots[:doc] != roots[doc]))
+        fitting = (sizes[:doc] <= rooms[doc]) & (sizes[doc] <= rooms[:doc])
+        others = np.flatnonzero(facing & fitting & (roots[:doc] != roots[doc]))
         errors = np.bitwise_count((symbols[others] != symbols[doc]).view(np.uint64))
         distance = errors.sum(axis=1)
         close = (errors.min(axis=1) <= similarity.chunk_errors) & (distance <= farthest)
