@@ -62,6 +62,15 @@ def test_exactly_the_repeated_bytes_are_removed(spark, window, task_bytes):
         assert row.kept_text == "".join(piece.decode(errors="ignore") for piece in pieces)
 
 
+def test_buckets_beyond_the_fan_out_are_reached_in_hops(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "FAN_OUT", 2)
+    texts = awkward_corpus()
+    docs = documents(spark, texts).selectExpr("*", "1 AS removed", "2 AS bytes")
+    marked = suffix_dedup.mark_repeats(docs, keep=["doc_id", "removed", "bytes"], task_bytes=2**22)
+    assert marked.columns == ["doc_id", "bytes", "removed", "kept_bytes", "kept_text"]
+    assert {row.doc_id: row.removed for row in marked.collect()} == removed_runs(texts)
+
+
 def test_the_job_agrees_with_brute_force(spark, tiny_dir):
     texts = stored(tiny_dir, "text")
     wanted = []

@@ -3,22 +3,27 @@
 1. Texts are cut into `fragments`, which are dealt into buckets of bounded size by their anchors.
    Copies that meet before the shuffle are settled there. Fragments with a crowded anchor, such as
    part of a line that opens every page, are split into windows and dealt by whole content.
+   A task writes to at most `FAN_OUT` others, so many buckets are reached in two or three *hops*.
 2. In each bucket `suffix_sort` orders the suffixes that run forward from the anchors, and those
    that run backward. Two windows are equal exactly if they share a stretch of both orders.
 3. The bytes of every window that a smaller ``doc_id`` also has go back to their document.
 """
 
+import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yardcast.functions.sql import Sql, double
 from yardcast.llm import fragments, ragged
-from yardcast.llm.corpus import arrow_schema, one_per_id, text_slices, use_all_cores
+from yardcast.llm.corpus import one_per_id, text_slices, use_all_cores
 from yardcast.llm.fragments import ANCHOR_BYTES, Fragments, Spans
 from yardcast.llm.suffix_sort import SuffixArray, sort_suffixes
 from yardcast.operators.frames import extend, shuffle_partitions, summarise
@@ -30,6 +35,10 @@ WINDOW_BYTES = 50
 # Longer strings can be made to collide under every polynomial hash modulo 2**64.
 MAX_WINDOW_BYTES = 500
 TASK_BYTES = 2**24
+# Packs are compressed one by one, so they must not get smaller as the buckets grow in number.
+FAN_OUT = 256
+# Beyond so many buckets, they grow in size instead.
+MAX_BUCKETS = 2**21
 
 # A pack holds either the fragments for one bucket or, without text, spans that are already lost.
 _PACKS = {"bucket": "int", "numbers": "binary", "text": "binary"}
@@ -38,14 +47,36 @@ _SPANS = dict.fromkeys(Spans._fields, "bigint")
 _PARTS = 16
 # Loads are reported in whole steps, and a route is crowded from so many steps on.
 _CROWD_STEPS = 32
+# Of the crowded routes, so many for each bucket are broadcast at most: more than can truly be.
+_CROWDS_PER_BUCKET = 8
 
 
 class _Routing(NamedTuple):
-    """The number of buckets, and the routes that hold too much for one of them, in order."""
+    """How fragments reach their buckets, and the routes that hold too much for one, in order."""
 
-    buckets: int
+    radix: int
+    hops: int
     crowded: np.ndarray
 
+    @classmethod
+    def to_at_least(cls, buckets: int, crowded: np.ndarray) -> "_Routing":
+        hops = next(hops for hops in itertools.count(1) if FAN_OUT**hops >= buckets)
+        return cls(next(n for n in itertools.count(1) if n**hops >= buckets), hops, crowded)
+
+    @property
+    def buckets(self) -> int:
+        return self.radix**self.hops
+
+    def receiver(self, sender: int, digit: int) -> int:
+        """A hop shifts one digit of the route into the address, and one of the sender's out."""
+        return (sender * self.radix + digit) % self.buckets
+
+    def dispatch(self, chunk: Fragments, sender: int, hop: int) -> Iterator[tuple]:
+        """The rows of `_PACKS` that take some fragments over one hop, counted from 1."""
+        rest, digits = np.divmod(chunk.route, self.radix)
+        onward = chunk._replace(route=rest % (self.radix ** (self.hops - hop) * _PARTS))
+        return ((self.receiver(sender, n), *own.pack()) for n, own in onward.split(digits))
+
 
 def mark_repeats(
     docs: DataFrame,
@@ -61,15 +92,20 @@ def mark_repeats(
 
     Strings never cross documents and are judged on the input; repeats within one document alone
     stay. A null text is empty. Rows with a missing or repeated id are settled by `one_per_id`.
-    A task needs several times ``task_bytes`` of memory; raise it with the size of the executors,
-    for fewer and better compressed packs. It does not change the result.
+    The results replace any ``keep`` columns of their names. A very long text is cut up strip by
+    strip, and searched all over the cluster. A task needs several times ``task_bytes`` of memory;
+    raise it with the size of the executors. It does not change the result.
     """
     if not ANCHOR_BYTES <= window <= MAX_WINDOW_BYTES:
         raise ValueError(f"a window has {ANCHOR_BYTES} to {MAX_WINDOW_BYTES} bytes, not {window}")
+    keep = [name for name in keep if name not in ("bytes", "removed", "kept_bytes", "kept_text")]
     unique = one_per_id(docs.select(*dict.fromkeys(("doc_id", "text", *keep))))
     texts = use_all_cores(unique.selectExpr("bigint(doc_id) AS doc_id", "text"))
     routing = _plan_routes(texts, window, task_bytes)
     packs = _packs(texts, routing, window, task_bytes).repartitionById(routing.buckets, "bucket")
+    for hop in range(2, routing.hops + 1):
+        relay = partial(_relay, routing=routing, hop=hop, task_bytes=task_bytes)
+        packs = map_batches(packs, relay, _PACKS).repartitionById(routing.buckets, "bucket")
     found = map_batches(packs, lambda batches: _search_bucket(batches, window), _SPANS)
     runs = _maximal_runs(Workspace.open(docs.sparkSession).settle("repeated_spans", found))
     marked = align(unique, runs, ["doc_id"], "left").selectExpr(
@@ -89,6 +125,7 @@ def _plan_routes(texts: DataFrame, window: int, task_bytes: int) -> _Routing:
     expected = n_bytes / windows_per_fragment
     volume = n_bytes + expected * (window - 1)
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(volume / task_bytes))
+    buckets = min(buckets, MAX_BUCKETS)
     # A crowded route holds a quarter of a bucket's share, so there are about four for each at most.
     step = max(expected / buckets / 4 / _CROWD_STEPS, 1)
 
@@ -103,15 +140,15 @@ def _plan_routes(texts: DataFrame, window: int, task_bytes: int) -> _Routing:
 
     tallies = map_batches(texts.select("text"), count, {"route": "bigint", "load": "double"})
     loads = summarise(tallies, ["route"], {"load": "sum(load)"})
-    crowded = loads.where(f"load >= {double(_CROWD_STEPS * step)}").toArrow()
+    heaviest = loads.where(f"load >= {double(_CROWD_STEPS * step)}").orderBy(F.desc("load"))
+    crowded = heaviest.limit(_CROWDS_PER_BUCKET * buckets).toArrow()
     split_volume = min(crowded["load"].to_numpy().sum() * windows_per_fragment, n_bytes) * window
     buckets = max(buckets, math.ceil((volume + split_volume) / task_bytes))
-    return _Routing(buckets, np.sort(crowded["route"].to_numpy()))
+    return _Routing.to_at_least(min(buckets, MAX_BUCKETS), np.sort(crowded["route"].to_numpy()))
 
 
 def _packs(texts: DataFrame, routing: _Routing, window: int, task_bytes: int) -> DataFrame:
-    buckets, crowded = routing
-    layout, shipped = arrow_schema(_PACKS), texts.sparkSession.sparkContext.broadcast(crowded)
+    shipped = texts.sparkSession.sparkContext.broadcast(routing.crowded)
 
     def routed(strip: Fragments) -> list[Fragments]:
         first, beyond = (shipped.value.searchsorted(strip.route, end) for end in ("left", "right"))
@@ -121,29 +158,61 @@ def _packs(texts: DataFrame, routing: _Routing, window: int, task_bytes: int) ->
         split = strip.take(np.flatnonzero(in_crowd)).single_windows(window)
         return [strip.take(np.flatnonzero(~in_crowd)), split]
 
-    def dispatch(held: list[Fragments]) -> pa.RecordBatch:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = TaskContext.get().partitionId()
+        tables = (
+            table
+            for rows, part in text_slices(batches)
+            for strip in fragments.cut_fragments(rows["doc_id"].to_numpy(), part, window)
+            for table in routed(strip)
+        )
+        settle = partial(Fragments.without_copies, window=window)
+        for chunk, lost in map(settle, _in_chunks(tables, task_bytes)):
+            spans = (sender % routing.buckets, fragments.pack_numbers(lost), None)
+            yield _as_packs([spans, *routing.dispatch(chunk, sender, 1)])
+            del chunk
+
+    return map_batches(texts, work, _PACKS)
+
+
+def _relay(
+    batches: Iterator[pa.RecordBatch], routing: _Routing, hop: int, task_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Merge the packs that many senders addressed here, and deal them out over the next hop."""
+    sender, spans = TaskContext.get().partitionId(), []
+
+    def unpacked() -> Iterator[Fragments]:
+        for batch in batches:
+            spans.append(batch.filter(batch["text"].is_null()))
+            for pack in batch.drop_null().to_pylist():
+                yield Fragments.unpack(pack["numbers"], pack["text"])
+
+    for chunk in _in_chunks(unpacked(), task_bytes):
+        yield _as_packs(routing.dispatch(chunk, sender, hop))
+    yield from spans
+
+
+def _in_chunks(tables: Iterable[Fragments], task_bytes: int) -> Iterator[Fragments]:
+    held, size = [], 0
+
+    def release() -> Fragments:
         chunk = Fragments.concatenate(held)
         held.clear()
-        chunk, lost = chunk.without_copies(window)
-        part, bucket = np.divmod(chunk.route, buckets)
-        packs = [(int(bucket[-1]), fragments.pack_numbers(lost), None)]
-        packs += [(n, *own.pack()) for n, own in chunk._replace(route=part % _PARTS).split(bucket)]
-        return pa.record_batch(list(map(list, zip(*packs))), schema=layout)
+        return chunk
+
+    for table in tables:
+        held.append(table)
+        size += table.text.get_total_buffer_size()
+        if size >= task_bytes:
+            yield release()
+            size = 0
+    if held:
+        yield release()
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for rows, part in text_slices(batches):
-            for strip in fragments.cut_fragments(rows["doc_id"].to_numpy(), part, window):
-                for table in routed(strip):
-                    held.append(table)
-                    size += table.text.get_total_buffer_size()
-                if size >= task_bytes:
-                    yield dispatch(held)
-                    size = 0
-        if held:
-            yield dispatch(held)
 
-    return map_batches(texts, work, _PACKS)
+def _as_packs(rows: Iterable[tuple]) -> pa.RecordBatch:
+    columns = map(pa.array, zip(*rows), (pa.int32(), pa.binary(), pa.binary()))
+    return pa.record_batch(list(columns), list(_PACKS))
 
 
 def _search_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
