@@ -4,6 +4,7 @@ A parser looks only at the surroundings of an anchor. It never reaches back beyo
 previous match, so the matches of a kind are the leftmost ones and do not overlap.
 """
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable
@@ -74,6 +75,14 @@ def _is_ip(value: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _is_ipv6(value: str) -> bool:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return bool(_digits(value))
+
+
 def _is_iban(value: str) -> bool:
     code = value.replace(" ", "")
     number = "".join(str(int(character, 36)) for character in code[4:] + code[:4])
@@ -132,12 +141,21 @@ FURTHER_PARSERS = (
         r"\.?:? ?(?P<value>\(?[0-9][ ().0-9/-]{5,20}[0-9])",
         _digit_count(7, 15),
     ),
-    _after_cue(
+    # The anchor is where the country code meets the check digits.
+    Parser(
         "iban",
-        ("iban",),
-        r":? ?(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
+        tuple(letter + digit for letter in string.ascii_uppercase for digit in _DIGITS),
+        re.compile(r"(?<=\b[A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+        _run_of(string.ascii_uppercase, 1),
         _is_iban,
     ),
+    Parser(
+        "ipv6",
+        (":",),
+        re.compile(r"(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\w)"),
+        _run_of(string.ascii_letters + _DIGITS, 4),
+        _is_ipv6,
+    ),
     _after_cue(
         "account",
         _ACCOUNT_CUES,
@@ -147,7 +165,7 @@ FURTHER_PARSERS = (
     _after_cue(
         "secret",
         _SECRET_CUES,
-        r"""["']? ?[=:] ?["']?(?P<value>[A-Za-z0-9_+/=!@-]{8,})""",
+        r"""["']? ?[=:] ?["']?(?P<value>[A-Za-z0-9_+/=!@#$%&*^~-]{8,})""",
         lambda value: not value.isalpha(),
     ),
     Parser(
