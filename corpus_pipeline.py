@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that its predecessor kept, and all but the last return the columns of
-``documents``; other input columns are ignored. A table without rows passes through as one. Run it
-with ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
+``documents``; other input columns are ignored. A table without rows passes through as one, and no
+stage shortens a text for being long. Run it with ``spark-submit corpus_pipeline.py DATA OUT``.
 """
 
 import argparse
@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without letters, and those in which no learned language prevails.
 
     The model learns from the documents' own labels, and fills in a missing ``lang``. If there is no
-    label at all, every document with a letter stays. Repeated rows are each judged alike.
+    label at all, every document with a letter stays. Repeated rows are each judged alike, a very
+    long text by all its words, and of languages with equal shares the first by name wins.
     """
     docs = conform(docs)
     model = language.fit_language_model(docs)
@@ -42,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the first document of each group whose five-word shingles are 80% alike.
 
     Texts without words are in no group and stay. Of rows that share an id one stays, and rows
-    without an id go.
+    without an id go. Very long texts are compared by all their shingles.
     """
     docs = one_per_id(conform(docs))
     copies = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
@@ -53,7 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out every string of 50 bytes that an earlier document has, in whole characters.
 
     A document of which nothing is left goes; null and empty texts stay as they are. Of rows that
-    share an id one stays, and rows without an id go.
+    share an id one stays, and rows without an id go. A very long text is searched from end to end.
     """
     marked = mark_repeats(conform(docs), keep=list(DOCUMENTS))
     cut = extend(marked, {"text": "if(size(removed) = 0, text, kept_text)"})
@@ -61,7 +62,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and credentials by tags. Every row stays, and null stays null."""
+    """Replace personal data and credentials by tags, in texts of any length.
+
+    Every row stays, also a repeated one, and null stays null.
+    """
     return _recounted(pii.mask_personal_data(conform(docs), keep=list(DOCUMENTS)))
 
 
@@ -69,7 +73,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Tokenize the documents, and give each piece its ids and its place in a sequence of 1,024.
 
     A null or empty text is just the id that closes a document. Of rows that share an id one is
-    packed, and rows without an id are not. `packing.sequences` puts the pieces together.
+    packed, and rows without an id are not. A very long text fills as many sequences as it needs,
+    and equally long pieces are placed by hash. `packing.sequences` puts the pieces together.
     """
     return packing.pack_documents(conform(docs), BytePairs.load())
 

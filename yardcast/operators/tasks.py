@@ -32,6 +32,8 @@ def map_batches(
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _retain_freed_memory()
         yield from work(batches)
+        # The worker lives on, and would hold this task's peak through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run_task, ddl(schema))
 
