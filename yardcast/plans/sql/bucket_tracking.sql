@@ -1,2 +1,2 @@
--- The layout changes no row.
-SELECT * FROM tracking
+-- The layout loses and doubles no row.
+SELECT row_order, game_id, play_id, player_id FROM tracking
