@@ -1,5 +1,6 @@
 """Python work inside Spark tasks, on Arrow batches of bounded size."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
@@ -13,6 +14,8 @@ from yardcast.schema import Schema, ddl
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Each task buffers a whole batch several times over, outside the heap.
 _BATCH_BYTES = "4m"
+# A worker has far more objects once its libraries are loaded, and none or few frozen before.
+_FEW_OBJECTS = 10_000
 
 
 def bound_arrow_batches(spark: SparkSession) -> None:
@@ -31,6 +34,7 @@ def map_batches(
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _retain_freed_memory()
+        _freeze_imports()
         yield from work(batches)
         # The worker lives on, and would hold this task's peak through all later stages.
         pa.default_memory_pool().release_unused()
@@ -57,3 +61,13 @@ def _retain_freed_memory() -> None:
     block freed so far, and then has to fault it in again. Freeing one large block raises that bar.
     """
     np.empty(30 * 2**20, dtype=np.uint8)
+
+
+def _freeze_imports() -> None:
+    """Hide the loaded libraries from the garbage collector, once in the life of a worker.
+
+    A worker collects all garbage after every task. Walking through the objects of NumPy, pandas and
+    Arrow for that takes longer than a short task itself.
+    """
+    if gc.get_freeze_count() < _FEW_OBJECTS:
+        gc.freeze()

@@ -1,5 +1,6 @@
 """A Spark session for running the jobs from the command line or in tests."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,13 +16,16 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# These sockets answer short Python tasks sooner. On a cluster their paths may be too long.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one from ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("yardcast").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | LOCAL_SETTINGS if master and master.startswith("local[") else SETTINGS
+    builder = SparkSession.builder.appName("yardcast").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
