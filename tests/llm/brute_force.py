@@ -1,18 +1,24 @@
 """The corpus operators in their plainest form, for small inputs."""
 
 import hashlib
+import math
 import os
 import re
+import string
 from collections import Counter
-from collections.abc import Mapping
-from itertools import combinations
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import combinations, pairwise
 from pathlib import Path
 
+import xxhash
 from tokenizers import Tokenizer
 
 Texts = Mapping[int, str | None]
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_TOKEN = re.compile(r"[{0}]+|[^{0}\x20\x09-\x0D]+".format(re.escape(string.punctuation)))
+# The seed of Spark's xxhash64.
+_SEED = 42
 _PERSONAL_DATA = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -107,3 +113,50 @@ def quality_rules(text: str | None) -> dict[str, int | bool]:
         "n_repeat_words": len(repeated),
         "base_failed": len(words) < 50 or 2 * len(repeated) > len(words),
     }
+
+
+def mean_log_ratios(raw: Sequence[str | None], trusted: Sequence[str], prior: int) -> list[float]:
+    """Each raw text's mean log-likelihood ratio, over unigrams and bigrams that are not hashed."""
+
+    def ngrams(text: str | None) -> list:
+        tokens = _TOKEN.findall(text or "")
+        return [*tokens, *pairwise(tokens)]
+
+    sides = [Counter(ngram for text in texts for ngram in ngrams(text)) for texts in (trusted, raw)]
+    floor = prior / min(side.total() for side in sides)
+
+    def log_ratio(ngram: str | tuple) -> float:
+        in_trusted, in_raw = (side[ngram] / side.total() + floor for side in sides)
+        return math.log(in_trusted / in_raw)
+
+    return [sum(map(log_ratio, own)) / max(len(own), 1) for own in map(ngrams, raw)]
+
+
+def terms(text: str | None) -> set[str]:
+    return set(re.findall(r"[^\W_]+", (text or "").lower()))
+
+
+def banded_terms(texts: Sequence[str | None]) -> set[str]:
+    counts = Counter(term for text in texts for term in terms(text))
+    return {term for term, count in counts.items() if 1.5 <= math.log(len(texts) / count) <= 9}
+
+
+def signatures(text: str | None, band: set[str], subsets: Iterable[tuple[int, int]]) -> list[str]:
+    """The I-Match signatures of a text: of all its terms in the band, and of each subset."""
+
+    def chained(hashes: Iterable[int]) -> int:
+        state = _SEED
+        for term in hashes:
+            state = xxhash.xxh64_intdigest(term.to_bytes(8, "little", signed=True), state)
+        return state
+
+    digests = (xxhash.xxh64_digest(term.encode(), _SEED) for term in terms(text) & band)
+    own = sorted(int.from_bytes(digest, "big", signed=True) for digest in digests)
+    whole = chained(own) if own else xxhash.xxh64_intdigest((text or "").encode(), _SEED)
+    found, used_bits = [f"{whole:X}"], 0
+    for bits, count in subsets:
+        for number in range(count):
+            drawn = [term for term in own if (term >> used_bits) % 2**bits == number]
+            found.append(f"{chained(drawn) >> 32:X}" if drawn else "")
+        used_bits += bits
+    return found

@@ -1,16 +1,16 @@
 """Fingerprints follow a text's terms within the band, and nothing else."""
 
-import math
 import re
-from collections import Counter
 
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored
 from tests.support import assert_same_rows, physical_plan
 from yardcast.llm import fingerprints, jobs
 from yardcast.llm.fingerprints import Lexicon, likeness, with_fingerprint
 
+CORPUS = [f"the {prose(seed, 400)}" for seed in range(20)]
 WORDS = prose(0, 400).split()
 VERSIONS = {
     "original": WORDS,
@@ -24,7 +24,19 @@ VERSIONS = {
 
 @pytest.fixture(scope="module")
 def lexicon(spark):
-    return Lexicon.of(documents(spark, [f"the {prose(seed, 400)}" for seed in range(20)]))
+    return Lexicon.of(documents(spark, CORPUS))
+
+
+def test_every_signature_and_likeness_agrees_with_brute_force(spark, lexicon):
+    texts = [*map(" ".join, VERSIONS.values()), " ".join(CORPUS), "the", None]
+    band = brute_force.banded_terms(CORPUS)
+    wanted = [brute_force.signatures(text, band, fingerprints.SUBSETS) for text in texts]
+    near = likeness("fingerprint", f"'{':'.join(wanted[0])}'")
+    rows = with_fingerprint(documents(spark, texts), lexicon).selectExpr("*", f"{near} AS near")
+    for row, own in zip(sorted(rows.collect()), wanted, strict=True):
+        assert row.fingerprint.split(":") == own
+        agreed = [left == right for left, right in zip(own, wanted[0]) if left or right]
+        assert row.near == sum(agreed) / len(agreed)
 
 
 def test_likeness_falls_with_the_share_of_changed_terms(spark, lexicon):
@@ -52,9 +64,8 @@ def test_a_lexicon_too_large_to_send_gives_the_same_fingerprints(spark, lexicon,
 
 def test_the_job_stays_in_the_jvm_and_matches_sets_of_terms(spark, tiny_dir):
     texts = stored(tiny_dir, "text")
-    terms = {doc_id: set(re.findall(r"[^\W_]+", text.lower())) for doc_id, text in texts.items()}
-    counts = Counter(term for own in terms.values() for term in own)
-    band = {term for term, count in counts.items() if 1.5 <= math.log(len(texts) / count) <= 9}
+    terms = {doc_id: brute_force.terms(text) for doc_id, text in texts.items()}
+    band = brute_force.banded_terms(list(texts.values()))
     result = jobs.document_fingerprints(spark, tiny_dir)
     # The lexicon must not appear as a column, or it would be copied into every row.
     assert not re.search("Python|Arrow|Pandas|_table", physical_plan(result))

@@ -20,6 +20,24 @@ def test_the_rules_agree_with_brute_force(spark):
         assert np.isfinite(row.log_ratio) and not (row.kept and row.base_failed)
 
 
+def test_ratios_and_verdicts_agree_with_counts_of_plain_ngrams(spark):
+    random, pieces = np.random.default_rng(1), "ka lo mi né su ta ri vo pe, du. #$ BUY!".split()
+
+    def written(words, leaning):
+        odds = leaning ** np.arange(len(pieces))
+        return " ".join(random.choice(pieces, words, p=odds / odds.sum()))
+
+    trusted = [written(300, 0.7) for _ in range(20)]
+    raw = [None, "", "ka", *(written(80, leaning) for leaning in np.linspace(0.7, 1.3, 60))] * 2
+    ratios = quality.fit_log_ratios(documents(spark, raw), documents(spark, trusted))
+    rows = sorted(quality.judge_quality(documents(spark, raw), ratios).collect())
+    wanted = brute_force.mean_log_ratios(raw, trusted, prior=10)
+    assert [row.log_ratio for row in rows] == pytest.approx(wanted)
+    for row, ratio in zip(rows, wanted):
+        assert row.kept == (not row.base_failed and ratio >= quality.MIN_LOG_RATIO)
+    assert {row.kept for row in rows if not row.base_failed} == {True, False}
+
+
 def test_a_trusted_table_decides_what_is_kept_at_any_length(spark):
     other = "zu xi qo"
     raw = [prose(n, 400, "ka lo") for n in range(20)] + [prose(n, 400, other) for n in range(20)]
