@@ -15,6 +15,7 @@ from yardcast.llm.components import connected_components
 from yardcast.llm.corpus import one_per_id, use_all_cores
 from yardcast.llm.crowds import BLOCK_VECTORS, TALLIES, count_crowd_links
 from yardcast.llm.nn_descent import NeighbourGraph
+from yardcast.llm.sketches import Sketched
 from yardcast.llm.vectors import Descent, by_space
 from yardcast.operators.frames import extend, small_table, summarise
 from yardcast.operators.groups import align, salted_join
@@ -47,6 +48,7 @@ class Duplicates(NamedTuple):
     # For every vector: ``n_links``, ``component_id`` and whether it is ``kept``.
     groups: DataFrame
     # The links that lie in no crowd: ``vec_id``, its lesser ``neighbour`` and their ``cosine``.
+    # Well above the threshold, that is the cosine of their sketches.
     links: DataFrame
     # The ``crowd_id`` of each vector whose links in that crowd are counted instead of listed.
     crowds: DataFrame
@@ -64,7 +66,8 @@ def embedding_duplicates(
     """Link the vectors of one ``label`` whose cosine, in double precision, reaches the threshold.
 
     A component is named after the least ``vec_id`` that its links reach, and that vector is kept.
-    Every link is true. The search widens until the audit is content with its recall, and raises a
+    Every link is true: the search runs on `Sketched` vectors, and what they leave in doubt is
+    measured exactly. It widens until the audit is content with its recall, and raises a
     `RecallError` if it never is. Copies are linked like any other vectors, and of equally close
     neighbours a list keeps the least id.
 
@@ -78,14 +81,16 @@ def embedding_duplicates(
     space = "concat_ws(':', size(embedding), label) AS space"
     usable = rows.where(_IS_USABLE).selectExpr("vec_id", space, "embedding AS vector")
     with Workspace.scratch(spark) as work:
-        graph = NeighbourGraph(work.settle("nodes", use_all_cores(usable, "vec_id")), work)
+        nodes, threshold = Sketched.of(use_all_cores(usable, "vec_id"), work), descent.threshold
+        graph = NeighbourGraph(nodes.coarse, work)
+        descent = replace(descent, threshold=nodes.band(threshold)[0])
         for attempt in range(audit.attempts):
             graph.seed(descent)
             graph.descend(descent)
-            links, crowds, tallies = _tally_links(graph, descent.threshold, work, out)
+            links, crowds, tallies = _tally_links(graph.edges, nodes, threshold, work, out)
             totals = summarise(tallies, ["vec_id"], {"n_links": "sum(n_links)"})
             counts = work.settle("counts", totals)
-            recall = measure_recall(graph.nodes, counts, descent.threshold, audit.queries, attempt)
+            recall = measure_recall(nodes.exact, counts, threshold, audit.queries, attempt)
             log.info("attempt %d reached a recall of %.4f", attempt + 1, recall)
             if recall >= audit.min_recall:
                 groups = _groups(rows.select("vec_id"), tallies, counts, work)
@@ -125,19 +130,21 @@ def measure_recall(
 
 
 def _tally_links(
-    graph: NeighbourGraph, threshold: float, work: Workspace, out: Workspace
+    edges: DataFrame, nodes: Sketched, threshold: float, work: Workspace, out: Workspace
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The listed links, the crowds, and the `TALLIES` of both."""
-    reach = math.cos(_CROWD_REACH * math.acos(threshold))
-    edges = graph.edges.where(f"cosine >= {double(reach)}")
+    possible, _ = nodes.band(threshold)
+    reach = math.cos(_CROWD_REACH * math.acos(possible))
+    edges = edges.where(f"cosine >= {double(reach)}")
     if edges.where("crowded").isEmpty():
         crowds = small_table(work.spark, [], {"vec_id": "bigint", "crowd_id": "bigint"})
         unlisted = small_table(work.spark, [], TALLIES)
     else:
         edges, crowds = _find_crowds(edges, work, out)
-        unlisted = work.settle("tallies", count_crowd_links(crowds, graph.nodes, threshold, work))
-    close = _greater_first(edges.where(f"cosine >= {double(threshold)}"))
-    links = out.settle("links", summarise(close, _ENDS, {"cosine": "max(cosine)"}))
+        unlisted = work.settle("tallies", count_crowd_links(crowds, nodes.exact, threshold, work))
+    close = _greater_first(edges.where(f"cosine >= {double(possible)}"))
+    candidates = summarise(close, _ENDS, {"cosine": "max(cosine)"})
+    links = out.settle("links", nodes.confirm(candidates, threshold))
     both_ways = "stack(2, vec_id, neighbour, neighbour, vec_id) AS (vec_id, neighbour)"
     return links, crowds, unlisted.unionByName(links.selectExpr(both_ways, "1L AS n_links"))
 

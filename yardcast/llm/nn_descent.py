@@ -3,10 +3,16 @@
 A neighbour of a neighbour is likely to be a neighbour. So in each step, the vectors that list a
 *pivot* or are listed by it meet, are compared, and keep the closest that they have seen. The lists
 start from meetings of vectors that lie side by side in the order of random projections.
+
+A vector attends about a dozen meetings in a step. They are held in *waves*, each of which frees its
+shuffle before the next begins, so only a few copies of the vectors are on disk at a time.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +22,7 @@ from yardcast.functions.sql import Sql, double, holds
 from yardcast.llm.vectors import Descent, by_space, hold_meetings
 from yardcast.operators.frames import extend, shuffle_partitions, small_table, summarise
 from yardcast.operators.groups import align, salted_join
-from yardcast.operators.numbering import number_sorted
+from yardcast.operators.numbering import number_runs
 from yardcast.operators.tasks import map_batches
 from yardcast.sources.workspace import Workspace
 
@@ -27,6 +33,10 @@ EDGES = {**_PROPOSALS, "is_new": "boolean", "crowded": "boolean"}
 
 # The descent has settled once a step adds no more than this share to the links.
 _SETTLED = 0.001
+# A wave has so many seats for each vector, or for each core if that is more.
+_SEATS_PER_VECTOR, _SEATS_PER_CORE = 3, 2**14
+# Beside its links, a vector's seed meetings together offer it this many times what its list holds.
+_SEED_OFFERS = 2
 
 
 class NeighbourGraph:
@@ -34,12 +44,14 @@ class NeighbourGraph:
 
     Only vectors of one space are ever compared. ``edges`` holds the lists as rows of `EDGES`. An
     edge that reaches the threshold is a link, and is never dropped. Every step is written to the
-    workspace, and none depends on how the nodes are partitioned.
+    workspace, and none depends on how the nodes are partitioned, or on ``wave_seats``.
     """
 
-    def __init__(self, nodes: DataFrame, work: Workspace):
+    def __init__(self, nodes: DataFrame, work: Workspace, wave_seats: int | None = None):
         self.nodes, self.edges = nodes, small_table(work.spark, [], EDGES)
         self._work, self._steps, self._trees = work, 0, 0
+        least = _SEATS_PER_CORE * work.spark.sparkContext.defaultParallelism
+        self._wave_seats = wave_seats or max(_SEATS_PER_VECTOR * nodes.count(), least)
 
     def seed(self, descent: Descent) -> None:
         """Let the vectors meet that are side by side in some further projection orders."""
@@ -47,14 +59,19 @@ class NeighbourGraph:
         self._trees = trees.stop
         # Copies have equal codes. Each tree shuffles them anew, so that their meetings overlap.
         coded = extend(_projection_codes(self.nodes, trees), {"turn": "xxhash64(vec_id, tree)"})
-        placed = number_sorted(coded, ["space", "tree", "code", "turn"], "place", self._work)
+        in_order = coded.orderBy("space", "tree", "code", "turn")
+        parts = in_order.selectExpr("vec_id", "tree", "spark_partition_id() AS part")
+        placed = number_runs(parts, ["part"], "place", self._work)
         meeting = f"xxhash64(tree, place div {descent.meeting_size}) AS meeting"
-        self._meet(placed.selectExpr(meeting, "vec_id"), descent)
+        offers = math.ceil(descent.neighbours * min(_SEED_OFFERS / descent.trees, 1))
+        seats = placed.selectExpr(meeting, "vec_id")
+        self._merge(self._meet(seats, descent, offers), descent)
 
     def descend(self, descent: Descent) -> None:
         """Join neighbours with neighbours until that hardly finds another link."""
         while True:
-            self._meet(self._neighbourhoods(descent), descent)
+            seats = self._neighbourhoods(descent)
+            self._merge(self._meet(seats, descent, descent.neighbours), descent)
             links = self.edges.where(f"cosine >= {double(descent.threshold)} AND NOT crowded")
             added, total = links.selectExpr("count_if(is_new)", "count(*)").first()
             log.info("step %d added %d of %d listed links", self._steps, added, total)
@@ -74,13 +91,23 @@ class NeighbourGraph:
         seats = sized.selectExpr(f"xxhash64(pivot_id, {table}) AS meeting", "vec_id")
         return self._work.settle(f"seats_{self._steps}", seats)
 
-    def _meet(self, seats: DataFrame, descent: Descent) -> None:
-        """Bring the vectors to their seats, and merge what the meetings propose into the lists."""
-        guests = salted_join(seats, self._with_lists(descent), ["vec_id"], "meeting")
-        gathered = guests.repartition(shuffle_partitions(self._work.spark), "meeting")
-        in_order = gathered.sortWithinPartitions("space", "meeting", "vec_id")
-        found = map_batches(in_order, lambda batches: hold_meetings(batches, descent), _PROPOSALS)
+    def _meet(self, seats: DataFrame, descent: Descent, offers: int) -> DataFrame:
+        """What the meetings propose to each guest: all its links, and its ``offers`` nearest."""
+        vectors, rules = self._with_lists(descent), replace(descent, neighbours=offers)
+        waves = max(math.ceil(seats.count() / self._wave_seats), 1)
+
+        def hold(wave: int) -> DataFrame:
+            called = seats.where(f"pmod(meeting, {waves}) = {wave}")
+            guests = salted_join(called, vectors, ["vec_id"], "meeting")
+            gathered = guests.repartition(shuffle_partitions(self._work.spark), "meeting")
+            in_order = gathered.sortWithinPartitions("space", "meeting", "vec_id")
+            return map_batches(in_order, lambda batches: hold_meetings(batches, rules), _PROPOSALS)
+
+        written = [self._work.settle(f"wave_{self._steps}_{n}", hold(n)) for n in range(1, waves)]
+        return reduce(DataFrame.unionByName, written, hold(0))
 
+    def _merge(self, found: DataFrame, descent: Descent) -> None:
+        """Take proposals into the lists, and cut each list to its length."""
         old = self.edges.selectExpr(*_PROPOSALS, "false AS is_new")
         both = old.unionByName(extend(found, {"is_new": "true"}))
         once = {"cosine": "max(cosine)", "is_new": "min(is_new)"}

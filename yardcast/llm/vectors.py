@@ -62,6 +62,17 @@ class Vectors(NamedTuple):
         products = self.values @ others.values.swapaxes(-1, -2)
         return products / (self.norms[..., :, None] * others.norms[..., None, :])
 
+    def paired_cosines(self, others: Vectors) -> np.ndarray:
+        """The cosine of each vector with the other in the same place."""
+        return (self.values * others.values).sum(axis=1) / (self.norms * others.norms)
+
+    def rounded(self) -> tuple[np.ndarray, np.ndarray]:
+        """The directions in 8-bit numbers, and the most that this turns each, in radians."""
+        steps = np.abs(self.values).max(axis=1, keepdims=True) / np.iinfo(np.int8).max
+        whole = np.rint(self.values / steps)
+        errors = np.linalg.norm(whole * steps - self.values, axis=1)
+        return whole.astype(np.int8), np.arcsin(errors / self.norms)
+
     def codes(self, tree: int) -> np.ndarray:
         """The side of each of a tree's random planes, as bits. Close vectors share leading bits."""
         planes = np.random.default_rng(tree).normal(size=(self.values.shape[1], _CODE_BITS))
