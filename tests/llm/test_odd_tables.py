@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.llm.samples import prose
+from tests.llm.samples import documents, prose
 from tests.support import side_by_side
 from yardcast.llm import bpe, language, packing, pii, quality, toxicity, warc
 from yardcast.llm.byte_pairs import BytePairs
@@ -15,13 +15,14 @@ from yardcast.sources.workspace import Workspace
 
 IDS = [None, -5, -5, 2**62, 2**62, 7]
 TEXTS = ["no id", prose(0, 60), prose(0, 60), "a", "b", None]
+SETTLED = {-5: TEXTS[1], 2**62: "b", 7: None}
 IN_THE_WAY = "ids score spans count kept bytes removed start length digest fingerprint term _terms"
 
 
 def archive(docs):
     pages = docs.selectExpr("*", "doc_id AS page_id", "source AS url", "text AS html")
     records = warc.read_archives(warc.write_archives(pages, Workspace.open(docs.sparkSession)))
-    return records.selectExpr("bigint(headers['page-id']) AS doc_id")
+    return records.selectExpr("bigint(headers['page-id']) AS doc_id", "record_type", "payload")
 
 
 def score_toxicity(docs):
@@ -54,19 +55,24 @@ def odd_documents(spark, count):
 @pytest.fixture(scope="module")
 def results(request, spark):
     def run(name, count):
-        return (BY_ID | BY_ROW)[name](odd_documents(spark, count)).collect()
+        operator, odd = (BY_ID | BY_ROW)[name], odd_documents(spark, count)
+        tidy = documents(spark, SETTLED) if name in BY_ID else odd.select(*DOCUMENTS)
+        return operator(odd).collect(), operator(tidy).collect() if count else []
 
     yield from side_by_side(request, run)
 
 
 @pytest.mark.parametrize("count", [0, len(IDS)])
 @pytest.mark.parametrize("name", BY_ID | BY_ROW)
-def test_each_row_or_each_id_gets_one_result(results, name, count):
+def test_each_row_or_each_id_gets_the_result_that_a_tidy_table_gives(results, name, count):
+    found, tidy = results(name=name, count=count)
     wanted = IDS[:count] if name in BY_ROW else set(IDS[1:count])
-    found = (row.doc_id for row in results(name=name, count=count))
-    assert sorted(map(str, found)) == sorted(map(str, wanted))
+    assert sorted(str(row.doc_id) for row in found) == sorted(map(str, wanted))
+    values = [{column: row[column] for column in tidy[0].asDict()} for row in found]
+    assert sorted(values, key=str) == sorted((row.asDict() for row in tidy), key=str)
+    assert len({str(row) for row in values if row["doc_id"] == -5}) == min(count, 1)
 
 
 def test_of_rows_that_share_an_id_the_greatest_stays(spark):
     rows = one_per_id(odd_documents(spark, len(IDS)).select("doc_id", "text")).collect()
-    assert dict(rows) == {-5: TEXTS[1], 2**62: "b", 7: None}
+    assert dict(rows) == SETTLED

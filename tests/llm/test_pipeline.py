@@ -5,7 +5,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.samples import documents, edited, prose
-from tests.llm.test_odd_tables import IDS, odd_documents
+from tests.llm.test_odd_tables import IDS, SETTLED, odd_documents
+from tests.llm.test_odd_tables import TEXTS as ODD_TABLE_TEXTS
 from tests.support import side_by_side
 from yardcast.llm.corpus import DOCUMENTS
 
@@ -58,8 +59,18 @@ def results(request, spark):
 
 @pytest.mark.parametrize("count", [0, len(IDS)])
 @pytest.mark.parametrize("name", STAGES)
-def test_a_stage_on_an_empty_and_on_an_odd_table(results, name, count):
+def test_a_stage_on_an_empty_and_on_an_odd_table(results, tokenizer, name, count):
     kept = {"language_id": 5, "personal_data": 6}.get(name, 3)
     result = results(name=name, count=count)
     assert len(result) == min(kept, count)
     assert name == "packing" or result.column_names == list(DOCUMENTS)
+
+    given = list(zip(IDS, ODD_TABLE_TEXTS))
+    wanted = {"language_id": given[:5], "personal_data": given}.get(name, list(SETTLED.items()))
+    if name == "packing":
+        wanted = [(n, [*tokenizer.encode(text or "").ids, 0]) for n, text in wanted]
+        contents = [np.frombuffer(ids, "<u4").tolist() for ids in result["ids"].to_pylist()]
+    else:
+        contents = result["text"].to_pylist()
+    found = zip(result["doc_id"].to_pylist(), contents)
+    assert sorted(found, key=str) == sorted(wanted[:count], key=str)
