@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, database, expected
-from yardcast.operators.blending import best_blend, least_on_simplex
+from yardcast.operators.blending import MAX_FORECASTERS, best_blend, least_on_simplex
 from yardcast.operators.evaluation import bootstrap_intervals
 from yardcast.operators.features import FEATURES
 from yardcast.operators.profiling import season_counts
@@ -139,3 +139,10 @@ def test_a_blend_takes_hundreds_of_forecasters(spark, common_plays):
 def test_blend_weights_of_known_cases(errors, weights):
     errors = np.array(errors, float)
     np.testing.assert_allclose(least_on_simplex(errors @ errors.T), weights, atol=1e-9)
+
+
+def test_a_blend_of_too_many_forecasters_is_refused(spark):
+    play = ("1L AS game_id", "1L AS play_id", "0 AS label_bin", "array_repeat(0F, 199) AS pmf")
+    scored = spark.range(MAX_FORECASTERS + 1).selectExpr("string(id) AS forecaster", *play)
+    with pytest.raises(ValueError, match="at most"):
+        best_blend(scored)

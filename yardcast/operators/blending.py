@@ -26,18 +26,26 @@ BLEND = {
     "blend_crps": "double",
 }
 
+# The matrix of so many forecasters takes 8 MB, and the forecasts of one play under 2 MB.
+MAX_FORECASTERS = 1024
+
 _RELATIVE_GAP = 1e-10
 _MAX_STEPS = 200_000
 
 
 def best_blend(scored: DataFrame) -> DataFrame:
-    """Each forecaster's weight, fitted on the plays that all of them forecast."""
+    """Each forecaster's weight, fitted on the plays that all of them forecast.
+
+    More than `MAX_FORECASTERS` with a play in common are refused, before any name is collected.
+    """
     with cached(scored.select(*PLAY_KEY, "forecaster", "label_bin", "pmf")) as forecasts:
         count = forecasts.select("forecaster").distinct().count()
         sizes = forecasts.groupBy(*PLAY_KEY).count()
         complete = sizes.where(f"count = {count}")
         if not (plays := complete.count()):
             return small_table(scored.sparkSession, [], BLEND)
+        if count > MAX_FORECASTERS:
+            raise ValueError(f"a blend has at most {MAX_FORECASTERS} forecasters, not {count}")
         common = salted_join(forecasts, complete, PLAY_KEY, "forecaster", "left_semi", sizes)
         in_order = forecasts.select("forecaster").distinct().orderBy("forecaster")
         names = [row.forecaster for row in in_order.collect()]
