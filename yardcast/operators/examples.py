@@ -143,19 +143,17 @@ def jittered_tiles(
 
 
 def round_examples(
-    rows: DataFrame,
     plays: DataFrame,
-    groups: Groups,
+    jittered: DataFrame,
     rounds: Sequence[int] = sampling.ROUNDS,
     augmentation: Augmentation = Augmentation(),
-    half: bool = False,
 ) -> DataFrame:
     """The examples of each ``round_no``: jittered, split by game, and with mirrored copies.
 
-    ``plays`` are the rows' `labelled_features`. They are read several times, so pass them from a
-    written table.
+    ``jittered`` are the `jittered_tiles` of some rows, and ``plays`` their `labelled_features`.
+    These are read several times, so pass them from a written table.
     """
-    tiled = align(plays, jittered_tiles(rows, groups, rounds, augmentation, half), PLAY_KEY)
+    tiled = align(plays, jittered, PLAY_KEY)
 
     def first_training_plays(number: int) -> DataFrame:
         numbered = f"{number} AS round_no"

@@ -24,17 +24,17 @@ def carrier_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defender_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the defenders near the carrier and in the running lane, and find the nearest ahead."""
-    return pressure.defender_pressure(read_table(spark, data_dir, "tracking"))
+    return read_plays(spark, data_dir).apply(pressure.defender_pressure)
 
 
 def projected_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure defensive pressure one and two seconds after the handoff."""
-    return pressure.projected_pressure(read_table(spark, data_dir, "tracking"))
+    return read_plays(spark, data_dir).apply(pressure.projected_pressure)
 
 
 def half_precision_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the measured features as 16-bit floats, for models that were trained on those."""
-    plays = features.play_features(read_table(spark, data_dir, "tracking"))
+    plays = read_plays(spark, data_dir).apply(features.play_features)
     return features.at_half_precision(plays).selectExpr(*PLAY_KEY, *features.SCALES)
 
 
@@ -46,4 +46,4 @@ def label_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each play's features and pooled tile into 244 numbers, as MLlib learners take them."""
-    return examples.flat_inputs(read_table(spark, data_dir, "tracking")).drop("yards")
+    return read_plays(spark, data_dir).apply(examples.flat_inputs).drop("yards")

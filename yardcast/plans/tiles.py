@@ -31,7 +31,7 @@ def play_tiles(
     """
     out = Workspace.open(spark, out_dir)
     plays, grid = read_plays(spark, data_dir), TileGrid(reach_x, reach_y, cells_per_yard)
-    cells = plays.apply(lambda rows, groups: tiles.draw_cells(rows, groups, grid))
+    cells = plays.apply(tiles.draw_cells, grid=grid)
     labels = plays.apply(lambda rows, _: examples.play_labels(rows))
     carriers = labels.select(*PLAY_KEY, "carrier_rows")
     out.write("plays_without_tile", carriers.where("carrier_rows <> 1"))
@@ -40,7 +40,7 @@ def play_tiles(
 
 def dense_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export a zero-filled tensor for each play to ``tensors``, and digest what was written."""
-    packed = tiles.draw_packed(read_table(spark, data_dir, "tracking"))
+    packed = read_plays(spark, data_dir).apply(tiles.draw_packed)
     tensors = spread(packed, PLAY_KEY).selectExpr(*PLAY_KEY, f"{tiles.dense()} AS tile")
     written = Workspace.open(spark, out_dir).save("tensors", tensors, **_TENSOR_LAYOUT)
     return tiles.tensor_digests(written)
@@ -48,29 +48,29 @@ def dense_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def wide_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw tiles that reach 20 by 15 yards from the carrier, at one cell per yard."""
-    return tiles.entries(tiles.draw_cells(read_table(spark, data_dir, "tracking"), grid=_WIDE_GRID))
+    return tiles.entries(read_plays(spark, data_dir).apply(tiles.draw_cells, grid=_WIDE_GRID))
 
 
 def mirrored_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flip every play's tile from one sideline to the other."""
-    return tiles.entries(tiles.mirror(tiles.draw_cells(read_table(spark, data_dir, "tracking"))))
+    return tiles.entries(tiles.mirror(read_plays(spark, data_dir).apply(tiles.draw_cells)))
 
 
 def pooled_tiles(spark: SparkSession, data_dir: str, block: int = 2) -> DataFrame:
     """Coarsen every tile to square blocks, by default of one yard, by each channel's maximum."""
-    blocks = tiles.draw_blocks(read_table(spark, data_dir, "tracking"), block=block)
+    blocks = read_plays(spark, data_dir).apply(tiles.draw_blocks, block=block)
     names = {"ix": "block_x", "iy": "block_y", "cell_value": "block_value"}
     return tiles.entries(blocks).withColumnsRenamed(names)
 
 
 def half_precision_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give tile values as 16-bit floats, for models that were trained on those."""
-    return tiles.entries(tiles.draw_cells(read_table(spark, data_dir, "tracking"), half=True))
+    return tiles.entries(read_plays(spark, data_dir).apply(tiles.draw_cells, half=True))
 
 
 def projected_tile_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw four more channels: where offense and defense will stand after one and two seconds."""
-    return tiles.projected_entries(read_table(spark, data_dir, "tracking"))
+    return read_plays(spark, data_dir).apply(tiles.projected_entries)
 
 
 def tile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def round_training_sets(
     out = Workspace.open(spark, out_dir)
     sides = ["round_no", "side"]
     written = save_round_examples(
-        read_table(spark, data_dir, "tracking"),
+        read_plays(spark, data_dir),
         out,
         augmentation=sampling.Augmentation(cumulative, jitter_validation, mirrored_plays),
         partition_by=sides,
@@ -106,8 +106,8 @@ def append_mirrored(
     spark: SparkSession, data_dir: str, mirrored_plays: int = sampling.MIRRORED_PLAYS
 ) -> DataFrame:
     """Enlarge the training side with mirrored copies of its first plays."""
-    rows, lists = read_table(spark, data_dir, "tracking"), read_table(spark, data_dir, "game_lists")
-    training = examples.listed_examples(rows, lists).where("side = 'train'")
-    written = Workspace.open(spark).save("examples", training)
+    plays, lists = read_plays(spark, data_dir), read_table(spark, data_dir, "game_lists")
+    listed = plays.apply(lambda rows, groups: examples.listed_examples(rows, lists, groups))
+    written = Workspace.open(spark).save("examples", listed.where("side = 'train'"))
     enlarged = sampling.with_mirrored_copies(written, sampling.first_plays(written, mirrored_plays))
     return enlarged.selectExpr(*PLAY_KEY, "is_mirrored", "label_bin", *examples.INPUT_COLUMNS)

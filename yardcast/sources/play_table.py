@@ -4,6 +4,8 @@ Hot plays would overfill their buckets. They lie in a folder of their own, sprea
 To jobs that know nothing of all this, the two folders are an ordinary tracking table.
 """
 
+from __future__ import annotations
+
 import json
 import math
 import uuid
@@ -11,6 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,9 +40,22 @@ class PlayTable:
 
     parts: Sequence[tuple[DataFrame, Groups]]
 
-    def apply(self, operator: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
-        """Run an operator that treats each play by itself on every part, and unite the results."""
-        return reduce(DataFrame.unionByName, (operator(*part) for part in self.parts))
+    @classmethod
+    def of(cls, rows: DataFrame) -> PlayTable:
+        """Rows in no particular layout. This runs a job that counts the rows of every play."""
+        return cls([(rows, Groups.of(rows))])
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all parts."""
+        return self.apply(lambda rows, _: rows)
+
+    def apply(self, operator: Callable[..., DataFrame], **options: Any) -> DataFrame:
+        """Run an operator of ``(rows, groups)`` on every part, and unite the results.
+
+        The operator has to treat each play by itself.
+        """
+        return reduce(DataFrame.unionByName, (operator(*part, **options) for part in self.parts))
 
 
 def write_by_play(rows: DataFrame, out: Workspace, buckets: int | None = None) -> None:
@@ -65,8 +81,7 @@ def read_plays(spark: SparkSession, data_dir: str) -> PlayTable:
     """The tracking table of a folder, by its buckets if `write_by_play` wrote it."""
     folder = Workspace.open(spark, data_dir)
     if not folder.exists(_ORDINARY):
-        rows = read_table(spark, data_dir, "tracking")
-        return PlayTable([(rows, Groups.of(rows))])
+        return PlayTable.of(read_table(spark, data_dir, "tracking"))
     if not folder.exists(_LAYOUT):
         raise FileNotFoundError(f"the tracking table in {folder.root} was not written to its end")
 
