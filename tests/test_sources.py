@@ -1,6 +1,7 @@
 """CSV exports, output folders and the command line."""
 
 import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -41,6 +42,26 @@ def test_each_line_has_its_outcome(spark):
     assert csv_exports.accepted_rows(parsed).first().asDict() == {"row_order": 0, **CARRIER}
 
 
+def test_every_line_that_is_not_accepted_is_among_the_doubtful(spark):
+    # Made-up lines: the first two are sound, and the others are deliberately damaged.
+    sound = [datasets.csv_line(CARRIER, quoting) for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)]
+    chance, noise = random.Random(0), [*',"\\\r\n\x00\t #-é\ufeff', "", '""', '","', "9" * 19]
+
+    def damaged(line):
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(chance.choice([12, len(line) + 1]))
+            line = line[:at] + chance.choice(noise) + line[at + chance.randint(0, 1) :]
+        return line
+
+    texts = [*sound, *(damaged(chance.choice(sound)) for _ in range(5000))]
+    rows = numbered(({"raw_line": line} for line in texts), "line_id")
+    lines = small_table(spark, rows, TABLES["tracking_csv"])
+    doubtful = {row.line_id for row in csv_exports.doubtful_lines(lines).collect()}
+    refused = csv_exports.parse_lines(lines).where("outcome <> 'accepted'").select("line_id")
+    assert {row.line_id for row in refused.collect()} <= doubtful
+    assert not doubtful & {0, 1} and 1000 < len(doubtful) < 4800
+
+
 def test_a_second_load_leaves_the_same_tables(spark, awkward_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("not the job's file")
     ingestion.ingest_tracking_csv(spark, awkward_dir, str(tmp_path))
