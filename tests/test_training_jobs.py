@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pytest
 
 from tests import brute_force, datasets
-from tests.support import assert_same_rows, expected
+from tests.support import assert_same_rows, database, expected
 from yardcast.models import repeated_holdout
 from yardcast.models.scoring import Ensemble
 from yardcast.models.store import load_models
@@ -240,6 +240,10 @@ def test_csv_lines_become_a_submission_and_a_rerun_keeps_its_work(
 
 def test_csv_files_become_a_submission_of_convolutional_networks(spark, sample_dir, tmp_path):
     folder = datasets.write_league_files(sample_dir, tmp_path / "league")
+    # Further labelled games bring every member to over 1,000 training examples.
+    games = "SELECT DISTINCT game_id FROM tracking ORDER BY game_id LIMIT 32"
+    labelled = f"FROM tracking WHERE yards IS NOT NULL AND game_id IN ({games}) ORDER BY row_order"
+    database(sample_dir).sql(labelled).write_csv(f"{folder}/history.csv")
     (template, names), out_dir = datasets.write_template(tmp_path), tmp_path / "out"
     result = ensembles.submit_from_csv(spark, folder, str(out_dir), template=template).toPandas()
 
@@ -254,5 +258,7 @@ def test_csv_files_become_a_submission_of_convolutional_networks(spark, sample_d
     report = spark.read.parquet(f"{out_dir}/training_report").toPandas()
     assert set(result.members) == {report.best_epoch.between(1, 50).sum()}
     np.testing.assert_allclose(result.valid_crps, report.valid_crps.mean())
+    assert report.train_rows.min() >= 1000
+    assert (report.valid_crps / report.baseline_crps).max(skipna=False) <= 1.1
     for model in load_models(spark, f"{out_dir}/models/member_*"):
         assert model.half and "conv6" in model.weights
