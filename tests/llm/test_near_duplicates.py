@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, column, documents, edited, prose, stored
-from yardcast.llm import jobs
+from yardcast.llm import jobs, near_duplicates
 from yardcast.llm.components import connected_components
 from yardcast.llm.minhash import Similarity
 from yardcast.llm.near_duplicates import near_duplicate_groups, shared_keys
@@ -17,6 +17,22 @@ def symbols(similarity, texts):
     return np.array(signatures.to_pylist()).view(np.uint8)
 
 
+def counting(spark):
+    """A similarity of four-word shingles, and the number of full sets that it has compared."""
+    comparisons = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def alike(self, left, right):
+            comparisons.add(1)
+            return super().alike(left, right)
+
+    return Counting(4), comparisons
+
+
+def page(template, number, own_words):
+    return " ".join([prose(template, 240), *(f"w{number}x{n}" for n in range(own_words))])
+
+
 def test_signatures_differ_as_often_as_the_sets_do():
     similarity, shares = Similarity(shingle_words=1), []
     for pair in range(300):
@@ -66,25 +82,36 @@ def test_groups_that_span_many_blocks_agree_with_brute_force(spark):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
-def test_pages_that_only_share_a_template_are_never_compared(spark):
-    comparisons = spark.sparkContext.accumulator(0)
-
-    class Counting(Similarity):
-        def alike(self, left, right):
-            comparisons.add(1)
-            return super().alike(left, right)
+def test_the_second_pass_finds_whatever_the_first_leaves(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FIRST_BUCKETS", 1)
+    monkeypatch.setattr(near_duplicates, "_FIRST_MISSES", 1)
+    words = [f"w{n}" for n in range(700)]
+    # A chain whose every link is needed, and lies exactly at the threshold: 80 of 100 shingles.
+    texts = [" ".join(words[start : start + 94]) for start in range(0, 600, 10)]
+    texts += [edited(prose(seed % 3, 150), seed, 1 + seed % 5) for seed in range(150)]
+    by_id = dict(zip(np.random.default_rng(4).permutation(len(texts)).tolist(), texts))
+    rows = near_duplicate_groups(documents(spark, by_id), block_bytes=8000).collect()
+    assert {row[0]: row[1:3] for row in rows} == brute_force.near_duplicate_groups(by_id, 5)
 
-    def page(template, number, own_words):
-        return " ".join([prose(template, 240), *(f"w{number}x{n}" for n in range(own_words))])
 
+def test_pages_that_only_share_a_template_are_never_compared(spark):
+    similarity, comparisons = counting(spark)
     # The first thousand are too unlike anything. The rest could only be like a shorter page.
     texts = [page(0, n, 60) for n in range(1000)] + [page(1, n, 35) for n in range(1000, 2000)]
     texts += [edited(texts[7], 0, 2), page(2, 0, 0), page(2, 5000, 35), page(2, 5001, 59)]
-    rows = near_duplicate_groups(documents(spark, texts), Counting(4)).where("NOT kept").collect()
+    rows = near_duplicate_groups(documents(spark, texts), similarity).where("NOT kept").collect()
     assert {row.doc_id: row.component_id for row in rows} == {2000: 7, 2002: 2001, 2003: 2001}
     assert 3 <= comparisons.value < 30
 
 
+def test_revisions_of_templated_pages_cost_a_few_comparisons_each(spark):
+    similarity, comparisons = counting(spark)
+    texts = [f"{page(0, n // 2, 60)} revision{n}" for n in range(2000)]
+    rows = near_duplicate_groups(documents(spark, texts), similarity).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {n: n - n % 2 for n in range(2000)}
+    assert comparisons.value < 20 * len(texts)
+
+
 def test_the_job_agrees_with_brute_force(spark, sample_dir):
     wanted = brute_force.near_duplicate_groups(stored(sample_dir, "text"), 4)
     assert {row[0]: row[1:3] for row in jobs.near_duplicates(spark, sample_dir).collect()} == wanted

@@ -11,12 +11,16 @@ provably loses no link.
 Pairs are never listed, because a bucket may hold a third of the corpus. Documents are dealt into
 *blocks* of bounded size, and two blocks that have a *share* in one bucket meet in a task. It
 confirms their candidates on full shingle sets, and reports only links that connect something new.
-Blocks meet in two passes. In the first, each meets the leading block of its buckets, which unites
-a group of near copies with linear work. In the second, all blocks meet that still hold different
-components of one bucket, so no candidate is left unchecked.
+
+Blocks meet in two passes. The first is a shortcut: a document tries its closest candidates in the
+leading blocks of a few of its buckets, which unites a group of near copies with linear work. The
+second leaves no candidate unchecked: all blocks meet that still hold different components of one
+bucket. Before it, room is measured again, now from the shingles that leave a component. So the
+revisions of a templated page do not make it look like a partner for all other such pages.
 """
 
 import functools
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -24,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from yardcast.functions.arrays import to_matrix
+from yardcast.functions.sql import Sql
 from yardcast.llm import ragged
 from yardcast.llm.components import connected_components
 from yardcast.llm.corpus import Columns, map_texts, one_per_id, use_all_cores
@@ -37,6 +42,8 @@ BLOCK_BYTES = 2**19
 _LEAST_BYTES = 2048
 # Each document holds one of 64 seats in its block, so a number can say who is called to a meeting.
 _SEAT = "shiftleft(1L, pmod(hash(doc_id), 64))"
+# In the first pass, a document visits so many buckets, and leaves a meeting after so many misses.
+_FIRST_BUCKETS, _FIRST_MISSES = 8, 2
 _CHUNK = ("chunk", "chunk_no")
 _MEETING = ("block_a", "block_b")
 
@@ -108,7 +115,9 @@ def _link_originals(
     members = work.settle("members", described.selectExpr(*content, *placing, "keys", "n_shingles"))
     tasks, farthest = shuffle_partitions(work.spark), similarity.farthest
 
-    def links(name: str, known: DataFrame, hosts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def links(
+        name: str, known: DataFrame, hosts: Callable[[DataFrame], DataFrame], patience: float
+    ) -> DataFrame:
         homes = work.settle(f"{name}_homes", _deal_blocks(known, block_bytes))
         shares = work.settle(f"{name}_shares", _shares(homes))
         calls = work.settle(f"{name}_calls", _calls(shares, hosts(shares)))
@@ -116,33 +125,73 @@ def _link_originals(
         called = salted_join(calls, residents, ["block"], ", ".join(_MEETING))
         meetings = called.where(f"(seats & {_SEAT}) <> 0").repartition(tasks, *_MEETING)
         return meetings.groupBy(*_MEETING).applyInArrow(
-            lambda meeting: _confirm(meeting, similarity, farthest), "node bigint, parent bigint"
+            lambda meeting: _confirm(meeting, similarity, farthest, patience),
+            "node bigint, parent bigint",
         )
 
     placed = work.settle("placed", _with_room(members, similarity))
-    first = links("leading", extend(placed, {"root": "doc_id"}), _leading_shares)
+    alone = {"root": "doc_id", "keys": f"slice(sort_array(keys), 1, {_FIRST_BUCKETS})"}
+    first = links("leading", extend(placed, alone), _leading_shares, _FIRST_MISSES)
     parents = connected_components(first, work, "leading")
+
     regrouped = work.settle("regrouped", _regroup(placed, parents, block_bytes))
-    rest = links("remaining", regrouped, _dissenting_shares)
+    contested = work.settle("contested", _in_mixed_buckets(regrouped, work))
+    owned = align(contested.select("doc_id", "root"), members.select("doc_id", "text"), ["doc_id"])
+    leaving = work.settle("leaving", _leaving_shingles(owned, similarity))
+    bounded = salted_join(contested, leaving, ["root"], "doc_id")
+    rivals = work.settle("rivals", _hopeful(bounded, "least(shared, leaving)", similarity))
+    if rivals.isEmpty():
+        return parents
+    rest = links("remaining", rivals, _dissenting_shares, math.inf)
     return connected_components(parents.unionByName(rest), work, "remaining")
 
 
-def _with_room(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles to have a partner, with their ``room``."""
+def _shingle_uses(docs: DataFrame, owner: str, similarity: Similarity) -> DataFrame:
+    """A row for each distinct ``shingle`` of each text, beside the text's ``owner`` column."""
 
     def listed(texts: pa.Array) -> Columns:
         sets = list(similarity.shingle_hashes(texts))
         offsets = ragged.offsets_of(list(map(len, sets)))
         return {"shingles": ragged.to_lists(np.concatenate(sets).view(np.int64), offsets)}
 
-    sets = map_texts(members, listed, {"shingles": "array<bigint>"})
-    uses = sets.selectExpr("doc_id", "explode(shingles) AS shingle")
+    sets = map_texts(docs, listed, {"shingles": "array<bigint>"}, [owner])
+    return sets.selectExpr(owner, "explode(shingles) AS shingle")
+
+
+def _with_room(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that are `_hopeful` by the shingles that any other member has too."""
+    uses = _shingle_uses(members, "doc_id", similarity)
     owners = summarise(uses, ["shingle"], {"doc_id": "min(doc_id)", "users": "count(*)"})
     unshared = summarise(owners.where("users = 1"), ["doc_id"], {"unshared": "count(*)"})
     counted = align(members.drop("signature", "text"), unshared, ["doc_id"], "left")
-    shared = "n_shingles - coalesce(unshared, 0)"
-    hopeful = counted.where(f"100 * ({shared}) >= {similarity.percent} * n_shingles")
-    return extend(hopeful, {"room": similarity.room("n_shingles", shared)}).drop("unshared")
+    return _hopeful(counted, "n_shingles - coalesce(unshared, 0)", similarity).drop("unshared")
+
+
+def _leaving_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``root``, how many of its documents' shingles are ``leaving``: under another too."""
+    uses = _shingle_uses(docs, "root", similarity).distinct()
+    # One aggregate counts the users of each shingle and, under a null one, each root's shingles.
+    both = uses.selectExpr("root", "stack(2, shingle, NULL, NULL, root) AS (shingle, whole)")
+    counts = summarise(both, ["shingle", "whole"], {"root": "min(root)", "count": "count(*)"})
+    balance = {"leaving": "sum(if(shingle IS NULL, count, -1))"}
+    return summarise(counts.where("shingle IS NULL OR count = 1"), ["root"], balance)
+
+
+def _hopeful(members: DataFrame, shared: Sql, similarity: Similarity) -> DataFrame:
+    """The members for which so many ``shared`` shingles may make a link, with their ``room``."""
+    bounded = extend(members, {"shared": shared})
+    enough = bounded.where(f"100 * shared >= {similarity.percent} * n_shingles")
+    return extend(enough, {"room": similarity.room("n_shingles", "shared")})
+
+
+def _in_mixed_buckets(members: DataFrame, work: Workspace) -> DataFrame:
+    """The members that share a bucket with another ``root``, with only the ``keys`` of those."""
+    entries = members.selectExpr("doc_id", "root", "explode(keys) AS key")
+    census = {"is_mixed": "min(root) < max(root)", "count": "count(*)"}
+    mixed = work.settle("mixed", summarise(entries, ["key"], census).where("is_mixed"))
+    unsettled = lookup_join(entries, mixed.select("key"), ["key"], "doc_id", "left_semi", mixed)
+    keys = summarise(unsettled, ["doc_id"], {"keys": "collect_list(key)"})
+    return align(members.drop("keys"), keys, ["doc_id"])
 
 
 def _regroup(members: DataFrame, parents: DataFrame, block_bytes: int) -> DataFrame:
@@ -199,8 +248,11 @@ def _calls(shares: DataFrame, hosts: DataFrame) -> DataFrame:
     return summarise(sides, [*_MEETING, "block"], {"seats": "bit_or(seats)"})
 
 
-def _confirm(meeting: pa.Table, similarity: Similarity, farthest: int) -> pa.Table:
-    """Unite the components of a meeting over candidates whose full sets are alike."""
+def _confirm(meeting: pa.Table, similarity: Similarity, farthest: int, patience: float) -> pa.Table:
+    """Unite the components of a meeting over candidates whose full sets are alike.
+
+    A document tries its closest candidates first, until ``patience`` of them have proved unlike it.
+    """
     symbols = to_matrix(meeting["signature"].combine_chunks(), similarity.chunks).view(np.uint8)
     texts, blocks = meeting["text"].cast(pa.large_binary()).to_pylist(), meeting["block"].to_numpy()
     shingles = functools.cache(lambda doc: similarity.shingles(texts[doc]))
@@ -214,8 +266,13 @@ def _confirm(meeting: pa.Table, similarity: Similarity, farthest: int) -> pa.Tab
         errors = np.bitwise_count((symbols[others] != symbols[doc]).view(np.uint64))
         distance = errors.sum(axis=1)
         close = (errors.min(axis=1) <= similarity.chunk_errors) & (distance <= farthest)
+        misses = 0
         for other in others[close][distance[close].argsort()].tolist():
-            if roots[other] != roots[doc] and similarity.alike(shingles(doc), shingles(other)):
+            if roots[other] == roots[doc]:
+                continue
+            if similarity.alike(shingles(doc), shingles(other)):
                 lesser, greater = sorted((roots[other], roots[doc]))
                 roots[roots == greater] = lesser
+            elif (misses := misses + 1) >= patience:
+                break
     return pa.table({"node": before[roots != before], "parent": roots[roots != before]})
