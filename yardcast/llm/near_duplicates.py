@@ -22,6 +22,7 @@ revisions of a templated page do not make it look like a partner for all other s
 import functools
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,15 @@ _CHUNK = ("chunk", "chunk_no")
 _MEETING = ("block_a", "block_b")
 
 
+class _Effort(NamedTuple):
+    """How far a document goes through its candidates in a meeting, the closest first."""
+
+    # The greatest distance between signatures that it tries.
+    farthest: int
+    # It gives up once so many candidates have proved unlike it.
+    misses: float = math.inf
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -113,10 +123,10 @@ def _link_originals(
     placing = ("leader AS area", f"least(greatest(n_bytes, {_LEAST_BYTES}), {block_bytes}) weight")
     content = ("doc_id", "signature", "text")
     members = work.settle("members", described.selectExpr(*content, *placing, "keys", "n_shingles"))
-    tasks, farthest = shuffle_partitions(work.spark), similarity.farthest
+    tasks = shuffle_partitions(work.spark)
 
     def links(
-        name: str, known: DataFrame, hosts: Callable[[DataFrame], DataFrame], patience: float
+        name: str, known: DataFrame, hosts: Callable[[DataFrame], DataFrame], effort: _Effort
     ) -> DataFrame:
         homes = work.settle(f"{name}_homes", _deal_blocks(known, block_bytes))
         shares = work.settle(f"{name}_shares", _shares(homes))
@@ -125,13 +135,13 @@ def _link_originals(
         called = salted_join(calls, residents, ["block"], ", ".join(_MEETING))
         meetings = called.where(f"(seats & {_SEAT}) <> 0").repartition(tasks, *_MEETING)
         return meetings.groupBy(*_MEETING).applyInArrow(
-            lambda meeting: _confirm(meeting, similarity, farthest, patience),
-            "node bigint, parent bigint",
+            lambda meeting: _confirm(meeting, similarity, effort), "node bigint, parent bigint"
         )
 
     placed = work.settle("placed", _with_room(members, similarity))
     alone = {"root": "doc_id", "keys": f"slice(sort_array(keys), 1, {_FIRST_BUCKETS})"}
-    first = links("leading", extend(placed, alone), _leading_shares, _FIRST_MISSES)
+    brief = _Effort(similarity.radius, _FIRST_MISSES)
+    first = links("leading", extend(placed, alone), _leading_shares, brief)
     parents = connected_components(first, work, "leading")
 
     regrouped = work.settle("regrouped", _regroup(placed, parents, block_bytes))
@@ -142,7 +152,7 @@ def _link_originals(
     rivals = work.settle("rivals", _hopeful(bounded, "least(shared, leaving)", similarity))
     if rivals.isEmpty():
         return parents
-    rest = links("remaining", rivals, _dissenting_shares, math.inf)
+    rest = links("remaining", rivals, _dissenting_shares, _Effort(similarity.farthest))
     return connected_components(parents.unionByName(rest), work, "remaining")
 
 
@@ -248,24 +258,21 @@ def _calls(shares: DataFrame, hosts: DataFrame) -> DataFrame:
     return summarise(sides, [*_MEETING, "block"], {"seats": "bit_or(seats)"})
 
 
-def _confirm(meeting: pa.Table, similarity: Similarity, farthest: int, patience: float) -> pa.Table:
-    """Unite the components of a meeting over candidates whose full sets are alike.
-
-    A document tries its closest candidates first, until ``patience`` of them have proved unlike it.
-    """
+def _confirm(meeting: pa.Table, similarity: Similarity, effort: _Effort) -> pa.Table:
+    """Unite the components of a meeting over candidates whose full sets are alike."""
     symbols = to_matrix(meeting["signature"].combine_chunks(), similarity.chunks).view(np.uint8)
     texts, blocks = meeting["text"].cast(pa.large_binary()).to_pylist(), meeting["block"].to_numpy()
     shingles = functools.cache(lambda doc: similarity.shingles(texts[doc]))
     at_home, before = blocks.min() == blocks.max(), meeting["root"].to_numpy()
     sizes, rooms = meeting["n_shingles"].to_numpy(), meeting["room"].to_numpy()
-    roots = before.copy()
-    for doc in range(1, len(roots)):
-        facing = at_home | (blocks[:doc] != blocks[doc])
-        fitting = (sizes[:doc] <= rooms[doc]) & (sizes[doc] <= rooms[:doc])
-        others = np.flatnonzero(facing & fitting & (roots[:doc] != roots[doc]))
+    roots, has_tried_all = before.copy(), np.zeros(len(before), dtype=bool)
+    for doc in range(len(roots)):
+        facing = at_home | (blocks != blocks[doc])
+        fitting = (sizes <= rooms[doc]) & (sizes[doc] <= rooms)
+        others = np.flatnonzero(facing & fitting & (roots != roots[doc]) & ~has_tried_all)
         errors = np.bitwise_count((symbols[others] != symbols[doc]).view(np.uint64))
         distance = errors.sum(axis=1)
-        close = (errors.min(axis=1) <= similarity.chunk_errors) & (distance <= farthest)
+        close = (errors.min(axis=1) <= similarity.chunk_errors) & (distance <= effort.farthest)
         misses = 0
         for other in others[close][distance[close].argsort()].tolist():
             if roots[other] == roots[doc]:
@@ -273,6 +280,7 @@ def _confirm(meeting: pa.Table, similarity: Similarity, farthest: int, patience:
             if similarity.alike(shingles(doc), shingles(other)):
                 lesser, greater = sorted((roots[other], roots[doc]))
                 roots[roots == greater] = lesser
-            elif (misses := misses + 1) >= patience:
+            elif (misses := misses + 1) >= effort.misses:
                 break
+        has_tried_all[doc] = misses < effort.misses
     return pa.table({"node": before[roots != before], "parent": roots[roots != before]})
