@@ -12,9 +12,13 @@ from yardcast.operators.groups import Groups, align, lookup_join
 from yardcast.operators.pressure import defender_pressure
 
 
-def gains_by_pressure(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
-    """The gains of labelled plays, by the number of defenders within two yards of the carrier."""
-    plays = labelled(defender_pressure(rows, groups, LABEL))
+def labelled_pressure(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
+    """The pressure and the gain of every play with a usable label."""
+    return labelled(defender_pressure(rows, groups, LABEL))
+
+
+def gains_by_pressure(plays: DataFrame) -> DataFrame:
+    """The gains in `labelled_pressure`, by the defenders within two yards of the carrier."""
     gains = {
         "plays": "count(*)",
         "total_yards": "sum(yards)",
@@ -57,11 +61,15 @@ def rusher_ratings(plays: DataFrame) -> DataFrame:
     )
 
 
-def occupancy(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
-    """For each side and cell: how often usable plays have a player there, and what they gain."""
+def occupied_cells(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
+    """The cells that each side occupies in each usable play, with the play's gain."""
     groups = groups or Groups.of(rows)
     offsets = tiles.around_carrier(cleaning.standardize(rows), groups, also=LABEL).where(IS_EXAMPLE)
-    cells = tiles.settle_cells(offsets, [*groups.key, "yards"], also=CARRIER_ROWS)
+    return tiles.settle_cells(offsets, [*groups.key, "yards"], also=CARRIER_ROWS)
+
+
+def occupancy(cells: DataFrame) -> DataFrame:
+    """For each side and cell: how often it is among the `occupied_cells`, and what plays gain."""
     usage = {
         "plays": "count(*)",
         "carriers": "sum(carrier_rows)",

@@ -311,9 +311,9 @@ def projected_entries(
     return marks.selectExpr(*groups.key, "ix", "iy", "channel", "1D AS cell_value").distinct()
 
 
-def coverage(rows: DataFrame, grids: Sequence[TileGrid], groups: Groups | None = None) -> DataFrame:
-    """For each resolution and side, count the players drawn and those lost, by cause."""
-    groups = groups or Groups.of(rows)
+@per_play
+def crowding(rows: DataFrame, groups: Groups, grids: Sequence[TileGrid]) -> DataFrame:
+    """For each play, resolution and side: the ``players`` in each cell, and those in none."""
     placements = array_of(
         f"struct({grid.cells_per_yard} AS cells_per_yard,"
         f" {only_if('dx IS NOT NULL AND dy IS NOT NULL', grid.in_box())} AS in_box,"
@@ -323,8 +323,13 @@ def coverage(rows: DataFrame, grids: Sequence[TileGrid], groups: Groups | None =
     placed = around_carrier(cleaning.standardize(rows), groups).selectExpr(
         *groups.key, "on_offense", f"inline({placements})"
     )
+    return summarise(placed, placed.columns, {"players": "count(*)"})
+
+
+def coverage(cells: DataFrame) -> DataFrame:
+    """From `crowding`: for each resolution and side, the players drawn and those lost, by cause."""
     return summarise(
-        summarise(placed, placed.columns, {"players": "count(*)"}),
+        cells,
         ["cells_per_yard", "on_offense"],
         {
             "unplaced": "sum(if(in_box IS NULL, players, 0))",

@@ -15,6 +15,7 @@ from yardcast.operators.examples import jittered_tiles, listed_examples
 from yardcast.operators.frames import extend, small_table
 from yardcast.operators.groups import Groups, align
 from yardcast.schema import PLAY_KEY
+from yardcast.sources.play_table import read_plays
 from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace
 
@@ -51,7 +52,8 @@ def input_ablation(
 
     ``skill`` is the share by which a model's CRPS lies below that of the no-skill histogram.
     """
-    rows, lists = read_table(spark, data_dir, "tracking"), read_table(spark, data_dir, "game_lists")
+    plays, lists = read_plays(spark, data_dir), read_table(spark, data_dir, "game_lists")
+    listed = plays.apply(lambda rows, groups: listed_examples(rows, lists, groups))
     variants = list(_INPUTS.values())
     blanks = {
         "features": "if(sees_features, features, array_repeat(0D, size(features)))",
@@ -59,7 +61,7 @@ def input_ablation(
         "tile_values": "if(sees_tile, tile_values, array())",
     }
     with Workspace.scratch(spark) as work:
-        examples = work.save("examples", listed_examples(rows, lists))
+        examples = work.save("examples", listed)
         blanked = extend(_for_each_variant(examples, variants), blanks)
         results = _compare(blanked, variants, epochs, shards)
     baseline = results[0].get("baseline_crps")
@@ -77,18 +79,20 @@ def augmentation_ablation(
     shards: int = Recipe.shards,
 ) -> DataFrame:
     """Measure whether position noise and mirrored copies help on the unchanged held-out games."""
-    rows, lists = read_table(spark, data_dir, "tracking"), read_table(spark, data_dir, "game_lists")
-    groups = Groups.of(rows)
-    noisy = jittered_tiles(rows, groups, rounds=[0]).selectExpr(
-        *PLAY_KEY, "tile_index AS noisy_index", "tile_values AS noisy_values"
-    )
-    both_tiles = align(listed_examples(rows, lists, groups), noisy, PLAY_KEY)
+    plays, lists = read_plays(spark, data_dir), read_table(spark, data_dir, "game_lists")
+
+    def with_both_tiles(rows: DataFrame, groups: Groups) -> DataFrame:
+        noisy = jittered_tiles(rows, groups, rounds=[0]).selectExpr(
+            *PLAY_KEY, "tile_index AS noisy_index", "tile_values AS noisy_values"
+        )
+        return align(listed_examples(rows, lists, groups), noisy, PLAY_KEY)
+
     choice = {
         "tile_index": "if(jittered AND side = 'train', noisy_index, tile_index)",
         "tile_values": "if(jittered AND side = 'train', noisy_values, tile_values)",
     }
     with Workspace.scratch(spark) as work:
-        examples = work.save("examples", both_tiles)
+        examples = work.save("examples", plays.apply(with_both_tiles))
         drawn = extend(_for_each_variant(examples, _AUGMENTATIONS), choice)
         first = sampling.first_plays(examples.where("side = 'train'"))
         chosen = _for_each_variant(first, _AUGMENTATIONS).where("mirrored")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from yardcast.functions import field
 from yardcast.functions.sql import named
 from yardcast.operators import cleaning, pressure
-from yardcast.operators.groups import Groups
 from yardcast.schema import PLAY_KEY
 from yardcast.sources.play_table import read_plays
 from yardcast.sources.tables import read_table
@@ -94,6 +93,6 @@ def true_heading_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate every player to the ball carrier: offset, distance and gap in the running lane."""
-    rows = read_table(spark, data_dir, "tracking")
-    offsets = pressure.with_carrier_offsets(cleaning.standardize(rows), Groups.of(rows))
+    players = read_plays(spark, data_dir).map(cleaning.standardize)
+    offsets = players.apply(pressure.with_carrier_offsets)
     return offsets.selectExpr("row_order", *PLAY_KEY, *_OFFSETS)

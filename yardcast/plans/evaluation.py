@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yardcast.operators import blending, evaluation, examples, forecasts, sampling
 from yardcast.operators.features import LABEL
 from yardcast.operators.pressure import defender_pressure
+from yardcast.sources.play_table import read_plays
 from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace
 
@@ -60,7 +61,7 @@ def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def crps_by_situation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the mean forecast's CRPS and bias down by season, down and defensive pressure."""
     situation = {"season": "max(season)", "down": "max(down)", **LABEL}
-    plays = defender_pressure(read_table(spark, data_dir, "tracking"), also=situation)
+    plays = read_plays(spark, data_dir).apply(defender_pressure, also=situation)
     means = forecasts.ensemble_mean(_submitted(spark, data_dir))
     return evaluation.crps_by_factor(evaluation.with_scores(means, examples.labelled(plays)))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yardcast.operators import deliveries, insights, profiling
 from yardcast.operators.features import feature_values, play_features
+from yardcast.sources.play_table import read_plays
 from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace
 
@@ -13,25 +14,25 @@ _MOTION_PERCENTS = (1, 50, 90, 99)
 
 def yards_by_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what a run gains by the number of defenders within two yards of the ball carrier."""
-    return insights.gains_by_pressure(read_table(spark, data_dir, "tracking"))
+    return insights.gains_by_pressure(read_plays(spark, data_dir).apply(insights.labelled_pressure))
 
 
 def rusher_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate ball carriers by their gains, also against what runs under equal pressure gain."""
-    carries = insights.carries(read_table(spark, data_dir, "tracking"))
+    carries = read_plays(spark, data_dir).apply(insights.carries)
     return insights.rusher_ratings(Workspace.open(spark).save("carries", carries))
 
 
 def occupancy_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map how often each side occupies each cell around the carrier, and what those plays gain."""
-    return insights.occupancy(read_table(spark, data_dir, "tracking"))
+    return insights.occupancy(read_plays(spark, data_dir).apply(insights.occupied_cells))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feature between the labelled plays and the feed, to spot unfamiliar inputs."""
     feed = deliveries.distinct_deliveries(read_table(spark, data_dir, "play_feed"))
     return profiling.drift(
-        play_features(read_table(spark, data_dir, "tracking")),
+        read_plays(spark, data_dir).apply(play_features),
         play_features(deliveries.player_rows(feed), deliveries.DELIVERIES),
     )
 
@@ -43,7 +44,7 @@ def orientation_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of all features, to see how well the fixed scaling fits the data."""
-    values = feature_values(play_features(read_table(spark, data_dir, "tracking")))
+    values = feature_values(read_plays(spark, data_dir).apply(play_features))
     return profiling.approximate_quantiles(values, ["feature"], _FEATURE_PERCENTS, "plays")
 
 

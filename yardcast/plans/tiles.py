@@ -7,7 +7,6 @@ from yardcast.operators.frames import spread
 from yardcast.operators.tiles import TileGrid
 from yardcast.schema import PLAY_KEY
 from yardcast.sources.play_table import read_plays
-from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace
 
 _WIDE_GRID = TileGrid(reach_x=20, reach_y=15, cells_per_yard=1)
@@ -75,4 +74,4 @@ def projected_tile_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare resolutions by the players drawn, and those lost to box, crop and shared cells."""
-    return tiles.coverage(read_table(spark, data_dir, "tracking"), _COMPARED_GRIDS)
+    return tiles.coverage(read_plays(spark, data_dir).apply(tiles.crowding, grids=_COMPARED_GRIDS))

@@ -50,6 +50,10 @@ class PlayTable:
         """The rows of all parts."""
         return self.apply(lambda rows, _: rows)
 
+    def map(self, step: Callable[[DataFrame], DataFrame]) -> PlayTable:
+        """The table after a step that drops rows or changes columns, but keeps rows' plays."""
+        return PlayTable([(step(rows), groups) for rows, groups in self.parts])
+
     def apply(self, operator: Callable[..., DataFrame], **options: Any) -> DataFrame:
         """Run an operator of ``(rows, groups)`` on every part, and unite the results.
 
