@@ -1,6 +1,9 @@
 """The sparse steps of the networks, against plain versions, in their results and their cost."""
 
+import time
+import timeit
 import tracemalloc
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -14,6 +17,13 @@ def site_map(share, side=36):
     return np.where(occupied, occupied.cumsum().reshape(occupied.shape), 0).astype(np.int32)
 
 
+def speedup(work, plain):
+    """How many times less processor time some work takes than its plain version, at best."""
+    timers = [timeit.Timer(call, timer=time.thread_time) for call in (work, plain)]
+    fast, slow = np.min([[timer.timeit(2) for timer in timers] for _ in range(15)], axis=0)
+    return slow / fast
+
+
 def with_peak_memory(work):
     """The result of some work, and the most bytes that it held at once."""
     tracemalloc.start()
@@ -54,3 +64,28 @@ def test_a_convolution_goes_back_without_laying_out_all_patches():
     result, peak = with_peak_memory(lambda: step.backward_through(x, kernel, slope))
     np.testing.assert_allclose(result, sent_back(x, step.windows, whole), atol=1e-10)
     assert peak < whole.nbytes / 2
+
+
+def slid_row_by_row(sites, size, stride):
+    """The result of `slide`, from one shifted view of the images for each place."""
+    views = np.lib.stride_tricks.sliding_window_view(sites, (size, size), axis=(1, 2))
+    shifted = [views[:, ::stride, ::stride, down, side] for down, side in np.ndindex(size, size)]
+    touched = reduce(np.bitwise_or, shifted) != 0
+    windows = np.zeros((1 + np.count_nonzero(touched), size * size), dtype=np.intp)
+    for place, view in enumerate(shifted):
+        windows[1:, place] = view[touched]
+    result = np.zeros(touched.shape, dtype=sites.dtype)
+    result[touched] = np.arange(1, len(windows))
+    return windows, result
+
+
+@pytest.mark.parametrize("size, stride", [(3, 1), (2, 2)])
+@pytest.mark.parametrize("share, side", [(0, 6), (0.05, 7), (0.05, 36), (1, 3)])
+def test_no_window_reaches_into_the_next_row_or_play(share, side, size, stride):
+    sites = site_map(share, side)
+    np.testing.assert_equal(slide(sites, size, stride), slid_row_by_row(sites, size, stride))
+
+
+def test_windows_are_found_faster_than_row_by_row():
+    sites = site_map(0.015)
+    assert speedup(lambda: slide(sites, 3, 1), lambda: slid_row_by_row(sites, 3, 1)) > 1.4
