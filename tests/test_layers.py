@@ -8,7 +8,9 @@ from functools import reduce
 import numpy as np
 import pytest
 
-from yardcast.models.layers import Patches, slide
+from yardcast.models.batches import PlayBatch
+from yardcast.models.layers import Patches, Trace, run, slide
+from yardcast.models.networks import CONVOLUTIONAL, POOLED
 
 
 def site_map(share, side=36):
@@ -89,3 +91,52 @@ def test_no_window_reaches_into_the_next_row_or_play(share, side, size, stride):
 def test_windows_are_found_faster_than_row_by_row():
     sites = site_map(0.015)
     assert speedup(lambda: slide(sites, 3, 1), lambda: slid_row_by_row(sites, 3, 1)) > 1.4
+
+
+def made_up_plays(players):
+    """Plays with so many players each, on random cells and alternating sides."""
+    random, tiles = np.random.default_rng(4), np.zeros((len(players), 41 * 41, 2, 4))
+    for tile, count in zip(tiles, players):
+        cells = random.choice(41 * 41, count)
+        tile[cells, np.arange(count) % 2] = random.normal(size=(count, 4)).round(1)
+    play, index = np.nonzero(tiles.reshape(len(players), -1))
+    starts = np.searchsorted(play, np.arange(len(players) + 1))
+    return PlayBatch(random.normal(size=(len(players), 44)), starts, index, tiles[tiles != 0], None)
+
+
+def random_weights(network):
+    random = np.random.default_rng(5)
+    return {
+        name: (random.normal(0, inputs**-0.5, (inputs, outputs)), random.normal(0, 0.1, outputs))
+        for name, (inputs, outputs) in network.shapes.items()
+    }
+
+
+@pytest.mark.parametrize("network", [POOLED, CONVOLUTIONAL], ids=["pooled", "full"])
+@pytest.mark.parametrize("players", [[0], [22, 0, 1, 400, 22]])
+def test_blanked_tiles_give_what_each_gives_alone(network, players):
+    batch, weights, alone = made_up_plays(players), random_weights(network), []
+    for channel in range(-1, 8):
+        values = batch.tile_values * (batch.tile_index % 8 != channel)
+        tile, steps = network.tile_branch(batch._replace(tile_values=values))
+        alone.append(Trace(steps, tile, weights).output)
+    tiles, steps = network.blanked_tile_branch(batch)
+    np.testing.assert_allclose(run(steps, tiles, weights), np.vstack(alone), rtol=0, atol=1e-12)
+
+
+def test_blanking_a_channel_repeats_only_the_windows_that_see_it():
+    batch = made_up_plays([22] * 4)
+    plain, blanked = (
+        sum(len(step.windows) for step in branch(batch)[1][-15:] if isinstance(step, Patches))
+        for branch in (CONVOLUTIONAL.tile_branch, CONVOLUTIONAL.blanked_tile_branch)
+    )
+    assert blanked < 7 * plain
+
+
+def test_a_forecast_never_holds_all_patches_of_a_layer():
+    encoded, weights = CONVOLUTIONAL.encode(made_up_plays([22] * 16)), random_weights(CONVOLUTIONAL)
+    traced = Trace(encoded.tile_steps, encoded.tile, weights).output
+    wanted = CONVOLUTIONAL.forecast(encoded._replace(tile=traced, tile_steps=[]), weights)
+    pmfs, peak = with_peak_memory(lambda: CONVOLUTIONAL.forecast(encoded, weights))
+    np.testing.assert_allclose(pmfs, wanted, rtol=1e-12)
+    assert peak < encoded.tile_steps[1].windows.size * 16 * 8

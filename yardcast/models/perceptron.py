@@ -5,11 +5,15 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yardcast.functions.distributions import BINS
 from yardcast.operators.examples import FLAT_INPUT_SIZE
+from yardcast.operators.frames import tasks_for
 
 HIDDEN_LAYERS = (64, 64)
+# A task takes at most about so many plays. MLlib caches 3.5 kB for each, however small the files.
+TASK_PLAYS = 16_384
 
 
 def fit_perceptron(plays: DataFrame, iterations: int, seed: int = 1) -> PipelineModel:
@@ -25,6 +29,10 @@ def fit_perceptron(plays: DataFrame, iterations: int, seed: int = 1) -> Pipeline
         maxIter=iterations,
         seed=seed,
     )
+    if (count := plays.count()) > TASK_PLAYS:
+        content = F.xxhash64(*plays.columns)
+        dealt = plays.repartition(tasks_for(plays.sparkSession, count, TASK_PLAYS), content)
+        plays = dealt.sortWithinPartitions(content)
     return Pipeline(stages=[scaler, classifier]).fit(_with_vector(plays))
 
 

@@ -6,6 +6,7 @@ from yardcast.functions import field
 from yardcast.functions.sql import named
 from yardcast.operators import cleaning, pressure
 from yardcast.schema import PLAY_KEY
+from yardcast.session import compiled_code
 from yardcast.sources.play_table import read_plays
 from yardcast.sources.tables import read_table
 from yardcast.sources.workspace import Workspace
@@ -42,7 +43,8 @@ def clean_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     null; nothing is filled, scaled or rounded.
     """
     rows = read_plays(spark, data_dir).apply(pressure.clean_rows)
-    cleaned = Workspace.open(spark, out_dir).save("cleaned", rows)
+    with compiled_code(spark):
+        cleaned = Workspace.open(spark, out_dir).save("cleaned", rows)
     derived = _ROLES + _FRAME + _SITUATION + _PROFILE + _CONDITIONS + _DISPLACEMENTS + _POSITIONS
     return cleaned.selectExpr("row_order", *PLAY_KEY, "player_id", *derived, *_OFFSETS)
 
