@@ -42,6 +42,8 @@ POSITION_HORIZONS = (1, 2)
 
 # Free text that is typed once for a game, and repeated on each of its rows.
 CONDITION_TEXTS = ("turf", "game_weather", "stadium_type", "wind_speed")
+# What those texts say, as numbers.
+CONDITIONS = ("grass", "precipitation", "open_air", "wind_mph")
 
 
 def with_roles(rows: DataFrame) -> DataFrame:

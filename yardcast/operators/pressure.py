@@ -1,5 +1,7 @@
 """Where players stand relative to the ball carrier, and how hard the defense presses."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from yardcast.functions import field
@@ -68,11 +70,17 @@ def measure_from_anchor(anchored: DataFrame, x: str = "x_std", y: str = "y_std")
 
 def clean_rows(rows: DataFrame, groups: Groups | None = None) -> DataFrame:
     """Raw player rows, labelled or not, with every cleaned column beside the input ones."""
-    groups = groups or Groups.of(rows)
-    # Only what the carrier's position needs is computed before the shuffle.
-    offsets = with_carrier_offsets(cleaning.standardize(rows), groups)
-    described = cleaning.with_profile(cleaning.with_situation(offsets))
-    return cleaning.with_projections(cleaning.look_up_conditions(described, rows))
+
+    def measure(part: DataFrame, plays: Groups) -> DataFrame:
+        players = cleaning.standardize(plays.gather(part))
+        return with_carrier_offsets(players, replace(plays, gathered=plays.small))
+
+    # The shuffle and the join copy whole rows, so they come while the rows are still narrow.
+    offsets = (groups or Groups.of(rows)).apply(rows, measure)
+    joined = cleaning.look_up_conditions(offsets, rows)
+    described = cleaning.with_profile(cleaning.with_situation(joined))
+    conditions_last = extend(described, {name: name for name in cleaning.CONDITIONS})
+    return cleaning.with_projections(conditions_last)
 
 
 @per_play

@@ -30,7 +30,7 @@ _PROFILE = (
     *(f"jersey_{role}" for role in cleaning.JERSEY_BANDS),
     *(f"pos_{group}" for group in cleaning.POSITION_GROUPS),
 )
-_CONDITIONS = ("grass", "precipitation", "open_air", "wind_mph")
+_CONDITIONS = cleaning.CONDITIONS
 _DISPLACEMENTS = tuple(f"displacement_{seconds}" for seconds in cleaning.DISPLACEMENT_HORIZONS)
 _POSITIONS = tuple(f"{axis}_{seconds}" for seconds in cleaning.POSITION_HORIZONS for axis in "xy")
 _OFFSETS = ("carrier_x", "carrier_y", "dx", "dy", "carrier_dist", "lane_gap", "in_front")
