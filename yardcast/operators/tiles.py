@@ -10,22 +10,18 @@ A tile passes through up to four forms:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from yardcast.functions.arrays import to_matrix
 from yardcast.functions.numeric import finite, half_precision, two_decimals
 from yardcast.functions.sql import Formulas, Sql, array_of, double, holds, named, only_if
 from yardcast.operators import cleaning
 from yardcast.operators.frames import extend, summarise
 from yardcast.operators.groups import Groups, per_play
-from yardcast.operators.tasks import map_batches
 from yardcast.schema import PLAY_KEY
 
 # The readings that follow the presence flag in each side's channels, with their divisors.
@@ -34,7 +30,11 @@ SIDE_CHANNELS = 1 + len(READING_DIVISORS)
 CHANNELS = 2 * SIDE_CHANNELS
 
 ENTRY = {"ix": "int", "iy": "int", "channel": "int", "cell_value": "double"}
-DIGEST = {"tile_length": "int", "nonzero": "int", "value_sum": "double", "weighted_sum": "double"}
+DIGEST = {
+    "nonzero": "int(count_if(value <> 0))",
+    "value_sum": "sum(double(value))",
+    "weighted_sum": "sum(place * double(value))",
+}
 
 _CELL_VALUES = ("1D", *READING_DIVISORS)
 _FIRST_CHANNEL = f"if(on_offense, 0, {SIDE_CHANNELS})"
@@ -272,24 +272,17 @@ def dense(shape: Shape = MODEL_GRID.shape, element: str = "float") -> Sql:
     return f"flatten(concat({runs}, array({tail})))"
 
 
-def tensor_digests(tensors: DataFrame, shape: Shape = MODEL_GRID.shape) -> DataFrame:
-    """Replace each dense ``tile`` by its length, its count of values and two sums of them."""
-    kept = {name: kind for name, kind in tensors.dtypes if name != "tile"}
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["tile"], shape.size)
-            play, position = np.divmod(np.flatnonzero(matrix != 0), shape.size)
-            values, plays = matrix[play, position], batch.num_rows
-            columns = {
-                "tile_length": batch["tile"].value_lengths(),
-                "nonzero": np.bincount(play, minlength=plays).astype(np.int32),
-                "value_sum": np.bincount(play, values, plays).astype(float),
-                "weighted_sum": np.bincount(play, position * values, plays).astype(float),
-            }
-            yield pa.record_batch({name: batch[name] for name in kept} | columns)
-
-    return map_batches(tensors, digest, kept | DIGEST)
+def tensor_digests(tensors: DataFrame) -> DataFrame:
+    """Replace each dense ``tile`` by its length, its count of values and two sums of them.
+
+    The other columns have to tell the tiles apart.
+    """
+    key = [name for name in tensors.columns if name != "tile"]
+    measured = extend(tensors, {"tile_length": "size(tile)"})
+    numbers = measured.selectExpr(*key, "tile_length", "posexplode_outer(tile) AS (place, value)")
+    # The first number stays even if it is zero, so that an empty tile keeps its row.
+    values = numbers.where("value <> 0 OR place = 0")
+    return summarise(values, [*key, "tile_length"], DIGEST)
 
 
 @per_play

@@ -12,9 +12,14 @@ from yardcast.sources.workspace import Workspace
 
 _WIDE_GRID = TileGrid(reach_x=20, reach_y=15, cells_per_yard=1)
 _COMPARED_GRIDS = [TileGrid(cells_per_yard=cells) for cells in (1, 2, 4)]
-# Readers decode thousands of rows at once, up to a whole row group. At 54 kB for each tensor,
-# row groups of the usual size would cost every reading task most of a gigabyte.
-_TENSOR_LAYOUT = {"parquet.block.row.count.limit": 128}
+_TENSOR_LAYOUT = {
+    # Readers decode thousands of rows at once, up to a whole row group. At 54 kB for each tensor,
+    # row groups of the usual size would cost every reading task most of a gigabyte.
+    "parquet.block.row.count.limit": 128,
+    # These statistics are updated for every number, and no filter on a tensor can use them.
+    "parquet.column.statistics.enabled#tile.array": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 # Parquet's two-level lists hold bare numbers, where the usual three levels wrap each in a group.
 _PLAIN_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true"}
 
