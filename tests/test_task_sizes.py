@@ -26,3 +26,13 @@ def test_crowded_cells_are_counted_in_tasks_of_bounded_size(spark, monkeypatch,
     cells = tiles.crowding(rows, grids=[tiles.MODEL_GRID])
     assert largest_task(cells) < 400
     assert_same_rows(tiles.coverage(cells), wanted)
+
+
+@pytest.mark.parametrize("plays", [250, 1000])
+def test_tiles_are_pooled_in_tasks_of_bounded_size(spark, monkeypatch, plays):
+    rows = made_up_rows(spark, plays)
+    wanted = tiles.draw_blocks(rows, block=2)
+    monkeypatch.setattr(groups, "TASK_ROWS", 200)
+    blocks = tiles.draw_blocks(rows, block=2)
+    assert largest_task(blocks) < 400
+    assert_same_rows(blocks, wanted)
