@@ -8,6 +8,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from yardcast.models import layers
 from yardcast.models.batches import PlayBatch
 from yardcast.models.layers import Patches, Trace, run, slide
 from yardcast.models.networks import CONVOLUTIONAL, POOLED
@@ -140,3 +141,35 @@ def test_a_forecast_never_holds_all_patches_of_a_layer():
     pmfs, peak = with_peak_memory(lambda: CONVOLUTIONAL.forecast(encoded, weights))
     np.testing.assert_allclose(pmfs, wanted, rtol=1e-12)
     assert peak < encoded.tile_steps[1].windows.size * 16 * 8
+
+
+def silenced(weights, left):
+    """The weights with biases so low that only so many channels of each convolution can fire."""
+    result = dict(weights)
+    for name, count in zip(CONVOLUTIONAL.shapes, left):
+        kernel, bias = weights[name]
+        fires = np.random.default_rng(6).permutation(len(bias)) < count
+        result[name] = (kernel, np.where(fires, bias, -1000))
+    return result
+
+
+@pytest.mark.parametrize("left", [(5, 3, 9, 6, 20, 20), (16, 16, 8, 0), (0,), (1, 16, 1, 32)])
+def test_leaving_out_silent_channels_changes_no_forecast_and_no_gradient(monkeypatch, left):
+    batch = made_up_plays([22] * 40)._replace(labels=np.arange(40))
+    weights, results = silenced(random_weights(CONVOLUTIONAL), left), []
+    for pixels in (0, np.inf):
+        monkeypatch.setattr(layers, "_FEW_PIXELS", pixels)
+        gradients = CONVOLUTIONAL.gradients(batch, weights)
+        parts = [part for name in weights for part in gradients[name]]
+        results.append([CONVOLUTIONAL.forecast(CONVOLUTIONAL.encode(batch), weights), *parts])
+    for narrow, whole in zip(*results):
+        np.testing.assert_allclose(narrow, whole, rtol=0, atol=1e-12, strict=True)
+
+
+def test_silent_channels_take_no_room_in_a_training_step():
+    batch = made_up_plays([22] * 16)._replace(labels=np.arange(16))
+    weights = random_weights(CONVOLUTIONAL)
+    quiet = silenced(weights, (4, 4, 8, 8))
+    _, whole = with_peak_memory(lambda: CONVOLUTIONAL.gradients(batch, weights))
+    _, narrow = with_peak_memory(lambda: CONVOLUTIONAL.gradients(batch, quiet))
+    assert narrow < whole / 2

@@ -3,6 +3,9 @@
 Tiles are nearly empty, and stay sparse through the convolutions. A batch of images is a matrix
 with one row of channels for each pixel that some player has influenced, and row 0 for the
 background that all other pixels share. A *site map* gives each pixel's row.
+
+A rectifier often leaves a channel at zero in all pixels of a batch. Such a *silent* channel adds
+nothing to the next layer and passes no slope back, so it is left out of the products.
 """
 
 from collections.abc import Iterable, Sequence
@@ -15,6 +18,10 @@ Weights = dict[str, tuple[np.ndarray, np.ndarray]]
 
 # So many values of patches are laid out at once by `run`; they fit a processor cache.
 _PATCH_VALUES = 2**15
+# In fewer pixels than this, leaving out silent channels costs more than it saves.
+_FEW_PIXELS = 512
+# Channels are kept in multiples of this number, which fill a processor's vector registers.
+_CHANNEL_GROUP = 4
 
 
 @dataclass(frozen=True)
@@ -126,13 +133,15 @@ def with_variants(steps: Sequence[Step], rows: np.ndarray) -> list[Step]:
 
 def run(steps: Sequence[Step], x: np.ndarray, weights: Weights) -> np.ndarray:
     """The output of some steps, without the values that a `Trace` keeps."""
-    pending = list(reversed(steps))
+    pending, channels = list(steps), _Channels(weights)
     while pending:
-        step = pending.pop()
-        if isinstance(step, Patches) and pending and isinstance(pending[-1], Dense):
-            x = pending.pop().convolve(x, step.windows, weights)
+        step = pending.pop(0)
+        if isinstance(step, Patches) and pending and isinstance(pending[0], Dense):
+            windows, step = step.windows, pending.pop(0)
+            x = step.convolve(x, windows, channels.weights_for(step))
         else:
-            x = step.forward(x, weights)
+            x = step.forward(x, channels.weights_for(step))
+        x = channels.narrow(step, x, pending)
     return x
 
 
@@ -141,8 +150,10 @@ class Trace:
 
     def __init__(self, steps: Sequence[Step], x: np.ndarray, weights: Weights):
         self._steps, self._weights, self._values = steps, weights, [x]
-        for step in steps:
-            self._values.append(step.forward(self.output, weights))
+        self._channels = _Channels(weights)
+        for done, step in enumerate(steps, 1):
+            out = step.forward(self.output, self._channels.weights_for(step))
+            self._values.append(self._channels.narrow(step, out, steps[done:]))
 
     @property
     def output(self) -> np.ndarray:
@@ -154,11 +165,15 @@ class Trace:
         gradients, pending = {}, list(zip(self._steps, self._values, self._values[1:]))
         while pending:
             step, x, out = pending.pop()
+            if isinstance(step, MaxPool) and not slope.any():
+                names = (earlier.name for earlier, *_ in pending if isinstance(earlier, Dense))
+                flat = {name: tuple(map(np.zeros_like, self._weights[name])) for name in names}
+                return gradients | flat, np.zeros_like(self._values[1])
             if not isinstance(step, Dense):
                 slope = step.backward(x, out, slope)
                 continue
-            slope, kernel = slope * (out > 0) if step.relu else slope, self._weights[step.name][0]
-            gradients[step.name] = ((slope.T @ x).T, slope.sum(axis=0))
+            slope, kernel = slope * (out > 0) if step.relu else slope, self._channels.kernel(step)
+            gradients[step.name] = self._channels.widen(step, (slope.T @ x).T, slope.sum(axis=0))
             if pending and isinstance(pending[-1][0], Patches):
                 patches, pixels, _ = pending.pop()
                 slope = patches.backward_through(pixels, kernel, slope)
@@ -167,6 +182,64 @@ class Trace:
         return gradients, slope
 
 
+class _Channels:
+    """Drops silent channels on a batch's way through the layers, and cuts the weights to fit."""
+
+    def __init__(self, weights: Weights):
+        self._weights = weights
+        # The channels that the last layer passed on, unless these were all.
+        self._kept: np.ndarray | None = None
+        # The rows and the columns in use, for each kernel that lost some.
+        self._rows: dict[str, np.ndarray] = {}
+        self._columns: dict[str, np.ndarray] = {}
+
+    def weights_for(self, step: Step) -> Weights:
+        """The weights with which the next step takes the channels that are left."""
+        if self._kept is None or not isinstance(step, Dense):
+            return self._weights
+        kernel, bias = self._weights[step.name]
+        rows = np.tile(self._kept, len(kernel) // len(self._kept))
+        self._rows[step.name], self._kept = rows, None
+        return {step.name: (kernel[rows], bias)}
+
+    def narrow(self, step: Step, out: np.ndarray, later: Sequence[Step]) -> np.ndarray:
+        """A step's output, without its silent channels if it is an image for a later layer."""
+        if len(out) < _FEW_PIXELS or not (isinstance(step, Dense) and step.relu):
+            return out
+        is_layer = [isinstance(other, Dense) for other in later]
+        if not any(is_layer) or is_layer[0]:
+            return out
+        # No value is negative, so only a silent channel sums to zero.
+        kept = np.ones(len(out), out.dtype) @ out != 0
+        spare = -np.count_nonzero(kept) % _CHANNEL_GROUP if kept.any() else _CHANNEL_GROUP
+        kept[np.flatnonzero(~kept)[:spare]] = True
+        if kept.all():
+            return out
+        self._kept = self._columns[step.name] = kept
+        return out.compress(kept, axis=1)
+
+    def kernel(self, step: Dense) -> np.ndarray:
+        """The part of a layer's kernel that lies between channels in use."""
+        kernel = self._weights[step.name][0][self._rows.get(step.name, slice(None))]
+        columns = self._columns.get(step.name)
+        return kernel if columns is None else kernel.compress(columns, axis=1)
+
+    def widen(
+        self, step: Dense, kernel: np.ndarray, bias: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of that part and its bias, filled up with zeros to the whole layer."""
+        if (columns := self._columns.get(step.name)) is not None:
+            kernel, bias = _fill_up(kernel.T, columns).T, _fill_up(bias, columns)
+        rows = self._rows.get(step.name)
+        return kernel if rows is None else _fill_up(kernel, rows), bias
+
+
+def _fill_up(rows: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    whole = np.zeros((len(kept), *rows.shape[1:]), rows.dtype)
+    whole[kept] = rows
+    return whole
+
+
 def _add_to_pixels(
     by_place: Iterable[np.ndarray], windows: np.ndarray, x: np.ndarray
 ) -> np.ndarray:
