@@ -10,8 +10,9 @@ import pytest
 
 from yardcast.models import layers
 from yardcast.models.batches import PlayBatch
-from yardcast.models.layers import Patches, Trace, run, slide
+from yardcast.models.layers import Patches, Trace, cropped, run, slide
 from yardcast.models.networks import CONVOLUTIONAL, POOLED
+from yardcast.models.scoring import member_pmfs
 
 
 def site_map(share, side=36):
@@ -173,3 +174,35 @@ def test_silent_channels_take_no_room_in_a_training_step():
     _, whole = with_peak_memory(lambda: CONVOLUTIONAL.gradients(batch, weights))
     _, narrow = with_peak_memory(lambda: CONVOLUTIONAL.gradients(batch, quiet))
     assert narrow < whole / 2
+
+
+@pytest.mark.parametrize("players", [[0], [22] * 40, [22, 0, 1, 400, 2000] * 3])
+@pytest.mark.parametrize("depth", [3, 4, None])
+def test_cropped_steps_give_the_same_output(players, depth):
+    tile, steps = CONVOLUTIONAL.tile_branch(made_up_plays(players))
+    weights, steps = random_weights(CONVOLUTIONAL), steps[:depth]
+    wanted = Trace(steps, tile, weights).output
+    np.testing.assert_allclose(run(cropped(steps), tile, weights), wanted, rtol=0, atol=1e-12)
+
+
+def with_products(work):
+    """The result of some work, and the number of multiplications in its convolutions."""
+    counts, matmul = [], np.matmul
+
+    def counting(left, right, **options):
+        product = matmul(left, right, **options)
+        counts.append(product.size * left.shape[-1])
+        return product
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(np, "matmul", counting)
+        return work(), sum(counts)
+
+
+def test_an_ensemble_does_not_multiply_the_background_in_every_window():
+    batch, weights = made_up_plays([12] * 70), random_weights(CONVOLUTIONAL)
+    encoded = CONVOLUTIONAL.encode(batch)
+    wanted, plain = with_products(lambda: CONVOLUTIONAL.forecast(encoded, weights))
+    pmfs, shared = with_products(lambda: member_pmfs(CONVOLUTIONAL, [weights], batch))
+    np.testing.assert_allclose(pmfs[:, 0], wanted, rtol=1e-12)
+    assert 0 < shared < 0.85 * plain
