@@ -206,3 +206,26 @@ def test_an_ensemble_does_not_multiply_the_background_in_every_window():
     pmfs, shared = with_products(lambda: member_pmfs(CONVOLUTIONAL, [weights], batch))
     np.testing.assert_allclose(pmfs[:, 0], wanted, rtol=1e-12)
     assert 0 < shared < 0.85 * plain
+
+
+def test_a_pooled_convolution_of_blanked_tiles_shares_its_products():
+    tiles, steps = CONVOLUTIONAL.blanked_tile_branch(made_up_plays([22] * 4))
+    weights = random_weights(CONVOLUTIONAL)
+    window_by_window = sum(
+        len(step.windows) * weights[layer.name][0].size
+        for step, layer in zip(steps, steps[1:])
+        if isinstance(layer, layers.Dense)
+    )
+    output, products = with_products(lambda: run(steps, tiles, weights))
+    plain = reduce(lambda x, step: step.forward(x, weights), steps, tiles)
+    np.testing.assert_allclose(output, plain, rtol=0, atol=1e-12)
+    assert 0 < products < 0.92 * window_by_window
+
+
+def test_an_absurd_reading_spoils_no_other_tile():
+    batch, weights = made_up_plays([22] * 4), random_weights(CONVOLUTIONAL)
+    batch.tile_values[10] = 1e40
+    tiles, steps = CONVOLUTIONAL.blanked_tile_branch(batch)
+    plain = reduce(lambda x, step: step.forward(x, weights), steps, tiles)
+    assert plain.max() > 1e30
+    np.testing.assert_allclose(run(cropped(steps), tiles, weights), plain, rtol=1e-9, atol=1e-12)
